@@ -1,0 +1,85 @@
+"""A random forest in two passes over the data.
+
+Each tree has its own bootstrap sample of all train rows, drawn as Poisson weights. In the first pass a tree's
+splits are found on the part of its sample that lies in one shard, with every feature eligible at each split.
+In the second, all shards send their share of each sample down its tree, and a leaf's value becomes the mean
+label of the whole sample there.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import Broadcast
+
+from homeworth.models.model import MAX_DEPTH, Model
+from homeworth.models.shards import Shard
+from homeworth.models.training_set import TrainingSet
+from homeworth.models.trees import Tree, TreeGrower
+from homeworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The mean of ``trees`` bootstrap trees.
+
+    A split must explain the share ``min_gain`` of the labels' variance. That bounds the size of a tree whatever
+    the size of the table, and spends its leaves where they matter.
+    """
+
+    trees: int = 200
+    depth: int = MAX_DEPTH
+    min_gain: float = 1e-4
+    seed: int = 42
+
+    def __post_init__(self):
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"The depth of a forest must lie between 1 and {MAX_DEPTH}")
+
+    def params(self) -> dict[str, object]:
+        return asdict(self)
+
+    def fit(self, training: TrainingSet) -> Model:
+        shards = training.shards
+        growers = np.random.default_rng(self.seed).permutation(shards.numbers)[: self.trees].tolist()
+        duties = {shard: range(turn, self.trees, len(growers)) for turn, shard in enumerate(growers)}
+        grown = shards.each(duties, partial(_grow, duties, self.depth, self.min_gain, self.seed))
+        by_number = {number: arrays for some in grown for number, arrays in some.items()}
+        trees = [Tree(*by_number[number]) for number in range(self.trees)]
+
+        shared = training.rows.sparkSession.sparkContext.broadcast([by_number[number] for number in range(self.trees)])
+        try:
+            label_sums, weights = shards.total(partial(_tally, shared, self.seed)).reshape(2, -1)
+        finally:
+            shared.unpersist()
+        means = np.divide(label_sums, weights, out=np.full(len(weights), training.mean_label), where=weights > 0)
+        values = np.split(means / self.trees, np.cumsum([tree.leaf_count for tree in trees])[:-1])
+        return Model.from_trees(0.0, list(zip(trees, values)), training.preprocessor.first_number_slot)
+
+
+def _bootstrap(seed: int, tree: int, shard: Shard) -> np.ndarray:
+    """How often each row of the shard is in the tree's sample."""
+    return np.random.default_rng([seed, tree, shard.number]).poisson(1.0, len(shard.labels))
+
+
+def _grow(duties: Mapping[int, Sequence[int]], depth: int, min_gain: float, seed: int, shard: Shard) -> dict:
+    grower, rows = TreeGrower(shard.inputs), np.arange(len(shard.labels))
+    return {
+        tree: astuple(grower.grow(shard.labels, depth, np.repeat(rows, _bootstrap(seed, tree, shard)), min_gain))
+        for tree in duties[shard.number]
+    }
+
+
+def _tally(shapes: Broadcast, seed: int, shard: Shard) -> np.ndarray:
+    """The sample's label sums in the leaves of all trees, followed by its sizes there."""
+    label_sums, sizes = [], []
+    for number, arrays in enumerate(shapes.value):
+        tree, weights = Tree(*arrays), _bootstrap(seed, number, shard)
+        drawn = np.flatnonzero(weights)
+        leaves = tree.leaves(shard.inputs.take(drawn, axis=1))
+        label_sums.append(np.bincount(leaves, (weights * shard.labels)[drawn], tree.leaf_count))
+        sizes.append(np.bincount(leaves, weights[drawn], tree.leaf_count))
+    return np.concatenate(label_sums + sizes)

@@ -1,0 +1,80 @@
+"""Scoring by joins, for models too large to broadcast. Slower, but nothing has to fit in memory."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from homeworth.functions.text import or_unknown
+from homeworth.operators.joins import lookup
+from homeworth.operators.metrics import error_metrics
+from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC
+from homeworth.session import materialise
+
+
+class JoinedModels:
+    """The same interface and results as :class:`homeworth.models.scoring.BroadcastModels`, on batch input."""
+
+    def __init__(self, versions: DataFrame, slots: DataFrame, nodes: DataFrame):
+        self._versions, self._slots, self._nodes = versions, slots, nodes
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_price`` under each row's ``model_version``."""
+        numbered = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
+        in_order = F.sort_array(F.collect_list(F.struct("tree", "amount")))["amount"]
+        total = F.aggregate(in_order, F.lit(0.0), lambda so_far, amount: so_far + amount)
+        prices = self._amounts(numbered).groupBy("_row").agg(total.alias("predicted_price"))
+        return numbered.join(prices, "_row", "left").select(*rows.columns, "predicted_price")
+
+    def round_errors(self, labelled: DataFrame) -> DataFrame:
+        """Per ``model_version`` and ``tree``: ``mae`` and ``rmse`` against ``label`` of the trees up to that one."""
+        versions = self._versions.agg(F.collect_list("model_version")).scalar()
+        paired = labelled.select("label", *FEATURES, F.explode(versions).alias("model_version"))
+        numbered = materialise(paired.withColumn("_row", F.monotonically_increasing_id()))
+        staged = (
+            self._amounts(numbered)
+            .withColumn("predicted", F.sum("amount").over(Window.partitionBy("_row").orderBy("tree")))
+            .where(F.col("tree").isNotNull())
+            .join(numbered, "_row")
+        )
+        return error_metrics(staged, ["model_version", "tree"], "label").select("model_version", "tree", "mae", "rmse")
+
+    def _amounts(self, numbered: DataFrame) -> DataFrame:
+        """All that adds to a ``_row``'s price: an ``amount`` per ``tree``, and the linear terms without a tree."""
+        rows = numbered.select(
+            "_row",
+            "model_version",
+            F.create_map(*[x for name in CATEGORICAL for x in (F.lit(name), or_unknown(F.col(name)))]).alias("texts"),
+            F.create_map(*[x for name in NUMERIC for x in (F.lit(name), F.col(name).cast("double"))]).alias("numbers"),
+        )
+        intercepts = lookup(rows.select("_row", "model_version"), self._versions, ["model_version"], "inner")
+        amounts = intercepts.select("_row", F.col("intercept").alias("amount")).unionByName(self._linear_terms(rows))
+        return amounts.unionByName(self._leaves(rows), allowMissingColumns=True)
+
+    def _linear_terms(self, rows: DataFrame) -> DataFrame:
+        cells = rows.withColumn("feature", F.explode(F.lit(list(FEATURES))))
+        cells = cells.withColumn("text", F.coalesce(F.try_element_at("texts", "feature"), F.lit("")))
+        weighted = self._slots.where(F.col("weight").isNotNull()).withColumn("text", F.coalesce("category", F.lit("")))
+        terms = lookup(cells, weighted, ["model_version", "feature", "text"], "inner", spread_by=["_row"])
+        return terms.select("_row", (F.col("weight") * _slot_value()).alias("amount"))
+
+    def _leaves(self, rows: DataFrame) -> DataFrame:
+        """Walk all rows down all trees, one level per join."""
+        nodes = materialise(lookup(self._nodes, self._slots, ["model_version", "slot"]))
+        trees = nodes.select("model_version", "tree").distinct()
+        walks = lookup(rows, trees, ["model_version"], "inner", spread_by=["_row"]).withColumn("node", F.lit(1))
+        leaves = None
+        while leaves is None or not walks.isEmpty():
+            arrived = materialise(lookup(walks, nodes, ["model_version", "tree", "node"], "inner", spread_by=["_row"]))
+            ended = arrived.select("_row", "tree", F.col("leaf_value").alias("amount")).dropna()
+            leaves = ended if leaves is None else leaves.unionByName(ended)
+            child = F.col("node").cast("bigint") * 2 + F.when(_slot_value() <= F.col("threshold"), 0).otherwise(1)
+            walks = arrived.where(F.col("leaf_value").isNull() & F.col("feature").isNotNull()).select(
+                *rows.columns, "tree", child.try_cast("int").alias("node")
+            )
+        return leaves
+
+
+def _slot_value():
+    is_set = (F.try_element_at("texts", "feature") == F.col("category")).cast("double")
+    filled = F.when(F.col("feature").isin(*NUMERIC), F.coalesce(F.try_element_at("numbers", "feature"), "fill_value"))
+    value = F.when(F.col("category").isNotNull(), is_set).otherwise(F.try_divide(filled - F.col("mean"), "scale"))
+    return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))

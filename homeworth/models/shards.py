@@ -1,0 +1,116 @@
+"""Training rows dealt into random shards of bounded size, and the two kinds of pass that learners make over them."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
+from homeworth.schema import row_key
+from homeworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Shards are sized to stay in a core's cache. Small tables are cut finer, so that no task sees all of one.
+SHARD_ROWS = 32_768
+MIN_SHARDS = 4
+
+# Beyond this many shards a task takes several. Partial sums are merged this many at a time.
+_SINGLE_SHARD_TASKS = 1_024
+_SHARDS_PER_TASK = 32
+_FAN_IN = 16
+
+_PARTIAL_SCHEMA = "part int, result binary"
+
+Result = TypeVar("Result")
+
+
+class Shard(NamedTuple):
+    """A shard's number, its input matrix (see :mod:`homeworth.models.trees`) and its labels."""
+
+    number: int
+    inputs: np.ndarray
+    labels: np.ndarray
+
+
+class Shards:
+    """The encoded rows as cached columnar shards.
+
+    A row's shard and its place in it follow from a hash of its key, so a model does not depend on how the
+    table was partitioned. Passes keep no state on executors: a lost shard is rebuilt from the table.
+    """
+
+    def __init__(self, encoded: DataFrame, row_count: int):
+        finer = min(4 * row_count // SHARD_ROWS, 2 * MIN_SHARDS)
+        self.count = max(MIN_SHARDS, finer, math.ceil(row_count / SHARD_ROWS))
+        self._tasks = max(min(self.count, _SINGLE_SHARD_TASKS), math.ceil(self.count / _SHARDS_PER_TASK))
+        position = F.xxhash64(F.lit("shard"), *row_key(encoded))
+        values = [
+            *(F.coalesce(name, F.lit(-1)).alias(name) for name in SLOT_COLUMNS),
+            *(F.coalesce(name, F.lit(0.0)).alias(name) for name in SCALED_COLUMNS),
+            "label",
+        ]
+        self._packed = (
+            encoded.select(F.pmod(position, self.count).cast("int").alias("shard"), position.alias("position"), *values)
+            .groupBy("shard")
+            .agg(F.sort_array(F.collect_list(F.struct("position", *SLOT_COLUMNS, *SCALED_COLUMNS, "label"))).alias("rows"))
+            .select("shard", *[f"rows.{name}" for name in (*SLOT_COLUMNS, *SCALED_COLUMNS, "label")])
+            .repartitionById(self._tasks, F.col("shard"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self.numbers = sorted(row.shard for row in self._packed.select("shard").collect())
+
+    def each(self, numbers: Iterable[int], work: Callable[[Shard], Result]) -> list[Result]:
+        """The outcome of ``work`` on each of the numbered shards, in shard order."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _unpack(batches):
+                yield _partial(shard.number, pickle.dumps(work(shard)))
+
+        chosen = self._packed.where(F.col("shard").isin(*numbers))
+        return [pickle.loads(row.result) for row in sorted(chosen.mapInArrow(run, _PARTIAL_SCHEMA).collect())]
+
+    def total(self, tally: Callable[[Shard], np.ndarray]) -> np.ndarray:
+        """The sum over all shards of ``tally``, a vector of fixed length, merged level by level on the cluster."""
+        tasks = self._tasks
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part, summed = None, 0.0
+            for shard in _unpack(batches):
+                part, summed = shard.number % tasks, summed + tally(shard)
+            if part is not None:
+                yield _partial(part, summed.tobytes())
+
+        def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_partial(key[0].as_py(), _add_up(group).tobytes())])
+
+        partials, parts = self._packed.mapInArrow(run, _PARTIAL_SCHEMA), tasks
+        while parts > _FAN_IN:
+            parts = math.ceil(parts / _FAN_IN)
+            grouped = partials.withColumn("group", F.col("part") % parts).groupBy("group")
+            partials = grouped.applyInArrow(merge, _PARTIAL_SCHEMA)
+        return _add_up(partials.toArrow())
+
+    def release(self) -> None:
+        self._packed.unpersist()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for number, *columns in zip(*batch.columns):
+            *inputs, labels = (column.values.to_numpy() for column in columns)
+            yield Shard(number.as_py(), np.array(inputs, np.float64), labels)
+
+
+def _partial(part: int, result: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"part": pa.array([part], pa.int32()), "result": pa.array([result], pa.binary())})
+
+
+def _add_up(partials: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(result.as_py()) for result in partials.sort_by("part")["result"])

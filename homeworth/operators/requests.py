@@ -1,0 +1,14 @@
+"""Price requests, which are delivered at least once."""
+
+from pyspark.sql import DataFrame
+
+from homeworth.schema import FEATURES
+
+
+def distinct_requests(requests: DataFrame, *keep: str) -> DataFrame:
+    """Each request once: ``request_id``, the ``keep`` columns and the features.
+
+    Deliveries of one request are exact copies. Removing whole-row duplicates is a hash aggregation, whereas
+    picking one row per id would have to sort.
+    """
+    return requests.select("request_id", *keep, *FEATURES).distinct()
