@@ -31,14 +31,15 @@ def magnitude_bucket(number: Column) -> Column:
     return (F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E).cast("bigint")
 
 
-def repeatable_sum(number: Column) -> Column:
+def repeatable_sum(column: str) -> Column:
     """A sum of doubles that does not depend on the order of the rows, so equal inputs give an exact tie.
 
     Each number is cut into multiples of a few powers of two, and each kind of piece adds up without
     rounding (pre-rounding, after Demmel and Nguyen, "Fast Reproducible Floating-Point Summation", 2013).
     """
-    total, covered = F.lit(0.0), F.lit(0.0)
+    number, sums, covered = f"`{column}`", [], "0D"
     for unit in _SUM_UNITS:
-        rounded = F.when(F.abs(number) < unit * 2.0**52, F.rint(number / unit) * unit).otherwise(number)
-        total, covered = total + F.sum(rounded - covered), rounded
-    return total + F.sum(number - covered)
+        rounded = f"if(abs({number}) < {unit * 2.0**52}D, rint({number} / {unit}D) * {unit}D, {number})"
+        sums.append(f"sum({rounded} - {covered})")
+        covered = rounded
+    return F.expr(" + ".join([*sums, f"sum({number} - {covered})"]))

@@ -1,27 +1,29 @@
 """Gradient-boosted regression trees in a handful of passes over the data.
 
 The usual distributed learner makes one pass per level of every tree: a thousand for 200 trees of depth 5.
-Here a whole block of rounds takes two:
+Here a whole block of rounds takes one:
 
 1. A few shards, other ones for every block, each boost some trees on their own rows. These are the candidates.
 2. Every shard counts its rows in each pair of candidate leaves and sums its residuals in each leaf.
 
 Under squared error those totals say exactly what any candidate would gain on all rows, and what it leaves for
 the others. So each round of the block takes the best candidate and sets its leaves to the mean residual of all
-train rows in them, without another look at the data. Only the search for splits is confined to shards.
+train rows in them, without another look at the data. Only the search for splits is confined to shards; for a
+search on all rows, see :mod:`homeworth.models.spark_ml`.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 
+from homeworth.models.growing import TreeGrower
 from homeworth.models.model import Model
-from homeworth.models.shards import MIN_SHARDS, Shard
+from homeworth.models.shards import MIN_SHARDS, Shard, Totals
 from homeworth.models.training_set import TrainingSet
-from homeworth.models.trees import Tree, TreeGrower
+from homeworth.models.trees import Trees
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,7 +34,8 @@ _BLOCK_LEAVES = 2_560
 _PROPOSERS = MIN_SHARDS
 MAX_BOOSTING_DEPTH = int(math.log2(_BLOCK_LEAVES / _PROPOSERS))
 
-Fitted = Sequence[tuple[Tree, np.ndarray]]
+# The arrays of one tree with the values of its leaves.
+Step = tuple[tuple[np.ndarray, ...], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,78 +48,80 @@ class Boosting:
     seed: int = 42
 
     def __post_init__(self):
-        if not 1 <= self.depth <= MAX_BOOSTING_DEPTH:
-            raise ValueError(f"The depth of boosted trees must lie between 1 and {MAX_BOOSTING_DEPTH}")
+        if self.rounds < 1 or not 1 <= self.depth <= MAX_BOOSTING_DEPTH:
+            raise ValueError(f"Boosting needs a tree at least, of a depth between 1 and {MAX_BOOSTING_DEPTH}")
 
     def params(self) -> dict[str, object]:
         return asdict(self)
 
-    def fit(self, training: TrainingSet) -> Model:
+    def fit(self, training: TrainingSet) -> list[Model]:
         shards = training.shards
-        turns = np.random.default_rng(self.seed).permutation(shards.numbers)
+        turns = [np.random.default_rng(self.seed).permutation(numbers) for numbers in shards.searchable]
+        steps, distinct = [[] for _ in turns], [[] for _ in turns]
         block_rounds = min(_BLOCK_ROUNDS, _BLOCK_LEAVES >> self.depth)
-        trees, distinct = [], []
-        while len(trees) < self.rounds:
-            rounds = min(block_rounds, self.rounds - len(trees))
-            proposers, turns = turns[:_PROPOSERS].tolist(), np.roll(turns, -_PROPOSERS)
-            # Each proposer covers the block's whole distance in fewer, longer steps.
-            steps, stride = math.ceil(rounds / len(proposers)), min(self.rate * len(proposers), 1.0)
-            propose = partial(_propose, training.mean_label, distinct, steps, stride, self.depth)
-            candidates = [Tree(*arrays) for proposed in shards.each(proposers, propose) for arrays in proposed]
-            totals = shards.total(partial(_tally, training.mean_label, distinct, candidates))
-            chosen = _run_rounds(candidates, totals, rounds, self.rate)
-            trees.extend((candidates[index], values) for index, values in chosen)
-            for index in sorted({index for index, _ in chosen}):
-                distinct.append((candidates[index], sum(values for other, values in chosen if other == index)))
-        return Model.from_trees(training.mean_label, trees, training.preprocessor.first_number_slot)
-
-
-def _residuals(start: float, fitted: Fitted, shard: Shard) -> np.ndarray:
-    residuals = shard.labels - start
-    for tree, values in fitted:
-        residuals -= values.take(tree.leaves(shard.inputs))
-    return residuals
-
-
-def _propose(start: float, fitted: Fitted, steps: int, stride: float, depth: int, shard: Shard) -> list[tuple]:
-    grower, residuals, proposed = TreeGrower(shard.inputs), _residuals(start, fitted, shard), []
-    for _ in range(steps):
+        for block, done in enumerate(range(0, self.rounds, block_rounds)):
+            rounds = min(block_rounds, self.rounds - done)
+            so_far = [_ensemble(own) if own else None for own in distinct]
+            proposers = [np.roll(own, -block * _PROPOSERS)[:_PROPOSERS] for own in turns]
+            proposed = shards.each(proposers, partial(_propose, so_far, rounds, self.rate, self.depth))
+            candidates = [Trees.chain(own) for own in proposed]
+            choose = partial(_choose, [own.leaf_counts for own in candidates], rounds, self.rate)
+            for group, chosen in enumerate(shards.total(partial(_tally, so_far, candidates), choose)):
+                steps[group].extend((candidates[group].arrays_of(index), values) for index, values in chosen)
+                # For the residuals, a candidate that was chosen several times need be applied only once.
+                for index in sorted({index for index, _ in chosen}):
+                    summed = sum(values for other, values in chosen if other == index)
+                    distinct[group].append((candidates[group].arrays_of(index), summed))
+        return [
+            Model.from_trees(labels.mean, *_ensemble(own), preprocessor.first_number_slot)
+            for own, labels, preprocessor in zip(steps, training.labels, training.preprocessors)
+        ]
+
+
+def _ensemble(steps: Sequence[Step]) -> tuple[Trees, np.ndarray]:
+    shapes, values = zip(*steps)
+    return Trees.chain(shapes), np.concatenate(values)
+
+
+def _residuals(so_far: Sequence[tuple[Trees, np.ndarray] | None], shard: Shard) -> np.ndarray:
+    if so_far[shard.group] is None:
+        return shard.deviations.copy()
+    trees, values = so_far[shard.group]
+    return shard.deviations - sum(trees.outputs(shard.inputs, values))
+
+
+def _propose(so_far: Sequence, rounds: int, rate: float, depth: int, shard: Shard) -> tuple[np.ndarray, ...]:
+    """Each proposer covers the block's whole distance, in fewer and longer steps."""
+    grower, residuals, proposed = TreeGrower(shard.inputs), _residuals(so_far, shard), []
+    for _ in range(math.ceil(rounds / _PROPOSERS)):
         tree = grower.grow(residuals, depth)
-        leaves = tree.leaves(shard.inputs)
-        residuals -= stride * (np.bincount(leaves, residuals) / np.maximum(np.bincount(leaves), 1)).take(leaves)
-        proposed.append(astuple(tree))
-    return proposed
-
-
-def _tally(start: float, fitted: Fitted, candidates: Sequence[Tree], shard: Shard) -> np.ndarray:
-    """The residual sums per leaf, followed by the table of shared rows for each pair of candidates."""
-    residuals = _residuals(start, fitted, shard)
-    leaves = [tree.leaves(shard.inputs).astype(np.intp) for tree in candidates]
-    sizes = [tree.leaf_count for tree in candidates]
-    totals = [np.bincount(leaf, residuals, size) for leaf, size in zip(leaves, sizes)]
-    widest = max(sizes)
-    for first, size in enumerate(sizes):
-        row_starts = leaves[first] * widest
-        for second in range(first, len(sizes)):
-            shared = np.bincount(row_starts + leaves[second], minlength=size * widest)
-            totals.append(shared.reshape(size, widest)[:, : sizes[second]].ravel())
-    return np.concatenate(totals)
-
-
-def _run_rounds(candidates: Sequence[Tree], totals: np.ndarray, rounds: int, rate: float) -> list[tuple]:
-    """Boost on the totals of :func:`_tally`: per round, the index of the best candidate and its leaf values."""
-    bounds = np.cumsum([0, *(tree.leaf_count for tree in candidates)])
-    spans = [slice(begin, end) for begin, end in zip(bounds, bounds[1:])]
-    sums, shared, at = totals[: bounds[-1]].copy(), np.empty((bounds[-1], bounds[-1])), bounds[-1]
-    for index, first in enumerate(spans):
-        for second in spans[index:]:
-            block = shared[first, second]
-            block.flat = totals[at : at + block.size]
-            shared[second, first], at = block.T, at + block.size
-    sizes, chosen = np.maximum(shared.diagonal(), 1), []
+        (leaves,) = tree.leaves(shard.inputs)
+        means = np.bincount(leaves, residuals) / np.maximum(np.bincount(leaves), 1)
+        residuals -= min(rate * _PROPOSERS, 1.0) * means.take(leaves)
+        proposed.append(tree.arrays)
+    return Trees.chain(proposed).arrays
+
+
+def _tally(so_far: Sequence, candidates: Sequence[Trees], shard: Shard) -> Totals:
+    """The residual sums per candidate and leaf, and for each pair of candidates the table of their shared rows."""
+    residuals, width = _residuals(so_far, shard), candidates[shard.group].leaf_counts.max()
+    leaves = np.array(list(candidates[shard.group].leaves(shard.inputs)), np.intp)
+    firsts, seconds = np.triu_indices(len(leaves))
+    shared, row_starts = np.empty((len(firsts), width * width), np.uint32), leaves * width
+    for pair, (first, second) in enumerate(zip(firsts, seconds)):
+        shared[pair] = np.bincount(row_starts[first] + leaves[second], minlength=width * width)
+    return np.array([np.bincount(own, residuals, width) for own in leaves]), shared.reshape(-1, width, width)
+
+
+def _choose(leaf_counts: Sequence[np.ndarray], rounds: int, rate: float, group: int, totals: Totals) -> list[tuple]:
+    """Boost on the totals of :func:`_tally`: step by step, the number of the best candidate and its leaf values."""
+    sums, shared = totals[0].copy(), totals[1]
+    firsts, seconds = np.triu_indices(len(sums))
+    sizes, chosen = np.maximum(shared[firsts == seconds].diagonal(axis1=1, axis2=2), 1), []
     for _ in range(rounds):
-        index = int(np.add.reduceat(np.square(sums) / sizes, bounds[:-1]).argmax())
-        values = rate * sums[spans[index]] / sizes[spans[index]]
-        sums -= (values[:, None] * shared[spans[index]]).sum(axis=0)
-        chosen.append((index, values))
+        best = int((np.square(sums) / sizes).sum(axis=1).argmax())
+        values = rate * sums[best] / sizes[best]
+        sums[best:] -= (shared[firsts == best] * values[:, None]).sum(axis=1)
+        sums[:best] -= (shared[(seconds == best) & (firsts < best)] * values).sum(axis=2)
+        chosen.append((best, values[: leaf_counts[group][best]]))
     return chosen

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homeworth.models.boosting import Boosting
 from homeworth.models.forest import Forest
@@ -12,9 +12,9 @@ from homeworth.models.least_squares import Linear
 from homeworth.models.scorer import Scorer
 from homeworth.models.scoring import BroadcastModels
 from homeworth.models.training_set import Learner, TrainingSet
+from homeworth.operators.features import holdout_rows, train_rows
 from homeworth.operators.metrics import error_metrics
 from homeworth.operators.preprocessing import Preprocessor
-from homeworth.schema import FEATURES
 from homeworth.session import side_by_side, spread
 
 Catalogue = Mapping[str, Learner]
@@ -45,30 +45,43 @@ class Trial:
         return self.scorer.model.name
 
 
-def fit_models(training: TrainingSet, catalogue: Catalogue = CATALOGUE) -> list[Scorer]:
-    """Fit all models of the catalogue side by side."""
+def fit_models(training: TrainingSet, catalogue: Catalogue = CATALOGUE) -> list[tuple[Scorer, ...]]:
+    """Per group, all models of the catalogue. The learners run side by side."""
 
-    def fit(name: str) -> Scorer:
+    def fit(name: str) -> list[Scorer]:
         params = {key: str(value) for key, value in catalogue[name].params().items()}
-        return Scorer(training.preprocessor, replace(catalogue[name].fit(training), name=name, params=params))
+        models = [replace(model, name=name, params=params) for model in catalogue[name].fit(training)]
+        return list(map(Scorer, training.preprocessors, models))
 
-    return side_by_side(training.rows.sparkSession, fit, catalogue)
+    return list(zip(*side_by_side(training.rows.sparkSession, fit, catalogue)))
+
+
+def fit_model(labelled: DataFrame, preprocessor: Preprocessor, name: str, learner: Learner) -> Scorer:
+    """A single model of the train rows."""
+    with TrainingSet(train_rows(labelled), [preprocessor]) as training:
+        return fit_models(training, {name: learner})[0][0]
 
 
 def compare_models(
-    train: DataFrame, test: DataFrame, preprocessor: Preprocessor, catalogue: Catalogue = CATALOGUE
-) -> list[Trial]:
-    """Fit the catalogue on the encoded ``train`` rows and measure all models in one pass over ``test``."""
-    with TrainingSet(train, preprocessor) as training:
-        scorers = dict(enumerate(fit_models(training, catalogue), 1))
-    models = BroadcastModels(test.sparkSession, {order: scorer.predictor for order, scorer in scorers.items()})
-    paired = spread(test.select("label", *FEATURES)).withColumn("model_version", F.explode(F.lit(list(scorers))))
-    measured = error_metrics(models.score(paired), ["model_version"], "label", "predicted_price").collect()
-    if not measured:
+    labelled: DataFrame, preprocessors: Sequence[Preprocessor], catalogue: Catalogue = CATALOGUE
+) -> list[list[Trial]]:
+    """Per group, fit the catalogue on the train rows. All models are then measured in one pass over the test rows."""
+    with TrainingSet(train_rows(labelled), preprocessors) as training:
+        scorers = list(chain.from_iterable(fit_models(training, catalogue)))
+    models = BroadcastModels(labelled.sparkSession, {number: scorer.predictor for number, scorer in enumerate(scorers)})
+    of_group = [range(first, first + len(catalogue)) for first in range(0, len(scorers), len(catalogue))]
+    predictions = models.predictions(spread(holdout_rows(labelled)), of_group)
+    measured = sorted(error_metrics(predictions, ["model_version"]).collect())
+    if len(measured) < len(scorers):
         raise ValueError("There are no test rows to compare the models on")
+
+    def trial(number: int, order: int, rows: int) -> Trial:
+        errors = measured[number]
+        return Trial(scorers[number], order, rows, errors.predictions, errors.mae, errors.rmse, errors.r2)
+
     return [
-        Trial(scorers[row.model_version], row.model_version, training.row_count, row.predictions, row.mae, row.rmse, row.r2)
-        for row in sorted(measured)
+        [trial(number, order, labels.rows) for order, number in enumerate(numbers, 1)]
+        for numbers, labels in zip(of_group, training.labels)
     ]
 
 

@@ -1,26 +1,35 @@
-"""A random forest in two passes over the data.
+"""A random forest in one pass over the data.
 
-Each tree has its own bootstrap sample of all train rows, drawn as Poisson weights. In the first pass a tree's
-splits are found on the part of its sample that lies in one shard, with every feature eligible at each split.
-In the second, all shards send their share of each sample down its tree, and a leaf's value becomes the mean
-label of the whole sample there.
+Each tree has its own bootstrap sample of all train rows, drawn as Poisson weights. A tree's splits are found on
+the part of its sample that lies in one shard, with every feature eligible at each split. Then all shards send
+their share of each sample down its tree, and a leaf's value becomes the mean label of the whole sample there.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, astuple, dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 
+from homeworth.models.growing import TreeGrower
 from homeworth.models.model import MAX_DEPTH, Model
-from homeworth.models.shards import Shard
+from homeworth.models.shards import Shard, Totals
 from homeworth.models.training_set import TrainingSet
-from homeworth.models.trees import Tree, TreeGrower
+from homeworth.models.trees import Trees
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The trees of a small shard are grown several at a time, on about this many sampled rows together.
+_ROWS_AT_ONCE = 8_192
+
+# The chance that a row is drawn at most 0, 1, 2... times, in 65,536ths.
+_POISSON_STEPS = np.rint(np.cumsum([2**16 / math.e / math.factorial(count) for count in range(9)])).astype(np.int64)
+
+# Keeps rounding in the sum over the trees from carrying a price beyond the lowest or highest label.
+_JUST_UNDER_ONE = 1 - 1e-12
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -36,50 +45,52 @@ class Forest:
     seed: int = 42
 
     def __post_init__(self):
-        if not 1 <= self.depth <= MAX_DEPTH:
-            raise ValueError(f"The depth of a forest must lie between 1 and {MAX_DEPTH}")
+        if self.trees < 1 or not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"A forest needs a tree at least, of a depth between 1 and {MAX_DEPTH}")
 
     def params(self) -> dict[str, object]:
         return asdict(self)
 
-    def fit(self, training: TrainingSet) -> Model:
-        shards = training.shards
-        growers = np.random.default_rng(self.seed).permutation(shards.numbers)[: self.trees].tolist()
-        duties = {shard: range(turn, self.trees, len(growers)) for turn, shard in enumerate(growers)}
+    def fit(self, training: TrainingSet) -> list[Model]:
+        shards, models = training.shards, []
+        duties = [
+            dict(zip(numbers, np.array_split(np.arange(self.trees), min(len(numbers), self.trees))))
+            for numbers in shards.searchable
+        ]
         grown = shards.each(duties, partial(_grow, duties, self.depth, self.min_gain, self.seed))
-        by_number = {number: arrays for some in grown for number, arrays in some.items()}
-        trees = [Tree(*by_number[number]) for number in range(self.trees)]
+        forests = [Trees.chain(parts) for parts in grown]
+        leaf_means = shards.total(partial(_tally, forests, self.seed), _means)
+        for forest, means, labels, preprocessor in zip(forests, leaf_means, training.labels, training.preprocessors):
+            within = _JUST_UNDER_ONE * np.clip(means, labels.lowest - labels.mean, labels.highest - labels.mean)
+            models.append(Model.from_trees(labels.mean, forest, within / self.trees, preprocessor.first_number_slot))
+        return models
 
-        shared = training.rows.sparkSession.sparkContext.broadcast([by_number[number] for number in range(self.trees)])
-        try:
-            label_sums, weights = shards.total(partial(_tally, shared, self.seed)).reshape(2, -1)
-        finally:
-            shared.unpersist()
-        means = np.divide(label_sums, weights, out=np.full(len(weights), training.mean_label), where=weights > 0)
-        values = np.split(means / self.trees, np.cumsum([tree.leaf_count for tree in trees])[:-1])
-        return Model.from_trees(0.0, list(zip(trees, values)), training.preprocessor.first_number_slot)
 
-
-def _bootstrap(seed: int, tree: int, shard: Shard) -> np.ndarray:
+def bootstrap(seed: int, tree: int, shard: Shard) -> np.ndarray:
     """How often each row of the shard is in the tree's sample."""
-    return np.random.default_rng([seed, tree, shard.number]).poisson(1.0, len(shard.labels))
-
-
-def _grow(duties: Mapping[int, Sequence[int]], depth: int, min_gain: float, seed: int, shard: Shard) -> dict:
-    grower, rows = TreeGrower(shard.inputs), np.arange(len(shard.labels))
-    return {
-        tree: astuple(grower.grow(shard.labels, depth, np.repeat(rows, _bootstrap(seed, tree, shard)), min_gain))
-        for tree in duties[shard.number]
-    }
-
-
-def _tally(shapes: Broadcast, seed: int, shard: Shard) -> np.ndarray:
-    """The sample's label sums in the leaves of all trees, followed by its sizes there."""
-    label_sums, sizes = [], []
-    for number, arrays in enumerate(shapes.value):
-        tree, weights = Tree(*arrays), _bootstrap(seed, number, shard)
-        drawn = np.flatnonzero(weights)
-        leaves = tree.leaves(shard.inputs.take(drawn, axis=1))
-        label_sums.append(np.bincount(leaves, (weights * shard.labels)[drawn], tree.leaf_count))
-        sizes.append(np.bincount(leaves, weights[drawn], tree.leaf_count))
-    return np.concatenate(label_sums + sizes)
+    chances = np.random.default_rng([seed, tree, shard.number]).integers(2**16, size=len(shard.deviations), dtype="u2")
+    return sum((chances >= step).view(np.uint8) for step in _POISSON_STEPS[_POISSON_STEPS < 2**16].astype(np.uint16))
+
+
+def _grow(duties: Sequence[dict], depth: int, min_gain: float, seed: int, shard: Shard) -> tuple[np.ndarray, ...]:
+    grower, rows, grown = TreeGrower(shard.inputs), np.arange(len(shard.deviations)), []
+    trees, step = duties[shard.group][shard.number], math.ceil(_ROWS_AT_ONCE / len(rows))
+    for first in range(0, len(trees), step):
+        samples = [np.repeat(rows, bootstrap(seed, tree, shard)) for tree in trees[first : first + step]]
+        grown.append(grower.grow(shard.deviations, depth, samples, min_gain).arrays)
+    return Trees.chain(grown).arrays
+
+
+def _tally(forests: Sequence[Trees], seed: int, shard: Shard) -> Totals:
+    """The sum and the size of each tree's sample in each of its leaves."""
+    forest, sums, sizes = forests[shard.group], [], []
+    for tree, (leaves, count) in enumerate(zip(forest.leaves(shard.inputs), forest.leaf_counts)):
+        weights = bootstrap(seed, tree, shard).astype(np.float64)
+        sums.append(np.bincount(leaves, weights * shard.deviations, count))
+        sizes.append(np.bincount(leaves, weights, count))
+    return np.concatenate(sums), np.concatenate(sizes).astype(np.int64)
+
+
+def _means(_: int, totals: Totals) -> np.ndarray:
+    sums, sizes = totals
+    return sums / np.maximum(sizes, 1)

@@ -1,0 +1,111 @@
+"""The search for splits within one shard."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
+from homeworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MAX_BINS = 256
+
+# Wider levels are worked on in parts, which bounds a task's memory however many categories there are.
+_HISTOGRAM_CELLS = 1 << 18
+
+# Just short of midway between two values, so that no whole number between them lies on a threshold.
+_THRESHOLD_POSITION = 0.499999
+
+
+class TreeGrower:
+    """Grows least-squares trees on one input matrix, level by level, from histograms of its values.
+
+    Every bin stands for one possible split: a category against all others, or a number above a threshold.
+    """
+
+    def __init__(self, inputs: np.ndarray):
+        codes, rows, splits, self._ordered_spans = [], [], [], []
+        # Numbers come first and so win ties against categories, which generalise worse.
+        for row in (*range(CATEGORY_ROWS, len(inputs)), *range(CATEGORY_ROWS)):
+            is_number = row >= CATEGORY_ROWS
+            bins, code = _number_bins(inputs[row]) if is_number else np.unique(inputs[row], return_inverse=True)
+            if is_number:
+                self._ordered_spans.append(slice(len(rows), len(rows) + len(bins)))
+            codes.append(code + len(rows))
+            rows.extend([row] * len(bins))
+            splits.append(bins)
+        self._codes, self._rows, self._splits = np.stack(codes, 1), np.array(rows, np.int32), np.concatenate(splits)
+
+    def grow(
+        self, target: np.ndarray, depth: int, samples: Sequence[np.ndarray | slice] = (slice(None),), min_gain: float = 0
+    ) -> Trees:
+        """For each of the ``samples`` of listings, by default all, the tree that best explains its ``target``.
+
+        A split must explain more than the share ``min_gain`` of the target's variance.
+        """
+        targets = [target[sample] for sample in samples]
+        smallest_gains = np.array([_smallest_gain(own, min_gain) for own in targets])
+        codes, target = np.concatenate([self._codes[sample] for sample in samples]), np.concatenate(targets)
+        trees, numbers, levels = np.arange(len(samples), dtype=np.int32), np.ones(len(samples), np.int32), []
+        nodes = np.repeat(np.arange(len(samples)), [len(own) for own in targets])
+        for level in range(1, depth + 1):
+            best, gains = self._best_splits(codes, target, nodes, len(trees))
+            divided = gains > smallest_gains[trees]
+            levels.append((trees, numbers, np.where(divided, self._rows[best], LEAF), self._splits[best]))
+            trees, numbers = np.repeat(trees[divided], 2), (2 * numbers[divided, None] + np.int32([0, 1])).ravel()
+            if level == depth or not divided.any():
+                break
+            if not divided.all():
+                stay = np.flatnonzero(divided[nodes])
+                codes, target, nodes = codes.take(stay, axis=0), target[stay], nodes[stay]
+            nodes = (2 * np.cumsum(divided) - 2).take(nodes) + self._goes_right(codes, best, nodes)
+        levels.append((trees, numbers, np.full_like(trees, LEAF), np.zeros(len(trees))))
+        columns = [np.concatenate(column) for column in zip(*levels)]
+        by_tree = np.argsort(columns[0], kind="stable")
+        return Trees(*(column[by_tree] for column in columns))
+
+    def _best_splits(self, codes: np.ndarray, target: np.ndarray, nodes: np.ndarray, width: int) -> tuple:
+        """Per node of a level, the bin whose split lowers the squared error most, and by how much."""
+        bins = len(self._rows)
+        if width > 1 and width * bins > _HISTOGRAM_CELLS:
+            half = width // 2
+            parts = [
+                self._best_splits(codes[chosen], target[chosen], nodes[chosen] - start, count)
+                for chosen, start, count in ((nodes < half, 0, half), (nodes >= half, half, width - half))
+            ]
+            return tuple(np.concatenate(halves) for halves in zip(*parts))
+        sizes = np.bincount(nodes, minlength=width)
+        centred = target - (np.bincount(nodes, target, width) / np.maximum(sizes, 1)).take(nodes)
+        cells = (codes + (nodes * bins)[:, None]).ravel()
+        right = np.bincount(cells, minlength=width * bins).reshape(width, bins)
+        total = np.bincount(cells, np.repeat(centred, codes.shape[1]), width * bins).reshape(width, bins)
+        for span in self._ordered_spans:
+            np.cumsum(right[:, span], axis=1, out=right[:, span])
+            np.cumsum(total[:, span], axis=1, out=total[:, span])
+        scores = np.square(total) / np.maximum(right * (sizes[:, None] - right), 1)
+        best = scores.argmax(axis=1)
+        return best, scores[np.arange(width), best] * sizes
+
+    def _goes_right(self, codes: np.ndarray, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        rows, inputs = self._rows[best], codes.shape[1]
+        code = codes.take(np.arange(0, codes.size, inputs) + ((rows - CATEGORY_ROWS) % inputs).take(nodes))
+        return (code <= best.take(nodes)) & (code >= np.where(rows < CATEGORY_ROWS, best, 0).take(nodes))
+
+
+def _smallest_gain(target: np.ndarray, share: float) -> float:
+    rounding_noise = 1e-20 * np.square(target).sum()
+    return max(share * target.var() * len(target), rounding_noise) if len(target) else 0.0
+
+
+def _number_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bins from the highest values down, so that a running total is all that lies above a bin's threshold."""
+    distinct = np.unique(values)
+    below = np.arange(len(distinct) - 1)
+    if len(distinct) > MAX_BINS:
+        # Half of the thresholds divide the listings evenly and half the distinct values, which covers the tails.
+        steps = np.linspace(0, 1, MAX_BINS // 2, endpoint=False)
+        marks = [np.quantile(among, steps, method="lower") for among in (values, distinct)]
+        below = np.intersect1d(below, np.searchsorted(distinct, marks))
+    thresholds = distinct[below] + _THRESHOLD_POSITION * (distinct[below + 1] - distinct[below])
+    return np.append(thresholds[::-1], -np.inf), len(thresholds) - np.searchsorted(thresholds, values)

@@ -24,11 +24,14 @@ class JoinedModels:
         prices = self._amounts(numbered).groupBy("_row").agg(total.alias("predicted_price"))
         return numbered.join(prices, "_row", "left").select(*rows.columns, "predicted_price")
 
+    def predictions(self, labelled: DataFrame) -> DataFrame:
+        """Per row and ``model_version``: the label as ``actual``, and ``predicted``."""
+        scored = self.score(self._for_each_version(labelled))
+        return scored.selectExpr("model_version", "label AS actual", "predicted_price AS predicted")
+
     def round_errors(self, labelled: DataFrame) -> DataFrame:
         """Per ``model_version`` and ``tree``: ``mae`` and ``rmse`` against ``label`` of the trees up to that one."""
-        versions = self._versions.agg(F.collect_list("model_version")).scalar()
-        paired = labelled.select("label", *FEATURES, F.explode(versions).alias("model_version"))
-        numbered = materialise(paired.withColumn("_row", F.monotonically_increasing_id()))
+        numbered = materialise(self._for_each_version(labelled).withColumn("_row", F.monotonically_increasing_id()))
         staged = (
             self._amounts(numbered)
             .withColumn("predicted", F.sum("amount").over(Window.partitionBy("_row").orderBy("tree")))
@@ -37,6 +40,10 @@ class JoinedModels:
         )
         return error_metrics(staged, ["model_version", "tree"], "label").select("model_version", "tree", "mae", "rmse")
 
+    def _for_each_version(self, labelled: DataFrame) -> DataFrame:
+        versions = self._versions.agg(F.collect_list("model_version")).scalar()
+        return labelled.select("label", *FEATURES, F.explode(versions).alias("model_version"))
+
     def _amounts(self, numbered: DataFrame) -> DataFrame:
         """All that adds to a ``_row``'s price: an ``amount`` per ``tree``, and the linear terms without a tree."""
         rows = numbered.select(

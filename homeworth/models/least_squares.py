@@ -1,37 +1,37 @@
 """Ordinary least squares from sums, for one model or for many at once.
 
-Spark reduces the rows to the non-zero entries of the normal equations: counts per pair of categories, and sums
-of the numbers and their products per category. Their number depends on the categories, not on the rows. One
-task per model then solves them.
+Spark reduces the rows to the non-zero entries of the normal equations. Their number depends on the categories,
+not on the rows. One task per model then solves them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.models.model import WEIGHTS, Model
 from homeworth.models.training_set import TrainingSet
+from homeworth.operators.groups import GROUP, group_number
+from homeworth.operators.preprocessing import fill_features
 from homeworth.schema import CATEGORICAL, NUMERIC
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 INTERCEPT = "intercept"
-_DENSE_TERMS = (INTERCEPT, *NUMERIC)
+LABEL = "label"
 
-# The name of the column that sums the product of two terms.
-MOMENTS = {
-    f"sum_{first}_{second}": (first, second)
-    for first, second in combinations_with_replacement((*_DENSE_TERMS, "label"), 2)
-    if first != "label"
-}
-ROW_COUNT = f"sum_{INTERCEPT}_{INTERCEPT}"
+# A term of the equations is a feature and a category, which is empty for a number. An entry pairs two terms.
+ENTRY = ("feature", "category", "other_feature", "other_category")
+
+# Per feature, as SQL: the category of the one term that it sets in a row, and the value of that term.
+Terms = Mapping[str, tuple[str, str]]
+INDICATORS: Terms = {INTERCEPT: ("''", "1D"), **{name: (name, "1D") for name in CATEGORICAL}}
 
 _TOLERANCE = 1e-11
 
@@ -43,89 +43,83 @@ class Linear:
     def params(self) -> dict[str, object]:
         return {"intercept": True}
 
-    def fit(self, training: TrainingSet) -> Model:
-        values = {name: F.coalesce(name, F.lit(0.0)) for name in (*NUMERIC, "label")}
-        cells = sum_moments(training.rows.withColumn("model", F.lit(0)), ["model"], values)
-        solved = solve(cells, "model").toArrow().to_pylist()
-        weight_of = {(row["feature"], row["category"]): row["weight"] for row in solved}
-        intercept, weights = weight_of[INTERCEPT, None], []
-        for slot in training.slots.to_pylist():
-            weight = weight_of.get((slot["feature"], slot["category"]), 0.0)
-            if slot["scale"] is not None:
-                intercept, weight = intercept + weight * slot["mean"], weight * slot["scale"]
-            weights.append({"slot": slot["slot"], "weight": weight})
-        return Model(intercept, weights=pa.Table.from_pylist(weights, WEIGHTS))
-
-
-def sum_moments(rows: DataFrame, keys: Sequence[Column | str], values: Mapping[str, Column]) -> DataFrame:
-    """The :data:`MOMENTS` per key and combination of categories, given the ``values`` of the numbers and label."""
-    terms = {INTERCEPT: F.lit(1.0), **values}
-    sums = [F.sum(terms[first] * terms[second]).alias(name) for name, (first, second) in MOMENTS.items()]
-    return rows.groupBy(*keys, *CATEGORICAL).agg(*sums)
+    def fit(self, training: TrainingSet) -> list[Model]:
+        rules = [preprocessor.numbers for preprocessor in training.preprocessors]
+        rows = fill_features(training.rows, rules).withColumn(GROUP, group_number(len(rules)))
+        terms = {**INDICATORS, **{name: ("''", f"coalesce({name}, 0D)") for name in (*NUMERIC, LABEL)}}
+        solved = solve(sum_products(rows, GROUP, terms), GROUP).collect()
+        weight_of, models = {(group, feature, category): weight for group, feature, category, weight in solved}, []
+        for group, slots in enumerate(training.slots):
+            intercept, weights = weight_of[group, INTERCEPT, ""], []
+            for slot in slots.to_pylist():
+                weight = weight_of.get((group, slot["feature"], slot["category"] or ""), 0.0)
+                if slot["scale"] is not None:
+                    intercept, weight = intercept + weight * slot["mean"], weight * slot["scale"]
+                weights.append({"slot": slot["slot"], "weight": weight})
+            models.append(Model(intercept, weights=pa.Table.from_pylist(weights, WEIGHTS)))
+        return models
+
+
+def sum_products(rows: DataFrame, key: str, terms: Terms) -> DataFrame:
+    """Per ``key`` and :data:`ENTRY`, the ``total`` of the two terms' product over the rows.
+
+    Rows that agree in all categories are summed first, so only those sums are spread over the entries.
+    """
+    pairs = list(combinations_with_replacement(terms, 2))
+    entries = ", ".join(
+        f"named_struct('feature', '{a}', 'category', {a}_term, 'other_feature', '{b}', 'other_category', {b}_term, "
+        f"'total', sum({terms[a][1]} * {terms[b][1]}))"
+        for a, b in pairs
+    )
+    return (
+        rows.withColumns({f"{name}_term": F.expr(category) for name, (category, _) in terms.items()})
+        .groupBy(key, *[f"{name}_term" for name in terms])
+        .agg(F.expr(f"inline(array({entries}))"))
+        .groupBy(key, *ENTRY)
+        .agg(F.sum("total").alias("total"))
+    )
 
 
-def solve(cells: DataFrame, key: str) -> DataFrame:
-    """One fit per ``key`` from :func:`sum_moments`: a ``weight`` per ``feature`` and ``category``.
+def solve(entries: DataFrame, key: str) -> DataFrame:
+    """One fit per ``key`` from :func:`sum_products`: a ``weight`` per ``feature`` and ``category``.
 
-    The numbers and the intercept have no category. The weights of a feature's categories average to zero, so a
-    category that was never seen counts as an average one.
+    The weights of a feature's categories average to zero, so one that was never seen counts as an average one.
     """
-    pairs = [
-        cell
-        for first, second in combinations_with_replacement(CATEGORICAL, 2)
-        for cell in (F.lit(first), F.col(first), F.lit(second), F.col(second))
-    ]
-    names = ("feature", "category", "other_feature", "other_category")
-    entries = (
-        cells.select(key, F.stack(F.lit(len(pairs) // len(names)), *pairs).alias(*names), *MOMENTS)
-        .groupBy(key, *names)
-        .agg(*[F.sum(name).alias(name) for name in MOMENTS])
-    )
 
-    def solve_group(group: pd.DataFrame) -> pd.DataFrame:
-        return _weights(group.sort_values(list(names))).assign(**{key: group[key].iloc[0]})
+    def solve_one(own: pd.DataFrame) -> pd.DataFrame:
+        return _weights(own).assign(**{key: own[key].iloc[0]})
 
-    key_type = cells.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, feature string, category string, weight double"
-    return entries.groupBy(key).applyInPandas(solve_group, schema)
+    schema = f"{key} {entries.schema[key].dataType.simpleString()}, feature string, category string, weight double"
+    return entries.groupBy(key).applyInPandas(solve_one, schema)
 
 
 def _weights(entries: pd.DataFrame) -> pd.DataFrame:
-    on_diagonal = entries["feature"] == entries["other_feature"]
-    own, shared = entries[on_diagonal], entries[~on_diagonal]
-    slots = pd.MultiIndex.from_frame(own[["feature", "category"]])
-    first = slots.get_indexer(pd.MultiIndex.from_frame(shared[["feature", "category"]]))
-    second = slots.get_indexer(pd.MultiIndex.from_frame(shared[["other_feature", "other_category"]]))
-    together, sizes, width = shared[ROW_COUNT].to_numpy(), own[ROW_COUNT].to_numpy(), len(own)
-
-    # Numbers and label are centred, which takes the intercept out of the equations.
-    terms = (*NUMERIC, "label")
-    totals = own.loc[own["feature"] == CATEGORICAL[0], list(MOMENTS)].sum()
-    means = totals[[f"sum_{INTERCEPT}_{term}" for term in terms]].to_numpy() / totals[ROW_COUNT]
-    by_category = own[[f"sum_{INTERCEPT}_{term}" for term in terms]].to_numpy() - np.outer(sizes, means)
-    raw = np.array([[totals.get(f"sum_{a}_{b}", totals.get(f"sum_{b}_{a}")) for b in terms] for a in NUMERIC])
-    products = raw - totals[ROW_COUNT] * np.outer(means[:-1], means)
+    entries = entries.sort_values(list(ENTRY))
+    sides = [np.concatenate([entries[name], entries[f"other_{name}"]]) for name in ("feature", "category")]
+    places, terms = pd.MultiIndex.from_arrays(sides).factorize()
+    solved, (first, second) = terms.to_frame(False, ["feature", "category"]), places.reshape(2, -1)
+    halves = np.where(first == second, 0.5, 1.0) * entries["total"].to_numpy()
+    is_intercept, is_label = ((solved["feature"] == name).to_numpy() for name in (INTERCEPT, LABEL))
 
     def multiply(vector: np.ndarray) -> np.ndarray:
-        categories, numbers = vector[:width], vector[width:]
-        paired = np.bincount(first, together * categories[second], width)
-        paired += np.bincount(second, together * categories[first], width)
-        upper = sizes * categories + paired + by_category[:, :-1] @ numbers
-        return np.concatenate([upper, categories @ by_category[:, :-1] + products[:, :-1] @ numbers])
+        return sum(np.bincount(a, halves * vector[b], len(terms)) for a, b in ((first, second), (second, first)))
+
+    # Centring the terms takes the intercept out of the equations. Terms that do not vary keep the weight 0.
+    sums, squares = multiply(is_intercept), np.bincount(first, 2 * halves * (first == second), len(terms))
+    means = sums / sums[is_intercept]
+    spread = squares - sums * means
+    diagonal = np.where((spread > 1e-13 * squares) & ~is_label, spread, np.inf)
 
-    varies = products.diagonal() > 1e-13 * raw.diagonal()
-    diagonal = np.concatenate([sizes, np.where(varies, products.diagonal(), np.inf)])
-    weights = _conjugate_gradients(multiply, np.concatenate([by_category[:, -1], products[:, -1]]), diagonal)
+    def multiply_centred(vector: np.ndarray) -> np.ndarray:
+        return multiply(vector) - sums * (means @ vector)
 
-    solved = own[["feature", "category"]].assign(weight=weights[:width])
-    levels = solved.groupby("feature")["weight"].mean()
-    solved["weight"] -= solved["feature"].map(levels)
-    intercept = means[-1] - weights[width:] @ means[:-1] + levels.sum()
-    dense = pd.DataFrame({"feature": _DENSE_TERMS, "category": None, "weight": [intercept, *weights[width:]]})
-    return pd.concat([solved, dense])
+    solved["weight"] = _conjugate_gradients(multiply_centred, multiply_centred(is_label), diagonal)
+    solved["weight"] -= solved.groupby("feature")["weight"].transform("mean") * solved["feature"].isin(CATEGORICAL)
+    solved.loc[is_intercept, "weight"] = means[is_label] - means @ solved["weight"]
+    return solved[~is_label]
 
 
-def _conjugate_gradients(multiply, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """Solve a symmetric system given as a product. Starting from zero, this also converges if it is singular."""
     solution, residual = np.zeros(len(target)), target.copy()
     direction = residual / diagonal

@@ -1,25 +1,17 @@
 """A fitted model as tables: an intercept, a weight per slot and the nodes of its trees."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from homeworth.models.trees import CATEGORY_ROWS, Tree
+from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
 from homeworth.sources.files import Location
 
-WEIGHTS = pa.schema([("slot", pa.int32()), ("weight", pa.float64())])
+WEIGHTS = pa.schema({"slot": pa.int32(), "weight": pa.float64()})
 NODES = pa.schema(
-    [
-        ("tree", pa.int32()),
-        ("node", pa.int32()),
-        ("slot", pa.int32()),
-        ("threshold", pa.float64()),
-        ("leaf_value", pa.float64()),
-    ]
+    {"tree": pa.int32(), "node": pa.int32(), "slot": pa.int32(), "threshold": pa.float64(), "leaf_value": pa.float64()}
 )
 
 # Node numbers double with every level and must fit 32 bits.
@@ -41,46 +33,31 @@ class Model:
     params: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_trees(cls, intercept: float, trees: Sequence[tuple[Tree, np.ndarray]], first_number_slot: int) -> "Model":
-        """The model of some trees, each given with the values of its leaves."""
-        tables = [_node_table(number, *tree, first_number_slot) for number, tree in enumerate(trees, 1)]
-        return cls(intercept, nodes=pa.concat_tables([NODES.empty_table(), *tables]).combine_chunks())
+    def from_trees(cls, intercept: float, trees: Trees, leaf_values: np.ndarray, first_number_slot: int) -> "Model":
+        """The model of trees that were grown on encoded rows, given the values of all their leaves in order."""
+        is_leaf, on_category = trees.row == LEAF, trees.row < CATEGORY_ROWS
+        slots = np.select([is_leaf, on_category], [0, trees.split], trees.row - CATEGORY_ROWS + first_number_slot)
+        columns = [
+            trees.tree + 1,
+            trees.node,
+            pa.array(slots.astype(np.int32), mask=is_leaf),
+            pa.array(np.where(on_category, 0.5, trees.split), mask=is_leaf),
+            pa.array(leaf_values[np.cumsum(is_leaf) - 1], mask=~is_leaf),
+        ]
+        return cls(intercept, nodes=pa.table(columns, NODES))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
         folder = Location(spark, path)
         saved = (folder / "model.json").read_json()
-        tables = {
-            name: spark.read.schema(from_arrow_schema(schema)).parquet((folder / name).path).toArrow()
-            for name, schema in (("weights", WEIGHTS), ("nodes", NODES))
-            if name in saved["tables"]
-        }
+        tables = {name: (folder / f"{name}.parquet").read_parquet() for name in saved["tables"]}
         return cls(saved["intercept"], **tables, name=saved["name"], params=saved["params"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         folder = Location(spark, path)
         tables = {name: table for name, table in (("weights", self.weights), ("nodes", self.nodes)) if table.num_rows}
         for name, table in tables.items():
-            spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet((folder / name).path)
+            (folder / f"{name}.parquet").write_parquet(table)
         (folder / "model.json").write_json(
             {"name": self.name, "params": self.params, "intercept": self.intercept, "tables": list(tables)}
         )
-
-
-def _node_table(number: int, tree: Tree, leaf_values: np.ndarray, first_number_slot: int) -> pa.Table:
-    is_leaf = tree.is_leaf
-    numbers, level = np.ones(len(is_leaf), np.int64), np.zeros(1, np.intp)
-    while len(level := level[~is_leaf[level]]):
-        left = tree.left[level]
-        numbers[left], numbers[left + 1] = 2 * numbers[level], 2 * numbers[level] + 1
-        level = np.concatenate([left, left + 1])
-    on_category = ~is_leaf & (tree.row < CATEGORY_ROWS)
-    slots = np.where(on_category, tree.low + 0.5, tree.row.astype(np.int64) - CATEGORY_ROWS + first_number_slot)
-    columns = [
-        np.full(len(numbers), number),
-        numbers,
-        pa.array(slots.astype(np.int32), mask=is_leaf),
-        pa.array(np.where(on_category, 0.5, tree.low), mask=is_leaf),
-        pa.array(leaf_values[np.cumsum(is_leaf) - 1], mask=~is_leaf),
-    ]
-    return pa.table(columns, names=NODES.names).cast(NODES)

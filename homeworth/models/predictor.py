@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from homeworth.models.trees import CATEGORY_ROWS, Tree
+from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
 from homeworth.schema import CATEGORICAL, NUMERIC
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The input after the categories is 0 for every listing. It stands for the slots that can have no other value.
+_ALWAYS_ZERO = CATEGORY_ROWS
+
 
 class Predictor:
     """An intercept, slots with their weights, and tree nodes, arranged for whole batches.
@@ -34,17 +37,17 @@ class Predictor:
                 code = codes[feature].setdefault(category, len(codes[feature]))
                 places[slot["slot"]] = (CATEGORICAL.index(feature), code)
             elif category is None and feature in NUMERIC:
-                places[slot["slot"]] = (CATEGORY_ROWS + len(self._numbers), 0)
                 statistics = np.array([slot["fill_value"], slot["mean"], slot["scale"] or None], np.float64)
                 self._numbers.append((feature, *statistics, slot["weight"] or 0.0))
+                places[slot["slot"]] = (_ALWAYS_ZERO + len(self._numbers), 0)
             else:
-                # No listing has this code, so the slot's value is always 0.
-                places[slot["slot"]] = (0, -2)
+                places[slot["slot"]] = (_ALWAYS_ZERO, 0)
         self._categories = [
             (feature, pa.array(list(found), pa.string()), np.array([*found.values(), 0.0]))
             for feature, found in weights.items()
         ]
-        self._trees = list(_read_trees(nodes, places))
+        self._tree_numbers = sorted(nodes["tree"].unique().to_pylist())
+        self._trees = _read_trees(nodes, places) if nodes.num_rows else None
 
     def prices(self, listings: pa.RecordBatch) -> np.ndarray:
         """The price of each listing. Its categories must be filled; its numbers may be null."""
@@ -58,43 +61,43 @@ class Predictor:
             codes = pc.index_in(listings[feature], categories).fill_null(-1).to_numpy()
             prices += weights[codes]
             inputs.append(codes)
+        inputs.append(np.zeros(listings.num_rows))
         for feature, fill_value, mean, scale, weight in self._numbers:
             filled = listings[feature].cast(pa.float64(), safe=False).fill_null(fill_value).to_numpy()
             values = np.nan_to_num((filled - mean) / scale)
             prices += weight * values
             inputs.append(values)
         yield None, prices
-        matrix = np.array(inputs, np.float64)
-        for number, tree, leaf_values in self._trees:
-            prices += leaf_values.take(tree.leaves(matrix))
-            yield number, prices
+        if self._trees:
+            trees, leaf_values = self._trees
+            for number, output in zip(self._tree_numbers, trees.outputs(np.array(inputs, np.float64), leaf_values)):
+                prices += output
+                yield number, prices
 
 
-def _read_trees(nodes: pa.Table, places: dict[int, tuple[int, int]]) -> Iterator[tuple[int, Tree, np.ndarray]]:
-    """Each tree's number, shape and leaf values. ``places`` gives the input row and category code of each slot."""
+def _read_trees(nodes: pa.Table, places: dict[int, tuple[int, int]]) -> tuple[Trees, np.ndarray]:
+    """The shapes and leaf values of the trees. ``places`` gives the input row and category code of each slot."""
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
     place = pc.index_in(nodes["slot"], pa.array(list(places), pa.int32())).fill_null(-1).to_numpy()
-    row, code = np.array([*places.values(), (0, 0)])[place].T
-    is_inner = nodes["leaf_value"].is_null().to_numpy() & (place >= 0)
-    leaf_value = nodes["leaf_value"].fill_null(0.0).to_numpy()
+    row, code = np.array([*places.values(), (LEAF, 0)], np.int32)[place].T
+    is_inner = nodes["leaf_value"].is_null().to_numpy() & (row != LEAF)
 
     # No value is at most a missing threshold. A category's slot is 0 or 1, so only [0, 1) tells them apart.
     threshold = np.nan_to_num(nodes["threshold"].to_numpy(), nan=-np.inf)
     tells_category = (row < CATEGORY_ROWS) & (threshold >= 0) & (threshold < 1)
-    low = np.select([row >= CATEGORY_ROWS, tells_category, threshold < 0], [threshold, code - 0.5, -np.inf], np.inf)
-    high = np.where(tells_category, code + 0.5, np.inf)
+    row, split = np.where(tells_category, row, np.maximum(row, _ALWAYS_ZERO)), np.where(tells_category, code, threshold)
 
-    node_numbers = nodes["node"].to_numpy().astype(np.int64)
-    trees, starts, sizes = np.unique(nodes["tree"].to_numpy(), return_index=True, return_counts=True)
-    for tree, start, size in zip(trees.tolist(), starts, sizes):
-        present, wanted, levels = node_numbers[start : start + size], np.ones(1, np.int64), []
-        while len(wanted):
-            at = start + np.minimum(np.searchsorted(present, wanted), size - 1)
-            exists = node_numbers[at] == wanted
-            levels.append((at, exists))
-            wanted = (2 * wanted[exists & is_inner[at], None] + (0, 1)).ravel()
-        at, exists = map(np.concatenate, zip(*levels))
-        inner = exists & is_inner[at]
-        left = np.where(inner, 2 * np.cumsum(inner) - 1, np.arange(len(at)))
-        shape = Tree(row[at].astype(np.int32), np.where(inner, low[at], np.inf), high[at], left)
-        yield tree, shape, np.where(exists, leaf_value[at], 0.0)[~inner]
+    # All trees are followed from their roots, level by level. A node that is not there becomes a leaf worth 0.
+    tree_keys = np.unique(nodes["tree"].to_numpy(), return_inverse=True)[1] << 33
+    present, wanted, levels = tree_keys + nodes["node"].to_numpy(), np.unique(tree_keys) + 1, []
+    while len(wanted):
+        at = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
+        levels.append((wanted, at))
+        parents = wanted[(present[at] == wanted) & is_inner[at]]
+        wanted = ((parents + parents % (1 << 33))[:, None] + (0, 1)).ravel()
+    keys, at = map(np.concatenate, zip(*levels))
+    keys, at = np.sort(keys), at[np.argsort(keys)]
+    exists = present[at] == keys
+    inner = exists & is_inner[at]
+    trees = Trees.chain([((keys % (1 << 33)).astype(np.uint32), np.where(inner, row[at], LEAF), split[at])])
+    return trees, np.where(exists, nodes["leaf_value"].fill_null(0.0).to_numpy()[at], 0.0)[~inner]

@@ -70,11 +70,9 @@ class RegisteredModels:
 
     def score_with_latest(self, rows: DataFrame) -> DataFrame:
         """Add the highest ``model_version`` and its ``predicted_price``. An empty registry gives no rows."""
-        return self.score_with_each(rows, self.listed()[-1:])
-
-    def score_with_each(self, rows: DataFrame, versions: Sequence[Row]) -> DataFrame:
-        """One row per row and version, with ``model_version`` and ``predicted_price``."""
-        return self.load(versions).score(paired_with(rows, versions))
+        latest = self.listed()[-1:]
+        numbers = F.lit([version.model_version for version in latest]).cast("array<bigint>")
+        return self.load(latest).score(rows.withColumn("model_version", F.explode(numbers)))
 
     def score_as_of(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Price each row with the version that was current at its time; null for rows older than all versions."""
@@ -82,12 +80,8 @@ class RegisteredModels:
         timeline = [current_from[moment] for moment in sorted(current_from)]
         starts = [(None, None), *((version.registered, version.model_version) for version in timeline)]
         dated = rows.withColumn("model_version", _current_at(F.unix_micros(time_column), starts))
-        return self.load(timeline).score(dated)
-
-
-def paired_with(rows: DataFrame, versions: Sequence[Row]) -> DataFrame:
-    numbers = F.lit([version.model_version for version in versions]).cast("array<bigint>")
-    return rows.withColumn("model_version", F.explode(numbers))
+        # Sorted, a batch of rows needs few of the models, however many there are.
+        return self.load(timeline).score(dated.sortWithinPartitions("model_version"))
 
 
 def _current_at(moment: Column, starts: Sequence[tuple[int | None, int | None]]) -> Column:
@@ -125,8 +119,7 @@ class Registry:
             return existing
         version, model = (highest or 0) + 1, scorer.model
         for name, table in (("model_slots", scorer.weighted_slots), ("model_nodes", model.nodes)):
-            path = (self._root / name / f"model_version={version}").path
-            self._spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(path)
+            (self._root / name / f"model_version={version}" / "model.parquet").write_parquet(table)
         origin = (comparison_id, run.run_id, run.mae, as_params(model.params))
         notes = (_DESCRIPTION + model.name, json.dumps(SIGNATURE), json.dumps(examples, ensure_ascii=False))
         row = small_table(self._spark, [(version, model.name, None, model.intercept, *origin, *notes)], VERSION_SCHEMA)

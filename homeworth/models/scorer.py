@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -38,7 +39,7 @@ class Scorer:
         return cls(preprocessor, Model.load(spark, (folder / "model").path), signature["inputs"])
 
     def save(self, path: str) -> None:
-        spark = self.preprocessor.categories.sparkSession
+        spark = self.preprocessor.spark
         folder = Location(spark, path)
         # The signature is emptied first and written last, so a new model is never loaded with an old preprocessor.
         (folder / "signature.json").write_json({})
@@ -47,9 +48,9 @@ class Scorer:
         (folder / "signature.json").write_json({**SIGNATURE, "inputs": self.inputs})
 
     @cached_property
-    def weighted_slots(self):
+    def weighted_slots(self) -> pa.Table:
         """The preprocessor's slots with the model's weights, as an Arrow table in the registry's form."""
-        return self.preprocessor.collected_slots.join(self.model.weights, "slot").sort_by("slot")
+        return self.preprocessor.model_slots.join(self.model.weights, "slot").sort_by("slot")
 
     @cached_property
     def predictor(self) -> Predictor:

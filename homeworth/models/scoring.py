@@ -2,7 +2,7 @@
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from homeworth.functions.numbers import repeatable_sum
 from homeworth.functions.text import or_unknown
 from homeworth.models.predictor import Predictor
+from homeworth.operators.groups import GROUP, group_number
 from homeworth.schema import CATEGORICAL, NUMERIC
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PREDICTIONS = "model_version bigint, actual double, predicted double"
 _ROUND_SUMS = "model_version bigint, tree int, rows double, absolute double, squared double"
 
 
@@ -26,6 +28,7 @@ class BroadcastModels:
     """Numbered predictors, sent to each executor once."""
 
     def __init__(self, spark: SparkSession, predictors: Mapping[int, Predictor]):
+        self._versions = list(predictors)
         self._shared = spark.sparkContext.broadcast(cloudpickle.dumps(dict(predictors)))
 
     def price(self, version: Column) -> Column:
@@ -50,6 +53,24 @@ class BroadcastModels:
         """Add ``predicted_price`` under each row's ``model_version``."""
         return rows.withColumn("predicted_price", self.price(F.col("model_version")))
 
+    def predictions(self, labelled: DataFrame, of_group: Sequence[Iterable[int]] | None = None) -> DataFrame:
+        """Per row and ``model_version``: the label as ``actual``, and ``predicted``. A row goes to Python only once.
+
+        ``of_group`` names the versions that apply to each group of rows; by default all apply to every row.
+        """
+        shared, of_group = self._shared, of_group or [self._versions]
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            predictors = pickle.loads(shared.value)
+            for batch in batches:
+                for group in batch[GROUP].unique().to_pylist():
+                    listings = batch.filter(pc.equal(batch[GROUP], group))
+                    for version in of_group[group]:
+                        columns = [np.full(len(listings), version), listings["label"], predictors[version].prices(listings)]
+                        yield pa.record_batch(columns, names=["model_version", "actual", "predicted"])
+
+        return labelled.select(group_number(len(of_group)), "label", *_model_inputs()).mapInArrow(predict, _PREDICTIONS)
+
     def round_errors(self, labelled: DataFrame) -> DataFrame:
         """Per ``model_version`` and ``tree``: ``mae`` and ``rmse`` against ``label`` of the trees up to that one."""
         shared = self._shared
@@ -73,11 +94,11 @@ class BroadcastModels:
             .where(F.col("tree").isNotNull())
             .groupBy("model_version", "tree")
             .agg(
-                (repeatable_sum(F.col("absolute")) / F.sum("rows")).alias("mae"),
+                (repeatable_sum("absolute") / F.sum("rows")).alias("mae"),
                 F.sqrt(F.sum("squared") / F.sum("rows")).alias("rmse"),
             )
         )
 
 
-def _model_inputs() -> list[Column]:
-    return [*(or_unknown(F.col(name)).alias(name) for name in CATEGORICAL), *map(F.col, NUMERIC)]
+def _model_inputs() -> list[Column | str]:
+    return [*(or_unknown(F.col(name)).alias(name) for name in CATEGORICAL), *NUMERIC]

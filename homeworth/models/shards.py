@@ -1,8 +1,10 @@
-"""Training rows dealt into random shards of bounded size, and the two kinds of pass that learners make over them."""
+"""Train rows dealt into random shards of bounded size, and the two kinds of pass that learners make over them."""
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, groupby
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -11,106 +13,155 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.operators.groups import GROUP, group_number, per_group
 from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
 from homeworth.schema import row_key
 from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Shards are sized to stay in a core's cache. Small tables are cut finer, so that no task sees all of one.
+# Shards are sized to stay in a core's cache. Small tables are cut finer, so that their work is shared too.
 SHARD_ROWS = 32_768
 MIN_SHARDS = 4
 
-# Beyond this many shards a task takes several. Partial sums are merged this many at a time.
-_SINGLE_SHARD_TASKS = 1_024
-_SHARDS_PER_TASK = 32
-_FAN_IN = 16
+# So many shards of a group can be asked for splits.
+SEARCHED_SHARDS = 256
 
-_PARTIAL_SCHEMA = "part int, result binary"
+# A task takes up to this many shards. Partial sums are merged this many at a time.
+SHARDS_PER_TASK = 32
+FAN_IN = 16
+
+# A pickled value: a shard with its number, or a task's result.
+_PACKED_SCHEMA = f"{GROUP} int, part int, packed binary"
 
 Result = TypeVar("Result")
+Totals = tuple[np.ndarray, np.ndarray]
+
+
+class Labels(NamedTuple):
+    """What is known of the train labels of a group."""
+
+    rows: int
+    mean: float
+    lowest: float
+    highest: float
 
 
 class Shard(NamedTuple):
-    """A shard's number, its input matrix (see :mod:`homeworth.models.trees`) and its labels."""
+    """Some rows of a group: their input matrix (see :mod:`homeworth.models.trees`) and labels less the group's mean."""
 
+    group: int
     number: int
     inputs: np.ndarray
-    labels: np.ndarray
+    deviations: np.ndarray
 
 
 class Shards:
-    """The encoded rows as cached columnar shards.
+    """The encoded rows as cached shards.
 
     A row's shard and its place in it follow from a hash of its key, so a model does not depend on how the
     table was partitioned. Passes keep no state on executors: a lost shard is rebuilt from the table.
     """
 
-    def __init__(self, encoded: DataFrame, row_count: int):
-        finer = min(4 * row_count // SHARD_ROWS, 2 * MIN_SHARDS)
-        self.count = max(MIN_SHARDS, finer, math.ceil(row_count / SHARD_ROWS))
-        self._tasks = max(min(self.count, _SINGLE_SHARD_TASKS), math.ceil(self.count / _SHARDS_PER_TASK))
-        position = F.xxhash64(F.lit("shard"), *row_key(encoded))
-        values = [
-            *(F.coalesce(name, F.lit(-1)).alias(name) for name in SLOT_COLUMNS),
-            *(F.coalesce(name, F.lit(0.0)).alias(name) for name in SCALED_COLUMNS),
-            "label",
-        ]
-        self._packed = (
-            encoded.select(F.pmod(position, self.count).cast("int").alias("shard"), position.alias("position"), *values)
-            .groupBy("shard")
-            .agg(F.sort_array(F.collect_list(F.struct("position", *SLOT_COLUMNS, *SCALED_COLUMNS, "label"))).alias("rows"))
-            .select("shard", *[f"rows.{name}" for name in (*SLOT_COLUMNS, *SCALED_COLUMNS, "label")])
-            .repartitionById(self._tasks, F.col("shard"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.numbers = sorted(row.shard for row in self._packed.select("shard").collect())
-
-    def each(self, numbers: Iterable[int], work: Callable[[Shard], Result]) -> list[Result]:
-        """The outcome of ``work`` on each of the numbered shards, in shard order."""
+    def __init__(self, encoded: DataFrame, labels: Sequence[Labels]):
+        counts, cores = [_shard_count(own.rows) for own in labels], encoded.sparkSession.sparkContext.defaultParallelism
+        self._tasks = min(sum(counts), cores * math.ceil(sum(counts) / SHARDS_PER_TASK / cores))
+        self._parts = [min(count, self._tasks) for count in counts]
+        self._units = [_rounding_unit(own) for own in labels]
+        self._all = self._searched = _packed(encoded, labels, counts, self._tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        if max(counts) > SEARCHED_SHARDS:
+            first = self._all.where(F.col("part") < SEARCHED_SHARDS)
+            self._searched = first.repartitionById(min(cores, SEARCHED_SHARDS), "part").persist()
+        self.searchable = [[] for _ in labels]
+        for group, number in sorted(self._searched.select(GROUP, "part").collect()):
+            self.searchable[group].append(number)
+
+    def each(self, numbers: Sequence[Collection[int]], work: Callable[[Shard], Result]) -> list[list[Result]]:
+        """Per group, the outcomes of ``work`` on some of its ``searchable`` shards, in the order of their numbers."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _unpack(batches):
-                yield _partial(shard.number, pickle.dumps(work(shard)))
+                if shard.number in numbers[shard.group]:
+                    yield _pack(shard.group, shard.number, work(shard))
 
-        chosen = self._packed.where(F.col("shard").isin(*numbers))
-        return [pickle.loads(row.result) for row in sorted(chosen.mapInArrow(run, _PARTIAL_SCHEMA).collect())]
+        outcomes = [[] for _ in numbers]
+        for group, _, packed in sorted(self._searched.mapInArrow(run, _PACKED_SCHEMA).collect()):
+            outcomes[group].append(pickle.loads(packed))
+        return outcomes
 
-    def total(self, tally: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The sum over all shards of ``tally``, a vector of fixed length, merged level by level on the cluster."""
-        tasks = self._tasks
+    def total(self, tally: Callable[[Shard], Totals], finish: Callable[[int, Totals], Result]) -> list[Result]:
+        """Per group, what ``finish`` makes of the sums and counts that ``tally`` gives, added up over all shards.
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, summed = None, 0.0
-            for shard in _unpack(batches):
-                part, summed = shard.number % tasks, summed + tally(shard)
-            if part is not None:
-                yield _partial(part, summed.tobytes())
+        Each shard's sums are rounded to a common unit. They then add up exactly, in whatever order.
+        """
+        tasks, units = self._tasks, self._units
 
-        def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_partial(key[0].as_py(), _add_up(group).tobytes())])
+        def rounded(shard: Shard) -> Totals:
+            sums, counts = tally(shard)
+            return np.rint(sums / units[shard.group]) * units[shard.group], counts
 
-        partials, parts = self._packed.mapInArrow(run, _PARTIAL_SCHEMA), tasks
-        while parts > _FAN_IN:
-            parts = math.ceil(parts / _FAN_IN)
-            grouped = partials.withColumn("group", F.col("part") % parts).groupBy("group")
-            partials = grouped.applyInArrow(merge, _PARTIAL_SCHEMA)
-        return _add_up(partials.toArrow())
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (group, part), shards in groupby(_unpack(batches), lambda shard: (shard.group, shard.number % tasks)):
+                yield _pack(group, part, _add_up(map(rounded, shards)))
+
+        def merged(partials: pa.Table, then: Callable) -> pa.Table:
+            group, part = partials[GROUP][0].as_py(), partials["part"][0].as_py()
+            totals = _add_up(pickle.loads(packed.as_buffer()) for packed in partials["packed"])
+            return pa.Table.from_batches([_pack(group, part, then(group, totals))])
+
+        partials, parts = self._all.mapInArrow(run, _PACKED_SCHEMA), max(self._parts)
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            grouped = partials.withColumn("part", F.col("part") % parts).groupBy(GROUP, "part")
+            partials = grouped.applyInArrow(lambda some: merged(some, lambda _, totals: totals), _PACKED_SCHEMA)
+        if len(units) == 1:
+            outcomes = merged(partials.toArrow(), finish)
+        else:
+            outcomes = partials.groupBy(GROUP).applyInArrow(lambda some: merged(some, finish), _PACKED_SCHEMA).toArrow()
+        return [pickle.loads(packed.as_buffer()) for packed in outcomes.sort_by(GROUP)["packed"]]
 
     def release(self) -> None:
-        self._packed.unpersist()
+        self._searched.unpersist()
+        self._all.unpersist()
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for batch in batches:
-        for number, *columns in zip(*batch.columns):
-            *inputs, labels = (column.values.to_numpy() for column in columns)
-            yield Shard(number.as_py(), np.array(inputs, np.float64), labels)
+def _shard_count(rows: int) -> int:
+    return max(MIN_SHARDS, min(4 * rows // SHARD_ROWS, 2 * MIN_SHARDS), math.ceil(rows / SHARD_ROWS))
+
 
+def _rounding_unit(labels: Labels) -> float:
+    """A power of two whose multiples a double holds exactly, up to well beyond any sum of the group's errors."""
+    return math.ldexp(1.0, math.frexp(labels.rows * (labels.highest - labels.lowest))[1] - 48)
 
-def _partial(part: int, result: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "result": pa.array([result], pa.binary())})
+
+def _packed(encoded: DataFrame, labels: Sequence[Labels], counts: Sequence[int], tasks: int) -> DataFrame:
+    means, inputs = [own.mean for own in labels], (*SLOT_COLUMNS, *SCALED_COLUMNS)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows, group, number = rows.sort_by("position"), rows[GROUP][0].as_py(), rows["part"][0].as_py()
+        matrix = np.array([rows[name].fill_null(-1).to_numpy() for name in inputs], np.float64)
+        return pa.Table.from_batches([_pack(group, number, (matrix, rows["label"].to_numpy() - means[group]))])
+
+    position = F.xxhash64(F.lit("shard"), *row_key(encoded))
+    number = F.pmod(position, per_group(counts, "int")).cast("int")
+    task = (per_group([0, *accumulate(counts)][:-1], "int") + number) % tasks
+    places = [task.alias("task"), group_number(len(labels)), number.alias("part"), position.alias("position")]
+    dealt = encoded.select(*places, *inputs, "label").repartitionById(tasks, "task")
+    return dealt.groupBy("task", GROUP, "part").applyInArrow(pack, _PACKED_SCHEMA)
+
+
+def _pack(group: int, part: int, value: object) -> pa.RecordBatch:
+    columns = [pa.array([group], pa.int32()), pa.array([part], pa.int32()), pa.array([pickle.dumps(value)])]
+    return pa.record_batch(columns, names=[GROUP, "part", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for group, number, packed in zip(*batch.columns):
+            yield Shard(group.as_py(), number.as_py(), *pickle.loads(packed.as_buffer()))
 
 
-def _add_up(partials: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(result.as_py()) for result in partials.sort_by("part")["result"])
+def _add_up(partials: Iterable[Totals]) -> Totals:
+    """The counts come in the narrowest type that holds them, as they make up most of what is sent."""
+    sums, counts = reduce(lambda a, b: (a[0] + b[0], np.add(a[1], b[1], dtype=np.int64, casting="unsafe")), partials)
+    return sums, counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -1,0 +1,68 @@
+"""Spark ML's tree ensembles as learners.
+
+They search for every split on all train rows, at the price of a pass over the data per level of each boosted
+tree. The outcome takes the same form as any other model, so it is compared, stored and applied like them.
+"""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
+
+from homeworth.models.least_squares import Linear
+from homeworth.models.model import NODES, Model
+from homeworth.models.training_set import TrainingSet
+from homeworth.operators.groups import group_number
+from homeworth.operators.preprocessing import Preprocessor
+from homeworth.schema import FEATURES
+from homeworth.session import materialise, scratch_path
+
+
+@dataclass(frozen=True)
+class SparkMlTrees:
+    """Fits ``estimator`` on the feature vectors, one group after the other."""
+
+    estimator: GBTRegressor | RandomForestRegressor
+
+    def params(self) -> dict[str, object]:
+        return {param.name: value for param, value in self.estimator.extractParamMap().items()}
+
+    def fit(self, training: TrainingSet) -> list[Model]:
+        def fit_group(group: int, preprocessor: Preprocessor) -> Model:
+            rows = training.rows.where(group_number(len(training.labels)) == group).select("label", *FEATURES)
+            vectors = materialise(preprocessor.transform(rows).select("label", "features"))
+            return as_model(rows.sparkSession, self.estimator.fit(vectors))
+
+        return [fit_group(*numbered) for numbered in enumerate(training.preprocessors)]
+
+
+def spark_ml_catalogue() -> dict[str, Linear | SparkMlTrees]:
+    """The four price models with Spark ML's trees. Its estimators can be made only once a session is running."""
+    shared = {"maxBins": 256, "seed": 42}
+    return {
+        "linear": Linear(),
+        "forest": SparkMlTrees(RandomForestRegressor(numTrees=200, maxDepth=12, featureSubsetStrategy="all", **shared)),
+        "boosting": SparkMlTrees(GBTRegressor(maxIter=200, stepSize=0.1, maxDepth=3, **shared)),
+        "deep_boosting": SparkMlTrees(GBTRegressor(maxIter=200, stepSize=0.1, maxDepth=5, **shared)),
+    }
+
+
+def as_model(spark: SparkSession, fitted: GBTRegressionModel | RandomForestRegressionModel) -> Model:
+    """The node table of an ensemble that was fitted on the vectors of :meth:`Preprocessor.transform`."""
+    path = scratch_path(spark, "ensemble")
+    fitted.save(path)
+    stored = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+    weights, nodes = fitted.treeWeights, []
+    share = 1 / len(weights) if isinstance(fitted, RandomForestRegressionModel) else 1.0
+    pending = [(tree, 0, 1) for tree in range(len(weights))]
+    while pending:
+        tree, stored_id, number = pending.pop()
+        node = stored[tree, stored_id]
+        if node.leftChild < 0:
+            content = {"leaf_value": node.prediction * weights[tree] * share}
+        else:
+            content = {"slot": node.split.featureIndex, "threshold": node.split.leftCategoriesOrThreshold[0]}
+            pending += [(tree, node.leftChild, 2 * number), (tree, node.rightChild, 2 * number + 1)]
+        nodes.append({"tree": tree + 1, "node": number, **content})
+    return Model(0.0, nodes=pa.Table.from_pylist(nodes, NODES))

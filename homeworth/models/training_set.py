@@ -1,29 +1,38 @@
 """What every learner is given."""
 
 import threading
+from collections.abc import Sequence
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import repeatable_sum
 from homeworth.models.model import Model
-from homeworth.models.shards import Shards
-from homeworth.operators.preprocessing import Preprocessor
+from homeworth.models.shards import Labels, Shards
+from homeworth.operators.groups import group_number
+from homeworth.operators.preprocessing import SLOT_COLUMNS, Preprocessor, encode_features
 
 
 class TrainingSet:
-    """Encoded train rows with their preprocessor. Use it in a ``with`` block, which frees the cached shards."""
-
-    def __init__(self, encoded: DataFrame, preprocessor: Preprocessor):
-        self.rows = encoded
-        self.preprocessor = preprocessor
-        self.slots: pa.Table = preprocessor.collected_slots
-        self.row_count, label_sum = encoded.agg(F.count("*"), repeatable_sum(F.col("label"))).first()
-        if self.row_count == 0:
+    """Labelled train rows, encoded or not, with the preprocessor of each of their groups.
+
+    Use it in a ``with`` block, which frees the cached shards.
+    """
+
+    def __init__(self, rows: DataFrame, preprocessors: Sequence[Preprocessor]):
+        self.rows = rows
+        self.preprocessors = preprocessors
+        self.slots = [preprocessor.model_slots for preprocessor in preprocessors]
+        summary = rows.groupBy(group_number(len(preprocessors))).agg(
+            F.count("*"), repeatable_sum("label") / F.count("*"), F.min("label"), F.max("label")
+        )
+        self.labels = [
+            Labels(count, min(max(mean, lowest), highest), lowest, highest)
+            for _, count, mean, lowest, highest in sorted(summary.collect())
+        ]
+        if len(self.labels) < len(preprocessors):
             raise ValueError("There are no train rows to fit a model on")
-        self.mean_label = label_sum / self.row_count
         self._shards: Shards | None = None
         self._lock = threading.Lock()
 
@@ -32,7 +41,9 @@ class TrainingSet:
         """Built on first use, and shared by the learners that run side by side."""
         with self._lock:
             if self._shards is None:
-                self._shards = Shards(self.rows, self.row_count)
+                is_encoded = set(SLOT_COLUMNS) <= set(self.rows.columns)
+                encoded = self.rows if is_encoded else encode_features(self.rows, self.preprocessors)
+                self._shards = Shards(encoded, self.labels)
             return self._shards
 
     def __enter__(self) -> "TrainingSet":
@@ -48,4 +59,5 @@ class Learner(Protocol):
 
     def params(self) -> dict[str, object]: ...
 
-    def fit(self, training: TrainingSet) -> Model: ...
+    def fit(self, training: TrainingSet) -> list[Model]:
+        """One model per group."""

@@ -5,7 +5,9 @@ categorical feature holds the slot of each listing's category, or -1, and so sta
 the work per listing does not grow with the number of categories.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,158 +17,100 @@ from homeworth.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 CATEGORY_ROWS = len(CATEGORICAL)
-MAX_BINS = 256
+LEAF = -1
 
-# Wider levels are worked on in parts, which bounds a task's memory however many categories there are.
-_HISTOGRAM_CELLS = 1 << 20
-
-# Up to this size it is cheaper to run every test on every listing than to follow each listing down the tree.
+# Running every test on every listing beats following each listing down, if a leaf has this many listings.
 _SMALL_TREE_LEAVES = 128
+_LISTINGS_PER_LEAF = 100
 
-# Just short of midway between two values, so that no whole number between them lies on a threshold.
-_THRESHOLD_POSITION = 0.499999
+_WALKS_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
-class Tree:
-    """The shape of a tree, with the root as node 0.
+class Trees:
+    """The shapes of some trees: an entry per node, sorted by ``tree`` (from 0) and ``node`` (the root is 1).
 
-    An inner node leads to its ``left`` child or, if ``low < inputs[row] <= high``, to the node after that.
-    A leaf is its own ``left``. Leaves are numbered in node order.
+    Inner node k leads to node 2k + 1 if the input in its ``row`` passes its ``split``, a category by being equal
+    to it and a number by lying above it, and else to node 2k. The row of a leaf is :data:`LEAF`.
     """
 
+    tree: np.ndarray
+    node: np.ndarray
     row: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    left: np.ndarray
+    split: np.ndarray
 
-    @property
-    def is_leaf(self) -> np.ndarray:
-        return self.left == np.arange(len(self.left))
+    @classmethod
+    def chain(cls, parts: Sequence[tuple[np.ndarray, ...]]) -> "Trees":
+        """The trees of several :attr:`arrays`, numbered anew."""
+        node, row, split = map(np.concatenate, zip(*parts))
+        return cls(np.cumsum(node == 1, dtype=np.int32) - 1, node, row, split)
 
     @property
-    def leaf_count(self) -> int:
-        return (len(self.left) + 1) // 2
-
-    def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        """The number of the leaf that each listing ends in."""
-        if self.leaf_count == 1:
-            return np.zeros(inputs.shape[1], np.uint8)
-        numbers = np.cumsum(self.is_leaf) - 1
-        if self.leaf_count > _SMALL_TREE_LEAVES:
-            return numbers[self._walk(inputs)]
-        outcomes = list(numbers.astype(np.uint8))
-        for node in np.flatnonzero(~self.is_leaf)[::-1]:
-            values, child = inputs[self.row[node]], self.left[node]
-            goes_right = ((values > self.low[node]) & (values <= self.high[node])).view(np.uint8)
-            outcomes[node] = outcomes[child] ^ (goes_right * (outcomes[child] ^ outcomes[child + 1]))
-        return outcomes[0]
-
-    def _walk(self, inputs: np.ndarray) -> np.ndarray:
-        cells, row_starts, is_leaf = inputs.ravel(), self.row.astype(np.intp) * inputs.shape[1], self.is_leaf
-        ends = np.zeros(inputs.shape[1], np.intp)
-        listings, nodes = np.arange(inputs.shape[1]), ends.copy()
-        while len(listings):
-            # A leaf leads to itself, so finished listings need only be put aside every few steps.
-            for _ in range(4):
-                values = cells.take(row_starts.take(nodes) + listings)
-                nodes = self.left.take(nodes) + ((values > self.low.take(nodes)) & (values <= self.high.take(nodes)))
-            ends[listings] = nodes
-            under_way = np.flatnonzero(~is_leaf.take(nodes))
-            listings, nodes = listings.take(under_way), nodes.take(under_way)
-        return ends
-
-
-class TreeGrower:
-    """Grows least-squares trees on one input matrix, level by level, from histograms of its values.
-
-    Every bin stands for one possible split: a category against all others, or a number above a threshold.
-    """
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self.node, self.row, self.split
 
-    def __init__(self, inputs: np.ndarray):
-        codes, rows, lows, highs, self._ordered_spans = [], [], [], [], []
-        # Numbers come first and so win ties against categories, which generalise worse.
-        for row in (*range(CATEGORY_ROWS, len(inputs)), *range(CATEGORY_ROWS)):
-            is_number = row >= CATEGORY_ROWS
-            code, low, high = _number_bins(inputs[row]) if is_number else _category_bins(inputs[row])
-            if is_number:
-                self._ordered_spans.append(slice(len(rows), len(rows) + len(low)))
-            codes.append(code + len(rows))
-            rows.extend([row] * len(low))
-            lows.append(low)
-            highs.append(high)
-        self._codes = np.stack(codes, axis=1)
-        self._rows, self._lows, self._highs = np.array(rows, np.int16), np.concatenate(lows), np.concatenate(highs)
-
-    def grow(self, target: np.ndarray, depth: int, sample: np.ndarray | None = None, min_gain: float = 0.0) -> Tree:
-        """The tree that best explains ``target``, for all listings or for those at the positions in ``sample``.
-
-        A split must explain more than the share ``min_gain`` of the target's variance.
-        """
-        codes, target = (self._codes, target) if sample is None else (self._codes[sample], target[sample])
-        rounding_noise = 1e-20 * np.square(target).sum()
-        smallest_gain = max(min_gain * target.var() * len(target), rounding_noise) if len(target) else 0.0
-        nodes, width, first, splits, lefts = np.zeros(len(target), np.intp), 1, 0, [], []
-        for level in range(depth + 1):
-            best, gain = self._best_splits(codes, target, nodes, width) if level < depth else (0, np.zeros(width))
-            divided = gain > smallest_gain
-            children = 2 * (np.cumsum(divided) - 1)
-            splits.append(np.where(divided, best, 0))
-            lefts.append(first + np.where(divided, width + children, np.arange(width)))
-            if not divided.any():
-                break
-            if level + 1 < depth:
-                if not divided.all():
-                    stay = np.flatnonzero(divided[nodes])
-                    codes, target, nodes = codes.take(stay, axis=0), target[stay], nodes[stay]
-                nodes = children[nodes] + self._goes_right(codes, best, nodes)
-            first, width = first + width, 2 * divided.sum()
-        split, left = np.concatenate(splits), np.concatenate(lefts)
-        low = np.where(left == np.arange(len(left)), np.inf, self._lows[split])
-        return Tree(self._rows[split], low, self._highs[split], left)
-
-    def _best_splits(self, codes: np.ndarray, target: np.ndarray, nodes: np.ndarray, width: int) -> tuple:
-        """Per node of a level, the bin whose split lowers the squared error most, and by how much."""
-        bins = len(self._rows)
-        if width > 1 and width * bins > _HISTOGRAM_CELLS:
-            half = width // 2
-            parts = [
-                self._best_splits(codes[chosen], target[chosen], nodes[chosen] - start, count)
-                for chosen, start, count in ((nodes < half, 0, half), (nodes >= half, half, width - half))
-            ]
-            return tuple(np.concatenate(halves) for halves in zip(*parts))
-        sizes = np.bincount(nodes, minlength=width)
-        centred = target - (np.bincount(nodes, target, width) / np.maximum(sizes, 1))[nodes]
-        cells = (codes + (nodes * bins)[:, None]).ravel()
-        right = np.bincount(cells, minlength=width * bins).reshape(width, bins)
-        total = np.bincount(cells, np.repeat(centred, codes.shape[1]), width * bins).reshape(width, bins)
-        for span in self._ordered_spans:
-            np.cumsum(right[:, span], axis=1, out=right[:, span])
-            np.cumsum(total[:, span], axis=1, out=total[:, span])
-        scores = np.square(total) / np.maximum(right * (sizes[:, None] - right), 1)
-        best = scores.argmax(axis=1)
-        return best, scores[np.arange(width), best] * sizes
-
-    def _goes_right(self, codes: np.ndarray, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        rows = self._rows[best]
-        columns = (rows - CATEGORY_ROWS) % codes.shape[1]
-        code = codes[np.arange(len(codes)), columns[nodes]]
-        return (code <= best[nodes]) & (code >= np.where(rows < CATEGORY_ROWS, best, 0)[nodes])
-
-
-def _number_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bins from the highest values down, so that a running total is all that lies above a bin's threshold."""
-    distinct = np.unique(values)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > MAX_BINS:
-        even_steps = np.quantile(values, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")
-        below = np.intersect1d(below, np.searchsorted(distinct, even_steps))
-    thresholds = distinct[below] + _THRESHOLD_POSITION * (distinct[below + 1] - distinct[below])
-    lows = np.append(thresholds[::-1], np.inf)
-    return len(thresholds) - np.searchsorted(thresholds, values), lows, np.full(len(lows), np.inf)
-
-
-def _category_bins(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bin per category."""
-    distinct, codes = np.unique(slots, return_inverse=True)
-    return codes, distinct - 0.5, distinct + 0.5
+    @property
+    def leaf_counts(self) -> np.ndarray:
+        return (np.diff(self._starts) + 1) // 2
+
+    def arrays_of(self, tree: int) -> tuple[np.ndarray, ...]:
+        return tuple(array[self._starts[tree] : self._starts[tree + 1]] for array in self.arrays)
+
+    def outputs(self, inputs: np.ndarray, leaf_values: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, what each listing gets, given the values of all leaves in order."""
+        for first, leaves in zip(np.cumsum(self.leaf_counts) - self.leaf_counts, self.leaves(inputs)):
+            yield leaf_values[first:].take(leaves)
+
+    def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, in which of its leaves, counted from 0, each listing ends."""
+        listings, roots = inputs.shape[1], self._starts[:-1]
+        if self.leaf_counts.max(initial=0) <= min(_SMALL_TREE_LEAVES, listings // _LISTINGS_PER_LEAF):
+            yield from (self._test_all(inputs, root, end) for root, end in zip(roots, self._starts[1:]))
+        else:
+            step = max(_WALKS_AT_ONCE // max(listings, 1), 1)
+            for first in range(0, len(roots), step):
+                yield from self._walk(inputs, roots[first : first + step])
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.flatnonzero(np.append(self.node == 1, True))
+
+    @cached_property
+    def _left(self) -> np.ndarray:
+        """The entry of each node's left child, which the right one follows. A leaf leads to itself."""
+        keys = (self.tree.astype(np.int64) << 32) + self.node
+        return np.searchsorted(keys, np.where(self.row == LEAF, keys, keys + self.node))
+
+    @cached_property
+    def _leaf_numbers(self) -> np.ndarray:
+        return np.cumsum(self.row == LEAF) - 1 - (np.cumsum(self.leaf_counts) - self.leaf_counts)[self.tree]
+
+    @cached_property
+    def _ranges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every test in one form: the input in this row lies above the first bound and not above the second."""
+        on_category = self.row < CATEGORY_ROWS
+        low = np.where(self.row == LEAF, np.inf, self.split - 0.5 * on_category)
+        return np.maximum(self.row, 0).astype(np.intp), low, np.where(on_category, self.split, np.inf)
+
+    def _test_all(self, inputs: np.ndarray, root: int, end: int) -> np.ndarray:
+        outcomes = list(self._leaf_numbers[root:end].astype(np.uint8))
+        for at in range(end - 1, root - 1, -1):
+            if (row := self.row[at]) != LEAF:
+                passes = inputs[row] == self.split[at] if row < CATEGORY_ROWS else inputs[row] > self.split[at]
+                left, right = outcomes[self._left[at] - root], outcomes[self._left[at] - root + 1]
+                outcomes[at - root] = left ^ (passes.view(np.uint8) * (left ^ right))
+        return np.broadcast_to(outcomes[0], inputs.shape[1])
+
+    def _walk(self, inputs: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        count, (rows, lows, highs) = inputs.shape[1], self._ranges
+        ends = np.repeat(roots, count)
+        walks, listings, nodes = np.arange(len(ends)), np.tile(np.arange(count), len(roots)), ends
+        while len(walks):
+            # Finished walks stay where they are, so they need only be put aside every few steps.
+            for _ in range(5):
+                values = inputs.take(rows.take(nodes) * count + listings)
+                nodes = self._left.take(nodes) + ((values > lows.take(nodes)) & (values <= highs.take(nodes)))
+            ends[walks] = nodes
+            under_way = np.flatnonzero(self.row.take(nodes) != LEAF)
+            walks, listings, nodes = walks.take(under_way), listings.take(under_way), nodes.take(under_way)
+        return self._leaf_numbers.take(ends).reshape(len(roots), count)

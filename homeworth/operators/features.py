@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.operators.groups import GROUP
 from homeworth.operators.imputation import priced
-from homeworth.operators.outliers import Quartiles, quartiles
-from homeworth.operators.preprocessing import NumberRule, Preprocessor
-from homeworth.operators.splitting import SEED, TEST_SHARE, split_at_random, split_by_time
+from homeworth.operators.outliers import Quartiles, capped, quartiles, quartiles_per_group
+from homeworth.operators.preprocessing import NumberRule, Preprocessor, Rules, fit_preprocessors
+from homeworth.operators.splitting import SEED, TEST_SHARE, deal_folds, split_at_random, split_by_time
 from homeworth.schema import FEATURES, FIELDS, NUMBER_FIELDS, NUMERIC, require_columns, row_key
-from homeworth.session import side_by_side
+from homeworth.session import together
 
 
 @dataclass(frozen=True)
@@ -31,31 +33,61 @@ class FeatureOptions:
     allow_empty_features: bool = False
 
 
-def prepare_features(
-    listings: DataFrame, options: FeatureOptions = FeatureOptions(), key: Sequence[str] | None = None
-) -> tuple[DataFrame, Preprocessor]:
+def prepare_features(listings: DataFrame, options: FeatureOptions = FeatureOptions()) -> tuple[DataFrame, Preprocessor]:
     """The priced listings as key, ``split``, ``label`` and raw features, and the preprocessor of their train rows."""
-    require_columns(listings, FIELDS)
-    key = key or row_key(listings)
-    rows = priced(listings)
+    labelled, (preprocessor,) = prepare_groups(listings, 1, options)
+    return labelled, preprocessor
 
-    def split() -> DataFrame:
-        if options.time_column:
-            return split_by_time(rows, options.time_column, key, options.test_share)
-        return split_at_random(rows, key, options.test_share, options.seed)
 
+def prepare_groups(
+    listings: DataFrame, groups: int, options: FeatureOptions = FeatureOptions()
+) -> tuple[DataFrame, list[Preprocessor]]:
+    """:func:`prepare_features` for each of the numbered groups, as if the others were not there."""
+    require_columns(listings, FIELDS)
+    rows, key = priced(listings), row_key(listings)
+    if options.time_column:
+        split = partial(split_by_time, rows, options.time_column, key, options.test_share, groups)
+    else:
+        split = partial(split_at_random, rows, key, options.test_share, options.seed, groups)
     if options.statistics_from == "train":
         divided = split()
-        found = quartiles(train_rows(divided), NUMBER_FIELDS)
+        found = quartiles_per_group(train_rows(divided), NUMBER_FIELDS, groups)
     else:
-        divided, found = side_by_side(
-            rows.sparkSession, lambda step: step(), [split, lambda: quartiles(rows, NUMBER_FIELDS)]
-        )
-    labelled = divided.select(*key, "split", found["price"].cap(F.col("price")).alias("label"), *FEATURES)
-    return labelled, Preprocessor.fit(train_rows(labelled), number_rules(found, options))
+        divided, found = together(rows.sparkSession, split, partial(quartiles_per_group, rows, NUMBER_FIELDS, groups))
+    return _labelled_and_fitted(divided, found, options)
+
+
+def prepare_folds(listings: DataFrame, folds: int, seed: int = SEED) -> tuple[DataFrame, list[Preprocessor]]:
+    """A group per fold, in which that fold's listings are the test rows and all others the train rows."""
+    require_columns(listings, FIELDS)
+    rows = priced(listings)
+    deal = partial(deal_folds, rows, row_key(rows), folds, seed)
+    dealt, found = together(rows.sparkSession, deal, partial(quartiles, rows, NUMBER_FIELDS))
+    divided = dealt.withColumn(GROUP, F.explode(F.lit(list(range(folds))))).withColumn(
+        "split", F.when(F.col("fold") == F.col(GROUP) + 1, "test").otherwise("train")
+    )
+    return _labelled_and_fitted(divided, [found] * folds, FeatureOptions())
+
+
+def train_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'train'")
 
 
-def number_rules(found: dict[str, Quartiles], options: FeatureOptions = FeatureOptions()) -> dict[str, NumberRule]:
+def holdout_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'test'")
+
+
+def _labelled_and_fitted(
+    divided: DataFrame, found: Sequence[dict[str, Quartiles]], options: FeatureOptions
+) -> tuple[DataFrame, list[Preprocessor]]:
+    rules = [_number_rules(of_group, options) for of_group in found]
+    label = capped("price", *(of_group["price"] for of_group in found)).alias("label")
+    group = [GROUP] if len(found) > 1 else []
+    labelled = divided.select(*group, *row_key(divided), "split", label, *FEATURES)
+    return labelled, fit_preprocessors(train_rows(labelled), rules)
+
+
+def _number_rules(found: dict[str, Quartiles], options: FeatureOptions) -> Rules:
     """Fill values and, if asked for, fences of the numeric features."""
     empty = [name for name in NUMERIC if found[name].median is None]
     if empty and not options.allow_empty_features:
@@ -63,11 +95,3 @@ def number_rules(found: dict[str, Quartiles], options: FeatureOptions = FeatureO
     return {
         name: NumberRule(found[name].median, *(found[name].fences if options.cap_features else ())) for name in NUMERIC
     }
-
-
-def train_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("split") == "train")
-
-
-def holdout_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("split") == "test")

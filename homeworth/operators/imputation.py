@@ -17,7 +17,7 @@ def priced(listings: DataFrame) -> DataFrame:
 
 
 def medians(rows: DataFrame, columns: Sequence[str] = NUMERIC) -> dict[str, float | None]:
-    return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5]).items()}
+    return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5])[0].items()}
 
 
 def fill_numbers(rows: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:

@@ -17,26 +17,23 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
 def error_metrics(
     rows: DataFrame, keys: Sequence[str], actual: str = "actual", predicted: str = "predicted"
 ) -> DataFrame:
-    """Per group: ``predictions``, ``mean_actual``, ``mean_predicted``, ``mae``, ``rmse``, ``r2``, ``actual_varies``.
+    """Per group: the number of ``predictions``, ``mae``, ``rmse``, ``r2`` and whether the ``actual_varies``.
 
     ``r2`` is null under two rows. Where the actual value does not vary it is 1 without any error, else 0.
     Groups with the same errors get exactly the same ``mae``, so a choice of model never hangs on rounding.
     """
-    error = F.abs(F.col(actual) - F.col(predicted))
-    totals = rows.withColumn("error", error).groupBy(*keys).agg(
-        F.count("*").alias("predictions"),
-        F.avg(actual).alias("mean_actual"),
-        F.avg(predicted).alias("mean_predicted"),
-        F.try_divide(repeatable_sum(F.col("error")), F.count("*")).alias("mae"),
-        F.avg(F.col("error") * F.col("error")).alias("mse"),
-        F.var_pop(actual).alias("variance"),
-        (F.min(actual) < F.max(actual)).alias("actual_varies"),
-    )
-    r2 = (
-        F.when(F.col("predictions") < 2, None)
-        .when(F.col("actual_varies"), 1 - F.try_divide("mse", "variance"))
-        .otherwise((F.col("mae") == 0).cast("double"))
+    pairs = rows.select(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
+    totals = (
+        pairs.withColumn("error", F.expr("abs(actual - predicted)"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS predictions"),
+            F.try_divide(repeatable_sum("error"), F.count("*")).alias("mae"),
+            F.expr("avg(error * error) AS mse"),
+            F.expr("var_pop(actual) AS variance"),
+            F.expr("min(actual) < max(actual) AS actual_varies"),
+        )
     )
+    r2 = "if(predictions < 2, NULL, if(actual_varies, 1 - try_divide(mse, variance), double(mae = 0)))"
     # The root mean square is never below the mean, but rounding could put it there when all errors are equal.
-    rmse = F.greatest(F.sqrt("mse"), "mae")
-    return totals.withColumns({"rmse": rmse, "r2": r2}).drop("mse", "variance")
+    return totals.withColumns({"rmse": F.expr("greatest(sqrt(mse), mae)"), "r2": F.expr(r2)}).drop("mse", "variance")

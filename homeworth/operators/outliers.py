@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.functions.numbers import clip, double
+from homeworth.functions.numbers import clip
+from homeworth.operators.groups import per_group
 from homeworth.operators.imputation import priced
 from homeworth.operators.quantiles import column_quantiles
 
@@ -34,21 +35,28 @@ class Quartiles:
     def fences(self) -> tuple[float | None, float | None]:
         return (None, None) if self.q1 is None else fences(self.q1, self.q3)
 
-    def cap(self, number: Column) -> Column:
-        return clip(number, *map(double, self.fences))
+
+def quartiles_per_group(rows: DataFrame, columns: Sequence[str], groups: int) -> list[dict[str, Quartiles]]:
+    found = column_quantiles(rows, columns, list(QUARTILE_SHARES.values()), groups)
+    return [{name: Quartiles(*values) for name, values in of_group.items()} for of_group in found]
 
 
 def quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    found = column_quantiles(rows, columns, list(QUARTILE_SHARES.values()))
-    return {name: Quartiles(*values) for name, values in found.items()}
+    return quartiles_per_group(rows, columns, 1)[0]
+
+
+def capped(column: str, *found: Quartiles) -> Column:
+    """``column`` capped at its fences. With the quartiles of several groups, each row gets its own group's."""
+    lower, upper = zip(*(of_group.fences for of_group in found))
+    return clip(F.col(column), per_group(lower), per_group(upper))
 
 
 def cap_at_fences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cap each column at its own fences. No row is dropped and nulls stay null."""
-    return rows.withColumns({name: found.cap(F.col(name)) for name, found in quartiles(rows, columns).items()})
+    return rows.withColumns({name: capped(name, found) for name, found in quartiles(rows, columns).items()})
 
 
 def with_label(listings: DataFrame) -> DataFrame:
     """The priced listings with their ``label``: the price capped at its fences."""
     rows = priced(listings)
-    return rows.withColumn("label", quartiles(rows, ["price"])["price"].cap(F.col("price")))
+    return rows.withColumn("label", capped("price", quartiles(rows, ["price"])["price"]))

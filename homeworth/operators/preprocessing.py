@@ -1,27 +1,32 @@
 """The fitted preprocessor: fills gaps, one-hot encodes categories and standardises numbers."""
 
 import math
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from homeworth.functions.numbers import clip, double
-from homeworth.functions.text import or_unknown
+from homeworth.functions.numbers import clip
+from homeworth.operators.groups import GROUP, group_number, per_group
 from homeworth.operators.imputation import fill_categories, medians
 from homeworth.operators.joins import fits_broadcast, lookup
-from homeworth.operators.ranking import number_rows
+from homeworth.operators.ranking import number_within
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import side_by_side, small_table
+from homeworth.session import checkpointed, together
 from homeworth.sources.files import Location
 
 SLOT_COLUMNS = tuple(f"{feature}_slot" for feature in CATEGORICAL)
 SCALED_COLUMNS = tuple(f"{feature}_scaled" for feature in NUMERIC)
-SLOT_SCHEMA = "slot int, feature string, category string, fill_value double, mean double, scale double"
+
+_CATEGORIES = pa.schema({"slot": pa.int32(), "feature": pa.string(), "category": pa.string()})
+SLOTS = pa.schema([*_CATEGORIES, *((name, pa.float64()) for name in ("fill_value", "mean", "scale"))])
 
 
 @dataclass(frozen=True)
@@ -34,91 +39,74 @@ class NumberRule:
     mean: float | None = None
     scale: float | None = None
 
-    def filled(self, number: Column) -> Column:
-        if self.lower_fence is not None:
-            number = clip(number, double(self.lower_fence), double(self.upper_fence))
-        return F.coalesce(number.cast("double"), double(self.fill_value))
 
-    def scaled(self, filled: Column) -> Column:
-        return (filled - double(self.mean)) / double(self.scale)
+Rules = Mapping[str, NumberRule]
 
 
 @dataclass(frozen=True)
 class Preprocessor:
     """Maps the seven features to the slots of a vector: a block of categories per feature, then the numbers.
 
-    The categories stay in a table (``slot``, ``feature``, ``category``), so there may be any number of them.
+    The ``categories`` (``slot``, ``feature``, ``category``) are held in memory if they were measured to be few
+    enough to broadcast. Otherwise they stay a distributed table, so there may be any number of them.
     """
 
-    categories: DataFrame
+    spark: SparkSession
+    categories: pa.Table | DataFrame
     block_sizes: dict[str, int]
-    numbers: dict[str, NumberRule]
-    is_small: bool
+    numbers: Rules
 
     @classmethod
-    def fit(cls, train: DataFrame, numbers: Mapping[str, NumberRule] | None = None) -> "Preprocessor":
-        """Learn categories, means and scales. Fill values are the medians of ``train`` unless given in ``numbers``."""
-
-        def fit_numbers() -> dict[str, NumberRule]:
-            return _with_scales(train, numbers or {name: NumberRule(value) for name, value in medians(train).items()})
-
-        (categories, block_sizes, is_small), rules = side_by_side(
-            train.sparkSession, lambda fit: fit(), [lambda: _fit_categories(train), fit_numbers]
-        )
-        return cls(categories, block_sizes, rules, is_small)
+    def fit(cls, train: DataFrame) -> "Preprocessor":
+        """Learn fill values, categories, means and scales from ``train``."""
+        return fit_preprocessors(train, [{name: NumberRule(value) for name, value in medians(train).items()}])[0]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
         folder = Location(spark, path)
         saved = (folder / "preprocessor.json").read_json()
-        slots = spark.read.schema(SLOT_SCHEMA).parquet((folder / "slots").path)
-        return cls(
-            slots.where(F.col("category").isNotNull()).select("slot", "feature", "category"),
-            saved["block_sizes"],
-            {name: NumberRule(**rule) for name, rule in saved["numbers"].items()},
-            saved["is_small"],
-        )
+        if saved["in_memory"]:
+            categories = (folder / "categories.parquet").read_parquet()
+        else:
+            categories = spark.read.schema(from_arrow_schema(_CATEGORIES)).parquet((folder / "categories").path)
+        numbers = {name: NumberRule(**rule) for name, rule in saved["numbers"].items()}
+        return cls(spark, categories, saved["block_sizes"], numbers)
 
     def save(self, path: str) -> None:
-        folder = Location(self.categories.sparkSession, path)
-        slots = self.slots().coalesce(1) if self.is_small else self.slots()
-        slots.write.mode("overwrite").parquet((folder / "slots").path)
+        folder = Location(self.spark, path)
+        if self.in_memory:
+            (folder / "categories.parquet").write_parquet(self.categories)
+        else:
+            self.categories.write.mode("overwrite").parquet((folder / "categories").path)
         numbers = {name: asdict(rule) for name, rule in self.numbers.items()}
         (folder / "preprocessor.json").write_json(
-            {"block_sizes": self.block_sizes, "numbers": numbers, "is_small": self.is_small}
+            {"block_sizes": self.block_sizes, "numbers": numbers, "in_memory": self.in_memory}
         )
 
+    @property
+    def in_memory(self) -> bool:
+        return isinstance(self.categories, pa.Table)
+
     @property
     def first_number_slot(self) -> int:
         return sum(self.block_sizes.values())
 
     def slots(self) -> DataFrame:
         """One row per slot of the vector, with its category or its fill value, mean and scale."""
-        numbers = [
-            (slot, name, None, rule.fill_value, rule.mean, rule.scale)
-            for slot, (name, rule) in enumerate(self.numbers.items(), self.first_number_slot)
-        ]
-        return self.categories.unionByName(
-            small_table(self.categories.sparkSession, numbers, SLOT_SCHEMA), allowMissingColumns=True
-        )
+        if self.in_memory:
+            return self.spark.createDataFrame(self.model_slots)
+        return self.categories.unionByName(self.spark.createDataFrame(self._number_slots()), allowMissingColumns=True)
 
     @cached_property
-    def collected_slots(self) -> pa.Table:
-        """The slots in memory, as a model holds them."""
-        if not self.is_small:
+    def model_slots(self) -> pa.Table:
+        """:meth:`slots` in memory, as a model holds them."""
+        if not self.in_memory:
             raise ValueError(f"The categories are too many for a model: {self.block_sizes}. Clean them further.")
-        return self.slots().toArrow().sort_by("slot")
+        return pa.concat_tables([self.categories, self._number_slots()], promote_options="default")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill the features in place and add ``*_slot`` (null for an unseen category) and ``*_scaled``."""
-        encoded = fill_categories(rows).withColumns(
-            {name: rule.filled(F.col(name)) for name, rule in self.numbers.items()}
-        )
-        for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS):
-            block = self.categories.where(F.col("feature") == feature).select("category", "slot").toDF(feature, slot)
-            encoded = lookup(encoded, block, [feature], small=self.is_small or None)
-        scaled = [self.numbers[name].scaled(F.col(name)).alias(column) for name, column in zip(NUMERIC, SCALED_COLUMNS)]
-        return encoded.select(*rows.columns, *SLOT_COLUMNS, *scaled)
+        return encode_features(rows, [self])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """:meth:`encode`, and add ``features``, the Spark ML vector. An unseen category sets no slot."""
@@ -126,7 +114,7 @@ class Preprocessor:
         for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS):
             if size := self.block_sizes[feature]:
                 # The encoder drops the last index, which stands for "unseen". The declared size spares it a scan.
-                index = F.coalesce(F.col(slot) - offset, F.lit(size))
+                index = F.expr(f"coalesce({slot} - {offset}, {size})")
                 declared = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
                 indices[f"_{feature}"] = index.alias(f"_{feature}", metadata=declared)
                 offset += size
@@ -136,39 +124,97 @@ class Preprocessor:
             indexed = OneHotEncoder(inputCols=list(indices), outputCols=blocks).fit(indexed).transform(indexed)
         assembler = VectorAssembler(inputCols=[*blocks, *SCALED_COLUMNS], outputCol="features", handleInvalid="keep")
         declared = {"ml_attr": {"num_attrs": offset + len(NUMERIC)}}
-        return assembler.transform(indexed).select(*encoded.columns, F.col("features").alias("features", metadata=declared))
+        return assembler.transform(indexed).drop(*indices, *blocks).withMetadata("features", declared)
 
     def slot_values(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The vectors in long form: the ``keep`` columns with ``slot``, ``feature`` and ``value`` per slot in use."""
-        cells = [(F.col(slot), F.lit(feature), F.lit(1.0)) for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS)]
+        cells = [f"{slot}, '{feature}', 1D" for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS)]
         for slot, (feature, scaled) in enumerate(zip(NUMERIC, SCALED_COLUMNS), self.first_number_slot):
-            cells.append((F.lit(slot), F.lit(feature), F.col(scaled)))
-        long_form = F.stack(F.lit(len(cells)), *[cell for row in cells for cell in row])
-        return self.encode(rows).select(*keep, long_form.alias("slot", "feature", "value")).dropna(subset="slot")
+            cells.append(f"{slot}, '{feature}', {scaled}")
+        long_form = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (slot, feature, value)")
+        return self.encode(rows).select(*keep, long_form).where("slot IS NOT NULL")
+
+    def _number_slots(self) -> pa.Table:
+        rules = enumerate(self.numbers.items(), self.first_number_slot)
+        return pa.Table.from_pylist([{"slot": slot, "feature": name, **asdict(r)} for slot, (name, r) in rules], SLOTS)
 
 
-def category_cells(rows: DataFrame, *keep: Column | str, features: tuple[str, ...] = CATEGORICAL) -> DataFrame:
+def fit_preprocessors(train: DataFrame, rules: Sequence[Rules]) -> list[Preprocessor]:
+    """Learn categories, means and scales for each group, whose fill values and fences are given in ``rules``."""
+    spark = train.sparkSession
+    encodings, numbers = together(spark, partial(_fit_categories, train, len(rules)), partial(_fit_scales, train, rules))
+    return [Preprocessor(spark, *encoding, own) for encoding, own in zip(encodings, numbers)]
+
+
+def fill_features(rows: DataFrame, rules: Sequence[Rules]) -> DataFrame:
+    """Fill the categories, and cap and fill the numbers by the ``rules`` of each row's group."""
+
+    def filled(name: str) -> Column:
+        number = F.col(name).cast("double")
+        if any(own[name].lower_fence is not None for own in rules):
+            number = clip(number, _setting(rules, name, "lower_fence"), _setting(rules, name, "upper_fence"))
+        return F.coalesce(number, _setting(rules, name, "fill_value"))
+
+    return fill_categories(rows).withColumns({name: filled(name) for name in NUMERIC})
+
+
+def encode_features(rows: DataFrame, preprocessors: Sequence[Preprocessor]) -> DataFrame:
+    """:meth:`Preprocessor.encode` with the preprocessor of each row's group."""
+    rules, small = [fitted.numbers for fitted in preprocessors], all(fitted.in_memory for fitted in preprocessors)
+    slots = reduce(
+        DataFrame.union, (fitted.slots().withColumn(GROUP, F.lit(group)) for group, fitted in enumerate(preprocessors))
+    )
+    encoded, group = fill_features(rows, rules), [GROUP] if len(preprocessors) > 1 else []
+    for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS):
+        block = slots.where(f"feature = '{feature}'").selectExpr(*group, f"category AS {feature}", f"slot AS {slot}")
+        encoded = lookup(encoded, block, [*group, feature], small=small or None)
+    scaled = {
+        column: (F.col(name) - _setting(rules, name, "mean")) / _setting(rules, name, "scale")
+        for name, column in zip(NUMERIC, SCALED_COLUMNS)
+    }
+    return encoded.select(*rows.columns, *SLOT_COLUMNS).withColumns(scaled)
+
+
+def category_cells(rows: DataFrame, *keep: Column | str, features: Sequence[str] = CATEGORICAL) -> DataFrame:
     """One row per row and categorical feature: the ``keep`` columns, ``feature`` and ``category``."""
-    cells = [cell for name in features for cell in (F.lit(name), or_unknown(F.col(name)))]
-    return rows.select(*keep, F.stack(F.lit(len(features)), *cells).alias("feature", "category"))
+    return fill_categories(rows, features).unpivot(list(keep), list(features), "feature", "category")
+
+
+def _setting(rules: Sequence[Rules], feature: str, name: str) -> Column:
+    return per_group([getattr(own[feature], name) for own in rules])
 
 
-def _fit_categories(train: DataFrame) -> tuple[DataFrame, dict[str, int], bool]:
-    block = F.array_position(F.lit(list(CATEGORICAL)), F.col("feature"))
-    numbered = number_rows(category_cells(train).distinct(), [block, "category"], "slot", start=0)
-    categories = numbered.select(F.col("slot").cast("int"), "feature", "category")
-    sizes = dict(categories.groupBy("feature").count().collect())
-    return categories, {feature: sizes.get(feature, 0) for feature in CATEGORICAL}, fits_broadcast(categories)
+def _fit_categories(train: DataFrame, groups: int) -> list[tuple[pa.Table | DataFrame, dict[str, int]]]:
+    """Per group, its categories with their slots in code point order, and their number per feature."""
+    block = F.expr(f"array_position(array{CATEGORICAL}, feature)")
+    found = checkpointed(category_cells(train, group_number(groups)).distinct().withColumn("block", block))
+    if fits_broadcast(found):
+        table = found.toArrow().sort_by([("block", "ascending"), ("category", "ascending")])
+        sizes = Counter(zip(table[GROUP].to_pylist(), table["feature"].to_pylist()))
+        parts = (table.filter(pc.equal(table[GROUP], group)) for group in range(groups))
+        tables = [pa.table([range(len(part)), part["feature"], part["category"]], _CATEGORIES) for part in parts]
+    else:
+        sizes = Counter({(group, name): size for group, name, size in found.groupBy(GROUP, "feature").count().collect()})
+        numbered = checkpointed(number_within(found, [GROUP], ["block", "category"], "place"))
+        parts = (numbered.where(F.col(GROUP) == group) for group in range(groups))
+        tables = [part.selectExpr("int(place - 1) AS slot", "feature", "category") for part in parts]
+    return [(table, {name: sizes[group, name] for name in CATEGORICAL}) for group, table in enumerate(tables)]
 
 
-def _with_scales(train: DataFrame, rules: Mapping[str, NumberRule]) -> dict[str, NumberRule]:
+def _fit_scales(train: DataFrame, rules: Sequence[Rules]) -> list[Rules]:
     """Add the mean and the population standard deviation of the filled values, 1 in place of a deviation of 0."""
     # Distances from the median are small, so their squares lose nothing to cancellation.
-    distances = [rule.filled(F.col(name)) - double(rule.fill_value) for name, rule in rules.items()]
-    moments = train.agg(*[F.array(F.avg(distance), F.avg(distance * distance)) for distance in distances]).first()
-    fitted = {}
-    for (name, rule), (shift, square) in zip(rules.items(), moments):
-        if shift is not None:
-            rule = replace(rule, mean=rule.fill_value + shift, scale=math.sqrt(max(square - shift**2, 0.0)) or 1.0)
-        fitted[name] = rule
+    distances = {name: F.col(name) - _setting(rules, name, "fill_value") for name in NUMERIC}
+    moments = (
+        fill_features(train, rules)
+        .withColumns(distances)
+        .groupBy(group_number(len(rules)))
+        .agg(*[F.expr(f"array(avg({name}), avg({name} * {name}))") for name in NUMERIC])
+    )
+    fitted = [dict(own) for own in rules]
+    for group, *of_features in moments.collect():
+        for name, (shift, square) in zip(NUMERIC, of_features):
+            if shift is not None:
+                rule, deviation = rules[group][name], math.sqrt(max(square - shift**2, 0.0))
+                fitted[group][name] = replace(rule, mean=rule.fill_value + shift, scale=deviation or 1.0)
     return fitted

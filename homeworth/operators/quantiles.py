@@ -5,24 +5,27 @@ Spark's own ``percentile`` gathers all distinct values of a group in one task's
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from homeworth.functions.numbers import magnitude_bucket
 from homeworth.operators.selection import Selection, select_ranks
 
+# Nulls get a bucket that no number has.
+_NULL_BUCKET = -(2**62)
 
-def column_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
-    """Per integer column, its quantiles at ``shares``. Nulls are skipped; without values a quantile is None."""
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], groups: int = 1
+) -> list[dict[str, list[float | None]]]:
+    """Per model group and integer column, its quantiles at ``shares``. Nulls are skipped; no values give None."""
     for name in columns:
         if not isinstance(rows.schema[name].dataType, IntegralType):
             raise TypeError(f"{name} must hold whole numbers, not {rows.schema[name].dataType.simpleString()}")
 
-    def neighbours(count: int) -> list[int]:
+    def neighbours(_: int, count: int) -> list[int]:
         return [round_off(share * (count - 1)) + 1 for share in shares for round_off in (math.floor, math.ceil)]
 
     def interpolate(selection: Selection, share: float) -> float | None:
@@ -32,71 +35,64 @@ def column_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[f
         low, high = (selection.at_rank[round_off(position) + 1].low for round_off in (math.floor, math.ceil))
         return low + (high - low) * (position % 1.0)
 
-    selections = select_ranks(rows, columns, neighbours)
-    return {name: [interpolate(selections[name], share) for share in shares] for name in columns}
+    return [
+        {name: [interpolate(selection, share) for share in shares] for name, selection in of_group.items()}
+        for of_group in select_ranks(rows, columns, neighbours, groups)
+    ]
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """How many ``rows`` of each group hold each ``value``: the input of :func:`group_quantiles`."""
+    """How many ``rows`` of each key hold each ``value``: the input of :func:`quantiles_by_key`."""
     value = F.col(value) if isinstance(value, str) else value
     return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("rows"))
 
 
-def group_quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group: ``rows``, the non-null ``values``, their ``min`` and ``max``, and one column per named share.
+def quantiles_by_key(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per key: ``rows``, the non-null ``values``, their ``min`` and ``max``, and one column per named share.
 
-    ``counts`` holds the keys, a ``value`` and its number of ``rows``; a value may be listed more than once.
-    A group is spread over narrow buckets of values. Running totals over the buckets tell which of them hold
-    the wanted ranks, and only those are sorted.
+    ``counts`` holds the keys, which must not be null, a ``value`` and its number of ``rows``; a value may be
+    listed more than once. There may be any number of keys. The values of one are spread over narrow buckets.
+    Running totals over the buckets tell which of them hold the wanted ranks, and only those are sorted.
     """
-    value = F.col("value")
-    # One struct serves as the join key, so that groups with a null key or without values are joined too.
-    cell = F.struct(*keys, magnitude_bucket(value).alias("bucket")).alias("cell")
-    spread_out = counts.select(cell, "value", "rows").repartition("cell")
-    group = Window.partitionBy(*[f"cell.{key}" for key in keys])
-    up_to_here = group.orderBy("cell.bucket").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (
-        spread_out.groupBy("cell")
+    cell = [*keys, "bucket"]
+    by_key = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)}"
+    positions = {name: f"(`values` - 1) * {share}D" for name, share in shares.items()}
+    ranks = [f"{round_off}({position})" for position in positions.values() for round_off in ("floor", "ceil")]
+
+    bucket = F.coalesce(magnitude_bucket(F.col("value")), F.lit(_NULL_BUCKET))
+    spread_out = counts.select(*keys, bucket.alias("bucket"), "value", "rows").repartition(*cell)
+    wanted = (
+        spread_out.groupBy(*cell)
         .agg(
-            F.sum("rows").alias("rows"),
-            F.sum(F.when(value.isNotNull(), F.col("rows")).otherwise(0)).alias("held"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("sum(if(value IS NULL, 0, rows)) AS held"),
+            F.expr("min(value) AS min"),
+            F.expr("max(value) AS max"),
         )
         .select(
-            "cell",
+            *cell,
             "held",
-            (F.sum("held").over(up_to_here) - F.col("held")).alias("below"),
-            F.sum("rows").over(group).alias("group_rows"),
-            F.sum("held").over(group).alias("values"),
-            F.min("min").over(group).alias("min"),
-            F.max("max").over(group).alias("max"),
+            F.expr(f"sum(held) OVER ({by_key} ORDER BY bucket ROWS UNBOUNDED PRECEDING) - held AS below"),
+            F.expr(f"sum(held) OVER ({by_key}) AS `values`"),
+            F.expr(f"sum(rows) OVER ({by_key}) AS key_rows"),
+            F.expr(f"min(min) OVER ({by_key}) AS min"),
+            F.expr(f"max(max) OVER ({by_key}) AS max"),
         )
+        .where(" OR ".join(["`values` = 0", *(f"{rank} BETWEEN below AND below + held - 1" for rank in ranks)]))
     )
-
-    positions = {name: (F.col("values") - 1) * share for name, share in shares.items()}
-    ranks = [round_off(position) for position in positions.values() for round_off in (F.floor, F.ceil)]
-    holds_a_rank = reduce(or_, [_covers(rank, F.col("below"), F.col("held")) for rank in ranks])
-    wanted = buckets.where(holds_a_rank | (F.col("values") == 0))
-
-    in_bucket = Window.partitionBy("cell").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = spread_out.join(wanted, "cell").withColumn(
-        "first_rank", F.col("below") + F.sum("rows").over(in_bucket) - F.col("rows")
+    ranked = spread_out.join(wanted, cell).withColumn(
+        "up_to", F.expr(f"below + sum(rows) OVER ({by_key}, bucket ORDER BY value ROWS UNBOUNDED PRECEDING)")
     )
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_covers(rank, F.col("first_rank"), F.col("rows")), value)).cast("double")
-
-    def interpolate(position: Column) -> Column:
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * (position - F.floor(position))
+    def interpolate(name: str, position: str) -> Column:
+        low, high = (
+            f"double(max(value) FILTER (WHERE {round_off}({position}) BETWEEN up_to - rows AND up_to - 1))"
+            for round_off in ("floor", "ceil")
+        )
+        return F.expr(f"{low} + ({high} - {low}) * ({position} % 1) AS `{name}`")
 
     return (
-        ranked.groupBy(*[F.col(f"cell.{key}").alias(key) for key in keys], "group_rows", "values", "min", "max")
-        .agg(*[interpolate(position).alias(name) for name, position in positions.items()])
-        .withColumnRenamed("group_rows", "rows")
+        ranked.groupBy(*keys, "key_rows", "values", "min", "max")
+        .agg(*[interpolate(name, position) for name, position in positions.items()])
+        .withColumnRenamed("key_rows", "rows")
     )
-
-
-def _covers(rank: Column, first: Column, length: Column) -> Column:
-    return (first <= rank) & (rank < first + length)

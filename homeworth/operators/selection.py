@@ -5,19 +5,20 @@ rank and cuts them 4,096 times finer, until such a bucket holds a single value.
 one scan, prices two, and no 64-bit column more than six. Only the bucket counts leave the executors.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import magnitude_bucket
+from homeworth.operators.groups import GROUP, group_number
+from homeworth.session import small_table
 
 _REFINEMENT_BITS = 12
+_RANGE_SCHEMA = f"{GROUP} int, name string, start bigint, end bigint, shift int"
 
 
 @dataclass(frozen=True)
@@ -39,56 +40,58 @@ class Selection:
 
 
 def select_ranks(
-    rows: DataFrame, columns: Sequence[str], wanted: Callable[[int], Iterable[int]]
-) -> dict[str, Selection]:
-    """Find in each column the values at the ranks ``wanted(number of values)``. Ranks count from 1."""
-    first_scan = _count_buckets(rows, [(name, magnitude_bucket(F.col(name)), 0) for name in columns])
-    found = {}
-    for name, buckets in zip(columns, first_scan):
-        count = sum(bucket.rows for bucket in buckets)
-        found[name] = Selection(count, {rank: _holding(buckets, rank) for rank in wanted(count) if 0 < rank <= count})
+    rows: DataFrame, columns: Sequence[str], wanted: Callable[[int, int], Iterable[int]], groups: int = 1
+) -> list[dict[str, Selection]]:
+    """Per group and column, find the values at the ranks ``wanted(group, number of values)``, counted from 1."""
+
+    def cells(names: Iterable[str]) -> DataFrame:
+        values = [F.expr(f"bigint(`{name}`) AS `{name}`") for name in names]
+        return rows.unpivot([group_number(groups)], values, "name", "value").where("value IS NOT NULL")
+
+    found = {(group, name): Selection(0, {}) for group in range(groups) for name in columns}
+    for (group, name), buckets in _count_buckets(cells(columns), [GROUP, "name"], magnitude_bucket(F.col("value"))):
+        count = int(buckets["rows"].sum())
+        ranks = [rank for rank in wanted(group, count) if 0 < rank <= count]
+        found[group, name] = Selection(count, {rank: _holding(buckets, rank) for rank in ranks})
 
     while wide := _wide_buckets(found):
-        inside = [F.col(name).between(bucket.low, bucket.high) for name, bucket in wide]
-        probes = [
-            (name, F.when(within, _finer_bucket(name, bucket)), bucket.below)
-            for (name, bucket), within in zip(wide, inside)
-        ]
-        for (name, bucket), finer in zip(wide, _count_buckets(rows.where(reduce(or_, inside)), probes)):
-            at_rank = found[name].at_rank
-            at_rank.update({rank: _holding(finer, rank) for rank in at_rank if at_rank[rank] == bucket})
-    return found
-
-
-def _wide_buckets(found: dict[str, Selection]) -> list[tuple[str, Bucket]]:
-    pairs = ((name, bucket) for name, selection in found.items() for bucket in selection.at_rank.values())
-    return [(name, bucket) for name, bucket in dict.fromkeys(pairs) if bucket.low < bucket.high]
-
-
-def _finer_bucket(name: str, bucket: Bucket) -> Column:
-    return F.shiftright(name, max((bucket.high - bucket.low).bit_length() - _REFINEMENT_BITS, 0))
-
-
-def _holding(buckets: list[Bucket], rank: int) -> Bucket:
-    return buckets[bisect_left(buckets, rank, key=lambda bucket: bucket.below + bucket.rows)]
-
-
-def _count_buckets(rows: DataFrame, probes: Sequence[tuple[str, Column, int]]) -> list[list[Bucket]]:
-    """In one scan, the sorted buckets of every probe (column, bucket expression, values below its range)."""
-    cells = [
-        cell
-        for index, (name, bucket, _) in enumerate(probes)
-        for cell in (F.lit(index), bucket.cast("bigint"), F.col(name).cast("bigint"))
-    ]
-    counted = (
-        rows.select(F.stack(F.lit(len(probes)), *cells).alias("probe", "bucket", "value"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("probe", "bucket")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        # A row per wanted rank at most, whatever the size of the table.
+        ranges = [(*place, bucket.high, _shift(bucket)) for place, bucket in wide.items()]
+        inside = (
+            cells(sorted({name for _, name, _ in wide}))
+            .join(F.broadcast(small_table(rows.sparkSession, ranges, _RANGE_SCHEMA)), [GROUP, "name"])
+            .where("value BETWEEN start AND end")
+        )
+        for place, buckets in _count_buckets(inside, [GROUP, "name", "start"], F.expr("shiftright(value, shift)")):
+            at_rank, outer = found[place[:2]].at_rank, wide[place]
+            at_rank.update({rank: _holding(buckets, rank, outer.below) for rank in at_rank if at_rank[rank] == outer})
+    return [{name: found[group, name] for name in columns} for group in range(groups)]
+
+
+def _wide_buckets(found: dict[tuple[int, str], Selection]) -> dict[tuple[int, str, int], Bucket]:
+    """The buckets that hold a wanted rank among several values, by group, column and lowest value."""
+    return {
+        (*column, bucket.low): bucket
+        for column, selection in found.items()
+        for bucket in selection.at_rank.values()
+        if bucket.low < bucket.high
+    }
+
+
+def _shift(bucket: Bucket) -> int:
+    return max((bucket.high - bucket.low).bit_length() - _REFINEMENT_BITS, 0)
+
+
+def _holding(buckets: pd.DataFrame, rank: int, below: int = 0) -> Bucket:
+    up_to = below + np.cumsum(buckets["rows"].to_numpy())
+    index = np.searchsorted(up_to, rank)
+    low, high, rows = (int(buckets[name].iat[index]) for name in ("low", "high", "rows"))
+    return Bucket(low, high, int(up_to[index]) - rows, rows)
+
+
+def _count_buckets(cells: DataFrame, keys: list[str], bucket: Column) -> Iterable[tuple[tuple, pd.DataFrame]]:
+    """For each key, its buckets in order, with their ``low`` and ``high`` value and their number of ``rows``."""
+    counted = cells.groupBy(*keys, bucket.alias("bucket")).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
     )
-    below = [already_below for _, _, already_below in probes]
-    buckets = defaultdict(list)
-    for index, _, low, high, count in sorted(counted.collect()):
-        buckets[index].append(Bucket(low, high, below[index], count))
-        below[index] += count
-    return [buckets[index] for index in range(len(probes))]
+    return counted.toArrow().to_pandas().sort_values("low").groupby(keys)

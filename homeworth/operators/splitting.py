@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from homeworth.operators.groups import per_group
 from homeworth.operators.selection import select_ranks
 
 TEST_SHARE = 0.2
@@ -19,17 +20,19 @@ SEED = 42
 
 
 def split_at_random(
-    rows: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+    rows: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED, groups: int = 1
 ) -> DataFrame:
-    """Add ``split``: ``test`` for a pseudo-random ``ceil(test_share * n)`` rows and ``train`` for the others."""
-    return _split(rows, random_order(key, seed), test_share)
+    """Add ``split``: ``test`` for a pseudo-random ``ceil(test_share * n)`` rows of each group, else ``train``."""
+    return _split(rows, random_order(key, seed), test_share, groups)
 
 
-def split_by_time(rows: DataFrame, time_column: str, key: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
-    """Add ``split``: ``test`` for the last ``ceil(test_share * n)`` rows by time, then by key."""
+def split_by_time(
+    rows: DataFrame, time_column: str, key: Sequence[str], test_share: float = TEST_SHARE, groups: int = 1
+) -> DataFrame:
+    """Add ``split``: ``test`` for each group's last ``ceil(test_share * n)`` rows by time, then by key."""
     is_number = {name: isinstance(rows.schema[name].dataType, IntegralType) for name in key}
     order = [F.unix_micros(time_column), *(F.col(name) if is_number[name] else F.xxhash64(name) for name in key)]
-    return _split(rows, [F.bitwise_not(column) for column in order], test_share)
+    return _split(rows, [F.bitwise_not(column) for column in order], test_share, groups)
 
 
 def deal_folds(rows: DataFrame, key: Sequence[str], folds: int = 5, seed: int = SEED) -> DataFrame:
@@ -37,10 +40,10 @@ def deal_folds(rows: DataFrame, key: Sequence[str], folds: int = 5, seed: int =
     if folds < 2:
         raise ValueError(f"There must be at least two folds, not {folds}")
 
-    def fold_ends(count: int) -> list[int]:
+    def fold_ends(_: int, count: int) -> list[int]:
         return [fold * (count // folds) + min(fold, count % folds) for fold in range(1, folds)]
 
-    heads = _among_first(rows, random_order(key, seed), fold_ends)
+    heads = _among_first(rows, random_order(key, seed), fold_ends, groups=1)
     return rows.withColumn("fold", sum(((~head).cast("int") for head in heads), F.lit(1)))
 
 
@@ -49,29 +52,33 @@ def random_order(key: Sequence[str], seed: int) -> list[Column]:
     return [F.xxhash64(F.lit(f"{seed}/{draw}"), *key) for draw in (1, 2)]
 
 
-def _split(rows: DataFrame, order: Sequence[Column], test_share: float) -> DataFrame:
+def _split(rows: DataFrame, order: Sequence[Column], test_share: float, groups: int) -> DataFrame:
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
     # As a float, 0.07 * 100 is a little over 7 and would be rounded up to 8.
     share = Fraction(str(test_share))
-    (is_test,) = _among_first(rows, order, lambda count: [math.ceil(share * count)])
+    (is_test,) = _among_first(rows, order, lambda _, count: [math.ceil(share * count)], groups)
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def _among_first(rows: DataFrame, order: Sequence[Column], sizes: Callable[[int], list[int]]) -> list[Column]:
-    """For each of ``sizes(number of rows)``, a condition that holds for just that many leading rows."""
+def _among_first(
+    rows: DataFrame, order: Sequence[Column], sizes: Callable[[int, int], list[int]], groups: int
+) -> list[Column]:
+    """For each of ``sizes(group, its number of rows)``, a condition that holds for just that many leading rows."""
     if not order:
         raise ValueError("The rows cannot be split exactly, because their key is not unique")
     leading, *tie_breakers = order
-    selection = select_ranks(rows.select(leading.alias("position")), ["position"], sizes)["position"]
-
-    def condition(size: int) -> Column:
-        if size == 0:
-            return F.lit(False)
-        last = selection.at_rank[size]
-        if size == last.below + last.rows:
-            return leading <= last.low
-        (wins_tie,) = _among_first(rows.where(leading == last.low), tie_breakers, lambda _: [size - last.below])
-        return (leading < last.low) | ((leading == last.low) & wins_tie)
-
-    return [condition(size) for size in sizes(selection.count)]
+    found = select_ranks(rows.withColumn("_position", leading), ["_position"], sizes, groups)
+    selections = [of_group["_position"] for of_group in found]
+
+    def condition(*size_per_group: int) -> Column:
+        cuts = [selection.at_rank.get(size) for selection, size in zip(selections, size_per_group)]
+        last = per_group([cut and cut.low for cut in cuts], "bigint")
+        taken = [size - cut.below if cut else 0 for size, cut in zip(size_per_group, cuts)]
+        wins_tie = F.lit(True)
+        if any(cut and count < cut.rows for count, cut in zip(taken, cuts)):
+            tied = rows.where(leading == last)
+            (wins_tie,) = _among_first(tied, tie_breakers, lambda group, _: [taken[group]], groups)
+        return last.isNotNull() & ((leading < last) | ((leading == last) & wins_tie))
+
+    return list(map(condition, *(sizes(group, selection.count) for group, selection in enumerate(selections))))

@@ -13,38 +13,39 @@ from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, co
 from homeworth.models.scoring import BroadcastModels
 from homeworth.models.tracking import Run, RunLog, new_id
 from homeworth.models.training_set import TrainingSet
-from homeworth.operators.features import FeatureOptions, holdout_rows, number_rules, train_rows
+from homeworth.operators.features import (
+    FeatureOptions,
+    holdout_rows,
+    prepare_features,
+    prepare_folds,
+    prepare_groups,
+    train_rows,
+)
+from homeworth.operators.groups import GROUP
 from homeworth.operators.imputation import fill_categories, priced
 from homeworth.operators.joins import fits_broadcast, lookup
-from homeworth.operators.outliers import quartiles
-from homeworth.operators.preprocessing import Preprocessor
-from homeworth.operators.splitting import deal_folds, split_at_random
+from homeworth.operators.splitting import split_at_random
 from homeworth.plans.logged import logged
-from homeworth.plans.train import TRIAL_SCHEMA, as_run, encoded_features, trial_rows
-from homeworth.schema import FEATURES, FIELDS, NUMBER_FIELDS, row_key
-from homeworth.session import materialise, scratch_path, side_by_side, small_table, spread
+from homeworth.plans.train import TRIAL_SCHEMA, as_run, trial_rows
+from homeworth.schema import FIELDS, row_key
+from homeworth.session import checkpointed, scratch_path, side_by_side, small_table, spread
 from homeworth.sources.tables import replace_table
 
 MIN_SEGMENT_ROWS = 100
 
+# The models of this many segments are fitted in the same passes, and are in memory together.
+SEGMENTS_AT_ONCE = 24
+
 
 @logged
 def cross_validate(listings: DataFrame, runs_path: str, folds: int = 5, catalogue: Catalogue = CATALOGUE) -> DataFrame:
     """Measure every model on each fold, with encoding, scaling and model fitted on the other folds.
 
-    ``is_best`` marks the rows of the model with the lowest mean of its mean absolute errors.
+    All folds share their passes over the data. ``is_best`` marks the rows of the model with the lowest mean of
+    its mean absolute errors.
     """
-    spark, rows, key = listings.sparkSession, priced(listings), row_key(listings)
-    found = quartiles(rows, NUMBER_FIELDS)
-    rules, label = number_rules(found), found["price"].cap(F.col("price")).alias("label")
-    dealt = materialise(deal_folds(rows, key, folds).select(*key, "fold", label, *FEATURES))
-
-    def hold_out(fold: int) -> list[Trial]:
-        train, test = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
-        preprocessor = Preprocessor.fit(train, rules)
-        return compare_models(materialise(preprocessor.encode(train)), test, preprocessor, catalogue)
-
-    by_fold = dict(enumerate(side_by_side(spark, hold_out, range(1, folds + 1)), 1))
+    spark = listings.sparkSession
+    by_fold = dict(enumerate(compare_models(*prepare_folds(listings, folds), catalogue), 1))
     RunLog(spark, runs_path).log_comparisons(
         {new_id(): [as_run(trial, fold=fold) for trial in trials] for fold, trials in by_fold.items()}
     )
@@ -69,14 +70,14 @@ def search_boosting(
 ) -> DataFrame:
     """Choose depth and rounds on validation rows taken from the train rows; then refit, test and save the best.
 
-    A shorter model is the start of a longer one, so one fit per depth serves all numbers of rounds.
+    A shorter model is the start of a longer one, so one fit per depth serves all numbers of trees.
     """
     spark = listings.sparkSession
-    encoded, preprocessor = encoded_features(listings)
-    inner = split_at_random(train_rows(encoded), row_key(encoded))
+    labelled, preprocessor = prepare_features(listings)
+    inner = split_at_random(train_rows(labelled), row_key(labelled))
     longest = {str(depth): Boosting(rounds=max(rounds), depth=depth) for depth in depths}
-    with TrainingSet(train_rows(inner), preprocessor) as training:
-        predictors = {int(scorer.model.name): scorer.predictor for scorer in fit_models(training, longest)}
+    with TrainingSet(train_rows(inner), [preprocessor]) as training:
+        predictors = {int(scorer.model.name): scorer.predictor for scorer in fit_models(training, longest)[0]}
     errors = BroadcastModels(spark, predictors).round_errors(spread(holdout_rows(inner)))
     tried = {
         replace(longest[str(row.model_version)], rounds=row.tree): row
@@ -84,7 +85,7 @@ def search_boosting(
     }
     best = min(tried, key=lambda learner: tried[learner].mae)
 
-    (refitted,) = compare_models(train_rows(encoded), holdout_rows(encoded), preprocessor, {"boosting": best})
+    ((refitted,),) = compare_models(labelled, [preprocessor], {"boosting": best})
     refitted.scorer.save(scorer_path)
     validated = [
         Run("boosting", {**learner.params(), "measured_on": "validation"}, row.mae, row.rmse)
@@ -92,7 +93,7 @@ def search_boosting(
     ]
     RunLog(spark, runs_path).log_comparisons({new_id(): validated, new_id(): [as_run(refitted, scorer_path)]})
 
-    validation_rows = refitted.train_rows - training.row_count
+    validation_rows = refitted.train_rows - training.labels[0].rows
     results = [
         (tree.depth, tree.rounds, validation_rows, row.mae, refitted.mae if tree == best else None, tree == best)
         for tree, row in tried.items()
@@ -112,37 +113,45 @@ def train_per_segment(
 ) -> DataFrame:
     """Compare the models within every category of ``feature`` that has enough priced rows.
 
-    Each segment has its own statistics, split and scorer (see :func:`segment_scorer_path`), and is itself
-    trained across the cluster, however large it is.
+    Each segment has its own statistics, split and scorer (see :func:`segment_scorer_path`). Segments share
+    their passes over the data, and a large one is spread over the cluster like a whole table.
     """
-    spark = listings.sparkSession
-    rows = fill_categories(priced(listings), [feature]).select(*row_key(listings), *FIELDS)
-    segments = materialise(rows.groupBy(feature).count().where(F.col("count") >= min_rows))
-    if not fits_broadcast(segments):
-        raise ValueError(f"{feature} has too many categories of {min_rows} rows to give each a model")
-    # Stored by segment, the table is read once in all, not once per segment.
-    kept = lookup(rows, segments, [feature], "left_semi", small=True).withColumn("segment", F.sha2(feature, 256))
-    stored = replace_table(kept, scratch_path(spark, "segments"), "segment")
-
-    def train(category: str) -> tuple[list[tuple], list[Run]]:
-        own_rows = stored.where(F.col("segment") == _digest(category))
-        encoded, preprocessor = encoded_features(own_rows, FeatureOptions(allow_empty_features=True))
-        trials = compare_models(train_rows(encoded), holdout_rows(encoded), preprocessor, catalogue)
+    spark, log, results = listings.sparkSession, RunLog(listings.sparkSession, runs_path), []
+
+    def publish(outcome: tuple[str, list[Trial]]) -> list[Run]:
+        category, trials = outcome
         best, path = best_of(trials), segment_scorer_path(scorers_path, category)
         best.scorer.save(path)
-        runs = [as_run(trial, path if trial is best else None, **{feature: category}) for trial in trials]
-        return [(category, *row) for row in trial_rows(trials)], runs
+        return [as_run(trial, path if trial is best else None, **{feature: category}) for trial in trials]
 
-    largest_first = [category for category, _ in sorted(segments.collect(), key=lambda row: -row["count"])]
-    outcomes = side_by_side(spark, train, largest_first)
-    RunLog(spark, runs_path).log_comparisons({new_id(): runs for _, runs in outcomes})
-    return small_table(spark, [row for results, _ in outcomes for row in results], f"{feature} string, {TRIAL_SCHEMA}")
+    for categories, rows in _waves_of_segments(listings, feature, min_rows):
+        prepared = prepare_groups(rows, len(categories), FeatureOptions(allow_empty_features=True))
+        outcomes = list(zip(categories, compare_models(*prepared, catalogue)))
+        log.log_comparisons({new_id(): runs for runs in side_by_side(spark, publish, outcomes)})
+        results.extend((category, *row) for category, trials in outcomes for row in trial_rows(trials))
+    return small_table(spark, results, f"{feature} string, {TRIAL_SCHEMA}")
 
 
 def segment_scorer_path(scorers_path: str, category: str) -> str:
     """Where a segment's scorer is kept. Categories are free text, so the folder is named by a digest."""
-    return f"{scorers_path}/{_digest(category)}"
+    return f"{scorers_path}/{sha256(category.encode()).hexdigest()}"
 
 
-def _digest(category: str) -> str:
-    return sha256(category.encode()).hexdigest()
+def _waves_of_segments(listings: DataFrame, feature: str, min_rows: int) -> list[tuple[list[str], DataFrame]]:
+    """The large enough categories, :data:`SEGMENTS_AT_ONCE` at a time, each time with their rows as groups."""
+    spark = listings.sparkSession
+    rows = fill_categories(priced(listings), [feature]).select(*row_key(listings), *FIELDS)
+    segments = checkpointed(rows.groupBy(feature).count().where(F.col("count") >= min_rows).drop("count"))
+    if not fits_broadcast(segments):
+        raise ValueError(f"{feature} has too many categories of {min_rows} rows to give each a model")
+    categories = sorted(category for (category,) in segments.collect())
+    places = [(category, *divmod(index, SEGMENTS_AT_ONCE)) for index, category in enumerate(categories)]
+    numbering = small_table(spark, places, f"{feature} string, wave int, {GROUP} int")
+    grouped = lookup(rows, numbering, [feature], "inner", small=True)
+    if len(categories) > SEGMENTS_AT_ONCE:
+        # Stored by wave, each wave reads its own rows only.
+        grouped = replace_table(grouped, scratch_path(spark, "segments"), "wave")
+    return [
+        (categories[first : first + SEGMENTS_AT_ONCE], grouped.where(F.col("wave") == wave))
+        for wave, first in enumerate(range(0, len(categories), SEGMENTS_AT_ONCE))
+    ]

@@ -1,21 +1,22 @@
 """Jobs that fit price models and keep the outcome."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_models
+from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_model
 from homeworth.models.registry import Registry
 from homeworth.models.scorer import SIGNATURE, Scorer
 from homeworth.models.tracking import Run, RunLog, new_id
-from homeworth.models.training_set import Learner, TrainingSet
-from homeworth.operators.features import FeatureOptions, holdout_rows, prepare_features, train_rows
+from homeworth.models.training_set import Learner
+from homeworth.operators.features import prepare_features, train_rows
 from homeworth.operators.preprocessing import Preprocessor
 from homeworth.operators.splitting import SEED, random_order
 from homeworth.plans.features import read_features
 from homeworth.plans.logged import logged, logger
 from homeworth.schema import FEATURES, row_key
-from homeworth.session import materialise, side_by_side, small_table, spread
+from homeworth.session import side_by_side, small_table, spread, together
 from homeworth.sources.files import Location, require_apart
 
 RUN_EXAMPLES = 2
@@ -46,10 +47,10 @@ def train_and_select(
     for source in (features_path, preprocessor_path):
         require_apart(spark, source, model_path, scorer_path, runs_path, registry_path)
     features, preprocessor = read_features(spark, features_path), Preprocessor.load(spark, preprocessor_path)
-    trials = compare_models(train_rows(features), holdout_rows(features), preprocessor, catalogue)
-    best, examples = best_of(trials), example_rows(train_rows(features), REGISTRY_EXAMPLES)
+    compare = partial(compare_models, features, [preprocessor], catalogue)
+    (trials,), examples = together(spark, compare, partial(example_rows, train_rows(features), REGISTRY_EXAMPLES))
 
-    log, comparison_id = RunLog(spark, runs_path), new_id()
+    best, log, comparison_id = best_of(trials), RunLog(spark, runs_path), new_id()
     runs = {trial.model_name: as_run(trial, log.model_path(comparison_id, trial.model_name)) for trial in trials}
 
     def store(trial: Trial) -> None:
@@ -72,18 +73,10 @@ def train_and_select(
 @logged
 def fit_one_model(listings: DataFrame, name: str, learner: Learner, scorer_path: str) -> DataFrame:
     """Fit and save a single model; return key, ``split``, ``label`` and the reloaded model's ``prediction``."""
-    encoded, preprocessor = encoded_features(listings)
-    with TrainingSet(train_rows(encoded), preprocessor) as training:
-        (scorer,) = fit_models(training, {name: learner})
-    scorer.save(scorer_path)
-    predicted = Scorer.load(listings.sparkSession, scorer_path).transform(spread(encoded))
-    return predicted.select(*row_key(encoded), "split", "label", "prediction")
-
-
-def encoded_features(listings: DataFrame, options: FeatureOptions = FeatureOptions()) -> tuple[DataFrame, Preprocessor]:
-    """Prepare features for use within this application only."""
-    labelled, preprocessor = prepare_features(listings, options)
-    return materialise(preprocessor.encode(labelled)), preprocessor
+    labelled, preprocessor = prepare_features(listings)
+    fit_model(labelled, preprocessor, name, learner).save(scorer_path)
+    predicted = Scorer.load(listings.sparkSession, scorer_path).transform(spread(labelled))
+    return predicted.select(*row_key(labelled), "split", "label", "prediction")
 
 
 def example_rows(rows: DataFrame, count: int) -> list[dict]:

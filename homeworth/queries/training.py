@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeworth.models.comparison import CATALOGUE, fit_models
+from homeworth.models.comparison import CATALOGUE, fit_model
 from homeworth.models.scorer import Scorer
-from homeworth.models.training_set import TrainingSet
-from homeworth.operators.features import holdout_rows, train_rows
+from homeworth.operators.features import holdout_rows, prepare_features
 from homeworth.plans.experiments import cross_validate, search_boosting, train_per_segment
 from homeworth.plans.features import build_features, read_features
 from homeworth.plans.flow import FlowPaths, read_metrics, run_flow
 from homeworth.plans.score import score_requests
-from homeworth.plans.train import encoded_features, fit_one_model, train_and_select
+from homeworth.plans.train import fit_one_model, train_and_select
 from homeworth.reports.backtest import backtest_by_month
 from homeworth.reports.importance import permutation_importance
 from homeworth.session import scratch_path, spread
@@ -91,10 +90,9 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features, ranked by how much the boosted model relies on them."""
-    encoded, preprocessor = encoded_features(_listings(spark, data_dir))
-    with TrainingSet(train_rows(encoded), preprocessor) as training:
-        (scorer,) = fit_models(training, {"boosting": CATALOGUE["boosting"]})
-    return permutation_importance(scorer, holdout_rows(encoded))
+    labelled, preprocessor = prepare_features(_listings(spark, data_dir))
+    scorer = fit_model(labelled, preprocessor, "boosting", CATALOGUE["boosting"])
+    return permutation_importance(scorer, holdout_rows(labelled))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

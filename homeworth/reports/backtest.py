@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.dates import utc_month
 from homeworth.functions.numbers import clip
-from homeworth.models.least_squares import INTERCEPT, MOMENTS, ROW_COUNT, solve, sum_moments
+from homeworth.models.least_squares import ENTRY, INDICATORS, INTERCEPT, LABEL, Terms, solve, sum_products
 from homeworth.operators.imputation import fill_categories, priced
 from homeworth.operators.joins import fits_broadcast, lookup
 from homeworth.operators.outliers import QUARTILE_SHARES, fences
-from homeworth.operators.quantiles import count_values, group_quantiles
+from homeworth.operators.quantiles import count_values, quantiles_by_key
 from homeworth.schema import CATEGORICAL, FIELDS, NUMBER_FIELDS, NUMERIC
-from homeworth.session import materialise, small_table, spread
+from homeworth.session import checkpointed, small_table, spread
 
 _RULE_SCHEMA = "tested date, lower double, upper double, " + ", ".join(f"{name}_fill double" for name in NUMERIC)
 
+# What is summed before it is known which month's rules apply. A missing number is a term of its own. A price
+# belongs to the band between two neighbouring fences, within which any month caps either all prices or none.
+_UNFILLED_TERMS: Terms = {
+    **INDICATORS,
+    **{name: (f"if({name} IS NULL, 'missing', '')", f"coalesce(double({name}), 1D)") for name in NUMERIC},
+    "price": ("band", "double(price)"),
+    "capped": ("band", "1D"),
+}
+
 
 def backtest_by_month(listings: DataFrame) -> DataFrame:
     """Per month but the first: the errors of a model whose statistics and fit come from all earlier months.
@@ -30,42 +39,43 @@ def backtest_by_month(listings: DataFrame) -> DataFrame:
     """
     rows = fill_categories(priced(listings)).select(utc_month("scraped_at").alias("month"), *FIELDS)
     rules = _rules_per_month(rows)
-    # One row per calendar month.
+    # This table and the other two that are broadcast unmeasured have one row per calendar month.
     rule_table = F.broadcast(small_table(rows.sparkSession, rules, _RULE_SCHEMA))
-    cells = materialise(_training_moments(rows, rules, rule_table))
-    weights = materialise(solve(spread(cells), "tested"))
-    training = cells.groupBy("tested").agg(
-        F.sum(ROW_COUNT).cast("bigint").alias("train_rows"),
-        (F.sum(f"sum_{INTERCEPT}_label") / F.sum(ROW_COUNT)).alias("mean_label"),
+    entries = checkpointed(_normal_equations(rows, rules, rule_table))
+    training = (
+        entries.where(F.col("feature") == INTERCEPT)
+        .groupBy("tested")
+        .pivot("other_feature", [INTERCEPT, LABEL])
+        .sum("total")
+        .selectExpr("tested", f"bigint({INTERCEPT}) AS train_rows", f"{LABEL} / {INTERCEPT} AS mean_label")
     )
-
     tested = rows.withColumnRenamed("month", "tested").join(rule_table, "tested").join(F.broadcast(training), "tested")
-    label = clip(F.col("price"), F.col("lower"), F.col("upper"))
-    error = label - F.col("prediction")
     return (
-        _predict(tested, weights)
+        _predict(tested, checkpointed(solve(entries, "tested")))
+        .withColumn("label", clip(F.col("price"), F.col("lower"), F.col("upper")))
         .groupBy(F.col("tested").alias("month"), "train_rows")
         .agg(
-            F.count("*").alias("test_rows"),
-            F.avg(F.abs(label - F.col("mean_label"))).alias("baseline_mae"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.greatest(F.sqrt(F.avg(error * error)), F.avg(F.abs(error))).alias("rmse"),
+            F.expr("count(*) AS test_rows"),
+            F.expr("avg(abs(label - mean_label)) AS baseline_mae"),
+            F.expr("avg(abs(label - prediction)) AS mae"),
+            F.expr("sqrt(avg(pow(label - prediction, 2))) AS rmse"),
         )
+        .withColumn("rmse", F.greatest("rmse", "mae"))
     )
 
 
 def _for_later_months(rows: DataFrame, months: Sequence[datetime.date]) -> DataFrame:
     """Repeat each row for every month, as ``tested``, that it is training data for."""
-    later = F.filter(F.lit(list(months)).cast("array<date>"), lambda month: month > F.col("month"))
-    return rows.withColumn("tested", F.explode(later))
+    every_month = F.lit([month.isoformat() for month in months]).cast("array<date>")
+    return spread(rows).withColumn("tested", F.explode(every_month)).where("tested > month")
 
 
 def _rules_per_month(rows: DataFrame) -> list[tuple]:
     """For every month to be tested, the price fences and fill values that follow from the months before it."""
     cells = rows.unpivot("month", list(NUMBER_FIELDS), "field", "value")
-    counts = materialise(count_values(cells, ["month", "field"], "value"))
+    counts = checkpointed(count_values(cells, ["month", "field"], "value"))
     months = sorted(row.month for row in counts.select("month").distinct().collect())
-    quantiles = group_quantiles(_for_later_months(spread(counts), months), ["tested", "field"], QUARTILE_SHARES)
+    quantiles = quantiles_by_key(_for_later_months(counts, months), ["tested", "field"], QUARTILE_SHARES)
     found = {(row.tested, row.field): row for row in quantiles.collect()}
     return [
         (
@@ -77,52 +87,53 @@ def _rules_per_month(rows: DataFrame) -> list[tuple]:
     ]
 
 
-def _training_moments(rows: DataFrame, rules: Sequence[tuple], rule_table: DataFrame) -> DataFrame:
-    """The moments of every tested month's train rows, filled and capped by that month's own rules.
-
-    Rows are summed in cells that agree on which numbers are missing and on where the price lies among all the
-    fences. Within a cell, any month's rules then either leave a term alone or replace it by a constant.
-    """
-    all_fences = F.lit(sorted({fence for _, lower, upper, *_ in rules for fence in (lower, upper)})).cast("array<double>")
-    fence_below = F.array_max(F.filter(all_fences, lambda fence: fence <= F.col("price")))
-    keys = ["month", fence_below.alias("fence_below"), *[F.isnull(name).alias(f"{name}_missing") for name in NUMERIC]]
-    values = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in NUMERIC}
-    cells = materialise(sum_moments(spread(rows), keys, {**values, "label": F.col("price").cast("double")}))
-
-    below = F.coalesce("fence_below", F.lit(float("-inf")))
-    constants = {
-        INTERCEPT: F.lit(None).cast("double"),
-        **{name: F.when(F.col(f"{name}_missing"), F.col(f"{name}_fill")) for name in NUMERIC},
-        "label": F.when(below < F.col("lower"), F.col("lower")).when(below >= F.col("upper"), F.col("upper")),
-    }
-
-    def adjusted(name: str, first: str, second: str) -> Column:
-        return F.coalesce(
-            constants[first] * constants[second] * F.col(ROW_COUNT),
-            constants[first] * F.col(f"sum_{INTERCEPT}_{second}"),
-            constants[second] * F.col(f"sum_{INTERCEPT}_{first}"),
-            F.col(name),
-        )
-
+def _normal_equations(rows: DataFrame, rules: Sequence[tuple], rule_table: DataFrame) -> DataFrame:
+    """The entries for every tested month's train rows, filled and capped by that month's own rules."""
+    all_fences = sorted({fence for _, lower, upper, *_ in rules for fence in (lower, upper)})
+    fence_below = F.array_max(F.filter(F.lit([float("-inf"), *all_fences]), lambda fence: fence <= F.col("price")))
+    monthly = sum_products(spread(rows).withColumn("band", fence_below.cast("string")), "month", _UNFILLED_TERMS)
+    # Products of the label with itself play no part in the fit.
+    needed = checkpointed(monthly.where("feature NOT IN ('price', 'capped')"))
+    (feature, category, factor), (other_feature, other_category, other_factor) = _ruled(""), _ruled("other_")
+    terms = [term.alias(name) for term, name in zip((feature, category, other_feature, other_category), ENTRY)]
     return (
-        _for_later_months(spread(cells), [month for month, *_ in rules])
+        _for_later_months(needed, [month for month, *_ in rules])
         .join(rule_table, "tested")
-        .groupBy("tested", *CATEGORICAL)
-        .agg(*[F.sum(adjusted(name, *terms)).alias(name) for name, terms in MOMENTS.items()])
+        .select("tested", *terms, (F.col("total") * factor * other_factor).alias("total"))
+        .groupBy("tested", *ENTRY)
+        .agg(F.sum("total").alias("total"))
     )
 
 
+def _ruled(side: str) -> list[Column]:
+    """The feature and category that a month's rules make of an unfilled term, and the factor for its value."""
+    feature, category = f"{side}feature", f"{side}category"
+    band = f"double({category})"
+    fills = " ".join(f"WHEN '{name}' THEN if({category} = 'missing', {name}_fill, 1D)" for name in NUMERIC)
+    factor = f"""
+        CASE {feature} {fills}
+            WHEN 'price' THEN if({band} >= lower AND {band} < upper, 1D, 0D)
+            WHEN 'capped' THEN CASE WHEN {band} < lower THEN lower WHEN {band} >= upper THEN upper ELSE 0D END
+            ELSE 1D
+        END"""
+    return [
+        F.expr(f"if({feature} IN ('price', 'capped'), '{LABEL}', {feature})"),
+        F.expr(f"if({feature} IN {CATEGORICAL}, {category}, '')"),
+        F.expr(factor),
+    ]
+
+
 def _predict(tested: DataFrame, weights: DataFrame) -> DataFrame:
-    terms = [INTERCEPT, *NUMERIC]
     per_month = weights.groupBy("tested").agg(
-        *[F.max(F.when(F.col("feature") == term, F.col("weight"))).alias(f"{term}_weight") for term in terms]
+        *[F.expr(f"max(weight) FILTER (WHERE feature = '{term}') AS {term}_weight") for term in (INTERCEPT, *NUMERIC)]
     )
     rows, small = tested.join(F.broadcast(per_month), "tested"), fits_broadcast(weights)
     for feature in CATEGORICAL:
         block = weights.where(F.col("feature") == feature).select("tested", "category", "weight")
         rows = lookup(rows, block.toDF("tested", feature, f"{feature}_weight"), ["tested", feature], small=small)
     amounts = [
-        *(F.col(f"{name}_weight") * F.coalesce(name, f"{name}_fill") for name in NUMERIC),
-        *(F.coalesce(f"{name}_weight", F.lit(0.0)) for name in CATEGORICAL),
+        f"{INTERCEPT}_weight",
+        *(f"{name}_weight * coalesce({name}, {name}_fill)" for name in NUMERIC),
+        *(f"coalesce({name}_weight, 0)" for name in CATEGORICAL),
     ]
-    return rows.withColumn("prediction", sum(amounts, F.col(f"{INTERCEPT}_weight")))
+    return rows.withColumn("prediction", F.expr(" + ".join(amounts)))

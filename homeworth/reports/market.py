@@ -7,7 +7,7 @@ from homeworth.functions.dates import utc_month
 from homeworth.models.registry import RegisteredModels
 from homeworth.operators.imputation import fill_categories, priced
 from homeworth.operators.outliers import QUARTILE_SHARES, with_label
-from homeworth.operators.quantiles import count_values, group_quantiles
+from homeworth.operators.quantiles import count_values, quantiles_by_key
 from homeworth.operators.ranking import top_per_group
 from homeworth.reports.distributions import estimated_quantiles
 
@@ -25,7 +25,7 @@ def price_summary(listings: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("measure") == measure, F.col(name)))
 
     return (
-        group_quantiles(counts, [*keys, "measure"], QUARTILE_SHARES)
+        quantiles_by_key(counts, [*keys, "measure"], QUARTILE_SHARES)
         .groupBy(*keys)
         .agg(
             of(0, "rows").alias("listings"),
@@ -40,7 +40,7 @@ def price_trend(listings: DataFrame) -> DataFrame:
     """Per district and month: the exact median price per square metre and its ratio to the month before."""
     keys = ["location", "month"]
     rows = _with_price_and_size(listings).withColumn("month", utc_month("scraped_at"))
-    medians = group_quantiles(count_values(rows, keys, _price_per_sqm()), keys, {"median": 0.5})
+    medians = quantiles_by_key(count_values(rows, keys, _price_per_sqm()), keys, {"median": 0.5})
     months = Window.partitionBy("location").orderBy("month")
     previous = F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag("median").over(months))
     return medians.select(

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from homeworth.models.registry import RegisteredModels
 from homeworth.operators.metrics import error_metrics
 from homeworth.operators.outliers import with_label
-from homeworth.schema import FEATURES
-from homeworth.session import materialise, spread
+from homeworth.session import checkpointed, spread, together
 
 
 def version_errors(listings: DataFrame, models: RegisteredModels) -> DataFrame:
     """Every version's errors against the capped prices, from one pass. ``is_best`` marks the lowest ``mae``."""
-    scored = models.score_with_each(_labelled(listings), models.listed())
-    errors = materialise(error_metrics(scored, ["model_version"], "label", "predicted_price"))
+    loaded, labelled = _loaded_and_labelled(listings, models)
+    errors = checkpointed(error_metrics(loaded.predictions(labelled), ["model_version"]))
     best = errors.agg(F.min_by("model_version", F.struct("mae", "model_version"))).scalar()
     r2 = F.when(F.col("actual_varies"), F.col("r2")).alias("r2")
     return errors.select("model_version", "mae", "rmse", r2, (F.col("model_version") == best).alias("is_best"))
@@ -22,9 +21,9 @@ def version_errors(listings: DataFrame, models: RegisteredModels) -> DataFrame:
 def learning_curves(listings: DataFrame, models: RegisteredModels) -> DataFrame:
     """The errors of every boosted version after each of its trees, to show how many rounds are worth having."""
     trees = models.nodes.select("model_version", "tree").distinct().join(models.versions, "model_version", "left_semi")
-    errors = models.load(models.listed()).round_errors(_labelled(listings))
-    return trees.join(errors, ["model_version", "tree"], "left")
+    loaded, labelled = _loaded_and_labelled(listings, models)
+    return trees.join(loaded.round_errors(labelled), ["model_version", "tree"], "left")
 
 
-def _labelled(listings: DataFrame) -> DataFrame:
-    return spread(with_label(listings).select("label", *FEATURES))
+def _loaded_and_labelled(listings: DataFrame, models: RegisteredModels) -> list:
+    return together(listings.sparkSession, lambda: models.load(models.listed()), lambda: spread(with_label(listings)))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from operator import call
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams that recognise repeats however late they come keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,6 +78,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """:func:`materialise` for narrow results that are read whole: quicker to store, but not compressed."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in memory. Going through Arrow spares the Python tasks of a plain list."""
     fields = StructType.fromDDL(schema)
@@ -102,6 +111,11 @@ def side_by_side(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The outcomes of independent steps, run :func:`side_by_side`."""
+    return side_by_side(spark, call, steps)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have the library installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

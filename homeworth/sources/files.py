@@ -1,10 +1,13 @@
-"""Markers and metadata files on any file system that Spark can reach."""
+"""Markers, metadata and model files on any file system that Spark can reach."""
 
 import json
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -64,20 +67,29 @@ class Location:
         self._system.deleteOnExit(self._handle)
 
     def write_json(self, value: Any) -> None:
-        stream = self._system.create(self._handle, True)
-        try:
-            stream.write(json.dumps(value, ensure_ascii=False, indent=2).encode())
-        finally:
-            stream.close()
+        self._write(json.dumps(value, ensure_ascii=False, indent=2).encode())
 
     def read_json(self) -> Any:
+        return json.loads(self._read())
+
+    def write_parquet(self, table: pa.Table) -> None:
+        """Store a table that is already in memory, such as a model's, as one file that Spark can read."""
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content, compression="zstd")
+        self._write(content.getvalue().to_pybytes())
+
+    def read_parquet(self) -> pa.Table:
+        return pq.ParquetFile(pa.BufferReader(self._read())).read()
+
+    def _write(self, content: bytes) -> None:
+        with closing(self._system.create(self._handle, True)) as stream:
+            stream.write(content)
+
+    def _read(self) -> bytes:
         if not self.exists():
             raise FileNotFoundError(self.path)
-        stream = self._system.open(self._handle)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        with closing(self._system.open(self._handle)) as stream:
+            return stream.readAllBytes()
 
 
 def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:

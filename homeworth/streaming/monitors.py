@@ -13,7 +13,7 @@ from homeworth.operators.extraction import fetch_succeeded
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.operators.imputation import priced
-from homeworth.operators.quantiles import count_values, group_quantiles
+from homeworth.operators.quantiles import count_values, quantiles_by_key
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC, UNKNOWN
 from homeworth.sources.batches import BatchTable, summed
 from homeworth.streaming.sinks import CurrentRows, for_each_batch
@@ -113,7 +113,7 @@ class DailyPrices(Monitor):
         since = touched.agg(F.min("day")).first()[0]
         history = lookup(self._counts.read().where(F.col("day") >= F.lit(since)), touched, self.KEYS, "left_semi")
         names = {"rows": "listings", "values": "priced_listings", "min": "min_price", "max": "max_price"}
-        super()._update(group_quantiles(history, self.KEYS, {"median_price": 0.5}).withColumnsRenamed(names), batch_id)
+        super()._update(quantiles_by_key(history, self.KEYS, {"median_price": 0.5}).withColumnsRenamed(names), batch_id)
 
 
 class PreprocessorState(Monitor):
@@ -141,7 +141,7 @@ class PreprocessorState(Monitor):
         self._counts.add(count_values(batch, self.KEYS, "value"), batch_id)
         counts, is_number = self._counts.read(), F.col("category") == ""
         categories = counts.where(~is_number).select(*self.KEYS, F.col("rows").alias("row_count"))
-        medians = group_quantiles(counts.where(is_number), ["feature"], {"fill_value": 0.5})
+        medians = quantiles_by_key(counts.where(is_number), ["feature"], {"fill_value": 0.5})
         fills = medians.where(F.col("values") > 0).select("feature", F.col("values").alias("row_count"), "fill_value")
 
         distance = F.coalesce(F.col("value") - F.col("fill_value"), F.lit(0.0))
