@@ -1,5 +1,7 @@
 """Text primitives of the cleaning rules. All of them pass null through and none can raise."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(_missing_literals()), text)
+
+
+@cache
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
 
 
 def null_if_empty(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.schema import PARAMS_TYPE
-from homeworth.session import materialise, small_table
+from homeworth.session import checkpointed, small_table
 from homeworth.sources.batches import BatchTable
 
 METRICS = ("mae", "rmse", "r2")
@@ -96,7 +96,7 @@ class RunLog:
     def log_scored_runs(self, scored_runs: DataFrame) -> None:
         """Append the comparisons among :func:`score_runs` that the log does not have yet."""
         known = self.records().where(F.col("run_level") == "comparison").select("comparison_id")
-        runs = materialise(lookup(scored_runs, known, ["comparison_id"], "left_anti"))
+        runs = checkpointed(lookup(scored_runs, known, ["comparison_id"], "left_anti"))
         comparisons = summarise_comparisons(runs)
         parents = comparisons.select(
             F.lit("comparison").alias("run_level"), F.col("comparison_id").alias("record_id"), "*", "winner.*"

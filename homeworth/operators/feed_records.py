@@ -1,68 +1,52 @@
 """From the records of feed files to raw listings, rejects and a report per file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.functions.csv_text import cells_of, unquoted
 from homeworth.functions.text import null_if_missing
 from homeworth.schema import FIELDS
-from homeworth.sources.feeds import FILE_COLUMNS, QUOTED_TEXT
+from homeworth.session import computed_once
+from homeworth.sources.feeds import FILE_COLUMNS, split_records
 
-_IS_HEADER = "record_number = 0"
 
+def feed_records(files: DataFrame) -> DataFrame:
+    """The records of feed files with their ``cells`` and the ``names`` in their own file's header.
 
-def bind_records(records: DataFrame) -> DataFrame:
-    """Split records into ``cells`` and find the eight fields in each file's own header, by exact name.
-
-    Adds the header's ``width``, the fields' ``places`` in it (0 if absent), the file's ``verdict`` and, for a
-    file or record that cannot be used, the ``reason``.
+    Adds the file's ``verdict`` and ``missing_columns`` and, for a file or record that cannot be used, the ``reason``.
     """
-    names = F.col("names")
-    places = [
-        F.greatest(F.array_position(names, field), F.array_position(names, f'"{field}"'), F.lit(0)).cast("int")
-        for field in FIELDS
-    ]
-    verdict = F.when(F.col("width").isNull(), "empty").when(F.array_contains("places", 0), "bad_header").otherwise("ok")
-    reason = F.when(F.col("verdict") != "ok", F.col("verdict")).when(F.size("cells") > F.col("width"), "long_record")
+    absent = ", ".join(f"if(array_contains(names, '{field}'), NULL, '{field}')" for field in FIELDS)
+    verdict = "CASE WHEN names IS NULL THEN 'empty' WHEN missing_columns != '' THEN 'bad_header' ELSE 'ok' END"
+    reason = "CASE WHEN verdict != 'ok' THEN verdict WHEN size(cells) > size(names) THEN 'long_record' END"
     return (
-        records.withColumns({"names": _cells(F.col("header")), "cells": _cells(F.col("record"))})
-        .withColumns({"width": F.array_size(names), "places": F.array(*places)})
-        .withColumn("verdict", verdict)
-        .withColumn("reason", reason)
-        .drop("header", "names")
+        computed_once(
+            split_records(files), cells=cells_of(F.col("record")), missing_columns=F.expr(f"concat_ws(',', {absent})")
+        )
+        .withColumn("verdict", F.expr(verdict))
+        .withColumn("reason", F.expr(reason))
     )
 
 
-def accepted_records(bound: DataFrame) -> DataFrame:
-    """The usable records as raw listings. Short ones are padded and missing-value tokens become null."""
-    cells = [F.get("cells", F.col("places")[index] - 1).alias(field) for index, field in enumerate(FIELDS)]
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The usable records as raw listings, bound by name. Short ones are padded; missing-value tokens become null."""
+    cells = [f"get(cells, int(array_position(names, '{field}')) - 1) AS {field}" for field in FIELDS]
     return (
-        bound.where(~F.expr(_IS_HEADER) & F.col("reason").isNull())
-        .select(*FILE_COLUMNS, "record_number", *cells)
-        .withColumns({field: _unquoted(F.col(field)) for field in FIELDS})
+        records.where("record_number > 0 AND reason IS NULL")
+        .selectExpr(*FILE_COLUMNS, "record_number", *cells)
+        .withColumns({field: unquoted(F.col(field)) for field in FIELDS})
         .withColumns({field: null_if_missing(F.col(field)) for field in FIELDS})
     )
 
 
-def rejected_records(bound: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """What was not used, verbatim, with the reason: ``empty``, ``bad_header`` (whole files) or ``long_record``."""
-    return bound.where(F.col("reason").isNotNull()).select(*FILE_COLUMNS, "record_number", "reason", "record")
+    return records.where("reason IS NOT NULL").select(*FILE_COLUMNS, "record_number", "reason", "record")
 
 
-def file_report(bound: DataFrame) -> DataFrame:
+def file_report(records: DataFrame) -> DataFrame:
     """Per file: its verdict, the fields its header lacks, and how many records it has and of what length."""
-    is_data, cells = ~F.expr(_IS_HEADER), F.size("cells")
-    absent = [F.when(F.col("places")[index] == 0, field) for index, field in enumerate(FIELDS)]
-    return bound.groupBy(*FILE_COLUMNS, "verdict", F.concat_ws(",", *absent).alias("missing_columns")).agg(
-        F.count_if(is_data).alias("record_count"),
-        F.count_if(is_data & (cells < F.col("width"))).alias("short_records"),
-        F.count_if(is_data & (cells > F.col("width"))).alias("long_records"),
+    return records.groupBy(*FILE_COLUMNS, "verdict", "missing_columns").agg(
+        F.expr("count_if(record_number > 0) AS record_count"),
+        F.expr("count_if(size(cells) < size(names)) AS short_records"),
+        F.expr("count_if(size(cells) > size(names)) AS long_records"),
     )
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{QUOTED_TEXT})?+[^,]*+),"), 1)
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

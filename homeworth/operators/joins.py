@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from homeworth.session import materialise
+from homeworth.session import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -57,7 +57,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, spr
     if not rows.isStreaming:
         key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key")
         needed = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        hot = materialise(needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS))
+        hot = checkpointed(needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS))
         sides = [side.select("*", key).join(F.broadcast(hot), "_key", "left") for side in (rows, table)]
     salts = F.coalesce("_salts", F.lit(1))
     dealt = sides[0].select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))

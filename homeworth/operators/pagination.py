@@ -11,7 +11,7 @@ from homeworth.operators.extraction import extract_cards, next_links
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_within
 from homeworth.schema import FIELDS
-from homeworth.session import materialise
+from homeworth.session import checkpointed
 
 # Crawls with up to this many addresses are walked inside one row, larger ones by joins.
 SHORT_CRAWL_PAGES = 1_000
@@ -33,7 +33,7 @@ def follow_links(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     if long_crawls.isEmpty():
         steps = _walk_in_rows(graph)
     else:
-        long_crawls = materialise(long_crawls)
+        long_crawls = checkpointed(long_crawls)
         steps = _walk_in_rows(lookup(graph, long_crawls, ["crawl_id"], "left_anti")).unionByName(
             _walk_by_doubling(lookup(graph, long_crawls, ["crawl_id"], "left_semi"))
         )
@@ -42,29 +42,30 @@ def follow_links(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 
 def crawl_feeds(crawls: DataFrame, pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The cards of the visited pages, numbered per crawl: by step, then layout, then place on the page."""
-    steps = materialise(follow_links(crawls, pages).select("page_id", "step"))
-    visited = lookup(pages, steps, ["page_id"], "inner")
-    cards = extract_cards(visited, ["crawl_id", "page_id", "step"], layouts)
+    # Cards are joined, not pages: a few unvisited pages are parsed in vain, but no html is ever shuffled.
+    cards = extract_cards(pages, layouts=layouts).join(follow_links(crawls, pages).drop("url"), "page_id")
     layout_order = F.array_position(F.lit([layout.name for layout in layouts]), F.col("layout"))
     numbered = number_within(cards, ["crawl_id"], ["step", layout_order, "card_number"], "item_number")
     return numbered.select("crawl_id", "item_number", "page_id", "layout", *FIELDS)
 
 
 def _link_graph(crawls: DataFrame, pages: DataFrame) -> DataFrame:
-    """One stored row per crawl and address on its site: the page, whether it starts the crawl, and the next page."""
-    first_fetches = (
+    """One stored row per crawl and address: the page, whether it starts the crawl, and the next page on its site."""
+    first_fetches = checkpointed(
         next_links(pages, ["crawl_id", "page_id", "fetched_at"])
         .groupBy("crawl_id", "url")
         .agg(F.min(F.struct("fetched_at", "page_id", "next_url")).alias("first"))
         .select("crawl_id", "url", "first.page_id", "first.next_url")
     )
-    nodes = materialise(
-        lookup(first_fetches, crawls.select("crawl_id", start_url().alias("start_url")), ["crawl_id"], "inner")
-        .where(is_on_site(F.col("url"), F.col("start_url")))
-        .select("crawl_id", "url", "page_id", "next_url", (F.col("url") == F.col("start_url")).alias("is_start"))
+    nodes = lookup(first_fetches, crawls.select("crawl_id", start_url().alias("start")), ["crawl_id"], "inner").select(
+        "crawl_id",
+        "url",
+        "page_id",
+        F.when(is_on_site(F.col("next_url"), F.col("start")), F.col("next_url")).alias("next_url"),
+        (F.col("url") == F.col("start")).alias("is_start"),
     )
-    targets = nodes.select("crawl_id", F.col("url").alias("next_url"), F.col("page_id").alias("next_page_id"))
-    return materialise(lookup(nodes, targets, ["crawl_id", "next_url"]).drop("next_url"))
+    targets = first_fetches.selectExpr("crawl_id", "url AS next_url", "page_id AS next_page_id")
+    return checkpointed(lookup(nodes, targets, ["crawl_id", "next_url"]).drop("next_url"))
 
 
 def _walk_in_rows(graph: DataFrame) -> DataFrame:
@@ -85,13 +86,13 @@ def _walk_in_rows(graph: DataFrame) -> DataFrame:
 
 def _walk_by_doubling(graph: DataFrame) -> DataFrame:
     """Pointer jumping: each pass doubles both the known part of every chain and the reach of every link."""
-    reached = materialise(graph.where("is_start").select("page_id", F.lit(1).alias("step")))
-    jumps = materialise(graph.where(F.col("next_page_id").isNotNull()).select("page_id", "next_page_id"))
+    reached = checkpointed(graph.where("is_start").select("page_id", F.lit(1).alias("step")))
+    jumps = checkpointed(graph.where(F.col("next_page_id").isNotNull()).select("page_id", "next_page_id"))
     reach = 1
     while not reached.where(F.col("step") == reach).isEmpty():
         further = reached.join(jumps, "page_id").select("next_page_id", F.col("step") + reach)
-        reached = materialise(reached.union(further).groupBy("page_id").agg(F.min("step").alias("step")))
+        reached = checkpointed(reached.union(further).groupBy("page_id").agg(F.min("step").alias("step")))
         onward = jumps.select(F.col("page_id").alias("via"), "next_page_id")
-        jumps = materialise(lookup(jumps.toDF("page_id", "via"), onward, ["via"], "inner").drop("via"))
+        jumps = checkpointed(lookup(jumps.toDF("page_id", "via"), onward, ["via"], "inner").drop("via"))
         reach *= 2
     return reached

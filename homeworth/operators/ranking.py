@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.operators.joins import lookup
-from homeworth.session import materialise
+from homeworth.session import checkpointed, materialise
 
 # The largest group that one task is left to sort.
 WINDOW_ROWS = 100_000
@@ -41,7 +41,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     if stored.groupBy(*keys).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
         return stored.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     numbered = number_rows(stored, [*keys, *order], name)
-    firsts = materialise(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
+    firsts = checkpointed(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, keys).select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 

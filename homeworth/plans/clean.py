@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.cleaning import clean_listings
-from homeworth.operators.feed_records import accepted_records, bind_records, file_report, rejected_records
+from homeworth.operators.feed_records import accepted_records, feed_records, file_report, rejected_records
 from homeworth.operators.joins import lookup
 from homeworth.plans.logged import logged, report_types
-from homeworth.session import spread
+from homeworth.session import spread, together
 from homeworth.sources.csv_tables import write_csv
-from homeworth.sources.feeds import FILE_COLUMNS, read_feed_records, split_records
+from homeworth.sources.feeds import FILE_COLUMNS, read_feed_files
 from homeworth.sources.files import require_apart
 from homeworth.sources.listings import read_raw_listings
 from homeworth.sources.tables import replace_table
@@ -46,8 +46,7 @@ def validate_feeds(files: DataFrame, report_path: str, set_aside_path: str) -> D
 
     ``files`` is a table of deliveries or :func:`homeworth.sources.feeds.read_feed_files`.
     """
-    files = files.select(*FILE_COLUMNS, "content")
-    report = replace_table(file_report(bind_records(split_records(spread(files)))), report_path)
+    report = replace_table(file_report(feed_records(spread(files))), report_path)
     # As a struct, the key also matches for files that have no id.
     file = F.struct(*FILE_COLUMNS).alias("file")
     unfit = report.where(F.col("verdict") != "ok").select(file, "verdict", "missing_columns")
@@ -59,9 +58,13 @@ def _take_in(
     spark: SparkSession, folder: str, table_path: str, rejects_path: str, convert: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     require_apart(spark, folder, table_path, rejects_path)
-    records = bind_records(read_feed_records(spark, folder))
-    replace_table(rejected_records(records), rejects_path)
-    return replace_table(convert(accepted_records(records)), table_path)
+    records = feed_records(read_feed_files(spark, folder))
+    table, _ = together(
+        spark,
+        lambda: replace_table(convert(accepted_records(records)), table_path),
+        lambda: replace_table(rejected_records(records), rejects_path),
+    )
+    return table
 
 
 def _published(clean: DataFrame, csv_path: str | None) -> DataFrame:

@@ -30,7 +30,9 @@ def replay_crawls(spark: SparkSession, crawls_path: str, pages_path: str, feeds_
     items = crawl_feeds(read_as(spark, crawls_path, "crawls"), read_as(spark, pages_path, "result_pages"))
     # A very long crawl is written by several tasks, each a stretch of consecutive items.
     stretch = F.floor((F.col("item_number") - 1) / RECORDS_PER_FILE)
-    in_order = items.repartition("crawl_id", stretch).sortWithinPartitions("crawl_id", "item_number")
+    # The tasks are not left to be merged by size, as it is the number of files that takes the time.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    in_order = items.repartition(tasks, "crawl_id", stretch).sortWithinPartitions("crawl_id", "item_number")
     write_csv(in_order, feeds_path, one_folder_per="crawl_id")
     return items
 

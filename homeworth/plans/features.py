@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from homeworth.operators.features import FeatureOptions, prepare_features
 from homeworth.plans.logged import logged
+from homeworth.session import spread
 from homeworth.sources.files import Location, require_apart
 from homeworth.sources.listings import read_clean_listings
 from homeworth.sources.tables import replace_table
@@ -27,7 +28,7 @@ def build_features(
     """
     require_apart(spark, clean_path, preprocessor_path, features_path)
     labelled, preprocessor = prepare_features(read_clean_listings(spark, clean_path), options)
-    features = replace_table(preprocessor.transform(labelled), features_path, "split")
+    features = replace_table(preprocessor.transform(spread(labelled)), features_path, "split")
     preprocessor.save(preprocessor_path)
     # Written last: features without it are incomplete, or lack their preprocessor, and are not read.
     (Location(spark, features_path) / _SCHEMA_FILE).write_json(features.schema.jsonValue())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeworth.operators.extraction import fetch_succeeded
 from homeworth.operators.joins import lookup
 from homeworth.schema import FIELDS, RAW_FIELDS
-from homeworth.session import materialise
+from homeworth.session import checkpointed
 from homeworth.sources.batches import BatchTable
 
 SEARCH = ("base_url", "region_id", "location_ids")
@@ -61,7 +61,7 @@ class SearchSnapshots:
     def _of_current_crawls(self, rows: DataFrame) -> DataFrame:
         delivered = self._crawls.join(rows.select("crawl_id").distinct(), "crawl_id")
         latest = F.max(F.struct("started_at", "crawl_id"))["crawl_id"].alias("crawl_id")
-        current = materialise(delivered.groupBy(*SEARCH).agg(latest).select("crawl_id"))
+        current = checkpointed(delivered.groupBy(*SEARCH).agg(latest).select("crawl_id"))
         return lookup(rows, current, ["crawl_id"], "left_semi").select(*rows.columns).distinct()
 
 

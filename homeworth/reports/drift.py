@@ -6,33 +6,26 @@ from pyspark.sql import functions as F
 from homeworth.functions.dates import utc_month
 from homeworth.functions.numbers import double
 from homeworth.operators.imputation import priced
+from homeworth.operators.joins import lookup
 from homeworth.operators.preprocessing import category_cells
 from homeworth.operators.requests import distinct_requests
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import materialise
+from homeworth.session import checkpointed
 
 
 def new_categories(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """The categories in requests that no priced listing has, and that therefore encode as all zeros."""
-    asked = materialise(
-        category_cells(distinct_requests(requests, "requested_at"), "requested_at")
-        .groupBy("feature", "category")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("requested_at").alias("first_requested_at"),
-            F.max("requested_at").alias("last_requested_at"),
-        )
-    )
-    # Every request has exactly one category per feature.
-    all_requests = asked.where(F.col("feature") == CATEGORICAL[0]).agg(F.sum("requests")).scalar()
-    return asked.join(category_cells(priced(listings)).distinct(), ["feature", "category"], "left_anti").select(
-        "feature",
-        "category",
-        "requests",
-        (F.col("requests") / all_requests).alias("request_share"),
-        "first_requested_at",
-        "last_requested_at",
+    known = checkpointed(category_cells(priced(listings)).distinct())
+    # Repeated deliveries are told apart last, so of the requests with known categories only the ids are shuffled.
+    unseen = lookup(category_cells(requests, "request_id", "requested_at"), known, ["feature", "category"], "left_anti")
+    all_requests = requests.agg(F.count_distinct("request_id")).scalar()
+    counted = unseen.groupBy("feature", "category").agg(
+        F.count_distinct("request_id").alias("requests"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
     )
+    share = (F.col("requests") / all_requests).alias("request_share")
+    return counted.select("feature", "category", "requests", share, "first_requested_at", "last_requested_at")
 
 
 def monthly_drift(listings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import usable_predictions
 from homeworth.operators.preprocessing import category_cells
 from homeworth.operators.ranking import number_within, top_per_group
-from homeworth.session import materialise
+from homeworth.session import checkpointed
 
 
 def segment_errors(
@@ -48,7 +48,7 @@ def worst_predictions(predictions: DataFrame, listings: DataFrame, per_run: int
     details = ("location", "property_type", "size", "price")
     errors = usable_predictions(predictions).withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
     ranked = top_per_group(errors, ["run_id"], [F.desc("abs_error"), "listing_id"], per_run)
-    worst = materialise(ranked.select("run_id", "place", "listing_id", "actual", "predicted", "abs_error"))
+    worst = checkpointed(ranked.select("run_id", "place", "listing_id", "actual", "predicted", "abs_error"))
     # Picking the few ads out of the scan keeps the listing table out of the shuffle.
     ads = lookup(listings.select("listing_id", *details), worst.select("listing_id"), ["listing_id"], "left_semi")
     return worst.join(ads, "listing_id", "left").select(*worst.columns, *details)

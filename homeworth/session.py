@@ -1,4 +1,4 @@
-"""Session settings, the shared scratch folder and side-by-side job submission."""
+"""Session settings, the shared scratch folder, and control over when and where rows are computed."""
 
 import sys
 import tempfile
@@ -12,7 +12,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams that recognise repeats however late they come keep more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 Item = TypeVar("Item")
@@ -84,6 +81,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that the optimiser cannot copy their expressions into later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in memory. Going through Arrow spares the Python tasks of a plain list."""
     fields = StructType.fromDDL(schema)

@@ -5,26 +5,27 @@ Feeds differ in their headers and must be judged record by record, so they are s
 functions instead. :mod:`homeworth.operators.feed_records` takes it from there.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.functions.csv_text import header_names, records_of
+from homeworth.session import computed_once
 from homeworth.sources.files import Location
-
-# A cell is quoted only if it starts with a quote. Inside, a doubled quote is a quote and line breaks are text.
-QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{QUOTED_TEXT})?+[^,\r\n]*+"
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_BYTE_ORDER_MARK = "\ufeff"
+from homeworth.sources.large_feeds import split_large_files
 
 FILE_COLUMNS = ("file_id", "file_name")
 
+# A file up to this size is read as one value. A larger one is read line by line, by many tasks.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in or below ``folder``: ``file_id`` (the number its name starts with), name and content."""
+    """One row per file in or below ``folder``: ``file_id`` (the number its name starts with), name and ``path``.
+
+    The ``content`` is left out if the file ``is_large``.
+    """
     return _described(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
 
 
@@ -36,33 +37,31 @@ def stream_feed_files(spark: SparkSession, folder: str, files_per_batch: int | N
     return _described(reader.load(folder), folder)
 
 
-def read_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files in or below ``folder``, as :func:`split_records` gives them."""
-    return split_records(read_feed_files(spark, folder))
-
-
-def split_records(files: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
-    """One row per record of each file's ``content``: ``record_number``, ``record`` and the file's ``header``.
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per record of each file: ``record_number``, ``record`` and the ``names`` in the file's header.
 
     The header is also record 0, and a file without any record has a null record 0. Empty lines are skipped.
+    ``files`` comes from :func:`read_feed_files`, or is any table of the :data:`FILE_COLUMNS` and ``content``.
     """
-    records = F.regexp_extract_all(_without_byte_order_mark(F.col("content")), F.lit(_RECORD), 0)
-    return (
-        files.select(*keep, records.alias("records"))
-        .select(*keep, F.get("records", 0).alias("header"), "records")
-        .select(*keep, "header", F.posexplode_outer("records").alias("record_number", "record"))
-        .withColumn("record_number", F.coalesce("record_number", F.lit(0)).cast("bigint"))
+    is_large = F.col("is_large") if "is_large" in files.columns else F.lit(False)
+    whole = computed_once(files.where(~is_large), records=records_of(F.col("content")))
+    records = (
+        computed_once(whole, names=header_names(F.get("records", 0)))
+        .select(*FILE_COLUMNS, "names", F.posexplode_outer("records").alias("record_number", "record"))
+        .withColumn("record_number", F.expr("bigint(coalesce(record_number, 0))"))
     )
+    large = files.where(is_large)
+    return records if large.isEmpty() else records.unionByName(split_large_files(large.select(*FILE_COLUMNS, "path")))
 
 
 def _described(files: DataFrame, folder: str) -> DataFrame:
     prefix = Location(files.sparkSession, folder).uri + "/"
-    return files.select(
-        F.nullif(F.regexp_extract("path", "/([0-9]+)[^/]*$", 1), F.lit("")).try_cast("bigint").alias("file_id"),
+    origin = [
+        F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/]*$', 1), '') AS bigint) AS file_id"),
         F.replace("path", F.lit(prefix)).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+        "path",
+    ]
+    whole = files.where(f"_metadata.file_size <= {WHOLE_FILE_BYTES}")
+    large = files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select(*origin, F.expr("true AS is_large"))
+    content = F.expr("make_valid_utf8(string(content)) AS content")
+    return whole.select(*origin, F.expr("false AS is_large"), content).unionByName(large, allowMissingColumns=True)

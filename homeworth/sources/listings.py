@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeworth.operators.feed_records import accepted_records, bind_records
+from homeworth.operators.feed_records import accepted_records, feed_records
 from homeworth.schema import CARD_KEY, FIELDS, NUMBER_FIELDS, RAW_FIELDS, require_columns
 from homeworth.sources.csv_tables import csv_header, read_csv
-from homeworth.sources.feeds import read_feed_records
+from homeworth.sources.feeds import read_feed_files
 from homeworth.sources.files import Location
 
 CARD_FEED_SCHEMA = f"page_id bigint, layout string, card_number int, {RAW_FIELDS}"
@@ -31,7 +31,7 @@ def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
         return listings
     if set(CARD_KEY) <= set(csv_header(spark, path)):
         return read_card_feed(spark, path)
-    return accepted_records(bind_records(read_feed_records(spark, path))).drop("file_id")
+    return accepted_records(feed_records(read_feed_files(spark, path))).drop("file_id")
 
 
 def read_clean_listings(spark: SparkSession, path: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from homeworth.models.registry import RegisteredModels
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
-from homeworth.operators.feed_records import accepted_records, bind_records, rejected_records
+from homeworth.operators.feed_records import accepted_records, feed_records, rejected_records
 from homeworth.schema import CLEAN_FIELDS
+from homeworth.session import together
 from homeworth.sources.batches import BatchTable
-from homeworth.sources.feeds import split_records, stream_feed_files
+from homeworth.sources.feeds import stream_feed_files
 from homeworth.streaming.sinks import append_to, for_each_batch
 
 SCORED_SCHEMA = "request_id bigint, requested_at timestamp, model_version bigint, predicted_price double"
@@ -50,6 +51,13 @@ class FeedIntake:
         return for_each_batch(stream_feed_files(self._spark, folder, files_per_batch), self._load, self._path, every)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        records = bind_records(split_records(files))
-        self.rejects.add(rejected_records(records), batch_id)
-        self.clean.add(clean_listings(accepted_records(records)), batch_id)
+        files.persist()
+        try:
+            records = feed_records(files)
+            together(
+                self._spark,
+                lambda: self.clean.add(clean_listings(accepted_records(records)), batch_id),
+                lambda: self.rejects.add(rejected_records(records), batch_id),
+            )
+        finally:
+            files.unpersist()

@@ -12,17 +12,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homeworth.sources.batches import BatchTable, newest_per
 
+# Recognising repeats however late they come takes more state than fits on the heap, where Spark would keep it.
+# These settings apply to the library's streams wherever the session does not have its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def append_to(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append to a Parquet table that ``spark.read.parquet`` reads and other streams can follow."""
-    return _start(rows.writeStream.format("parquet").option("path", path), path, every)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, every)
 
 
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], path: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass the new or changed rows of each batch to ``handle``, which must tolerate seeing a batch twice."""
-    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), path, every)
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), path, every)
 
 
 class CurrentRows:
@@ -42,6 +52,15 @@ class CurrentRows:
             changed.write.format("noop").mode("append").save()
 
 
-def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        # A stream copies the settings as it starts.
+        for name in unset:
+            spark.conf.unset(name)
