@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from homeworth.functions.layouts import Element, Field, Layout
-from homeworth.functions.markup import decode_text, read_tag, split_markup
+from homeworth.functions.markup import decode_text, read_tag, split_markup, tag_name
 from homeworth.schema import FIELDS
 from homeworth.session import ship_with_tasks
 
@@ -43,105 +43,110 @@ def page_cards(page: Column, layouts: Sequence[Layout], tolerant: bool = False)
     return F.arrow_udf(read, from_arrow_type(pa.list_(_CARD)))(F.make_valid_utf8(page))
 
 
-@dataclass(frozen=True, eq=False)
-class _Scope:
-    """What is sought inside an element. Cards are named by their place among the cards open there."""
+@dataclass(frozen=True, eq=False, slots=True)
+class _Open:
+    """An open element and what is sought inside it. Cards are named by their place among the cards open there."""
 
-    open_cards: int = 0
+    name: str = ""
+    parent: "_Open | None" = None
+    is_caption: bool = False
     starts: tuple[Layout, ...] = ()
+    open_cards: int = 0
     searches: frozenset[tuple[int, Field, int]] = frozenset()
     takers: frozenset[tuple[int, Field]] = frozenset()
 
+    def lineage(self) -> Iterator["_Open"]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element.parent:
+            yield element
+            element = element.parent
+
 
 class _CardReader:
     def __init__(self, layouts: Sequence[Layout], tolerant: bool):
         self._layouts = layouts
         self._tolerant = tolerant
-        self._outside = _Scope()
+        self._page = _Open()
         self._captions = {layout.caption for layout in layouts if layout.caption}
-        self._elements = {layout.card for layout in layouts}
-        self._elements.update(element for layout in layouts for field in layout.fields for element in field.path)
+        self._tests = {layout.card for layout in layouts} | self._captions
+        self._tests.update(element for layout in layouts for field in layout.fields for element in field.path)
+        self._tested_names = {test.tag for test in self._tests}
         # The pages of one site repeat a few dozen tags in a few dozen settings.
-        self._classify = lru_cache(maxsize=4096)(self._classify)
-        self._enter = lru_cache(maxsize=1024)(self._enter)
+        self._step = lru_cache(maxsize=8192)(self._step)
+        self._enter = lru_cache(maxsize=2048)(self._enter)
 
     def cards(self, page: str) -> list[tuple]:
-        parts = split_markup(page)
-        found, open_cards, damage = [], [], set()
-        scope, caption, text_at = self._outside, "", 0
-        names, outer = [""], [(scope, 0)]
+        parts, step = split_markup(page), self._step
+        found, open_cards, damage, caption_starts = [], [], set(), {}
+        element, caption, text_at = self._page, "", 0
         for at in range(1, len(parts), 2):
-            kind, name, matches, is_caption = self._classify(parts[at])
-            previous_text_at, text_at = text_at, at + 1
-            if kind == "start":
-                names.append(name)
-                outer.append((scope, text_at if is_caption else 0))
-                scope, caption = self._enter(scope, matches, caption), ""
-                if scope.starts:
-                    started = [{} for _ in scope.starts]
-                    open_cards[scope.open_cards - len(started) :] = started
-                    found.extend(zip(scope.starts, started))
-            elif kind == "end":
-                depth = -1 if names[-1] == name else self._depth_closed_by(name, names, damage)
-                if depth:
-                    scope, caption_at = outer[depth]
-                    caption = decode_text("".join(parts[caption_at:at:2])) if caption_at else ""
-                    del names[depth:], outer[depth:]
-                else:
-                    # An ignored end tag does not divide the text around it.
-                    parts[previous_text_at] += parts[text_at]
-                    parts[text_at], text_at = "", previous_text_at
-            elif kind == "empty":
+            element, event, closed, harm = step(element, parts[at], caption)
+            if event == "end":
+                caption = decode_text("".join(parts[caption_starts[closed] : at : 2])) if closed.is_caption else ""
+            elif event == "start":
+                caption = ""
+                if element.is_caption:
+                    caption_starts[element] = at + 1
+                if element.starts:
+                    started = [{} for _ in element.starts]
+                    open_cards[element.parent.open_cards :] = started
+                    found.extend(zip(element.starts, started))
+            elif event == "empty":
                 caption = ""
-            elif kind == "cut":
-                damage.add("cut_inside_tag")
-            if parts[text_at]:
-                for card, field in scope.takers:
+            if harm:
+                damage.add(harm)
+            if event == "ignored":
+                # An ignored end tag does not divide the text around it.
+                parts[text_at], parts[at + 1] = parts[text_at] + parts[at + 1], ""
+            else:
+                text_at = at + 1
+            if element.takers and parts[text_at]:
+                for card, field in element.takers:
                     open_cards[card].setdefault(field.name, text_at)
-        if not _OPTIONAL_END.issuperset(names[1:]):
-            damage.add("cut_off")
+        if any(unclosed.name not in _OPTIONAL_END for unclosed in element.lineage()):
+            damage.add("unclosed_tags")
         return _as_rows(found, parts, ",".join(sorted(damage)))
 
-    def _classify(self, markup: str) -> tuple[str, str, frozenset[Element], bool]:
-        if not markup.removeprefix("<").removeprefix("/")[:1].isalpha():
-            return "comment", "", frozenset(), False
-        if not markup.endswith(">"):
-            return "cut", "", frozenset(), False
-        name, attributes, closes_itself = read_tag(markup)
+    def _step(self, element: _Open, markup: str, caption: str) -> tuple[_Open, str, _Open | None, str]:
+        """The innermost open element after ``markup``, the kind of event, the element it closed, and any damage."""
+        name = tag_name(markup)
+        if not name or not markup.endswith(">"):
+            return element, "comment", None, "cut_inside_tag" if name else ""
         if markup.startswith("</"):
-            return "end", name, frozenset(), False
+            return self._close(element, name)
+        attributes, closes_itself = read_tag(markup) if name in self._tested_names or markup[-2] == "/" else ({}, False)
         if closes_itself or name in _VOID or name in ("script", "style"):
-            return "empty", name, frozenset(), False
-        matches = frozenset(element for element in self._elements if element.matches(name, attributes))
-        return "start", name, matches, any(caption.matches(name, attributes) for caption in self._captions)
-
-    def _enter(self, scope: _Scope, matches: frozenset[Element], caption: str) -> _Scope:
-        """The scope inside an element that passes the tests in ``matches`` and directly follows ``caption``."""
-        searches = set(scope.searches)
-        takers = {(card, field) for card, field in scope.takers if field.any_depth}
-        for card, field, step in scope.searches:
-            if field.path[step] in matches and (step > 0 or field.label in caption):
+            return element, "empty", None, ""
+        passed = frozenset(test for test in self._tests if test.tag == name and test.matches(attributes))
+        return self._enter(element, name, passed, caption), "start", None, ""
+
+    def _enter(self, parent: _Open, name: str, passed: frozenset[Element], caption: str) -> _Open:
+        """A child that has ``passed`` some of the tests and directly follows ``caption``."""
+        searches = set(parent.searches)
+        takers = {(card, field) for card, field in parent.takers if field.any_depth}
+        for card, field, step in parent.searches:
+            if field.path[step] in passed and (step > 0 or field.label in caption):
                 if step + 1 < len(field.path):
                     searches.add((card, field, step + 1))
                 else:
                     takers.add((card, field))
-        starts = tuple(layout for layout in self._layouts if layout.card in matches)
-        for card, layout in enumerate(starts, scope.open_cards):
+        starts = tuple(layout for layout in self._layouts if layout.card in passed)
+        for card, layout in enumerate(starts, parent.open_cards):
             searches.update((card, field, 0) for field in layout.fields)
-        return _Scope(scope.open_cards + len(starts), starts, frozenset(searches), frozenset(takers))
-
-    def _depth_closed_by(self, name: str, names: list[str], damage: set[str]) -> int:
-        """Where in ``names`` an unexpected end tag's element lies, or 0 if the tag is to be ignored."""
-        if name not in names:
-            damage.add("stray_end_tag")
-            return 0
-        depth = len(names) - 1 - names[::-1].index(name)
-        inside = names[depth + 1 :]
-        if not _OPTIONAL_END.issuperset(inside):
-            damage.add("misnested_tags")
-        if self._tolerant and any(_STRENGTH.get(other, 0) > _STRENGTH.get(name, 0) for other in inside):
-            return 0
-        return depth
+        is_caption, open_cards = bool(passed & self._captions), parent.open_cards + len(starts)
+        return _Open(name, parent, is_caption, starts, open_cards, frozenset(searches), frozenset(takers))
+
+    def _close(self, element: _Open, name: str) -> tuple[_Open, str, _Open | None, str]:
+        inside = set()
+        for closed in element.lineage():
+            if closed.name == name:
+                harm = "" if inside <= _OPTIONAL_END else "misnested_tags"
+                if self._tolerant and any(_STRENGTH.get(other, 0) > _STRENGTH.get(name, 0) for other in inside):
+                    return element, "ignored", None, harm
+                return closed.parent, "end", closed, harm
+            inside.add(closed.name)
+        return element, "ignored", None, "stray_end_tag"
 
 
 def _as_rows(found: list[tuple[Layout, dict[str, int]]], parts: list[str], damage: str) -> list[tuple]:

@@ -16,10 +16,9 @@ class Element:
     title: str | None = None
     style: str = ""
 
-    def matches(self, tag: str, attributes: dict[str, str]) -> bool:
+    def matches(self, attributes: dict[str, str]) -> bool:
         return (
-            tag == self.tag
-            and (self.css_class is None or self.css_class in attributes.get("class", "").split())
+            (self.css_class is None or self.css_class in attributes.get("class", "").split())
             and (self.title is None or self.title == attributes.get("title"))
             and self.style in attributes.get("style", "")
         )

@@ -27,6 +27,7 @@ _DECLARATION = r"<[!?/][^>]*+>?"
 _MARKUP = f"{_CODE}|{_TAG}|{_COMMENT}|{_DECLARATION}"
 
 _MARKUP_SPLITTER = re.compile(f"({_MARKUP})", re.DOTALL)
+_TAG_NAME = re.compile(f"</?((?=[A-Za-z]){_NAME}|)")
 _ATTRIBUTE = re.compile(f"({_NAME})(?:{_EQUALS}({_VALUE}))?")
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[0-9A-Za-z]+[;=]?)")
 
@@ -36,17 +37,22 @@ def split_markup(page: str) -> list[str]:
     return _MARKUP_SPLITTER.split(page)
 
 
-def read_tag(tag: str) -> tuple[str, dict[str, str], bool]:
-    """A tag's name, its attributes (the first of two with one name counts) and whether it closes itself."""
-    (name, _), *pairs = _ATTRIBUTE.findall(tag, 1)
+def tag_name(markup: str) -> str:
+    """The name of a start or end tag in lower case; empty for a comment or declaration."""
+    return _TAG_NAME.match(markup)[1].lower()
+
+
+def read_tag(tag: str) -> tuple[dict[str, str], bool]:
+    """A start tag's attributes (the first of two with one name counts) and whether it closes itself."""
+    _, *pairs = _ATTRIBUTE.findall(tag, 1)
     attributes = {key.lower(): decode_attribute(value) for key, value in reversed(pairs)}
     slash_ends_value = bool(pairs) and pairs[-1][1].endswith("/")
-    return name.lower(), attributes, tag.endswith("/>") and not slash_ends_value
+    return attributes, tag.endswith("/>") and not slash_ends_value
 
 
 def decode_text(text: str) -> str:
     try:
-        return html.unescape(text)
+        return html.unescape(text) if "&" in text else text
     except ValueError:
         # A numeric entity with thousands of digits names no character.
         return text

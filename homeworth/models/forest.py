@@ -14,7 +14,7 @@ import numpy as np
 
 from homeworth.models.growing import TreeGrower
 from homeworth.models.model import MAX_DEPTH, Model
-from homeworth.models.shards import Shard, Totals
+from homeworth.models.shards import Labels, Shard, Totals
 from homeworth.models.training_set import TrainingSet
 from homeworth.models.trees import Trees
 from homeworth.session import ship_with_tasks
@@ -27,9 +27,6 @@ _ROWS_AT_ONCE = 8_192
 # The chance that a row is drawn at most 0, 1, 2... times, in 65,536ths.
 _POISSON_STEPS = np.rint(np.cumsum([2**16 / math.e / math.factorial(count) for count in range(9)])).astype(np.int64)
 
-# Keeps rounding in the sum over the trees from carrying a price beyond the lowest or highest label.
-_JUST_UNDER_ONE = 1 - 1e-12
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -61,10 +58,16 @@ class Forest:
         forests = [Trees.chain(parts) for parts in grown]
         leaf_means = shards.total(partial(_tally, forests, self.seed), _means)
         for forest, means, labels, preprocessor in zip(forests, leaf_means, training.labels, training.preprocessors):
-            within = _JUST_UNDER_ONE * np.clip(means, labels.lowest - labels.mean, labels.highest - labels.mean)
-            models.append(Model.from_trees(labels.mean, forest, within / self.trees, preprocessor.first_number_slot))
+            shares = self._within_range(means, labels) / self.trees
+            models.append(Model.from_trees(labels.mean, forest, shares, preprocessor.first_number_slot))
         return models
 
+    def _within_range(self, deviations: np.ndarray, labels: Labels) -> np.ndarray:
+        """Keep rounding in the sum over the trees from carrying a price beyond the lowest or highest label."""
+        margin = 2 * self.trees * math.ulp(max(abs(labels.lowest), abs(labels.highest)))
+        lower, upper = labels.lowest - labels.mean + margin, labels.highest - labels.mean - margin
+        return np.clip(deviations, min(lower, 0), max(upper, 0))
+
 
 def bootstrap(seed: int, tree: int, shard: Shard) -> np.ndarray:
     """How often each row of the shard is in the tree's sample."""

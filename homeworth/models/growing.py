@@ -38,7 +38,11 @@ class TreeGrower:
         self._codes, self._rows, self._splits = np.stack(codes, 1), np.array(rows, np.int32), np.concatenate(splits)
 
     def grow(
-        self, target: np.ndarray, depth: int, samples: Sequence[np.ndarray | slice] = (slice(None),), min_gain: float = 0
+        self,
+        target: np.ndarray,
+        depth: int,
+        samples: Sequence[np.ndarray | slice] = (slice(None),),
+        min_gain: float = 0.0,
     ) -> Trees:
         """For each of the ``samples`` of listings, by default all, the tree that best explains its ``target``.
 

@@ -1,6 +1,6 @@
 """Scoring by joins, for models too large to broadcast. Slower, but nothing has to fit in memory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions.text import or_unknown
@@ -68,19 +68,19 @@ class JoinedModels:
         nodes = materialise(lookup(self._nodes, self._slots, ["model_version", "slot"]))
         trees = nodes.select("model_version", "tree").distinct()
         walks = lookup(rows, trees, ["model_version"], "inner", spread_by=["_row"]).withColumn("node", F.lit(1))
-        leaves = None
-        while leaves is None or not walks.isEmpty():
+        # Every walk starts with an amount of 0, which is all that a broken one comes to.
+        leaves = walks.select("_row", "tree", F.lit(0.0).alias("amount"))
+        while not walks.isEmpty():
             arrived = materialise(lookup(walks, nodes, ["model_version", "tree", "node"], "inner", spread_by=["_row"]))
-            ended = arrived.select("_row", "tree", F.col("leaf_value").alias("amount")).dropna()
-            leaves = ended if leaves is None else leaves.unionByName(ended)
+            leaves = leaves.union(arrived.select("_row", "tree", "leaf_value").dropna())
             child = F.col("node").cast("bigint") * 2 + F.when(_slot_value() <= F.col("threshold"), 0).otherwise(1)
             walks = arrived.where(F.col("leaf_value").isNull() & F.col("feature").isNotNull()).select(
                 *rows.columns, "tree", child.try_cast("int").alias("node")
             )
-        return leaves
+        return leaves.groupBy("_row", "tree").agg(F.sum("amount").alias("amount"))
 
 
-def _slot_value():
+def _slot_value() -> Column:
     is_set = (F.try_element_at("texts", "feature") == F.col("category")).cast("double")
     filled = F.when(F.col("feature").isin(*NUMERIC), F.coalesce(F.try_element_at("numbers", "feature"), "fill_value"))
     value = F.when(F.col("category").isNotNull(), is_set).otherwise(F.try_divide(filled - F.col("mean"), "scale"))

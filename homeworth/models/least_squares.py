@@ -4,7 +4,7 @@ Spark reduces the rows to the non-zero entries of the normal equations. Their nu
 not on the rows. One task per model then solves them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 

@@ -66,7 +66,8 @@ class BroadcastModels:
                 for group in batch[GROUP].unique().to_pylist():
                     listings = batch.filter(pc.equal(batch[GROUP], group))
                     for version in of_group[group]:
-                        columns = [np.full(len(listings), version), listings["label"], predictors[version].prices(listings)]
+                        prices = predictors[version].prices(listings)
+                        columns = [np.full(len(prices), version), listings["label"], prices]
                         yield pa.record_batch(columns, names=["model_version", "actual", "predicted"])
 
         return labelled.select(group_number(len(of_group)), "label", *_model_inputs()).mapInArrow(predict, _PREDICTIONS)

@@ -34,8 +34,8 @@ def salvage_cards(
 ) -> DataFrame:
     """The cards of pages with broken markup, read tolerantly.
 
-    ``damage`` lists what was wrong with the page: ``cut_inside_tag``, ``cut_off``, ``misnested_tags``,
-    ``stray_end_tag``.
+    ``damage`` lists what was wrong with the page: ``cut_inside_tag``, ``misnested_tags``, ``stray_end_tag``,
+    ``unclosed_tags``.
     """
     return _cards(pages, keep, layouts, tolerant=True).where(F.col("damage") != "")
 

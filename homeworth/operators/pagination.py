@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +12,12 @@ from homeworth.operators.extraction import extract_cards, next_links
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_within
 from homeworth.schema import FIELDS
-from homeworth.session import checkpointed
+from homeworth.session import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Crawls with up to this many addresses are walked inside one row, larger ones by joins.
-SHORT_CRAWL_PAGES = 1_000
+SHORT_CRAWL_PAGES = 50_000
 
 
 def start_url() -> Column:
@@ -69,19 +72,22 @@ def _link_graph(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _walk_in_rows(graph: DataFrame) -> DataFrame:
-    """Take as many steps as the crawl has pages, then drop those past the end and those that repeat a page."""
-    crawls = graph.groupBy("crawl_id").agg(
-        F.max(F.when(F.col("is_start"), F.col("page_id"))).alias("start"),
-        F.map_from_entries(F.collect_list(F.struct("page_id", "next_page_id"))).alias("links"),
-    )
-    path = F.aggregate(
-        F.map_keys("links"),
-        F.array("start"),
-        lambda so_far, _: F.array_append(so_far, F.try_element_at("links", F.element_at(so_far, -1))),
-    )
-    return crawls.select(F.posexplode(F.array_distinct(F.array_compact(path))).alias("index", "page_id")).select(
-        "page_id", (F.col("index") + 1).alias("step")
-    )
+    link = F.struct("page_id", "next_page_id", "is_start")
+    links = graph.groupBy("crawl_id").agg(F.collect_list(link).alias("links"))
+    visits = links.select(F.posexplode(F.arrow_udf(_chains, "array<bigint>")("links")).alias("index", "page_id"))
+    return visits.select("page_id", (F.col("index") + 1).alias("step"))
+
+
+def _chains(crawls: pa.Array) -> pa.Array:
+    def chain(links: list[dict]) -> list[int]:
+        unvisited, visited = {link["page_id"]: link["next_page_id"] for link in links}, []
+        page = next((link["page_id"] for link in links if link["is_start"]), None)
+        while page in unvisited:
+            visited.append(page)
+            page = unvisited.pop(page)
+        return visited
+
+    return pa.array([chain(links.as_py()) for links in crawls], pa.list_(pa.int64()))
 
 
 def _walk_by_doubling(graph: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -142,7 +142,7 @@ class Preprocessor:
 def fit_preprocessors(train: DataFrame, rules: Sequence[Rules]) -> list[Preprocessor]:
     """Learn categories, means and scales for each group, whose fill values and fences are given in ``rules``."""
     spark = train.sparkSession
-    encodings, numbers = together(spark, partial(_fit_categories, train, len(rules)), partial(_fit_scales, train, rules))
+    encodings, numbers = together(spark, lambda: _fit_categories(train, len(rules)), lambda: _fit_scales(train, rules))
     return [Preprocessor(spark, *encoding, own) for encoding, own in zip(encodings, numbers)]
 
 
@@ -194,7 +194,8 @@ def _fit_categories(train: DataFrame, groups: int) -> list[tuple[pa.Table | Data
         parts = (table.filter(pc.equal(table[GROUP], group)) for group in range(groups))
         tables = [pa.table([range(len(part)), part["feature"], part["category"]], _CATEGORIES) for part in parts]
     else:
-        sizes = Counter({(group, name): size for group, name, size in found.groupBy(GROUP, "feature").count().collect()})
+        counted = found.groupBy(GROUP, "feature").count().collect()
+        sizes = Counter({(group, name): size for group, name, size in counted})
         numbered = checkpointed(number_within(found, [GROUP], ["block", "category"], "place"))
         parts = (numbered.where(F.col(GROUP) == group) for group in range(groups))
         tables = [part.selectExpr("int(place - 1) AS slot", "feature", "category") for part in parts]

@@ -11,7 +11,7 @@ from homeworth.operators.joins import lookup
 from homeworth.plans.logged import logged, report_types
 from homeworth.session import spread, together
 from homeworth.sources.csv_tables import write_csv
-from homeworth.sources.feeds import FILE_COLUMNS, read_feed_files
+from homeworth.sources.feeds import FILE_COLUMNS, empty_feed_files, read_feed_files
 from homeworth.sources.files import require_apart
 from homeworth.sources.listings import read_raw_listings
 from homeworth.sources.tables import replace_table
@@ -42,11 +42,8 @@ def clean_feeds(
 
 @logged
 def validate_feeds(files: DataFrame, report_path: str, set_aside_path: str) -> DataFrame:
-    """Write a report with one row per feed file, and a copy of the files that are not fit for loading.
-
-    ``files`` is a table of deliveries or :func:`homeworth.sources.feeds.read_feed_files`.
-    """
-    report = replace_table(file_report(feed_records(spread(files))), report_path)
+    """Write a report with one row per feed file, and a copy of the files that are not fit for loading."""
+    report = replace_table(file_report(feed_records(files)), report_path)
     # As a struct, the key also matches for files that have no id.
     file = F.struct(*FILE_COLUMNS).alias("file")
     unfit = report.where(F.col("verdict") != "ok").select(file, "verdict", "missing_columns")
@@ -54,16 +51,24 @@ def validate_feeds(files: DataFrame, report_path: str, set_aside_path: str) -> D
     return report
 
 
+def validate_folder(spark: SparkSession, folder: str, report_path: str, set_aside_path: str) -> DataFrame:
+    """Check a folder of CSV feeds: write a report with one row per file, and a copy of the unfit ones."""
+    require_apart(spark, folder, report_path, set_aside_path)
+    files = read_feed_files(spark, folder).unionByName(empty_feed_files(spark, folder))
+    return validate_feeds(files, report_path, set_aside_path)
+
+
 def _take_in(
     spark: SparkSession, folder: str, table_path: str, rejects_path: str, convert: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     require_apart(spark, folder, table_path, rejects_path)
     records = feed_records(read_feed_files(spark, folder))
-    table, _ = together(
-        spark,
-        lambda: replace_table(convert(accepted_records(records)), table_path),
-        lambda: replace_table(rejected_records(records), rejects_path),
-    )
+
+    def set_aside() -> None:
+        with_empty_files = records.unionByName(feed_records(empty_feed_files(spark, folder)))
+        replace_table(rejected_records(with_empty_files), rejects_path)
+
+    table, _ = together(spark, lambda: replace_table(convert(accepted_records(records)), table_path), set_aside)
     return table
 
 

@@ -8,9 +8,8 @@ from homeworth.operators.extraction import extract_cards
 from homeworth.operators.pagination import crawl_feeds
 from homeworth.plans.logged import logged
 from homeworth.schema import CARD_KEY, FIELDS
-from homeworth.sources.csv_tables import RECORDS_PER_FILE, write_csv
+from homeworth.sources.csv_tables import RECORDS_PER_FILE, read_csv, write_csv
 from homeworth.sources.files import require_apart
-from homeworth.sources.listings import read_card_feed
 from homeworth.sources.tables import read_as, replace_table
 
 
@@ -19,7 +18,7 @@ def extract_feed(spark: SparkSession, pages_path: str, feed_path: str) -> DataFr
     """Replace the CSV feed with the cards of all successfully fetched pages, and return it as it reads back."""
     require_apart(spark, pages_path, feed_path)
     write_csv(extract_cards(read_as(spark, pages_path, "result_pages")), feed_path)
-    return read_card_feed(spark, feed_path)
+    return read_csv(spark, feed_path).fillna("", subset=list(FIELDS))
 
 
 @logged

@@ -1,16 +1,13 @@
 """The job that turns clean listings into stored features and a saved preprocessor."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from homeworth.operators.features import FeatureOptions, prepare_features
 from homeworth.plans.logged import logged
 from homeworth.session import spread
-from homeworth.sources.files import Location, require_apart
+from homeworth.sources.files import require_apart
 from homeworth.sources.listings import read_clean_listings
-from homeworth.sources.tables import replace_table
-
-_SCHEMA_FILE = "_schema.json"
+from homeworth.sources.tables import replace_table, save_schema, saved_schema
 
 
 @logged
@@ -31,10 +28,10 @@ def build_features(
     features = replace_table(preprocessor.transform(spread(labelled)), features_path, "split")
     preprocessor.save(preprocessor_path)
     # Written last: features without it are incomplete, or lack their preprocessor, and are not read.
-    (Location(spark, features_path) / _SCHEMA_FILE).write_json(features.schema.jsonValue())
+    save_schema(features, features_path)
     return features
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    schema = StructType.fromJson((Location(spark, features_path) / _SCHEMA_FILE).read_json())
+    schema = saved_schema(spark, features_path)
     return spark.read.schema(schema).parquet(features_path).select(*schema.names)

@@ -1,10 +1,10 @@
 """The whole flow from result pages to a registered model: extract, clean, build features, train."""
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from json import JSONDecodeError
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -147,5 +147,5 @@ def _with_retries(job: Callable[[], object], delay: float) -> object:
             return job()
         except Exception:
             logger.warning("Retry %d of %d in %.0f s", retry, EXTRACTION_RETRIES, delay)
-            time.sleep(delay)
+            sleep(delay)
     return job()

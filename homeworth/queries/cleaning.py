@@ -104,7 +104,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check of every delivered feed file: header, number of records and records of the wrong length."""
-    files = read_table(spark, data_dir, "feed_files")
+    files = spread(read_table(spark, data_dir, "feed_files"))
     return validate_feeds(files, scratch_path(spark, "report"), scratch_path(spark, "set-aside")).drop("file_name")
 
 

@@ -6,9 +6,8 @@ from homeworth.models.registry import RegisteredModels
 from homeworth.queries.cleaning import TIMED_CLEAN_LISTINGS_SQL
 from homeworth.queries.features import PREPROCESSOR_SLOTS_SQL, PRICED_LISTINGS_SQL
 from homeworth.queries.runs import ERROR_METRICS_SQL, USABLE_PREDICTIONS_SQL
-from homeworth.schema import CATEGORICAL, CLEAN_FIELDS, FEATURES, NUMERIC
+from homeworth.schema import CATEGORICAL, CLEAN_FIELDS, FEATURES, NUMERIC, RAW_FIELDS
 from homeworth.session import scratch_path, spread
-from homeworth.sources.listings import CARD_FEED_SCHEMA
 from homeworth.sources.tables import read_table, stream_as, table_path
 from homeworth.streaming.ingest import SCORED_SCHEMA, start_cleaning, start_extraction, start_scoring
 from homeworth.streaming.monitors import CrawlHealth, DailyPrices, ModelErrors, Monitor, PreprocessorState
@@ -18,7 +17,7 @@ def stream_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that results from extracting cards as pages arrive."""
     path = scratch_path(spark, "raw")
     start_extraction(_spread_stream(spark, data_dir, "result_pages"), path).awaitTermination()
-    return spark.read.schema(CARD_FEED_SCHEMA).parquet(path)
+    return spark.read.schema(f"page_id bigint, layout string, card_number int, {RAW_FIELDS}").parquet(path)
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

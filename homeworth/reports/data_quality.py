@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.functions.text import first_match, null_if_missing
 from homeworth.functions.dates import utc_month
+from homeworth.functions.text import first_match, null_if_missing
 from homeworth.operators.cleaning import cleaned
 from homeworth.operators.ranking import top_per_group
 from homeworth.schema import FIELDS, NUMBER_FIELDS
@@ -14,9 +14,9 @@ from homeworth.schema import FIELDS, NUMBER_FIELDS
 # Per reason: the field it concerns, and the test for text from which cleaning reads a wrong number.
 SUSPICIONS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "price_decimals": ("price", lambda text: text.rlike("[0-9][.,][0-9]{1,2}(?![0-9])")),
-    "price_several_numbers": ("price", lambda text: text.rlike(r"[0-9](?:[^0-9  .,]|[^0-9]{2,}+)[0-9]")),
+    "price_several_numbers": ("price", lambda text: text.rlike(r"[0-9](?:[^0-9 \u00a0.,]|[^0-9]{2,}+)[0-9]")),
     "price_not_euro": ("price", lambda text: ~text.contains("€") & ~text.contains("EUR") & text.rlike("[0-9]")),
-    "size_thousands": ("size", lambda text: text.rlike(r"^[^0-9]*+[0-9]{1,3}[  ][0-9]{3}(?![0-9])")),
+    "size_thousands": ("size", lambda text: text.rlike(r"^[^0-9]*+[0-9]{1,3}[ \u00a0][0-9]{3}(?![0-9])")),
     "year_too_long": ("year_built", lambda text: F.length(first_match(text, "[0-9]{4,}")) > 4),
 }
 

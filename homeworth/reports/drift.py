@@ -9,7 +9,7 @@ from homeworth.operators.imputation import priced
 from homeworth.operators.joins import lookup
 from homeworth.operators.preprocessing import category_cells
 from homeworth.operators.requests import distinct_requests
-from homeworth.schema import CATEGORICAL, NUMERIC
+from homeworth.schema import NUMERIC
 from homeworth.session import checkpointed
 
 
@@ -35,7 +35,8 @@ def monthly_drift(listings: DataFrame, requests: DataFrame) -> DataFrame:
     distance between the two sets of shares, from 0 (the same) to 1 (nothing in common).
     """
     base = priced(listings)
-    base_rows, *moments = base.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in NUMERIC]).first()
+    statistics = [F.array(F.avg(name), F.stddev_pop(name)) for name in NUMERIC]
+    base_rows, *moments = base.agg(F.count("*"), *statistics).first()
     asked = distinct_requests(requests.withColumn("month", utc_month("requested_at")), "month")
 
     shifts = [

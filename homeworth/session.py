@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark would otherwise look at each file that a stream has found in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -94,12 +96,12 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs pass without a shuffle.
+    """Give every core a share of a scan that would leave half of them idle. Large inputs pass without a shuffle.
 
     A stream has no splits to count; it is judged by ``like``, the same data read as a table.
     """
     cores, sample = rows.sparkSession.sparkContext.defaultParallelism, rows if like is None else like
-    if sample.isStreaming or sample.rdd.getNumPartitions() >= cores:
+    if sample.isStreaming or 2 * sample.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 

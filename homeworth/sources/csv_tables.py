@@ -1,12 +1,10 @@
 """Headered UTF-8 CSV tables that read back exactly as they were written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from homeworth.schema import require_columns
+from homeworth.sources.tables import save_schema, saved_schema
 
-# RFC 4180 quoting. Spark's defaults would escape with a backslash and trim the values.
+# RFC 4180 quoting. Spark's defaults would escape with a backslash, trim the values and drop microseconds.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -14,6 +12,7 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 # A file with line breaks inside cells is read by a single task, so files are kept short.
@@ -26,19 +25,14 @@ def write_csv(rows: DataFrame, path: str, one_folder_per: str | None = None) ->
     if one_folder_per:
         writer = writer.partitionBy(one_folder_per).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
+    save_schema(rows, path)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV table at ``path``."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table made by :func:`write_csv`. Columns bind by name; an empty cell is null.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table made by :func:`write_csv`, with the types it had. An empty cell is null.
 
     CSV files from elsewhere, each with a header of its own, are read by :mod:`homeworth.sources.feeds`.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    require_columns(text, schema.names)
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    schema = saved_schema(spark, path)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path).select(*schema.names)

@@ -5,12 +5,12 @@ Feeds differ in their headers and must be judged record by record, so they are s
 functions instead. :mod:`homeworth.operators.feed_records` takes it from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import header_names, records_of
 from homeworth.session import computed_once
-from homeworth.sources.files import Location
+from homeworth.sources.files import Location, listed_files
 from homeworth.sources.large_feeds import split_large_files
 
 FILE_COLUMNS = ("file_id", "file_name")
@@ -24,9 +24,16 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in or below ``folder``: ``file_id`` (the number its name starts with), name and ``path``.
 
-    The ``content`` is left out if the file ``is_large``.
+    The ``content`` is left out if the file ``is_large``. Spark skips files of no bytes; see :func:`empty_feed_files`.
     """
-    return _described(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
+    return _described(_scan(spark, folder), folder)
+
+
+def empty_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes in or below ``folder``, in the form of :func:`read_feed_files`."""
+    files = _scan(spark, folder)
+    empty = listed_files(files).join(files, "path", "left_anti")
+    return empty.select(*_origin(spark, folder), F.lit(False).alias("is_large"), F.lit("").alias("content"))
 
 
 def stream_feed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,13 +61,20 @@ def split_records(files: DataFrame) -> DataFrame:
     return records if large.isEmpty() else records.unionByName(split_large_files(large.select(*FILE_COLUMNS, "path")))
 
 
-def _described(files: DataFrame, folder: str) -> DataFrame:
-    prefix = Location(files.sparkSession, folder).uri + "/"
-    origin = [
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _origin(spark: SparkSession, folder: str) -> list[Column | str]:
+    return [
         F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/]*$', 1), '') AS bigint) AS file_id"),
-        F.replace("path", F.lit(prefix)).alias("file_name"),
+        F.replace("path", F.lit(Location(spark, folder).uri + "/")).alias("file_name"),
         "path",
     ]
+
+
+def _described(files: DataFrame, folder: str) -> DataFrame:
+    origin = _origin(files.sparkSession, folder)
     whole = files.where(f"_metadata.file_size <= {WHOLE_FILE_BYTES}")
     large = files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select(*origin, F.expr("true AS is_large"))
     content = F.expr("make_valid_utf8(string(content)) AS content")

@@ -5,10 +5,11 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,14 @@ class Location:
             return stream.readAllBytes()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, including the empty ones that it skips."""
+    # Joined in the JVM, as ``inputFiles`` would fetch the names one call at a time.
+    addresses = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    paths = [unquote(address).replace(":///", ":/", 1) for address in addresses.split(" ") if address]
+    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
     """Refuse outputs whose writing would change the input."""
     source = Location(spark, input_path).uri + "/"

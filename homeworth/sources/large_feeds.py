@@ -26,8 +26,12 @@ def split_large_files(files: DataFrame) -> DataFrame:
     patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
     text = files.sparkSession.read.text(patterns, lineSep="\n")
     lines = materialise(_numbered_lines(text))
-    records = lines.where("is_whole").select(*_RECORD, "line").union(checkpointed(_rejoined(lines.where("NOT is_whole"))))
-    records = records.select(*_RECORD, F.regexp_replace("line", r"\r\z", "").alias("record"))
+    records = (
+        lines.where("is_whole")
+        .select(*_RECORD, "line")
+        .union(checkpointed(_rejoined(lines.where("NOT is_whole"))))
+        .select(*_RECORD, F.regexp_replace("line", r"\r\z", "").alias("record"))
+    )
     headers = records.where("record_number = 0").groupBy("path").agg(header_names(F.min("record")).alias("names"))
     return lookup(records, checkpointed(files.join(headers, "path")), ["path"], "inner").drop("path")
 

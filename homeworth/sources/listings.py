@@ -4,34 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.feed_records import accepted_records, feed_records
-from homeworth.schema import CARD_KEY, FIELDS, NUMBER_FIELDS, RAW_FIELDS, require_columns
-from homeworth.sources.csv_tables import csv_header, read_csv
+from homeworth.schema import FIELDS, NUMBER_FIELDS, require_columns
+from homeworth.sources.csv_tables import read_csv
 from homeworth.sources.feeds import read_feed_files
 from homeworth.sources.files import Location
-
-CARD_FEED_SCHEMA = f"page_id bigint, layout string, card_number int, {RAW_FIELDS}"
-
-
-def read_card_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed that extraction writes, with ``''`` for a field that a card lacked."""
-    return read_csv(spark, path, CARD_FEED_SCHEMA).fillna("", subset=list(FIELDS))
+from homeworth.sources.tables import SCHEMA_FILE
 
 
 def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw listings from a Parquet table, an extracted feed, or CSV files that hold just the eight fields.
+    """Listings from a Parquet table, a CSV table of this library, or any CSV files that hold the eight fields.
 
     Rows of the last kind are identified by file name and record number.
     """
     location = Location(spark, path)
-    if not location.exists():
+    first_file = location.exists() and location.first_file()
+    if not first_file:
         raise FileNotFoundError(f"There are no listings at {path}")
-    if not _is_csv(location):
+    if not first_file.lower().endswith(".csv"):
         listings = spark.read.parquet(path)
-        require_columns(listings, FIELDS)
-        return listings
-    if set(CARD_KEY) <= set(csv_header(spark, path)):
-        return read_card_feed(spark, path)
-    return accepted_records(feed_records(read_feed_files(spark, path))).drop("file_id")
+    elif (location / SCHEMA_FILE).exists():
+        listings = read_csv(spark, path)
+    else:
+        listings = accepted_records(feed_records(read_feed_files(spark, path))).drop("file_id")
+    require_columns(listings, FIELDS)
+    return listings
 
 
 def read_clean_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +35,3 @@ def read_clean_listings(spark: SparkSession, path: str) -> DataFrame:
     listings = read_raw_listings(spark, path)
     as_text = [name for name, kind in listings.dtypes if name in NUMBER_FIELDS and kind == "string"]
     return listings.withColumns({name: F.col(name).try_cast("bigint") for name in as_text})
-
-
-def _is_csv(location: Location) -> bool:
-    return (location.first_file() or "").lower().endswith(".csv")

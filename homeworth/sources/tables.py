@@ -1,10 +1,13 @@
 """Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from homeworth.schema import TABLES
 from homeworth.sources.files import Location
 
+SCHEMA_FILE = "_schema.json"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -36,3 +39,12 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` in place of the earlier output at ``path`` and return the stored table."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def save_schema(rows: DataFrame, path: str) -> None:
+    """Note the columns and types of a table beside its files, once these are complete."""
+    (Location(rows.sparkSession, path) / SCHEMA_FILE).write_json(rows.schema.jsonValue())
+
+
+def saved_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson((Location(spark, path) / SCHEMA_FILE).read_json())

@@ -10,7 +10,7 @@ from homeworth.operators.feed_records import accepted_records, feed_records, rej
 from homeworth.schema import CLEAN_FIELDS
 from homeworth.session import together
 from homeworth.sources.batches import BatchTable
-from homeworth.sources.feeds import stream_feed_files
+from homeworth.sources.feeds import empty_feed_files, stream_feed_files
 from homeworth.streaming.sinks import append_to, for_each_batch
 
 SCORED_SCHEMA = "request_id bigint, requested_at timestamp, model_version bigint, predicted_price double"
@@ -36,19 +36,29 @@ def start_scoring(
     A request may be delivered again at any time, so the ids of all answered ones are kept as state.
     """
     scored = models.score_with_latest(requests.dropDuplicates(["request_id"]))
-    return append_to(scored.select("request_id", "requested_at", "model_version", "predicted_price"), scored_path, every)
+    answers = scored.select("request_id", "requested_at", "model_version", "predicted_price")
+    return append_to(answers, scored_path, every)
 
 
 class FeedIntake:
     """Loads and cleans each CSV feed file that lands in a folder, once, and sets aside what cannot be used."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self.clean = BatchTable(spark, f"{path}/clean", f"{_ORIGIN}, {CLEAN_FIELDS}")
-        self.rejects = BatchTable(spark, f"{path}/rejects", f"{_ORIGIN}, reason string, record string")
+    def __init__(self, spark: SparkSession, folder: str, path: str):
+        self._spark, self._folder, self._path = spark, folder, path
+        self._clean = BatchTable(spark, f"{path}/clean", f"{_ORIGIN}, {CLEAN_FIELDS}")
+        self._rejects = BatchTable(spark, f"{path}/rejects", f"{_ORIGIN}, reason string, record string")
 
-    def start(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(stream_feed_files(self._spark, folder, files_per_batch), self._load, self._path, every)
+    def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+        files = stream_feed_files(self._spark, self._folder, files_per_batch)
+        return for_each_batch(files, self._load, self._path, every)
+
+    def clean_table(self) -> DataFrame:
+        return self._clean.read()
+
+    def rejects(self) -> DataFrame:
+        """What was set aside so far, and the files of no bytes, which never reach a stream."""
+        empty = feed_records(empty_feed_files(self._spark, self._folder))
+        return self._rejects.read().unionByName(rejected_records(empty))
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         files.persist()
@@ -56,8 +66,8 @@ class FeedIntake:
             records = feed_records(files)
             together(
                 self._spark,
-                lambda: self.clean.add(clean_listings(accepted_records(records)), batch_id),
-                lambda: self.rejects.add(rejected_records(records), batch_id),
+                lambda: self._clean.add(clean_listings(accepted_records(records)), batch_id),
+                lambda: self._rejects.add(rejected_records(records), batch_id),
             )
         finally:
             files.unpersist()
