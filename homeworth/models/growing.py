@@ -11,8 +11,8 @@ ship_with_tasks(__name__)
 
 MAX_BINS = 256
 
-# Wider levels are worked on in parts, which bounds a task's memory however many categories there are.
-_HISTOGRAM_CELLS = 1 << 18
+# A histogram with more cells than this per entry is built by sorting, which bounds a task's memory.
+_CELLS_PER_ENTRY = 8
 
 # Just short of midway between two values, so that no whole number between them lies on a threshold.
 _THRESHOLD_POSITION = 0.499999
@@ -25,34 +25,26 @@ class TreeGrower:
     """
 
     def __init__(self, inputs: np.ndarray):
-        codes, rows, splits, self._ordered_spans = [], [], [], []
+        codes, rows, splits = [], [], []
         # Numbers come first and so win ties against categories, which generalise worse.
         for row in (*range(CATEGORY_ROWS, len(inputs)), *range(CATEGORY_ROWS)):
             is_number = row >= CATEGORY_ROWS
             bins, code = _number_bins(inputs[row]) if is_number else np.unique(inputs[row], return_inverse=True)
-            if is_number:
-                self._ordered_spans.append(slice(len(rows), len(rows) + len(bins)))
             codes.append(code + len(rows))
             rows.extend([row] * len(bins))
             splits.append(bins)
-        self._codes, self._rows, self._splits = np.stack(codes, 1), np.array(rows, np.int32), np.concatenate(splits)
+        self._codes, self._rows, self._splits = np.array(codes), np.array(rows, np.int32), np.concatenate(splits)
 
-    def grow(
-        self,
-        target: np.ndarray,
-        depth: int,
-        samples: Sequence[np.ndarray | slice] = (slice(None),),
-        min_gain: float = 0.0,
-    ) -> Trees:
-        """For each of the ``samples`` of listings, by default all, the tree that best explains its ``target``.
+    def grow(self, target: np.ndarray, depth: int, samples: Sequence[np.ndarray] = (), min_gain: float = 0.0) -> Trees:
+        """For each of the ``samples`` of listings, or else for all, the tree that best explains their ``target``.
 
         A split must explain more than the share ``min_gain`` of the target's variance.
         """
-        targets = [target[sample] for sample in samples]
-        smallest_gains = np.array([_smallest_gain(own, min_gain) for own in targets])
-        codes, target = np.concatenate([self._codes[sample] for sample in samples]), np.concatenate(targets)
+        samples = samples or [np.arange(len(target))]
+        smallest_gains = np.array([_smallest_gain(target[sample], min_gain) for sample in samples])
+        codes, target = (array.take(np.concatenate(samples), axis=-1) for array in (self._codes, target))
         trees, numbers, levels = np.arange(len(samples), dtype=np.int32), np.ones(len(samples), np.int32), []
-        nodes = np.repeat(np.arange(len(samples)), [len(own) for own in targets])
+        nodes = np.repeat(np.arange(len(samples)), [len(sample) for sample in samples])
         for level in range(1, depth + 1):
             best, gains = self._best_splits(codes, target, nodes, len(trees))
             divided = gains > smallest_gains[trees]
@@ -62,7 +54,7 @@ class TreeGrower:
                 break
             if not divided.all():
                 stay = np.flatnonzero(divided[nodes])
-                codes, target, nodes = codes.take(stay, axis=0), target[stay], nodes[stay]
+                codes, target, nodes = codes.take(stay, axis=1), target[stay], nodes[stay]
             nodes = (2 * np.cumsum(divided) - 2).take(nodes) + self._goes_right(codes, best, nodes)
         levels.append((trees, numbers, np.full_like(trees, LEAF), np.zeros(len(trees))))
         columns = [np.concatenate(column) for column in zip(*levels)]
@@ -71,32 +63,40 @@ class TreeGrower:
 
     def _best_splits(self, codes: np.ndarray, target: np.ndarray, nodes: np.ndarray, width: int) -> tuple:
         """Per node of a level, the bin whose split lowers the squared error most, and by how much."""
-        bins = len(self._rows)
-        if width > 1 and width * bins > _HISTOGRAM_CELLS:
-            half = width // 2
-            parts = [
-                self._best_splits(codes[chosen], target[chosen], nodes[chosen] - start, count)
-                for chosen, start, count in ((nodes < half, 0, half), (nodes >= half, half, width - half))
-            ]
-            return tuple(np.concatenate(halves) for halves in zip(*parts))
-        sizes = np.bincount(nodes, minlength=width)
+        sizes, inputs = np.bincount(nodes, minlength=width), len(codes)
         centred = target - (np.bincount(nodes, target, width) / np.maximum(sizes, 1)).take(nodes)
-        cells = (codes + (nodes * bins)[:, None]).ravel()
-        right = np.bincount(cells, minlength=width * bins).reshape(width, bins)
-        total = np.bincount(cells, np.repeat(centred, codes.shape[1]), width * bins).reshape(width, bins)
-        for span in self._ordered_spans:
-            np.cumsum(right[:, span], axis=1, out=right[:, span])
-            np.cumsum(total[:, span], axis=1, out=total[:, span])
-        scores = np.square(total) / np.maximum(right * (sizes[:, None] - right), 1)
-        best = scores.argmax(axis=1)
-        return best, scores[np.arange(width), best] * sizes
+        cells, right, total = _histogram(codes + nodes * len(self._rows), np.tile(centred, inputs))
+        node = cells // len(self._rows)
+        split, size = cells - node * len(self._rows), sizes.take(node)
+        # The bins of each input hold all rows of their node, whose centred targets add up to 0. So running totals
+        # over all cells give what lies above each threshold, once the rows of earlier inputs are taken off.
+        is_number = self._rows.take(split) >= CATEGORY_ROWS
+        right = np.where(is_number, np.cumsum(right) - (inputs * (np.cumsum(sizes) - sizes)).take(node), right) % size
+        total = np.where(is_number, np.cumsum(total), total)
+        scores = np.square(total) * size / np.where(right > 0, right * (size - right), np.inf)
+        gains, best = np.zeros(width), np.full(width, len(self._rows) - 1)
+        np.maximum.at(gains, node, scores)
+        tied = np.flatnonzero(scores >= (gains * (1 - 1e-9)).take(node))
+        np.minimum.at(best, node[tied], split[tied])
+        return best, gains
 
     def _goes_right(self, codes: np.ndarray, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        rows, inputs = self._rows[best], codes.shape[1]
-        code = codes.take(np.arange(0, codes.size, inputs) + ((rows - CATEGORY_ROWS) % inputs).take(nodes))
+        rows = self._rows[best]
+        code = codes.take(((rows - CATEGORY_ROWS) % len(codes) * len(nodes)).take(nodes) + np.arange(len(nodes)))
         return (code <= best.take(nodes)) & (code >= np.where(rows < CATEGORY_ROWS, best, 0).take(nodes))
 
 
+def _histogram(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells in order, with the number and the sum of the values in each."""
+    cells = cells.ravel()
+    if cells.max(initial=0) > _CELLS_PER_ENTRY * len(cells):
+        filled, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        return filled, counts, np.bincount(places, values)
+    counts = np.bincount(cells)
+    filled = np.flatnonzero(counts > 0)
+    return filled, counts.take(filled), np.bincount(cells, values).take(filled)
+
+
 def _smallest_gain(target: np.ndarray, share: float) -> float:
     rounding_noise = 1e-20 * np.square(target).sum()
     return max(share * target.var() * len(target), rounding_noise) if len(target) else 0.0

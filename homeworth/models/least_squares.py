@@ -46,7 +46,7 @@ class Linear:
     def fit(self, training: TrainingSet) -> list[Model]:
         rules = [preprocessor.numbers for preprocessor in training.preprocessors]
         rows = fill_features(training.rows, rules).withColumn(GROUP, group_number(len(rules)))
-        terms = {**INDICATORS, **{name: ("''", f"coalesce({name}, 0D)") for name in (*NUMERIC, LABEL)}}
+        terms = {**INDICATORS, **number_terms(*NUMERIC, LABEL)}
         solved = solve(sum_products(rows, GROUP, terms), GROUP).collect()
         weight_of, models = {(group, feature, category): weight for group, feature, category, weight in solved}, []
         for group, slots in enumerate(training.slots):
@@ -60,6 +60,11 @@ class Linear:
         return models
 
 
+def number_terms(*columns: str) -> Terms:
+    """A term for each of some filled numeric columns. One that has no value at all gets the weight 0."""
+    return {name: ("''", f"coalesce({name}, 0D)") for name in columns}
+
+
 def sum_products(rows: DataFrame, key: str, terms: Terms) -> DataFrame:
     """Per ``key`` and :data:`ENTRY`, the ``total`` of the two terms' product over the rows.
 

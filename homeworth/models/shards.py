@@ -28,7 +28,7 @@ MIN_SHARDS = 4
 SEARCHED_SHARDS = 256
 
 # A task takes up to this many shards. Partial sums are merged this many at a time.
-SHARDS_PER_TASK = 32
+SHARDS_PER_TASK = 64
 FAN_IN = 16
 
 # A pickled value: a shard with its number, or a task's result.

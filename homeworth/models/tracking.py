@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from secrets import randbits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.joins import lookup
@@ -41,6 +41,10 @@ def summarise_comparisons(scored_runs: DataFrame) -> DataFrame:
     )
 
 
+def rounded_metrics() -> list[Column]:
+    return [F.round("mae").alias("mae"), F.round("r2", 3).alias("r2")]
+
+
 def new_id() -> int:
     """An id for a run or comparison that needs no agreement with other jobs."""
     return randbits(62)
@@ -77,7 +81,7 @@ class RunLog:
     def summary(self) -> DataFrame:
         """One line per run: MAE to whole numbers and R2 to three decimals."""
         runs = self.records().where(F.col("run_level") == "model")
-        return runs.select("comparison_id", "model_name", F.round("mae").alias("mae"), F.round("r2", 3).alias("r2"))
+        return runs.select("comparison_id", "model_name", *rounded_metrics())
 
     def model_path(self, comparison_id: int, model_name: str) -> str:
         """Where the model of a run is kept."""

@@ -19,11 +19,8 @@ ship_with_tasks(__name__)
 CATEGORY_ROWS = len(CATEGORICAL)
 LEAF = -1
 
-# Running every test on every listing beats following each listing down, if a leaf has this many listings.
-_SMALL_TREE_LEAVES = 128
-_LISTINGS_PER_LEAF = 100
-
-_WALKS_AT_ONCE = 16_384
+# Trees are applied in groups whose sets of listings take about this much memory.
+_WORKING_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -62,14 +59,16 @@ class Trees:
             yield leaf_values[first:].take(leaves)
 
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Tree by tree, in which of its leaves, counted from 0, each listing ends."""
-        listings, roots = inputs.shape[1], self._starts[:-1]
-        if self.leaf_counts.max(initial=0) <= min(_SMALL_TREE_LEAVES, listings // _LISTINGS_PER_LEAF):
-            yield from (self._test_all(inputs, root, end) for root, end in zip(roots, self._starts[1:]))
-        else:
-            step = max(_WALKS_AT_ONCE // max(listings, 1), 1)
-            for first in range(0, len(roots), step):
-                yield from self._walk(inputs, roots[first : first + step])
+        """Tree by tree, in which of its leaves, counted from 0, each listing ends.
+
+        The listings in a node are held as a set of bits, which a split divides with two bitwise operations.
+        """
+        passing = np.array([np.packbits(_passes(inputs, row, split)) for row, split in self._tests[0]])
+        step = max(_WORKING_BYTES // (2 * self.leaf_counts.max() * passing.shape[1] + 1), 1)
+        for first in range(0, len(self.leaf_counts), step):
+            sets = self._leaf_sets(passing, self._starts[first : first + step + 1])
+            for own in np.split(sets, np.cumsum(self.leaf_counts[first : first + step])[:-1]):
+                yield _number_of_set(own, inputs.shape[1])
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -77,40 +76,44 @@ class Trees:
 
     @cached_property
     def _left(self) -> np.ndarray:
-        """The entry of each node's left child, which the right one follows. A leaf leads to itself."""
+        """The entry of each inner node's left child, which the right one follows."""
         keys = (self.tree.astype(np.int64) << 32) + self.node
-        return np.searchsorted(keys, np.where(self.row == LEAF, keys, keys + self.node))
-
-    @cached_property
-    def _leaf_numbers(self) -> np.ndarray:
-        return np.cumsum(self.row == LEAF) - 1 - (np.cumsum(self.leaf_counts) - self.leaf_counts)[self.tree]
+        return np.searchsorted(keys, keys + self.node).astype(np.int32)
 
     @cached_property
-    def _ranges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every test in one form: the input in this row lies above the first bound and not above the second."""
-        on_category = self.row < CATEGORY_ROWS
-        low = np.where(self.row == LEAF, np.inf, self.split - 0.5 * on_category)
-        return np.maximum(self.row, 0).astype(np.intp), low, np.where(on_category, self.split, np.inf)
-
-    def _test_all(self, inputs: np.ndarray, root: int, end: int) -> np.ndarray:
-        outcomes = list(self._leaf_numbers[root:end].astype(np.uint8))
-        for at in range(end - 1, root - 1, -1):
-            if (row := self.row[at]) != LEAF:
-                passes = inputs[row] == self.split[at] if row < CATEGORY_ROWS else inputs[row] > self.split[at]
-                left, right = outcomes[self._left[at] - root], outcomes[self._left[at] - root + 1]
-                outcomes[at - root] = left ^ (passes.view(np.uint8) * (left ^ right))
-        return np.broadcast_to(outcomes[0], inputs.shape[1])
-
-    def _walk(self, inputs: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        count, (rows, lows, highs) = inputs.shape[1], self._ranges
-        ends = np.repeat(roots, count)
-        walks, listings, nodes = np.arange(len(ends)), np.tile(np.arange(count), len(roots)), ends
-        while len(walks):
-            # Finished walks stay where they are, so they need only be put aside every few steps.
-            for _ in range(5):
-                values = inputs.take(rows.take(nodes) * count + listings)
-                nodes = self._left.take(nodes) + ((values > lows.take(nodes)) & (values <= highs.take(nodes)))
-            ends[walks] = nodes
-            under_way = np.flatnonzero(self.row.take(nodes) != LEAF)
-            walks, listings, nodes = walks.take(under_way), listings.take(under_way), nodes.take(under_way)
-        return self._leaf_numbers.take(ends).reshape(len(roots), count)
+    def _tests(self) -> tuple[list[tuple[int, float]], np.ndarray]:
+        """The distinct pairs of row and split, and for each inner node the number of its pair."""
+        tests, numbers = [(0, 0.0)], np.zeros(len(self.row), np.int32)
+        for row in range(self.row.max() + 1):
+            splits, places = np.unique(self.split[self.row == row], return_inverse=True)
+            numbers[self.row == row] = len(tests) + places
+            tests.extend((row, split) for split in splits.tolist())
+        return tests, numbers
+
+    def _leaf_sets(self, passing: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The listings in each leaf of the trees that lie between the first and the last of ``starts``."""
+        span = slice(starts[0], starts[-1])
+        is_leaf, lefts, tests = self.row[span] == LEAF, self._left[span] - starts[0], self._tests[1][span]
+        leaf_numbers, sets = np.cumsum(is_leaf) - 1, np.empty((is_leaf.sum(), passing.shape[1]), np.uint8)
+        level, inside = starts[:-1] - starts[0], np.full((len(starts) - 1, passing.shape[1]), 0xFF, np.uint8)
+        while len(level):
+            ends = is_leaf[level]
+            sets[leaf_numbers[level[ends]]] = inside[ends]
+            level, inside = level[~ends], inside[~ends]
+            right = inside & passing[tests[level]]
+            level, inside = np.concatenate([lefts[level], lefts[level] + 1]), np.concatenate([inside ^ right, right])
+        return sets
+
+
+def _passes(inputs: np.ndarray, row: int, split: float) -> np.ndarray:
+    return inputs[row] == split if row < CATEGORY_ROWS else inputs[row] > split
+
+
+def _number_of_set(sets: np.ndarray, listings: int) -> np.ndarray:
+    """Which of some disjoint sets each listing is in, found bit by bit by folding the upper half onto the lower."""
+    numbers = np.zeros(listings, np.min_scalar_type(len(sets)))
+    for bit in reversed(range((len(sets) - 1).bit_length())):
+        sets, upper = sets[: 1 << bit], sets[1 << bit :]
+        sets[: len(upper)] |= upper
+        numbers += numbers + np.unpackbits(np.bitwise_or.reduce(upper), count=listings)
+    return numbers

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import is_finite, repeatable_sum
+from homeworth.operators.repeats import once_each
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
     """The logged predictions with finite values, each once however often its write was retried."""
     finite = predictions.where(is_finite(F.col("actual")) & is_finite(F.col("predicted")))
-    return finite.dropDuplicates(["run_id", "listing_id"])
+    return once_each(finite, "run_id", "listing_id")
 
 
 def error_metrics(

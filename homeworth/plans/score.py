@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeworth.models.registry import RegisteredModels
 from homeworth.models.scorer import Scorer
-from homeworth.operators.requests import distinct_requests
+from homeworth.operators.repeats import distinct_requests
 from homeworth.plans.logged import logged
 from homeworth.sources.files import require_apart
 from homeworth.sources.tables import replace_table

@@ -10,7 +10,7 @@ from homeworth.models.registry import Registry
 from homeworth.models.scorer import SIGNATURE, Scorer
 from homeworth.models.tracking import Run, RunLog, new_id
 from homeworth.models.training_set import Learner
-from homeworth.operators.features import prepare_features, train_rows
+from homeworth.operators.features import FeatureOptions, prepare_features, train_rows
 from homeworth.operators.preprocessing import Preprocessor
 from homeworth.operators.splitting import SEED, random_order
 from homeworth.plans.features import read_features
@@ -72,8 +72,11 @@ def train_and_select(
 
 @logged
 def fit_one_model(listings: DataFrame, name: str, learner: Learner, scorer_path: str) -> DataFrame:
-    """Fit and save a single model; return key, ``split``, ``label`` and the reloaded model's ``prediction``."""
-    labelled, preprocessor = prepare_features(listings)
+    """Fit and save a single model; return key, ``split``, ``label`` and the reloaded model's ``prediction``.
+
+    A feature without any value is left out.
+    """
+    labelled, preprocessor = prepare_features(listings, FeatureOptions(allow_empty_features=True))
     fit_model(labelled, preprocessor, name, learner).save(scorer_path)
     predicted = Scorer.load(listings.sparkSession, scorer_path).transform(spread(labelled))
     return predicted.select(*row_key(labelled), "split", "label", "prediction")

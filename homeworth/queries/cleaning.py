@@ -13,6 +13,7 @@ from homeworth.reports.data_quality import (
 )
 from homeworth.schema import FIELDS
 from homeworth.session import scratch_path, spread
+from homeworth.sources.listings import read_clean_listings
 from homeworth.sources.tables import read_table, replace_table, table_path
 
 
@@ -48,6 +49,13 @@ FROM (SELECT row_id, {_PRESENT} FROM raw_listings) raw JOIN ({TIMED_CLEAN_LISTIN
 """
 
 
+def reload_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table as feature preparation finds it when it is handed over as CSV."""
+    csv_path = scratch_path(spark, "clean-csv")
+    clean_table(spark, table_path(data_dir, "raw_listings"), scratch_path(spark, "clean"), csv_path)
+    return read_clean_listings(spark, csv_path).select("row_id", *FIELDS)
+
+
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and field, how many raw values were missing, lost in cleaning or kept."""
     return cleaning_losses(_raw_listings(spark, data_dir))

@@ -7,7 +7,7 @@ from homeworth.operators.features import FeatureOptions
 from homeworth.operators.imputation import impute, priced
 from homeworth.operators.outliers import cap_at_fences
 from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS, Preprocessor
-from homeworth.operators.requests import distinct_requests
+from homeworth.operators.repeats import distinct_requests
 from homeworth.operators.splitting import SEED, TEST_SHARE, split_at_random
 from homeworth.plans.features import build_features
 from homeworth.reports.distributions import count_outliers, describe_columns, estimate_fences

@@ -6,6 +6,7 @@ from homeworth.operators.cleaning import clean_listings
 from homeworth.queries.cleaning import CLEAN_LISTINGS_SQL
 from homeworth.queries.features import LABELLED_LISTINGS_SQL, PRICED_LISTINGS_SQL
 from homeworth.reports.market import estimate_price_ranges, price_summary, price_trend, size_lines
+from homeworth.reports.valuation import price_index
 from homeworth.session import spread
 from homeworth.sources.tables import read_table
 
@@ -41,6 +42,11 @@ LEFT JOIN medians previous ON previous.location = this.location AND previous.mon
 """
 
 
+def hedonic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly price level, net of changes in the size, place and kind of the homes on offer."""
+    return price_index(read_table(spark, data_dir, "typed_listings"))
+
+
 def approx_district_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the usual range of the price per square metre in every district."""
     return estimate_price_ranges(read_table(spark, data_dir, "typed_listings"))

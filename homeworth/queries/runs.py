@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.plans.track import register_best_models, track_runs
-from homeworth.reports.runs import leaderboard, segment_errors, worst_predictions
+from homeworth.reports.runs import leaderboard, segment_errors, summary_of, worst_predictions
 from homeworth.session import scratch_path
 from homeworth.sources.tables import read_table, table_path
 
@@ -59,6 +59,17 @@ LEFT JOIN (FROM placed WHERE place = 1) USING (comparison_id, total_models)
 """
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A line for people to read per run: its rounded errors, and whether it won its comparison."""
+    return summary_of(read_table(spark, data_dir, "model_runs"), _predictions(spark, data_dir))
+
+
+RUN_SUMMARY_SQL = f"""
+SELECT comparison_id, run_id, model_name, round(mae) AS mae, round(r2, 3) AS r2, coalesce(place = 1, false) AS is_best
+FROM ({_PLACED_RUNS_SQL})
+"""
+
+
 def register_best_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the winner of each complete comparison was added as a new version."""
     inputs = table_path(data_dir, "model_runs"), table_path(data_dir, "holdout_predictions")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.models.registry import RegisteredModels
-from homeworth.operators.requests import distinct_requests
+from homeworth.operators.repeats import distinct_requests
 from homeworth.plans.score import score_with_registry
 from homeworth.queries.features import DISTINCT_REQUESTS_SQL, LABELLED_LISTINGS_SQL, PRICED_LISTINGS_SQL
 from homeworth.reports.market import bargains
+from homeworth.reports.valuation import price_ranges
 from homeworth.reports.versions import learning_curves, version_errors
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC
 from homeworth.session import scratch_path, spread
@@ -84,6 +85,30 @@ SELECT request_id, model_version, predicted_price FROM prices
 """
 
 
+def request_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest model's price for each request, with the range that holds four in five comparable asking prices."""
+    requests, listings = read_table(spark, data_dir, "price_requests"), read_table(spark, data_dir, "typed_listings")
+    return price_ranges(requests, listings, RegisteredModels.read(spark, data_dir))
+
+
+PRICE_RANGES_SQL = f"""
+WITH RECURSIVE
+inputs AS (
+    SELECT concat(listing_id, '/', request_id) AS id, {_LATEST_VERSION_SQL} AS model_version, *
+    FROM (({PRICED_LISTINGS_SQL}) UNION ALL BY NAME ({DISTINCT_REQUESTS_SQL}))),
+{_MODEL_PRICES_SQL},
+reaches AS (
+    SELECT property_type, count(*) AS listings, quantile_cont(price / predicted_price, [0.1, 0.9]) AS reach
+    FROM prices WHERE listing_id IS NOT NULL AND predicted_price > 0 GROUP BY ROLLUP (property_type))
+SELECT request_id, model_version, predicted_price,
+       if(predicted_price > 0, predicted_price * chosen[1], NULL) AS low_price,
+       if(predicted_price > 0, predicted_price * chosen[2], NULL) AS high_price
+FROM (SELECT *, if(listings >= 100, reach, (SELECT reach FROM reaches WHERE property_type IS NULL)) AS chosen
+      FROM prices LEFT JOIN reaches USING (property_type))
+WHERE request_id IS NOT NULL AND model_version IS NOT NULL
+"""
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered version tested on the same clean listings, with the best one marked."""
     return version_errors(read_table(spark, data_dir, "typed_listings"), RegisteredModels.read(spark, data_dir))

@@ -9,7 +9,7 @@ from homeworth.queries.runs import ERROR_METRICS_SQL, USABLE_PREDICTIONS_SQL
 from homeworth.schema import CATEGORICAL, CLEAN_FIELDS, FEATURES, NUMERIC, RAW_FIELDS
 from homeworth.session import scratch_path, spread
 from homeworth.sources.tables import read_table, stream_as, table_path
-from homeworth.streaming.ingest import SCORED_SCHEMA, start_cleaning, start_extraction, start_scoring
+from homeworth.streaming.ingest import RequestPricer, start_cleaning, start_extraction
 from homeworth.streaming.monitors import CrawlHealth, DailyPrices, ModelErrors, Monitor, PreprocessorState
 
 
@@ -29,9 +29,8 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request, from the newest registered model, given as the requests arrive."""
-    path, models = scratch_path(spark, "scored"), RegisteredModels.read(spark, data_dir)
-    start_scoring(_stream(spark, data_dir, "price_requests"), models, path).awaitTermination()
-    return spark.read.schema(SCORED_SCHEMA).parquet(path)
+    pricer = RequestPricer(spark, lambda: RegisteredModels.read(spark, data_dir), scratch_path(spark, "scored"))
+    return _caught_up(pricer, _stream(spark, data_dir, "price_requests"))
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +100,6 @@ def _spread_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(_stream(spark, data_dir, table), like=read_table(spark, data_dir, table))
 
 
-def _caught_up(monitor: Monitor, arriving: DataFrame) -> DataFrame:
-    monitor.start(arriving).awaitTermination()
-    return monitor.read()
+def _caught_up(stream: Monitor | RequestPricer, arriving: DataFrame) -> DataFrame:
+    stream.start(arriving).awaitTermination()
+    return stream.read()

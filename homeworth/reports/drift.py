@@ -8,7 +8,7 @@ from homeworth.functions.numbers import double
 from homeworth.operators.imputation import priced
 from homeworth.operators.joins import lookup
 from homeworth.operators.preprocessing import category_cells
-from homeworth.operators.requests import distinct_requests
+from homeworth.operators.repeats import distinct_requests
 from homeworth.schema import NUMERIC
 from homeworth.session import checkpointed
 

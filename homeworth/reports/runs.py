@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.dates import utc_month
-from homeworth.models.tracking import RUN_ORDER, score_runs, summarise_comparisons
+from homeworth.models.tracking import RUN_ORDER, rounded_metrics, score_runs, summarise_comparisons
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import usable_predictions
 from homeworth.operators.preprocessing import category_cells
@@ -51,7 +51,15 @@ def worst_predictions(predictions: DataFrame, listings: DataFrame, per_run: int
     worst = checkpointed(ranked.select("run_id", "place", "listing_id", "actual", "predicted", "abs_error"))
     # Picking the few ads out of the scan keeps the listing table out of the shuffle.
     ads = lookup(listings.select("listing_id", *details), worst.select("listing_id"), ["listing_id"], "left_semi")
-    return worst.join(ads, "listing_id", "left").select(*worst.columns, *details)
+    return lookup(worst, checkpointed(ads), ["listing_id"]).select(*worst.columns, *details)
+
+
+def summary_of(runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per run: MAE to whole numbers, R2 to three decimals, and whether it ``is_best`` of a complete comparison."""
+    scored = checkpointed(score_runs(runs, predictions))
+    winners = summarise_comparisons(scored).selectExpr("winner.run_id", "true AS is_best").dropna()
+    marked = scored.join(winners, "run_id", "left").fillna(False, "is_best")
+    return marked.select("comparison_id", "run_id", "model_name", *rounded_metrics(), "is_best")
 
 
 def leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _origin(spark: SparkSession, folder: str) -> list[Column | str]:
     return [
-        F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)[^/]*$', 1), '') AS bigint) AS file_id"),
+        F.expr("try_cast(nullif(regexp_extract(path, '/(-?[0-9]+)[^/]*$', 1), '') AS bigint) AS file_id"),
         F.replace("path", F.lit(Location(spark, folder).uri + "/")).alias("file_name"),
         "path",
     ]

@@ -1,5 +1,7 @@
 """Streams that append: pages to cards, raw ads and feed files to clean listings, requests to prices."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,13 +9,12 @@ from homeworth.models.registry import RegisteredModels
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
 from homeworth.operators.feed_records import accepted_records, feed_records, rejected_records
+from homeworth.operators.repeats import once_each
 from homeworth.schema import CLEAN_FIELDS
 from homeworth.session import together
 from homeworth.sources.batches import BatchTable
 from homeworth.sources.feeds import empty_feed_files, stream_feed_files
-from homeworth.streaming.sinks import append_to, for_each_batch
-
-SCORED_SCHEMA = "request_id bigint, requested_at timestamp, model_version bigint, predicted_price double"
+from homeworth.streaming.sinks import add_batch, append_to, for_each_batch
 
 _ORIGIN = "file_id bigint, file_name string, record_number bigint"
 
@@ -28,16 +29,26 @@ def start_cleaning(raw: DataFrame, clean_path: str, every: str | None = None) ->
     return append_to(clean_listings(raw), clean_path, every)
 
 
-def start_scoring(
-    requests: DataFrame, models: RegisteredModels, scored_path: str, every: str | None = None
-) -> StreamingQuery:
-    """Append one price per request, from the version that is the newest when the stream starts.
+class RequestPricer:
+    """Appends one price per request, from the version that is the newest in the registry when it arrives.
 
     A request may be delivered again at any time, so the ids of all answered ones are kept as state.
     """
-    scored = models.score_with_latest(requests.dropDuplicates(["request_id"]))
-    answers = scored.select("request_id", "requested_at", "model_version", "predicted_price")
-    return append_to(answers, scored_path, every)
+
+    SCHEMA = "request_id bigint, requested_at timestamp, model_version bigint, predicted_price double"
+
+    def __init__(self, spark: SparkSession, read_registry: Callable[[], RegisteredModels], path: str):
+        self._read_registry, self._path = read_registry, path
+        self._answers = BatchTable(spark, f"{path}/answers", self.SCHEMA)
+
+    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+        return for_each_batch(once_each(requests, "request_id"), self._answer, self._path, every)
+
+    def read(self) -> DataFrame:
+        return self._answers.read()
+
+    def _answer(self, requests: DataFrame, batch_id: int) -> None:
+        add_batch(self._answers, self._read_registry().score_with_latest(requests), batch_id)
 
 
 class FeedIntake:

@@ -14,6 +14,7 @@ from homeworth.operators.imputation import priced
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.operators.quantiles import count_values, quantiles_by_key
+from homeworth.operators.repeats import once_each
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC, UNKNOWN
 from homeworth.sources.batches import BatchTable, summed
 from homeworth.streaming.sinks import CurrentRows, for_each_batch
@@ -57,7 +58,8 @@ class CrawlHealth(Monitor):
         # crawl is spread over all tasks. Counting the first sightings of both gives the lost addresses.
         fetches = arriving.select("crawl_id", "url", "fetched_at", fetch_succeeded().eqNullSafe(True).alias("ok"))
         sightings = F.when(F.col("ok"), F.lit(["tried", "reached"])).otherwise(F.lit(["tried"]))
-        firsts = fetches.select("crawl_id", "url", F.explode(sightings).alias("first")).dropDuplicates()
+        seen = fetches.select("crawl_id", "url", F.explode(sightings).alias("first"))
+        firsts = once_each(seen, *seen.columns)
         tried, reached = (F.count_if(F.col("first") == kind) for kind in ("tried", "reached"))
         return (
             fetches.unionByName(firsts, allowMissingColumns=True)

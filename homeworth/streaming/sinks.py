@@ -35,6 +35,14 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), path, every)
 
 
+def add_batch(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch of a stream with state. One that is there already is still computed, which advances the state."""
+    if table.batch(batch_id) is None:
+        table.add(rows, batch_id)
+    else:
+        rows.write.format("noop").mode("append").save()
+
+
 class CurrentRows:
     """A stored result with one row per key. A batch writes only the rows that it changed."""
 
@@ -45,11 +53,7 @@ class CurrentRows:
         return self._table.read().drop("batch_id")
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
-        if self._table.batch(batch_id) is None:
-            self._table.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        else:
-            # A repeated batch must still be computed, as that is what advances the stream's own state.
-            changed.write.format("noop").mode("append").save()
+        add_batch(self._table, changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:

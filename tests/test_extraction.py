@@ -108,7 +108,7 @@ def test_salvage_recovers_what_damage_would_hide(spark):
 
 
 def test_feed_replaces_the_earlier_one_and_reads_back_intact(spark, tmp_path):
-    awkward = ['a "b", c', "line\nbreak", "carriage\r\nreturn\rx", "back\\slash\\", '"', "N/A", "#", "\\\""]
+    awkward = ['a "b", c', "line\nbreak", "a\r\nb\rc", "back\\slash\\", '"', "N/A", "#", '\\"', "a\0b", "\0"]
     pages = fetched(vip(titled("Етаж", value)) for value in awkward)
     extract_feed(spark, store(tmp_path / "old", "result_pages", fetched([top("")])), str(tmp_path / "feed"))
     feed = extract_feed(spark, store(tmp_path / "new", "result_pages", pages), str(tmp_path / "feed"))

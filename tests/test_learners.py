@@ -41,9 +41,9 @@ def random_inputs(count: int) -> tuple[np.ndarray, np.ndarray]:
     return inputs, inputs[4] * (inputs[0] == 2) + random.normal(0, 5, count)
 
 
-@pytest.mark.parametrize("histogram_cells", [1, 1 << 18])
-def test_every_split_is_the_best_of_all_possible(monkeypatch, histogram_cells):
-    monkeypatch.setattr(growing, "_HISTOGRAM_CELLS", histogram_cells)
+@pytest.mark.parametrize("cells_per_entry", [0, 1_000], ids=["sorted", "dense"])
+def test_every_split_is_the_best_of_all_possible(monkeypatch, cells_per_entry):
+    monkeypatch.setattr(growing, "_CELLS_PER_ENTRY", cells_per_entry)
     inputs, target = random_inputs(400)
     tree, inside = TreeGrower(inputs).grow(target, depth=4), {1: np.ones(len(target), bool)}
 

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, store, stored_rows
 STATEMENTS = {
     pages.upsert_latest_pages: pages.LATEST_PAGES_SQL,
     cleaning.clean_listings_job: cleaning.CLEAN_LISTINGS_SQL,
+    cleaning.reload_clean_csv: cleaning.CLEAN_LISTINGS_SQL,
     cleaning.cleaning_loss_report: cleaning.CLEANING_LOSSES_SQL,
     cleaning.unparsed_values: cleaning.UNPARSED_VALUES_SQL,
     cleaning.suspect_number_audit: cleaning.SUSPECT_NUMBERS_SQL,
@@ -30,11 +31,13 @@ STATEMENTS = {
     runs.evaluate_models: runs.RUN_METRICS_SQL,
     runs.track_runs_job: runs.RUN_RECORDS_SQL,
     runs.register_best_models_job: runs.REGISTERED_VERSIONS_SQL,
+    runs.run_summary: runs.RUN_SUMMARY_SQL,
     runs.model_leaderboard: runs.LEADERBOARD_SQL,
     runs.errors_by_segment: runs.SEGMENT_ERRORS_SQL,
     runs.largest_errors: runs.LARGEST_ERRORS_SQL,
     scoring.score_with_latest_version: scoring.LATEST_PRICES_SQL,
     scoring.score_requests_as_of: scoring.PRICES_AS_OF_SQL,
+    scoring.request_price_ranges: scoring.PRICE_RANGES_SQL,
     scoring.compare_model_versions: scoring.VERSION_ERRORS_SQL,
     scoring.boosting_round_errors: scoring.LEARNING_CURVES_SQL,
     scoring.underpriced_listings: scoring.UNDERPRICED_LISTINGS_SQL,
