@@ -14,7 +14,7 @@ from homeworth.models.scoring import BroadcastModels
 from homeworth.models.training_set import Learner, TrainingSet
 from homeworth.operators.features import holdout_rows, train_rows
 from homeworth.operators.metrics import error_metrics
-from homeworth.operators.preprocessing import Preprocessor
+from homeworth.operators.preprocessing import Preprocessor, model_inputs
 from homeworth.session import side_by_side, spread
 
 Catalogue = Mapping[str, Learner]
@@ -70,7 +70,7 @@ def compare_models(
         scorers = list(chain.from_iterable(fit_models(training, catalogue)))
     models = BroadcastModels(labelled.sparkSession, {number: scorer.predictor for number, scorer in enumerate(scorers)})
     of_group = [range(first, first + len(catalogue)) for first in range(0, len(scorers), len(catalogue))]
-    predictions = models.predictions(spread(holdout_rows(labelled)), of_group)
+    predictions = models.predictions(model_inputs(spread(holdout_rows(labelled)), preprocessors), of_group)
     measured = sorted(error_metrics(predictions, ["model_version"]).collect())
     if len(measured) < len(scorers):
         raise ValueError("There are no test rows to compare the models on")

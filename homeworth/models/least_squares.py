@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from homeworth.models.model import WEIGHTS, Model
 from homeworth.models.training_set import TrainingSet
 from homeworth.operators.groups import GROUP, group_number
-from homeworth.operators.preprocessing import fill_features
+from homeworth.operators.preprocessing import fill_features, model_inputs
 from homeworth.schema import CATEGORICAL, NUMERIC
 from homeworth.session import ship_with_tasks
 
@@ -45,7 +45,8 @@ class Linear:
 
     def fit(self, training: TrainingSet) -> list[Model]:
         rules = [preprocessor.numbers for preprocessor in training.preprocessors]
-        rows = fill_features(training.rows, rules).withColumn(GROUP, group_number(len(rules)))
+        inputs = model_inputs(training.rows, training.preprocessors)
+        rows = fill_features(inputs, rules).withColumn(GROUP, group_number(len(rules)))
         terms = {**INDICATORS, **number_terms(*NUMERIC, LABEL)}
         solved = solve(sum_products(rows, GROUP, terms), GROUP).collect()
         weight_of, models = {(group, feature, category): weight for group, feature, category, weight in solved}, []

@@ -118,8 +118,9 @@ class Registry:
         if existing is not None:
             return existing
         version, model = (highest or 0) + 1, scorer.model
-        for name, table in (("model_slots", scorer.weighted_slots), ("model_nodes", model.nodes)):
-            (self._root / name / f"model_version={version}" / "model.parquet").write_parquet(table)
+        slots, nodes = (self._root / name / f"model_version={version}" for name in ("model_slots", "model_nodes"))
+        scorer.weighted_slots().hint("rebalance").write.mode("overwrite").parquet(slots.path)
+        (nodes / "nodes.parquet").write_parquet(model.nodes)
         origin = (comparison_id, run.run_id, run.mae, as_params(model.params))
         notes = (_DESCRIPTION + model.name, json.dumps(SIGNATURE), json.dumps(examples, ensure_ascii=False))
         row = small_table(self._spark, [(version, model.name, None, model.intercept, *origin, *notes)], VERSION_SCHEMA)

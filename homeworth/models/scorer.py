@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -11,7 +10,7 @@ from pyspark.sql.types import NumericType, StructType
 from homeworth.models.model import Model
 from homeworth.models.predictor import Predictor
 from homeworth.models.scoring import BroadcastModels
-from homeworth.operators.preprocessing import Preprocessor
+from homeworth.operators.preprocessing import Preprocessor, model_inputs
 from homeworth.schema import CATEGORICAL, FEATURES, require_columns
 from homeworth.sources.files import Location
 
@@ -47,14 +46,15 @@ class Scorer:
         self.model.save(spark, (folder / "model").path)
         (folder / "signature.json").write_json({**SIGNATURE, "inputs": self.inputs})
 
-    @cached_property
-    def weighted_slots(self) -> pa.Table:
-        """The preprocessor's slots with the model's weights, as an Arrow table in the registry's form."""
-        return self.preprocessor.model_slots.join(self.model.weights, "slot").sort_by("slot")
+    def weighted_slots(self) -> DataFrame:
+        """The preprocessor's slots with the model's weights, in the registry's form."""
+        weights = self.preprocessor.spark.createDataFrame(self.model.weights)
+        return self.preprocessor.slots().join(weights, "slot", "left")
 
     @cached_property
     def predictor(self) -> Predictor:
-        return Predictor(self.model.intercept, self.weighted_slots, self.model.nodes)
+        slots = self.preprocessor.model_slots.join(self.model.weights, "slot")
+        return Predictor(self.model.intercept, slots, self.model.nodes)
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` has the stored input columns. Any numeric type will do for a number."""
@@ -66,5 +66,8 @@ class Scorer:
                 raise TypeError(f"{field.name} must be {field.dataType.simpleString()}, not {found.simpleString()}")
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the model's price as ``output``. All other columns stay as they are."""
         self.check(rows)
-        return rows.withColumn(output, BroadcastModels(rows.sparkSession, {0: self.predictor}).price(F.lit(0)))
+        inputs = model_inputs(rows.select(F.struct("*").alias("_row"), *FEATURES), [self.preprocessor])
+        price = BroadcastModels(rows.sparkSession, {0: self.predictor}).price(F.lit(0))
+        return inputs.select("_row.*", price.alias(output))

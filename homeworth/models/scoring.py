@@ -20,6 +20,10 @@ from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Trees are applied fastest to more rows at a time than Spark sends.
+_BATCH_ROWS = 30_000
+_BATCH_BYTES = 64 * 1024 * 1024
+
 _PREDICTIONS = "model_version bigint, actual double, predicted double"
 _ROUND_SUMS = "model_version bigint, tree int, rows double, absolute double, squared double"
 
@@ -37,9 +41,8 @@ class BroadcastModels:
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predictors = pickle.loads(shared.value)
-            for batch in batches:
-                listings = pa.RecordBatch.from_struct_array(batch)
-                prices, unscored = np.zeros(len(batch)), np.ones(len(batch), bool)
+            for listings in _enlarged(map(pa.RecordBatch.from_struct_array, batches)):
+                prices, unscored = np.zeros(len(listings)), np.ones(len(listings), bool)
                 for number in predictors.keys() & set(listings["version"].unique().to_pylist()):
                     chosen = pc.equal(listings["version"], number).fill_null(False).to_numpy(zero_copy_only=False)
                     prices[chosen], unscored[chosen] = predictors[number].prices(listings.filter(chosen)), False
@@ -62,7 +65,7 @@ class BroadcastModels:
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             predictors = pickle.loads(shared.value)
-            for batch in batches:
+            for batch in _enlarged(batches, len(of_group)):
                 for group in batch[GROUP].unique().to_pylist():
                     listings = batch.filter(pc.equal(batch[GROUP], group))
                     for version in of_group[group]:
@@ -78,7 +81,7 @@ class BroadcastModels:
 
         def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             predictors, sums = pickle.loads(shared.value), defaultdict(lambda: np.zeros(3))
-            for listings in batches:
+            for listings in _enlarged(batches):
                 labels = listings["label"].to_numpy()
                 for version, predictor in predictors.items():
                     for tree, prices in predictor.stages(listings):
@@ -101,5 +104,16 @@ class BroadcastModels:
         )
 
 
+def _enlarged(batches: Iterable[pa.RecordBatch], groups: int = 1) -> Iterator[pa.RecordBatch]:
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        held, rows, size = [*held, batch], rows + len(batch), size + batch.nbytes
+        if rows >= groups * _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, rows, size = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _model_inputs() -> list[Column | str]:
     return [*(or_unknown(F.col(name)).alias(name) for name in CATEGORICAL), *NUMERIC]

@@ -11,7 +11,7 @@ from homeworth.functions.numbers import repeatable_sum
 from homeworth.models.model import Model
 from homeworth.models.shards import Labels, Shards
 from homeworth.operators.groups import group_number
-from homeworth.operators.preprocessing import SLOT_COLUMNS, Preprocessor, encode_features
+from homeworth.operators.preprocessing import Preprocessor, with_slots
 
 
 class TrainingSet:
@@ -41,9 +41,7 @@ class TrainingSet:
         """Built on first use, and shared by the learners that run side by side."""
         with self._lock:
             if self._shards is None:
-                is_encoded = set(SLOT_COLUMNS) <= set(self.rows.columns)
-                encoded = self.rows if is_encoded else encode_features(self.rows, self.preprocessors)
-                self._shards = Shards(encoded, self.labels)
+                self._shards = Shards(with_slots(self.rows, self.preprocessors), self.labels)
             return self._shards
 
     def __enter__(self) -> "TrainingSet":

@@ -12,7 +12,7 @@ from homeworth.operators.extraction import extract_cards, next_links
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_within
 from homeworth.schema import FIELDS
-from homeworth.session import checkpointed, ship_with_tasks
+from homeworth.session import checkpointed, materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -91,14 +91,17 @@ def _chains(crawls: pa.Array) -> pa.Array:
 
 
 def _walk_by_doubling(graph: DataFrame) -> DataFrame:
-    """Pointer jumping: each pass doubles both the known part of every chain and the reach of every link."""
-    reached = checkpointed(graph.where("is_start").select("page_id", F.lit(1).alias("step")))
-    jumps = checkpointed(graph.where(F.col("next_page_id").isNotNull()).select("page_id", "next_page_id"))
+    """Pointer jumping: each pass doubles both the known part of every chain and the reach of every link.
+
+    The steps are written as tables. A checkpoint would keep Spark's estimate of its size, which each pass squares.
+    """
+    reached = materialise(graph.where("is_start").select("page_id", F.lit(1).alias("step")))
+    jumps = materialise(graph.where(F.col("next_page_id").isNotNull()).select("page_id", "next_page_id"))
     reach = 1
     while not reached.where(F.col("step") == reach).isEmpty():
         further = reached.join(jumps, "page_id").select("next_page_id", F.col("step") + reach)
-        reached = checkpointed(reached.union(further).groupBy("page_id").agg(F.min("step").alias("step")))
+        reached = materialise(reached.union(further).groupBy("page_id").agg(F.min("step").alias("step")))
         onward = jumps.select(F.col("page_id").alias("via"), "next_page_id")
-        jumps = checkpointed(lookup(jumps.toDF("page_id", "via"), onward, ["via"], "inner").drop("via"))
+        jumps = materialise(lookup(jumps.toDF("page_id", "via"), onward, ["via"], "inner").drop("via"))
         reach *= 2
     return reached

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -25,6 +26,9 @@ from homeworth.sources.files import Location
 SLOT_COLUMNS = tuple(f"{feature}_slot" for feature in CATEGORICAL)
 SCALED_COLUMNS = tuple(f"{feature}_scaled" for feature in NUMERIC)
 
+# A model, which may have a weight per slot, is held in memory.
+MAX_MODEL_SLOTS = 5_000_000
+
 _CATEGORIES = pa.schema({"slot": pa.int32(), "feature": pa.string(), "category": pa.string()})
 SLOTS = pa.schema([*_CATEGORIES, *((name, pa.float64()) for name in ("fill_value", "mean", "scale"))])
 
@@ -99,10 +103,15 @@ class Preprocessor:
 
     @cached_property
     def model_slots(self) -> pa.Table:
-        """:meth:`slots` in memory, as a model holds them."""
-        if not self.in_memory:
+        """:meth:`slots` as a model holds them. Categories that are not in memory go by their slot's number."""
+        if self.in_memory:
+            return pa.concat_tables([self.categories, self._number_slots()], promote_options="default")
+        if self.first_number_slot > MAX_MODEL_SLOTS:
             raise ValueError(f"The categories are too many for a model: {self.block_sizes}. Clean them further.")
-        return pa.concat_tables([self.categories, self._number_slots()], promote_options="default")
+        slots = pa.array(np.arange(self.first_number_slot))
+        features = pa.concat_arrays([pa.repeat(feature, size) for feature, size in self.block_sizes.items()])
+        numbered = pa.table([slots, features, slots.cast(pa.string())], _CATEGORIES)
+        return pa.concat_tables([numbered, self._number_slots()], promote_options="default")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill the features in place and add ``*_slot`` (null for an unseen category) and ``*_scaled``."""
@@ -175,6 +184,19 @@ def encode_features(rows: DataFrame, preprocessors: Sequence[Preprocessor]) -> D
     return encoded.select(*rows.columns, *SLOT_COLUMNS).withColumns(scaled)
 
 
+def with_slots(rows: DataFrame, preprocessors: Sequence[Preprocessor]) -> DataFrame:
+    """:func:`encode_features`, unless ``rows`` are stored features that went through it already."""
+    return rows if set(SLOT_COLUMNS) <= set(rows.columns) else encode_features(rows, preprocessors)
+
+
+def model_inputs(rows: DataFrame, preprocessors: Sequence[Preprocessor]) -> DataFrame:
+    """``rows`` with their categories named as in :attr:`Preprocessor.model_slots`."""
+    if all(fitted.in_memory for fitted in preprocessors):
+        return rows
+    numbers = {feature: F.col(slot).cast("string") for feature, slot in zip(CATEGORICAL, SLOT_COLUMNS)}
+    return with_slots(rows, preprocessors).withColumns(numbers)
+
+
 def category_cells(rows: DataFrame, *keep: Column | str, features: Sequence[str] = CATEGORICAL) -> DataFrame:
     """One row per row and categorical feature: the ``keep`` columns, ``feature`` and ``category``."""
     return fill_categories(rows, features).unpivot(list(keep), list(features), "feature", "category")

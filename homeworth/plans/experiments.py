@@ -24,6 +24,7 @@ from homeworth.operators.features import (
 from homeworth.operators.groups import GROUP
 from homeworth.operators.imputation import fill_categories, priced
 from homeworth.operators.joins import fits_broadcast, lookup
+from homeworth.operators.preprocessing import model_inputs
 from homeworth.operators.splitting import split_at_random
 from homeworth.plans.logged import logged
 from homeworth.plans.train import TRIAL_SCHEMA, as_run, trial_rows
@@ -78,7 +79,7 @@ def search_boosting(
     longest = {str(depth): Boosting(rounds=max(rounds), depth=depth) for depth in depths}
     with TrainingSet(train_rows(inner), [preprocessor]) as training:
         predictors = {int(scorer.model.name): scorer.predictor for scorer in fit_models(training, longest)[0]}
-    errors = BroadcastModels(spark, predictors).round_errors(spread(holdout_rows(inner)))
+    errors = BroadcastModels(spark, predictors).round_errors(model_inputs(spread(holdout_rows(inner)), [preprocessor]))
     tried = {
         replace(longest[str(row.model_version)], rounds=row.tree): row
         for row in sorted(errors.where(F.col("tree").isin(*rounds)).collect(), key=lambda row: (row.tree, row[0]))

@@ -130,8 +130,8 @@ def read_metrics(spark: SparkSession, paths: FlowPaths) -> DataFrame:
 
 
 def _state_of(spark: SparkSession, stage: Stage) -> dict:
-    locations = [Location(spark, path) for path in (stage.source, *stage.outputs)]
-    return {"settings": stage.settings, "files": [found.exists() and found.fingerprint() for found in locations]}
+    files = [Location(spark, path).fingerprint() for path in (stage.source, *stage.outputs)]
+    return {"settings": stage.settings, "files": files}
 
 
 def _read_note(note: Location) -> dict | None:

@@ -1,6 +1,7 @@
 """A Parquet table that grows batch by batch and can be stopped at any moment."""
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -34,6 +35,8 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
         self._compact_after = compact_after
+        self._known: list[str] = []
+        self._lock = threading.Lock()
 
     def read(self) -> DataFrame:
         folders = self._live()
@@ -74,7 +77,11 @@ class BatchTable:
         (self._markers / folder).write_json({})
 
     def _finished(self) -> list[str]:
-        return sorted(path.rpartition("/")[2] for path in self._markers.glob("[0-9]*"))
+        """The complete folders in order. They are numbered without gaps, so only new ones need be looked for."""
+        with self._lock:
+            while found := self._markers.glob(f"{len(self._known):010d}-*" if self._known else "[0-9]*"):
+                self._known.extend(sorted(path.rpartition("/")[2] for path in found))
+            return list(self._known)
 
     def _live(self) -> list[str]:
         folders = self._finished()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import header_names, records_of
+from homeworth.functions.text import to_bigint_or_null
 from homeworth.session import computed_once
 from homeworth.sources.files import Location, listed_files
 from homeworth.sources.large_feeds import split_large_files
@@ -18,13 +19,16 @@ FILE_COLUMNS = ("file_id", "file_name")
 # A file up to this size is read as one value. A larger one is read line by line, by many tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# A file's id is the number that its name starts with, or that of a folder "file_id=..." around it.
+_FILE_ID = "/(?:file_id=|(?=[^/]*$))(-?[0-9]+)"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in or below ``folder``: ``file_id`` (the number its name starts with), name and ``path``.
+    """One row per file in or below ``folder``: ``file_id``, ``file_name``, ``path`` and ``content``.
 
-    The ``content`` is left out if the file ``is_large``. Spark skips files of no bytes; see :func:`empty_feed_files`.
+    The content is left out if the file ``is_large``. Spark skips files of no bytes; see :func:`empty_feed_files`.
     """
     return _described(_scan(spark, folder), folder)
 
@@ -67,7 +71,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _origin(spark: SparkSession, folder: str) -> list[Column | str]:
     return [
-        F.expr("try_cast(nullif(regexp_extract(path, '/(-?[0-9]+)[^/]*$', 1), '') AS bigint) AS file_id"),
+        to_bigint_or_null(F.regexp_extract("path", _FILE_ID, 1)).alias("file_id"),
         F.replace("path", F.lit(Location(spark, folder).uri + "/")).alias("file_name"),
         "path",
     ]

@@ -44,21 +44,27 @@ class Location:
         """The paths below this folder that match ``pattern``."""
         return [found.getPath().toString() for found in self._system.globStatus((self / pattern)._handle) or ()]
 
-    def first_file(self) -> str | None:
-        """The name of some data file at or below this path, skipping markers and hidden files as Spark does."""
+    def first_file(self) -> "Location | None":
+        """Some data file at or below this path, skipping markers and hidden files as Spark does."""
+        if not self.exists():
+            return None
+        if self.is_file():
+            return self
         entries = self._system.listStatusIterator(self._handle)
         while entries.hasNext():
-            entry = entries.next()
-            name = entry.getPath().getName()
-            if not name.startswith(("_", ".")) and (found := name if entry.isFile() else (self / name).first_file()):
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")) and (found := (self / name).first_file()):
                 return found
         return None
 
-    def fingerprint(self) -> str:
-        """Text that changes when files are added, removed or replaced here."""
+    def fingerprint(self) -> str | None:
+        """Text that changes when files are added here or removed, or when the table is written anew."""
+        # Object stores keep no times for folders, so the time of one file has to do.
+        if (first := self.first_file()) is None:
+            return None
         summary = self._system.getContentSummary(self._handle)
-        modified = self._system.getFileStatus(self._handle).getModificationTime()
-        return f"{self.uri} {summary.getFileCount()} {summary.getLength()} {modified}"
+        modified = self._system.getFileStatus(first._handle).getModificationTime()
+        return f"{summary.getFileCount()} {summary.getLength()} {first.uri} {modified}"
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends. An existing one is never adopted."""

@@ -17,12 +17,11 @@ def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     Rows of the last kind are identified by file name and record number.
     """
     location = Location(spark, path)
-    first_file = location.exists() and location.first_file()
-    if not first_file:
+    if (first_file := location.first_file()) is None:
         raise FileNotFoundError(f"There are no listings at {path}")
-    if not first_file.lower().endswith(".csv"):
+    if not first_file.path.lower().endswith(".csv"):
         listings = spark.read.parquet(path)
-    elif (location / SCHEMA_FILE).exists():
+    elif not location.is_file() and (location / SCHEMA_FILE).exists():
         listings = read_csv(spark, path)
     else:
         listings = accepted_records(feed_records(read_feed_files(spark, path))).drop("file_id")

@@ -114,6 +114,17 @@ def test_trees_do_not_depend_on_partitions_tasks_or_merge_order(prepared, monkey
     assert fit_model(labelled.repartition(7), preprocessor, name, SMALL_LEARNERS[name]).model == model
 
 
+def test_lost_shards_are_rebuilt_in_the_middle_of_a_fit(spark, prepared, monkeypatch):
+    model, total = fit_model(*prepared, "boosting", Boosting(rounds=50)).model, shards.Shards.total
+
+    def lose_the_cache_first(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(shards.Shards, "total", lose_the_cache_first)
+    assert fit_model(*prepared, "boosting", Boosting(rounds=50)).model == model
+
+
 @pytest.mark.parametrize("prices", [[5, 9], [7] * 30], ids=["one train row", "one price"])
 def test_degenerate_tables_are_fitted_exactly(spark, prices):
     listings = [{"listing_id": n, "scraped_at": at(0), "price": price, "size": n} for n, price in enumerate(prices)]
