@@ -22,8 +22,7 @@ def cells_of(record: Column) -> Column:
 
 
 def unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")).otherwise(cell)
 
 
 def header_names(record: Column) -> Column:

@@ -71,6 +71,11 @@ def cleaned(field: str) -> Column:
     return RULES[field](text) if field in RULES else text
 
 
+def without_missing_tokens(raw: DataFrame) -> DataFrame:
+    """Turn the missing-value tokens of the eight fields into nulls, and leave all other text as it is."""
+    return raw.withColumns({field: null_if_missing(F.col(field)) for field in FIELDS})
+
+
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Clean the eight fields. Other columns, and repeated ads, stay as they are."""
     require_columns(raw, FIELDS)

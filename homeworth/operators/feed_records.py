@@ -1,10 +1,9 @@
 """From the records of feed files to raw listings, rejects and a report per file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import cells_of, unquoted
-from homeworth.functions.text import null_if_missing
 from homeworth.schema import FIELDS
 from homeworth.session import computed_once
 from homeworth.sources.feeds import FILE_COLUMNS, split_records
@@ -28,13 +27,17 @@ def feed_records(files: DataFrame) -> DataFrame:
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
-    """The usable records as raw listings, bound by name. Short ones are padded; missing-value tokens become null."""
-    cells = [f"get(cells, int(array_position(names, '{field}')) - 1) AS {field}" for field in FIELDS]
+    """The usable records as raw listings, bound by name. Short ones are padded with nulls."""
+
+    def cell(field: Column) -> Column:
+        return F.get("cells", F.array_position("names", field).cast("int") - 1)
+
+    # An expression per field would, together with cleaning, generate a method too long for the JVM to compile.
+    in_order = F.transform(F.transform(F.lit(list(FIELDS)), cell), unquoted)
     return (
         records.where("record_number > 0 AND reason IS NULL")
-        .selectExpr(*FILE_COLUMNS, "record_number", *cells)
-        .withColumns({field: unquoted(F.col(field)) for field in FIELDS})
-        .withColumns({field: null_if_missing(F.col(field)) for field in FIELDS})
+        .withColumn("fields", in_order)
+        .selectExpr(*FILE_COLUMNS, "record_number", *[f"fields[{at}] AS {field}" for at, field in enumerate(FIELDS)])
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeworth.operators.cleaning import clean_listings
+from homeworth.operators.cleaning import clean_listings, without_missing_tokens
 from homeworth.operators.feed_records import accepted_records, feed_records, file_report, rejected_records
 from homeworth.operators.joins import lookup
 from homeworth.plans.logged import logged, report_types
@@ -28,7 +28,7 @@ def clean_table(spark: SparkSession, raw_path: str, clean_path: str, csv_path: s
 @logged
 def load_feeds(spark: SparkSession, folder: str, raw_path: str, rejects_path: str) -> DataFrame:
     """Replace the raw table with the records of a folder of CSV feeds; what cannot be used is set aside."""
-    return _take_in(spark, folder, raw_path, rejects_path, lambda raw: raw)
+    return _take_in(spark, folder, raw_path, rejects_path, without_missing_tokens)
 
 
 @logged

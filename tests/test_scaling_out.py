@@ -1,5 +1,9 @@
 """The routes that only large or skewed data take, and the shapes of the plans."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from homeworth.operators import joins, ranking
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
 from homeworth.operators.features import prepare_features
+from homeworth.operators.feed_records import accepted_records, feed_records
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_rows, number_within, top_per_group
 from homeworth.queries.features import cap_outliers
@@ -77,6 +82,13 @@ def test_cleaning_stays_in_the_jvm_and_needs_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_loading_and_cleaning_feeds_generates_code_that_the_jvm_will_compile(spark, small_dir):
+    clean = clean_listings(accepted_records(feed_records(read_table(spark, small_dir, "feed_files"))))
+    with redirect_stdout(StringIO()) as explained:
+        clean.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained.getvalue()))) < 8_000
+
+
 def test_a_page_is_parsed_once_and_never_shuffled(spark):
     pages = spark.range(100).selectExpr("id AS page_id", "200 AS http_status", "string(id) AS html")
     plan = physical_plan(extract_cards(pages))
