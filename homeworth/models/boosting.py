@@ -63,7 +63,7 @@ class Boosting:
             rounds = min(block_rounds, self.rounds - done)
             so_far = [_ensemble(own) if own else None for own in distinct]
             proposers = [np.roll(own, -block * _PROPOSERS)[:_PROPOSERS] for own in turns]
-            proposed = shards.each(proposers, partial(_propose, so_far, rounds, self.rate, self.depth))
+            proposed = shards.each(proposers, partial(_propose, so_far, block_rounds, self.rate, self.depth))
             candidates = [Trees.chain(own) for own in proposed]
             choose = partial(_choose, [own.leaf_counts for own in candidates], rounds, self.rate)
             for group, chosen in enumerate(shards.total(partial(_tally, so_far, candidates), choose)):

@@ -23,7 +23,10 @@ def extract_feed(spark: SparkSession, pages_path: str, feed_path: str) -> DataFr
 
 @logged
 def replay_crawls(spark: SparkSession, crawls_path: str, pages_path: str, feeds_path: str) -> DataFrame:
-    """Write each crawl's cards, in the order in which it met them, as a CSV feed that replaces its earlier one."""
+    """Write each crawl's cards, in the order in which it met them, as a CSV feed that replaces its earlier one.
+
+    The feeds of crawls that yield no card are left alone.
+    """
     for source in (crawls_path, pages_path):
         require_apart(spark, source, feeds_path)
     items = crawl_feeds(read_as(spark, crawls_path, "crawls"), read_as(spark, pages_path, "result_pages"))

@@ -27,6 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark would otherwise look at each file that a stream has found in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python line of every column expression makes building a plan several times slower.
@@ -53,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="homeworth-"))
+            context.setCheckpointDir(configured or _scratch_root(spark, f"file:{tempfile.gettempdir()}").path)
         return configured or context.getCheckpointDir()
 
 

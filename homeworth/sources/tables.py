@@ -37,7 +37,7 @@ def stream_as(spark: SparkSession, path: str, table: str, files_per_batch: int |
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` in place of the earlier output at ``path`` and return the stored table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

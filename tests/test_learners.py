@@ -114,6 +114,11 @@ def test_trees_do_not_depend_on_partitions_tasks_or_merge_order(prepared, monkey
     assert fit_model(labelled.repartition(7), preprocessor, name, SMALL_LEARNERS[name]).model == model
 
 
+def test_a_shorter_boosted_model_is_the_start_of_a_longer_one(prepared):
+    short, long = (rows_of(fit_model(*prepared, "boosting", Boosting(rounds=count)).model.nodes) for count in (45, 70))
+    assert short == [node for node in long if node["tree"] <= 45]
+
+
 def test_lost_shards_are_rebuilt_in_the_middle_of_a_fit(spark, prepared, monkeypatch):
     model, total = fit_model(*prepared, "boosting", Boosting(rounds=50)).model, shards.Shards.total
 
