@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homeworth.operators.groups import GROUP, group_number, per_group
 from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
 from homeworth.schema import row_key
-from homeworth.session import ship_with_tasks
+from homeworth.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -60,7 +60,7 @@ class Shards:
     """The encoded rows as cached shards.
 
     A row's shard and its place in it follow from a hash of its key, so a model does not depend on how the
-    table was partitioned. Passes keep no state on executors: a lost shard is rebuilt from the table.
+    table was partitioned. Passes keep no state on executors: a lost shard is read again from a checkpoint.
     """
 
     def __init__(self, encoded: DataFrame, labels: Sequence[Labels]):
@@ -68,10 +68,10 @@ class Shards:
         self._tasks = min(sum(counts), cores * math.ceil(sum(counts) / SHARDS_PER_TASK / cores))
         self._parts = [min(count, self._tasks) for count in counts]
         self._units = [_rounding_unit(own) for own in labels]
-        self._all = self._searched = _packed(encoded, labels, counts, self._tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        self._all = self._searched = _kept(_packed(encoded, labels, counts, self._tasks))
         if max(counts) > SEARCHED_SHARDS:
             first = self._all.where(F.col("part") < SEARCHED_SHARDS)
-            self._searched = first.repartitionById(min(cores, SEARCHED_SHARDS), "part").persist()
+            self._searched = _kept(first.repartitionById(min(cores, SEARCHED_SHARDS), "part"))
         self.searchable = [[] for _ in labels]
         for group, number in sorted(self._searched.select(GROUP, "part").collect()):
             self.searchable[group].append(number)
@@ -125,6 +125,10 @@ class Shards:
         self._all.unpersist()
 
 
+def _kept(shards: DataFrame) -> DataFrame:
+    return checkpointed(shards).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _shard_count(rows: int) -> int:
     return max(MIN_SHARDS, min(4 * rows // SHARD_ROWS, 2 * MIN_SHARDS), math.ceil(rows / SHARD_ROWS))
 
@@ -135,12 +139,14 @@ def _rounding_unit(labels: Labels) -> float:
 
 
 def _packed(encoded: DataFrame, labels: Sequence[Labels], counts: Sequence[int], tasks: int) -> DataFrame:
+    """A row per shard. An input is kept as its distinct values and a code per listing: about 17 bytes a listing."""
     means, inputs = [own.mean for own in labels], (*SLOT_COLUMNS, *SCALED_COLUMNS)
 
     def pack(rows: pa.Table) -> pa.Table:
         rows, group, number = rows.sort_by("position"), rows[GROUP][0].as_py(), rows["part"][0].as_py()
-        matrix = np.array([rows[name].fill_null(-1).to_numpy() for name in inputs], np.float64)
-        return pa.Table.from_batches([_pack(group, number, (matrix, rows["label"].to_numpy() - means[group]))])
+        coded = [np.unique(rows[name].fill_null(-1).to_numpy(), return_inverse=True) for name in inputs]
+        columns = [(values, codes.astype(np.min_scalar_type(len(values)))) for values, codes in coded]
+        return pa.Table.from_batches([_pack(group, number, (columns, rows["label"].to_numpy() - means[group]))])
 
     position = F.xxhash64(F.lit("shard"), *row_key(encoded))
     number = F.pmod(position, per_group(counts, "int")).cast("int")
@@ -158,7 +164,9 @@ def _pack(group: int, part: int, value: object) -> pa.RecordBatch:
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         for group, number, packed in zip(*batch.columns):
-            yield Shard(group.as_py(), number.as_py(), *pickle.loads(packed.as_buffer()))
+            columns, deviations = pickle.loads(packed.as_buffer())
+            inputs = np.array([values.take(codes) for values, codes in columns], np.float64)
+            yield Shard(group.as_py(), number.as_py(), inputs, deviations)
 
 
 def _add_up(partials: Iterable[Totals]) -> Totals:

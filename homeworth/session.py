@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark would otherwise look at each file that a stream has found in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A training run generates more classes than Spark keeps by default, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -119,7 +119,7 @@ def test_a_shorter_boosted_model_is_the_start_of_a_longer_one(prepared):
     assert short == [node for node in long if node["tree"] <= 45]
 
 
-def test_lost_shards_are_rebuilt_in_the_middle_of_a_fit(spark, prepared, monkeypatch):
+def test_lost_shards_are_recovered_in_the_middle_of_a_fit(spark, prepared, monkeypatch):
     model, total = fit_model(*prepared, "boosting", Boosting(rounds=50)).model, shards.Shards.total
 
     def lose_the_cache_first(*arguments):
