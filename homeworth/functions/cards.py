@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from homeworth.functions.layouts import Element, Field, Layout
 from homeworth.functions.markup import decode_text, read_tag, split_markup, tag_name
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import FIELDS
-from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from homeworth.session import ship_with_tasks
+from homeworth.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homeworth.session import ship_with_tasks
+from homeworth.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -24,7 +24,7 @@ from homeworth.models.model import Model
 from homeworth.models.shards import MIN_SHARDS, Shard, Totals
 from homeworth.models.training_set import TrainingSet
 from homeworth.models.trees import Trees
-from homeworth.session import ship_with_tasks
+from homeworth.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

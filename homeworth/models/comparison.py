@@ -15,7 +15,8 @@ from homeworth.models.training_set import Learner, TrainingSet
 from homeworth.operators.features import holdout_rows, train_rows
 from homeworth.operators.metrics import error_metrics
 from homeworth.operators.preprocessing import Preprocessor, model_inputs
-from homeworth.session import side_by_side, spread
+from homeworth.runtime.frames import spread
+from homeworth.runtime.tasks import side_by_side
 
 Catalogue = Mapping[str, Learner]
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
-from homeworth.session import ship_with_tasks
+from homeworth.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from homeworth.functions.text import or_unknown
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics
+from homeworth.runtime.scratch import materialise
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC
-from homeworth.session import materialise
 
 
 class JoinedModels:

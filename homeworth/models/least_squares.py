@@ -18,8 +18,8 @@ from homeworth.models.model import WEIGHTS, Model
 from homeworth.models.training_set import TrainingSet
 from homeworth.operators.groups import GROUP, group_number
 from homeworth.operators.preprocessing import fill_features, model_inputs
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

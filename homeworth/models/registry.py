@@ -15,8 +15,9 @@ from homeworth.models.scoring import BroadcastModels
 from homeworth.models.tracking import Run, as_params, summarise_comparisons
 from homeworth.operators.joins import table_bytes
 from homeworth.operators.ranking import number_rows
+from homeworth.runtime.frames import small_table
+from homeworth.runtime.tasks import side_by_side
 from homeworth.schema import PARAMS_TYPE
-from homeworth.session import side_by_side, small_table
 from homeworth.sources.batches import BatchTable
 from homeworth.sources.files import Location
 from homeworth.sources.tables import read_as, read_table

@@ -15,8 +15,8 @@ from homeworth.functions.numbers import repeatable_sum
 from homeworth.functions.text import or_unknown
 from homeworth.models.predictor import Predictor
 from homeworth.operators.groups import GROUP, group_number
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from homeworth.operators.groups import GROUP, group_number, per_group
 from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
+from homeworth.runtime.scratch import checkpointed
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import row_key
-from homeworth.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 

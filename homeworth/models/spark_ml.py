@@ -15,8 +15,8 @@ from homeworth.models.model import NODES, Model
 from homeworth.models.training_set import TrainingSet
 from homeworth.operators.groups import group_number
 from homeworth.operators.preprocessing import Preprocessor
+from homeworth.runtime.scratch import materialise, scratch_path
 from homeworth.schema import FEATURES
-from homeworth.session import materialise, scratch_path
 
 
 @dataclass(frozen=True)

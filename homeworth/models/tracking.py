@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
+from homeworth.runtime.frames import small_table
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import PARAMS_TYPE
-from homeworth.session import checkpointed, small_table
 from homeworth.sources.batches import BatchTable
 
 METRICS = ("mae", "rmse", "r2")

@@ -11,8 +11,8 @@ from functools import cached_property
 
 import numpy as np
 
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL
-from homeworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -10,8 +10,8 @@ from homeworth.functions.layouts import LAYOUTS, Layout
 from homeworth.functions.markup import link_target
 from homeworth.functions.text import null_if_empty, strip_unicode
 from homeworth.functions.urls import resolve_url
+from homeworth.runtime.frames import spread
 from homeworth.schema import FIELDS
-from homeworth.session import spread
 
 
 def fetch_succeeded() -> Column:

@@ -13,8 +13,8 @@ from homeworth.operators.imputation import priced
 from homeworth.operators.outliers import Quartiles, capped, quartiles, quartiles_per_group
 from homeworth.operators.preprocessing import NumberRule, Preprocessor, Rules, fit_preprocessors
 from homeworth.operators.splitting import SEED, TEST_SHARE, deal_folds, split_at_random, split_by_time
+from homeworth.runtime.tasks import together
 from homeworth.schema import FEATURES, FIELDS, NUMBER_FIELDS, NUMERIC, require_columns, row_key
-from homeworth.session import together
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import cells_of, unquoted
+from homeworth.runtime.frames import computed_once
 from homeworth.schema import FIELDS
-from homeworth.session import computed_once
 from homeworth.sources.feeds import FILE_COLUMNS, split_records
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from homeworth.session import checkpointed
+from homeworth.runtime.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 

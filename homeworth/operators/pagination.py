@@ -11,8 +11,9 @@ from homeworth.functions.urls import is_on_site
 from homeworth.operators.extraction import extract_cards, next_links
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_within
+from homeworth.runtime.scratch import checkpointed, materialise
+from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import FIELDS
-from homeworth.session import checkpointed, materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 

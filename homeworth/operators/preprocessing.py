@@ -19,8 +19,9 @@ from homeworth.operators.groups import GROUP, group_number, per_group
 from homeworth.operators.imputation import fill_categories, medians
 from homeworth.operators.joins import fits_broadcast, lookup
 from homeworth.operators.ranking import number_within
+from homeworth.runtime.scratch import checkpointed
+from homeworth.runtime.tasks import together
 from homeworth.schema import CATEGORICAL, NUMERIC
-from homeworth.session import checkpointed, together
 from homeworth.sources.files import Location
 
 SLOT_COLUMNS = tuple(f"{feature}_slot" for feature in CATEGORICAL)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.operators.joins import lookup
-from homeworth.session import checkpointed, materialise
+from homeworth.runtime.scratch import checkpointed, materialise
 
 # The largest group that one task is left to sort.
 WINDOW_ROWS = 100_000

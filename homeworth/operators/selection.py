@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import magnitude_bucket
 from homeworth.operators.groups import GROUP, group_number
-from homeworth.session import small_table
+from homeworth.runtime.frames import small_table
 
 _REFINEMENT_BITS = 12
 _RANGE_SCHEMA = f"{GROUP} int, name string, start bigint, end bigint, shift int"

@@ -9,7 +9,8 @@ from homeworth.operators.cleaning import clean_listings, without_missing_tokens
 from homeworth.operators.feed_records import accepted_records, feed_records, file_report, rejected_records
 from homeworth.operators.joins import lookup
 from homeworth.plans.logged import logged, report_types
-from homeworth.session import spread, together
+from homeworth.runtime.frames import spread
+from homeworth.runtime.tasks import together
 from homeworth.sources.csv_tables import write_csv
 from homeworth.sources.feeds import FILE_COLUMNS, empty_feed_files, read_feed_files
 from homeworth.sources.files import require_apart

@@ -28,8 +28,10 @@ from homeworth.operators.preprocessing import model_inputs
 from homeworth.operators.splitting import split_at_random
 from homeworth.plans.logged import logged
 from homeworth.plans.train import TRIAL_SCHEMA, as_run, trial_rows
+from homeworth.runtime.frames import small_table, spread
+from homeworth.runtime.scratch import checkpointed, scratch_path
+from homeworth.runtime.tasks import side_by_side
 from homeworth.schema import FIELDS, row_key
-from homeworth.session import checkpointed, scratch_path, side_by_side, small_table, spread
 from homeworth.sources.tables import replace_table
 
 MIN_SEGMENT_ROWS = 100

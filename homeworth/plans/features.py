@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.operators.features import FeatureOptions, prepare_features
 from homeworth.plans.logged import logged
-from homeworth.session import spread
+from homeworth.runtime.frames import spread
 from homeworth.sources.files import require_apart
 from homeworth.sources.listings import read_clean_listings
 from homeworth.sources.tables import replace_table, save_schema, saved_schema

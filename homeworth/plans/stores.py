@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from homeworth.operators.extraction import fetch_succeeded
 from homeworth.operators.joins import lookup
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import FIELDS, RAW_FIELDS
-from homeworth.session import checkpointed
 from homeworth.sources.batches import BatchTable
 
 SEARCH = ("base_url", "region_id", "location_ids")

@@ -15,8 +15,9 @@ from homeworth.operators.preprocessing import Preprocessor
 from homeworth.operators.splitting import SEED, random_order
 from homeworth.plans.features import read_features
 from homeworth.plans.logged import logged, logger
+from homeworth.runtime.frames import small_table, spread
+from homeworth.runtime.tasks import side_by_side, together
 from homeworth.schema import FEATURES, row_key
-from homeworth.session import side_by_side, small_table, spread, together
 from homeworth.sources.files import Location, require_apart
 
 RUN_EXAMPLES = 2

@@ -11,8 +11,9 @@ from homeworth.reports.data_quality import (
     estimate_distinct_values,
     suspect_numbers,
 )
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import scratch_path
 from homeworth.schema import FIELDS
-from homeworth.session import scratch_path, spread
 from homeworth.sources.listings import read_clean_listings
 from homeworth.sources.tables import read_table, replace_table, table_path
 

@@ -12,8 +12,8 @@ from homeworth.operators.splitting import SEED, TEST_SHARE, split_at_random
 from homeworth.plans.features import build_features
 from homeworth.reports.distributions import count_outliers, describe_columns, estimate_fences
 from homeworth.reports.drift import monthly_drift, new_categories
+from homeworth.runtime.scratch import scratch_path
 from homeworth.schema import CATEGORICAL, FEATURES, NUMBER_FIELDS, NUMERIC
-from homeworth.session import scratch_path
 from homeworth.sources.tables import read_table, table_path
 
 _FILLED_CATEGORIES = ", ".join(f"coalesce(nullif({name}, ''), 'Unknown') AS {name}" for name in CATEGORICAL)

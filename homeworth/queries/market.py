@@ -7,7 +7,7 @@ from homeworth.queries.cleaning import CLEAN_LISTINGS_SQL
 from homeworth.queries.features import LABELLED_LISTINGS_SQL, PRICED_LISTINGS_SQL
 from homeworth.reports.market import estimate_price_ranges, price_summary, price_trend, size_lines
 from homeworth.reports.valuation import price_index
-from homeworth.session import spread
+from homeworth.runtime.frames import spread
 from homeworth.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from homeworth.operators.pagination import follow_links
 from homeworth.plans.extract import backfill_clean_table, extract_feed, replay_crawls
 from homeworth.plans.stores import PageStore, backfill
 from homeworth.reports.data_quality import field_coverage
-from homeworth.session import scratch_path
+from homeworth.runtime.scratch import scratch_path
 from homeworth.sources.tables import read_table, table_path
 
 

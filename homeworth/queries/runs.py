@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.plans.track import register_best_models, track_runs
 from homeworth.reports.runs import leaderboard, segment_errors, summary_of, worst_predictions
-from homeworth.session import scratch_path
+from homeworth.runtime.scratch import scratch_path
 from homeworth.sources.tables import read_table, table_path
 
 USABLE_PREDICTIONS_SQL = """

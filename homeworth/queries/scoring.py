@@ -9,8 +9,9 @@ from homeworth.queries.features import DISTINCT_REQUESTS_SQL, LABELLED_LISTINGS_
 from homeworth.reports.market import bargains
 from homeworth.reports.valuation import price_ranges
 from homeworth.reports.versions import learning_curves, version_errors
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import scratch_path
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC
-from homeworth.session import scratch_path, spread
 from homeworth.sources.tables import read_table
 
 _LATEST_VERSION_SQL = "(SELECT max(model_version) FROM model_versions)"

@@ -6,8 +6,9 @@ from homeworth.models.registry import RegisteredModels
 from homeworth.queries.cleaning import TIMED_CLEAN_LISTINGS_SQL
 from homeworth.queries.features import PREPROCESSOR_SLOTS_SQL, PRICED_LISTINGS_SQL
 from homeworth.queries.runs import ERROR_METRICS_SQL, USABLE_PREDICTIONS_SQL
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import scratch_path
 from homeworth.schema import CATEGORICAL, CLEAN_FIELDS, FEATURES, NUMERIC, RAW_FIELDS
-from homeworth.session import scratch_path, spread
 from homeworth.sources.tables import read_table, stream_as, table_path
 from homeworth.streaming.ingest import RequestPricer, start_cleaning, start_extraction
 from homeworth.streaming.monitors import CrawlHealth, DailyPrices, ModelErrors, Monitor, PreprocessorState

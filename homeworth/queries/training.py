@@ -13,7 +13,8 @@ from homeworth.plans.score import score_requests
 from homeworth.plans.train import fit_one_model, train_and_select
 from homeworth.reports.backtest import backtest_by_month
 from homeworth.reports.importance import permutation_importance
-from homeworth.session import scratch_path, spread
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import scratch_path
 from homeworth.sources.tables import read_table, table_path
 
 

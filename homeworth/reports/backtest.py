@@ -17,8 +17,9 @@ from homeworth.operators.imputation import fill_categories, priced
 from homeworth.operators.joins import fits_broadcast, lookup
 from homeworth.operators.outliers import QUARTILE_SHARES, fences
 from homeworth.operators.quantiles import count_values, quantiles_by_key
+from homeworth.runtime.frames import small_table, spread
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import CATEGORICAL, FIELDS, NUMBER_FIELDS, NUMERIC
-from homeworth.session import checkpointed, small_table, spread
 
 _RULE_SCHEMA = "tested date, lower double, upper double, " + ", ".join(f"{name}_fill double" for name in NUMERIC)
 

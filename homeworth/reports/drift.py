@@ -9,8 +9,8 @@ from homeworth.operators.imputation import priced
 from homeworth.operators.joins import lookup
 from homeworth.operators.preprocessing import category_cells
 from homeworth.operators.repeats import distinct_requests
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import NUMERIC
-from homeworth.session import checkpointed
 
 
 def new_categories(listings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from homeworth.models.scorer import Scorer
 from homeworth.operators.metrics import error_metrics
 from homeworth.operators.ranking import number_rows
 from homeworth.operators.splitting import SEED, random_order
+from homeworth.runtime.frames import small_table
+from homeworth.runtime.tasks import side_by_side
 from homeworth.schema import FEATURES, row_key
-from homeworth.session import side_by_side, small_table
 
 _UNCHANGED = ""
 _SCHEMA = "feature string, test_rows bigint, base_mae double, shuffled_mae double, importance double, place int"

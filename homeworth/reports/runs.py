@@ -9,7 +9,7 @@ from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import usable_predictions
 from homeworth.operators.preprocessing import category_cells
 from homeworth.operators.ranking import number_within, top_per_group
-from homeworth.session import checkpointed
+from homeworth.runtime.scratch import checkpointed
 
 
 def segment_errors(

@@ -12,8 +12,9 @@ from homeworth.operators.joins import lookup
 from homeworth.operators.outliers import with_label
 from homeworth.operators.quantiles import count_values, quantiles_by_key
 from homeworth.operators.repeats import distinct_requests
+from homeworth.runtime.frames import small_table, spread
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import NUMERIC
-from homeworth.session import checkpointed, small_table, spread
 
 # A property type with fewer priced ads than this takes the range of all ads.
 MIN_RANGE_LISTINGS = 100

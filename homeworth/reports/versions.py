@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from homeworth.models.registry import RegisteredModels
 from homeworth.operators.metrics import error_metrics
 from homeworth.operators.outliers import with_label
-from homeworth.session import checkpointed, spread, together
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import checkpointed
+from homeworth.runtime.tasks import together
 
 
 def version_errors(listings: DataFrame, models: RegisteredModels) -> DataFrame:

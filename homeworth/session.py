@@ -1,25 +1,8 @@
-"""Session settings, the shared scratch folder, and control over when and where rows are computed."""
+"""A Spark session with settings that suit the jobs."""
 
-import sys
-import tempfile
-import threading
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from operator import call
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from homeworth.sources.files import Location
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,93 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-_folder_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The jobs also run on any session the caller brings."""
     builder = SparkSession.builder.appName("homeworth").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    with _folder_lock:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or _scratch_root(spark, f"file:{tempfile.gettempdir()}").path)
-        return configured or context.getCheckpointDir()
-
-
-@cache
-def _scratch_root(spark: SparkSession, parent: str) -> Location:
-    root = Location(spark, parent) / f"homeworth-{uuid.uuid4().hex}"
-    root.create_temporary_folder()
-    return root
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return (_scratch_root(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex[:12]}").path
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """:func:`materialise` for narrow results that are read whole: quicker to store, but not compressed."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in such a way that the optimiser cannot copy their expressions into later filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
-
-
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows held in memory. Going through Arrow spares the Python tasks of a plain list."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that would leave half of them idle. Large inputs pass without a shuffle.
-
-    A stream has no splits to count; it is judged by ``like``, the same data read as a table.
-    """
-    cores, sample = rows.sparkSession.sparkContext.defaultParallelism, rows if like is None else like
-    if sample.isStreaming or 2 * sample.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
-
-
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
-    """Map ``work`` over ``items`` so that the Spark jobs of several items share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
-
-
-def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """The outcomes of independent steps, run :func:`side_by_side`."""
-    return side_by_side(spark, call, steps)
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need not have the library installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeworth.session import small_table
+from homeworth.runtime.frames import small_table
 from homeworth.sources.files import Location
 
 Merge = Callable[[DataFrame], DataFrame]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import header_names, records_of
 from homeworth.functions.text import to_bigint_or_null
-from homeworth.session import computed_once
+from homeworth.runtime.frames import computed_once
 from homeworth.sources.files import Location, listed_files
 from homeworth.sources.large_feeds import split_large_files
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import header_names
 from homeworth.operators.joins import lookup
-from homeworth.session import checkpointed, materialise
+from homeworth.runtime.scratch import checkpointed, materialise
 
 # A quote that stays open for more lines than this is a stray one. Those lines are then taken one by one.
 MAX_RECORD_LINES = 10_000

@@ -10,8 +10,8 @@ from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
 from homeworth.operators.feed_records import accepted_records, feed_records, rejected_records
 from homeworth.operators.repeats import once_each
+from homeworth.runtime.tasks import together
 from homeworth.schema import CLEAN_FIELDS
-from homeworth.session import together
 from homeworth.sources.batches import BatchTable
 from homeworth.sources.feeds import empty_feed_files, stream_feed_files
 from homeworth.streaming.sinks import add_batch, append_to, for_each_batch

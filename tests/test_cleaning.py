@@ -9,8 +9,8 @@ from homeworth.operators.cleaning import clean_listings
 from homeworth.plans.clean import clean_table
 from homeworth.queries.cleaning import approx_distinct_values
 from homeworth.reports.data_quality import suspect_numbers
+from homeworth.runtime.frames import small_table
 from homeworth.schema import FIELDS
-from homeworth.session import small_table
 from homeworth.sources.listings import read_clean_listings
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, store, stored_rows, table

@@ -13,8 +13,8 @@ from homeworth.operators.extraction import extract_cards, next_links, salvage_ca
 from homeworth.plans.extract import extract_feed
 from homeworth.queries import pages as queries
 from homeworth.queries.streams import stream_extract_listings
+from homeworth.runtime.frames import small_table
 from homeworth.schema import FIELDS
-from homeworth.session import small_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, store, stored_rows, table
 

@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from homeworth.operators.feed_records import accepted_records, feed_records
 from homeworth.operators.joins import lookup
 from homeworth.operators.ranking import number_rows, number_within, top_per_group
 from homeworth.queries.features import cap_outliers
-from homeworth.session import SHARED_FOLDER_SETTING, checkpointed, materialise, spread
+from homeworth.runtime.frames import spread
+from homeworth.runtime.scratch import SHARED_FOLDER_SETTING, checkpointed, materialise, shared_folder
 from homeworth.sources.tables import read_table
 from tests.helpers import physical_plan
 
@@ -111,3 +113,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared in path for path in materialise(spark.range(3)).inputFiles())
     assert "Range" not in physical_plan(checkpointed(spark.range(3)))
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(cluster)

@@ -15,7 +15,7 @@ from homeworth.queries.features import approx_outlier_fences
 from homeworth.queries.market import approx_district_quantiles
 from homeworth.reports.distributions import describe_columns
 from homeworth.reports.market import size_lines
-from homeworth.session import small_table
+from homeworth.runtime.frames import small_table
 from tests.helpers import assert_same_rows, rows_of, stored_rows, table
 
 WHOLE_NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3) | st.integers(10**18, 10**18 + 5)
