@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees in a handful of passes over the data.
 
 The usual distributed learner makes one pass per level of every tree: a thousand for 200 trees of depth 5.
-Here a whole block of rounds takes one:
+Here a whole block of trees takes two steps, of which only the second is a pass over all rows:
 
 1. A few shards, other ones for every block, each boost some trees on their own rows. These are the candidates.
 2. Every shard counts its rows in each pair of candidate leaves and sums its residuals in each leaf.

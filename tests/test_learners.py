@@ -14,7 +14,9 @@ from homeworth.models.shards import Shard
 from homeworth.models.spark_ml import SparkMlTrees, as_model, spark_ml_catalogue
 from homeworth.models.trees import CATEGORY_ROWS, LEAF
 from homeworth.operators.features import FeatureOptions, prepare_features, train_rows
+from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
 from homeworth.queries import training
+from homeworth.sources.tables import read_table
 from tests.helpers import at, invented_listings, rows_of, table
 
 SMALL_LEARNERS = {"linear": Linear(), "forest": Forest(trees=10), "boosting": Boosting(rounds=50)}
@@ -114,6 +116,19 @@ def test_trees_do_not_depend_on_partitions_tasks_or_merge_order(prepared, monkey
     assert fit_model(labelled.repartition(7), preprocessor, name, SMALL_LEARNERS[name]).model == model
 
 
+def test_searching_in_shards_is_nearly_as_good_as_searching_all_rows(spark, medium_dir):
+    labelled, preprocessor = prepare_features(read_table(spark, medium_dir, "typed_listings"))
+    ((trial,),) = compare_models(labelled, [preprocessor], {"boosting": CATALOGUE["boosting"]})
+    rows = preprocessor.encode(labelled).toPandas()
+    inputs = np.array([rows[name].fillna(-1) for name in (*SLOT_COLUMNS, *SCALED_COLUMNS)], float)
+    is_train, labels = (rows["split"] == "train").to_numpy(), rows["label"].to_numpy()
+    grower, residuals = TreeGrower(inputs[:, is_train]), labels - labels[is_train].mean()
+    for _ in range(200):
+        (leaves,) = grower.grow(residuals[is_train], 3).leaves(inputs)
+        residuals -= 0.1 * (np.bincount(leaves[is_train], residuals[is_train]) / np.bincount(leaves[is_train]))[leaves]
+    assert trial.mae < 1.05 * np.abs(residuals[~is_train]).mean()
+
+
 def test_a_shorter_boosted_model_is_the_start_of_a_longer_one(prepared):
     short, long = (rows_of(fit_model(*prepared, "boosting", Boosting(rounds=count)).model.nodes) for count in (45, 70))
     assert short == [node for node in long if node["tree"] <= 45]
