@@ -73,6 +73,7 @@ class TreeGrower:
         is_number = self._rows.take(split) >= CATEGORY_ROWS
         right = np.where(is_number, np.cumsum(right) - (inputs * (np.cumsum(sizes) - sizes)).take(node), right) % size
         total = np.where(is_number, np.cumsum(total), total)
+        # The fall in squared error when ``right`` of a node's rows, whose targets add up to ``total``, are split off.
         scores = np.square(total) * size / np.where(right > 0, right * (size - right), np.inf)
         gains, best = np.zeros(width), np.full(width, len(self._rows) - 1)
         np.maximum.at(gains, node, scores)
@@ -81,6 +82,7 @@ class TreeGrower:
         return best, gains
 
     def _goes_right(self, codes: np.ndarray, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Whether each listing is in the bin of its node's split or, for a number, in a bin of higher values."""
         rows = self._rows[best]
         code = codes.take(((rows - CATEGORY_ROWS) % len(codes) * len(nodes)).take(nodes) + np.arange(len(nodes)))
         return (code <= best.take(nodes)) & (code >= np.where(rows < CATEGORY_ROWS, best, 0).take(nodes))

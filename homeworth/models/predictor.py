@@ -30,7 +30,9 @@ class Predictor:
         weights = {feature: defaultdict(float) for feature in CATEGORICAL}
         codes = {feature: {} for feature in CATEGORICAL}
         places = {}
-        for slot in slots.sort_by("slot").to_pylist():
+        # Trees test few of the categories, and the others need not travel to the executors.
+        matters = pc.or_(slots["weight"].is_valid(), pc.is_in(slots["slot"], nodes["slot"].unique()))
+        for slot in slots.filter(matters).sort_by("slot").to_pylist():
             feature, category = slot["feature"], slot["category"]
             if category is not None and feature in CATEGORICAL:
                 weights[feature][category] += slot["weight"] or 0.0
