@@ -1,7 +1,5 @@
 """Referring to documents by their id, and bringing decisions about them back to their rows."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +22,6 @@ def identified(documents: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
-def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    """Compute a costly ``value`` once and add the columns derived from it, in place of any with the same names."""
-    name = unused_name(rows)
-    return rows.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
-
-
 def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 

@@ -1,11 +1,18 @@
 """The operators as functions of ``(spark, data_dir)``, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.llm.decontamination import mark_contaminated
 from homeworth.llm.documents import text_or_empty
 from homeworth.llm.exact_dedup import mark_exact_copies
+from homeworth.llm.html_extraction import extract_main_text
+from homeworth.llm.jaccard_join import Similarity, jaccard_join
+from homeworth.llm.line_dedup import drop_repeated_lines
 from homeworth.llm.mixing import mix_sources, repeating_weights
+from homeworth.llm.pii import find_personal_data
+from homeworth.llm.pii_patterns import CERTAIN_KINDS
+from homeworth.llm.quality import KEEP_SCORE, train_quality_classifier
 from homeworth.llm.sharding import SlotMapStore, number_in_shards, plan_shards, record_bytes
 from homeworth.llm.tables import read_corpus_table
 from homeworth.runtime.scratch import materialise, scratch_path
@@ -14,6 +21,27 @@ SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies: those joined by a Jaccard of 0.9 on shingles of three words."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(documents, Similarity(shingle_words=3, percent=90)).components()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. The labels of a fifth of the ids are held out, so that it can be tested."""
+    documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    classifier = train_quality_classifier(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of identical texts, of which the newest, that with the largest id, stays."""
     return mark_exact_copies(read_corpus_table(spark, data_dir, "documents"), keep="largest")
@@ -27,6 +55,11 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it quotes an item of the benchmark."""
+    return mark_contaminated(*(read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark")))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, one of 24 with nearly equal bytes, and its place (``slot``) there.
 
@@ -52,3 +85,27 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, if sources weigh 5, 2 and 1 in turn."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS)).usage()
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the certain spans of personal data, counted by kind and as a digest, and a listing of all spans."""
+
+    def listing(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("pii", lambda span: span.certain)
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(number_of, CERTAIN_KINDS),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing("pii").alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that came before, exactly or nearly, anywhere in the corpus."""
+    cleaned = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
