@@ -7,6 +7,7 @@ never gathered: its smallest neighbour is an aggregate, and the join back to the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.llm.skew import splittable, with_summary
 from homeworth.runtime.scratch import materialise
 
 
@@ -36,11 +37,11 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return edges.join(splittable(least), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    around = with_summary(edges, "node", F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()

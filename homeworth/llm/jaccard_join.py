@@ -4,12 +4,14 @@ A token is the 64-bit hash of a shingle. The matrix follows Li, Yu and Koudas, "
 
 1. Similar documents are partitioned into groups, each around a leader with which all its members link.
 2. The matrix stores the union of each group's tokens, as a sparse table of token and group.
-3. A document cannot share more tokens with a member than with the union. This bounds its overlap with every group: first
-   from its rarest tokens alone, then from all of them.
+3. A document cannot share more tokens with a member than with the union. This bounds its overlap with every group:
+   first from its rarest tokens alone, then from all of them.
 4. Only the groups whose bound reaches the threshold are opened and compared member by member.
 
-Hashing decides only which groups form; every step that rules a pair out is exact. A group is connected already, so its
-members are never paired with each other, and the copies of a text cost work in proportion to their number.
+Before steps 1 and 2, a prefix filter sets aside the documents that share too little even with all others together, so
+that most tokens of a corpus are never shuffled. Hashing decides only which groups form; every step that rules a pair out
+is exact. A group is connected already, so its members are never paired with each other, and the copies of a text cost
+work in proportion to their number.
 """
 
 from dataclasses import dataclass
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from homeworth.llm.components import smallest_reachable
 from homeworth.llm.documents import identified, without
+from homeworth.llm.skew import splittable, with_summary
 from homeworth.llm.text_arrays import Ragged, over_texts, shingles, split_words
 from homeworth.operators.joins import lookup
 from homeworth.runtime.scratch import materialise
@@ -29,12 +32,12 @@ from homeworth.runtime.scratch import materialise
 # A group is stored and opened in blocks of about this many tokens.
 BLOCK_TOKENS = 32_768
 
-# Documents meet in a bucket if they agree on the lowest tokens of one of these classes of tokens.
-_BUCKET_CLASSES = 4
-_TOKENS_PER_BUCKET = 3
+# Documents meet in a bucket if they agree on the lowest hashes in one of these classes of tokens.
+_BUCKET_CLASSES = 8
+_TOKENS_PER_BUCKET = 2
 
-# The percentage of all tokens, beyond that which a document may lack in a partner, that is searched for private ones.
-_PRIVATE_SEARCH_MARGIN = 15
+# A prefix is longer, by this percentage of its set, than the part of the set that a partner may lack.
+_PREFIX_MARGIN = 12
 
 
 @dataclass(frozen=True)
@@ -52,21 +55,32 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"A shingle has a word or more, and the percentage is from 1 to 100: {self}")
 
-    def tokens(self, percent_of_hashes: int = 100) -> Column:
-        """The sorted set of a text's tokens, or those of them that lie in the lowest part of the hash range."""
-        width, highest = self.shingle_words, np.uint64((2**64 - 1) * min(percent_of_hashes, 100) // 100)
+    def tokens(self) -> Column:
+        """A text's set of tokens, in an order that all texts share: long shingles first, as they tend to be rare."""
+        width = self.shingle_words
 
         def compute(texts: pa.Array) -> pa.Array:
-            hashes = shingles(split_words(pc.ascii_lower(texts))[0], width)
-            values, offsets = hashes.where(hashes.values <= highest).distinct()
-            return Ragged(values.view(np.int64), offsets).to_arrow()
+            words, lengths = split_words(pc.ascii_lower(texts))
+            hashes, offsets = shingles(words, width)
+            brevity = 127 - np.minimum(shingles(lengths, width, mix=np.asarray).values, 127)
+            return Ragged((brevity << 56 | hashes >> 8).view(np.int64), offsets).distinct().to_arrow()
 
         return over_texts(compute, "array<bigint>")
 
     def overlap_needed(self, size: Column, other_size: Column) -> Column:
         """The fewest tokens that sets of these sizes must share."""
-        total = (size.cast("bigint") + other_size) * self.percent
-        return F.call_function("div", total + (99 + self.percent), F.lit(100 + self.percent))
+        return _share(size.cast("bigint") + other_size, self.percent, 100 + self.percent)
+
+    def smallest_partner(self, size: Column) -> Column:
+        return _share(size, self.percent)
+
+    def prefix(self, tokens: Column) -> Column:
+        size = F.size(tokens)
+        return F.slice(tokens, 1, (size - self.smallest_partner(size) + _share(size, _PREFIX_MARGIN)).cast("int"))
+
+    def prefix_overlap_needed(self, size: Column) -> Column:
+        """The first tokens that linked sets share lie in both prefixes: as many as fit the smaller margin."""
+        return _share(self.smallest_partner(size), _PREFIX_MARGIN)
 
     def links(self, tokens: Column, other: Column) -> Column:
         return F.size(F.array_intersect(tokens, other)) >= self.overlap_needed(F.size(tokens), F.size(other))
@@ -76,9 +90,9 @@ class Similarity:
 class JaccardJoin:
     """The links of a corpus, as groups and the links between them.
 
-    ``sizes`` has ``doc_id`` and ``n_shingles`` of every document. ``membership`` gives each document that may have a
-    link its ``group``, which is the id of a document that it links with, or its own. ``group_links`` has each pair of
-    ``group`` and ``other`` between whose members there is a link.
+    ``sizes`` has ``doc_id`` and ``n_shingles`` of every document. ``membership`` gives each its ``group``, which is
+    the id of a document that it links with, or its own. ``group_links`` has each pair of ``group`` and ``other``
+    between whose members there is a link.
     """
 
     sizes: DataFrame
@@ -100,12 +114,13 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     texts = identified(documents).select("doc_id", "text")
     profiles = materialise(_profiles(texts, similarity))
     sets = materialise(_sets_that_may_link(texts, profiles, similarity))
-    membership = materialise(_form_groups(sets, similarity))
-    distinct_sets = sets.join(membership, "doc_id").select("group", "tokens").distinct()
-    members = materialise(distinct_sets.withColumns({"member": F.xxhash64("tokens"), "size": F.size("tokens")}))
+    groups = materialise(_form_groups(sets, similarity))
+    members = materialise(_members_that_may_link_outside(sets, groups, similarity))
     matrix = materialise(_token_group_matrix(members))
     pairs = materialise(_groups_hit_by_rare_tokens(members, matrix, similarity))
-    return JaccardJoin(profiles.drop("private"), membership, materialise(_open_groups(pairs, members, similarity)))
+    placed = profiles.join(groups.withColumnRenamed("doc_id", "original"), "original", "left")
+    membership = placed.select("doc_id", F.coalesce("group", "original").alias("group"))
+    return JaccardJoin(profiles.select("doc_id", "n_shingles"), membership, _open_groups(pairs, members, similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,23 +129,42 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without(documents, jaccard_join(documents, similarity).duplicates())
 
 
+def _share(count: Column, numerator: int, denominator: int = 100) -> Column:
+    """A fraction of a count, rounded up."""
+    return F.call_function("div", count.cast("bigint") * numerator + (denominator - 1), F.lit(denominator))
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's size, and a lower bound on its ``private`` tokens, which no other document has.
+    """Each document's size and its ``original``, the first with the same set.
 
-    They are counted in a part of the hash range only. For a typical original text, that part already holds more of
-    them than a link allows, and so the other tokens of most of a corpus never have to be shuffled.
+    For originals, also how many tokens of the prefix are ``private``, and how many are ``shared`` with other prefixes.
     """
-    searched = similarity.tokens(100 - similarity.percent + _PRIVATE_SEARCH_MARGIN)
-    cells = texts.select("doc_id", searched.alias("tokens")).select("doc_id", F.explode("tokens").alias("token"))
-    holders = cells.groupBy("token").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    private = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id").agg(F.count("*").alias("private"))
-    sizes = texts.select("doc_id", F.size(similarity.tokens()).cast("bigint").alias("n_shingles"))
-    return sizes.join(private, "doc_id", "left").fillna({"private": 0})
+    tokens = F.col("tokens")
+    sets = texts.select("doc_id", similarity.tokens().alias("tokens")).select(
+        "doc_id",
+        F.size(tokens).cast("bigint").alias("n_shingles"),
+        F.array(F.xxhash64(tokens), F.xxhash64(F.lit(0), tokens)).alias("digest"),
+        similarity.prefix(tokens).alias("prefix"),
+    )
+    cells = sets.select("doc_id", F.col("digest")[0].alias("holder"), F.explode("prefix").alias("token"))
+    holders = cells.groupBy("token").agg(F.min("doc_id").alias("doc_id"), _is_constant("holder").alias("is_private"))
+    private = holders.where("is_private").groupBy("doc_id").agg(F.count("*").alias("private"))
+
+    # Empty sets link with nothing, not even with each other.
+    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.array("doc_id")).alias("digest")
+    sizes = materialise(sets.select("doc_id", "n_shingles", digest, F.size("prefix").alias("prefix_size")))
+    profiles = with_summary(sizes, "digest", F.min("doc_id").alias("original")).join(private, "doc_id", "left")
+    shared = (F.col("prefix_size") - F.col("private")).alias("shared")
+    return profiles.fillna({"private": 0}).select("doc_id", "n_shingles", "original", "private", shared)
+
+
+def _is_constant(name: str) -> Column:
+    return F.min(name) == F.max(name)
 
 
 def _sets_that_may_link(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    size, private = F.col("n_shingles"), F.col("private")
-    possible = profiles.where((size > 0) & (100 * (size - private) >= similarity.percent * size))
+    size, is_original = F.col("n_shingles"), F.col("doc_id") == F.col("original")
+    possible = profiles.where(is_original & (size > 0) & (F.col("shared") >= similarity.prefix_overlap_needed(size)))
     chosen = lookup(texts, possible.select("doc_id", "private"), ["doc_id"], "inner", spread_by=["doc_id"])
     return chosen.select("doc_id", "private", similarity.tokens().alias("tokens"))
 
@@ -142,32 +176,42 @@ def _form_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def lowest(number: int) -> Column:
-        in_class = F.filter("tokens", lambda token: F.pmod(token, F.lit(_BUCKET_CLASSES)) == number)
+        in_class = F.filter("hashes", lambda value: F.pmod(value, F.lit(_BUCKET_CLASSES)) == number)
         return F.slice(in_class, 1, _TOKENS_PER_BUCKET)
 
-    signatures = F.filter(F.array("tokens", *map(lowest, range(_BUCKET_CLASSES))), lambda tokens: F.size(tokens) > 0)
-    buckets = F.explode(F.transform(signatures, lambda tokens: F.xxhash64(tokens))).alias("bucket")
-    entries = sets.select("doc_id", F.struct("private", "doc_id").alias("rank"), buckets)
-    leaders = entries.groupBy("bucket").agg(F.min("rank").alias("leader"))
-    offers = entries.join(leaders, "bucket").select("doc_id", "leader", F.col("leader.doc_id").alias("group"))
+    rank = F.struct("private", "doc_id", F.size("tokens").alias("size")).alias("rank")
+    hashed = sets.select("doc_id", rank, F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token))).alias("hashes"))
+    signatures = F.filter(F.array(*map(lowest, range(_BUCKET_CLASSES))), lambda hashes: F.size(hashes) > 0)
+    entries = hashed.select("doc_id", "rank", F.explode(signatures).alias("hashes"))
+    buckets = materialise(entries.select("doc_id", "rank", F.xxhash64("hashes").alias("bucket")))
+
+    led, sizes = with_summary(buckets, "bucket", F.min("rank").alias("leader")), ("rank.size", "leader.size")
+    offers = led.where((F.col("rank") != F.col("leader")) & (F.least(*sizes) >= similarity.smallest_partner(F.greatest(*sizes))))
     compared = (
-        offers.where(F.col("doc_id") != F.col("group"))
+        offers.select("doc_id", "leader", F.col("leader.doc_id").alias("group"))
         .distinct()
         .join(sets.select("doc_id", "tokens"), "doc_id")
-        .join(sets.select(F.col("doc_id").alias("group"), F.col("tokens").alias("leader_tokens")), "group")
+        .join(sets.select("doc_id", "tokens").toDF("group", "leader_tokens"), "group")
     )
     linked = compared.where(similarity.links(F.col("tokens"), F.col("leader_tokens")))
-    choices = linked.select("doc_id", "leader").union(sets.select("doc_id", F.struct("private", "doc_id")))
+    choices = linked.select("doc_id", "leader").union(sets.select("doc_id", rank))
     return choices.groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("group"))
 
 
-def _size_range() -> list[Column]:
-    return [F.min("size").alias("smallest"), F.max("size").alias("largest")]
+def _members_that_may_link_outside(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix filter once more, now counting only the tokens that are shared with other groups."""
+    prefixes = sets.select("doc_id", F.size("tokens").alias("size"), similarity.prefix(F.col("tokens")).alias("prefix"))
+    cells = prefixes.join(groups, "doc_id").select("doc_id", "size", "group", F.explode("prefix").alias("token"))
+    shared = cells.groupBy("token").agg(_is_constant("group").alias("is_private")).where("NOT is_private")
+    counts = cells.join(splittable(shared), "token").groupBy("doc_id", "size", "group").count()
+    possible = counts.where(F.col("count") >= similarity.prefix_overlap_needed(F.col("size")))
+    return sets.join(possible, "doc_id").select("doc_id", "size", "group", "tokens")
 
 
 def _token_group_matrix(members: DataFrame) -> DataFrame:
     """A row for each token in each group's union, with the sizes of the members that hold it."""
-    return members.select("group", "size", F.explode("tokens").alias("token")).groupBy("token", "group").agg(*_size_range())
+    cells = members.select("group", "size", F.explode("tokens").alias("token"))
+    return cells.groupBy("token", "group").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
 
 
 def _groups_hit_by_rare_tokens(members: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,18 +222,19 @@ def _groups_hit_by_rare_tokens(members: DataFrame, matrix: DataFrame, similarity
     of a passage that many documents quote, are thus not looked up unless a document has little else.
     """
     shared = materialise(matrix.groupBy("token").count().where(F.col("count") > 1))
-    cells = members.select("group", "member", "size", F.explode("tokens").alias("token"))
+    cells = members.select("doc_id", "size", "group", F.explode("tokens").alias("token"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    queries = lookup(cells, shared, ["token"], "inner").groupBy("group", "member", "size").agg(by_rarity)
+    queries = cells.join(shared, "token").groupBy("doc_id", "size", "group").agg(by_rarity)
     probed = (F.size("tokens") - similarity.overlap_needed(F.col("size"), F.col("size")) + 1).cast("int")
     probes = _token_group_matrix(queries.withColumn("tokens", F.slice("tokens", 1, F.greatest(probed, F.lit(0)))))
 
     hits = probes.alias("query").join(matrix.alias("union"), "token")
-    sizes_fit = F.expr(f"union.largest >= query.smallest AND union.smallest * {similarity.percent}L <= query.largest * 100L")
+    large_enough = F.col("union.largest") >= F.col("query.smallest")
+    sizes_fit = large_enough & (similarity.smallest_partner(F.col("union.smallest")) <= F.col("query.largest"))
     ends = F.col("query.group"), F.col("union.group")
     pairs = hits.where((ends[0] != ends[1]) & sizes_fit).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
-    weights = members.groupBy("group").agg(F.struct(F.sum("size").alias("tokens"), "group"))
+    weights = splittable(members.groupBy("group").agg(F.struct(F.sum("size").alias("tokens"), "group")))
     weighed = pairs.distinct().join(weights.toDF("a", "weight_a"), "a").join(weights.toDF("b", "weight_b"), "b")
     lighter, heavier = F.least("weight_a", "weight_b"), F.greatest("weight_a", "weight_b")
     blocks = F.ceil(heavier.tokens / BLOCK_TOKENS)
@@ -197,17 +242,25 @@ def _groups_hit_by_rare_tokens(members: DataFrame, matrix: DataFrame, similarity
 
 
 def _open_groups(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of groups that link. Each query meets the union of a block, and its members only if that qualifies."""
-    asked = members.withColumnRenamed("group", "other").join(pairs.select("other", "blocks").distinct(), "other")
-    blocks = (
-        asked.groupBy("other", F.pmod("member", "blocks").alias("block"))
+    """The pairs of groups that link. Each query meets the union of a block, and its members only if that qualifies.
+
+    One link settles a pair, so the further blocks of a large group are tried only if the first has none.
+    """
+    asked = members.withColumnRenamed("group", "other").join(splittable(pairs.select("other", "blocks").distinct()), "other")
+    blocks = materialise(
+        asked.groupBy("other", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
         .agg(F.collect_list("tokens").alias("sets"), F.min("size").alias("smallest"))
         .withColumn("union", F.array_distinct(F.flatten("sets")))
     )
-    queries = pairs.join(members, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
     size, tokens = F.col("size"), F.col("tokens")
-    least_partner = F.greatest("smallest", F.floor(size.cast("bigint") * similarity.percent / 100))
-    qualifies = F.size(F.array_intersect("union", tokens)) >= similarity.overlap_needed(size, least_partner)
-    linked = F.when(qualifies, F.exists("sets", lambda member: similarity.links(member, tokens)))
-    return queries.join(blocks, ["other", "block"]).where(linked).select("group", "other").distinct()
+    needed = similarity.overlap_needed(size, F.greatest("smallest", similarity.smallest_partner(size)))
+    qualifies = F.size(F.array_intersect("union", tokens)) >= needed
+    has_partner = F.when(qualifies, F.exists("sets", lambda member: similarity.links(member, tokens)))
+
+    def linked(tried: DataFrame, block: Column) -> DataFrame:
+        queries = tried.join(members, "group").withColumn("block", block)
+        return queries.join(blocks, ["other", "block"]).where(has_partner).select("group", "other").distinct()
+
+    settled = materialise(linked(pairs, F.lit(0)))
+    unsettled = pairs.where(F.col("blocks") > 1).join(settled, ["group", "other"], "left_anti")
+    return settled.union(linked(unsettled, F.explode(F.sequence(F.lit(1), F.col("blocks") - 1))))

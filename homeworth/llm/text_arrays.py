@@ -121,14 +121,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(words: Ragged, width: int) -> Ragged:
-    """A hash of every ``width`` words in a row. A text with fewer words gives one, a text without words none."""
+def shingles(words: Ragged, width: int, mix: Callable[[np.ndarray], np.ndarray] = scramble) -> Ragged:
+    """A hash of every ``width`` words in a row. A text with fewer words gives one, a text without words none.
+
+    The words' values are added up, with ``mix`` applied after each.
+    """
     count = len(words.values)
     remaining = np.repeat(words.offsets[1:], words.sizes) - np.arange(count)
-    padded = np.concatenate([words.values, np.zeros(width, np.uint64)])
+    padded = np.concatenate([words.values.astype(np.uint64), np.zeros(width, np.uint64)])
     hashes = np.zeros(count, np.uint64)
     for step in range(width):
-        hashes = scramble(hashes + padded[step : step + count] * (remaining > step))
+        hashes = mix(hashes + padded[step : step + count] * (remaining > step))
     keep = np.append(remaining >= width, True)
     keep[words.offsets] = True
     return Ragged(hashes, words.offsets).where(keep[:-1])
