@@ -6,7 +6,8 @@ A cell is quoted only if it starts with a quote. Inside, a doubled quote is a qu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+_OPEN_TEXT = r'"(?:[^"]++|"")*+'
+_QUOTED_TEXT = f'{_OPEN_TEXT}"'
 _CELL = rf"(?:{_QUOTED_TEXT})?+[^,\r\n]*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -16,6 +17,11 @@ def records_of(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"(?!\A{_BYTE_ORDER_MARK})(?=[^\r\n]){_CELL}(?:,{_CELL})*+"), 0)
 
 
+def leaves_cell_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED_TEXT}|(?!"))[^,]*+,)*+{_OPEN_TEXT}\z')
+
+
 def cells_of(record: Column) -> Column:
     """The cells of a record, still with their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED_TEXT})?+[^,]*+),"), 1)

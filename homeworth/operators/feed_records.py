@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.csv_text import cells_of, unquoted
 from homeworth.runtime.frames import computed_once
+from homeworth.runtime.scratch import scratch_path
 from homeworth.schema import FIELDS
 from homeworth.sources.feeds import FILE_COLUMNS, split_records
+from homeworth.sources.tables import replace_table
 
 
 def feed_records(files: DataFrame) -> DataFrame:
@@ -26,19 +28,24 @@ def feed_records(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The usable records as raw listings, bound by name. Short ones are padded with nulls."""
+def sorted_out(records: DataFrame) -> DataFrame:
+    """Parse the records once and store the usable and the rejected ones apart, for jobs that need both."""
+    outcomes = _with_fields(records).selectExpr(
+        *FILE_COLUMNS,
+        "record_number",
+        "if(reason IS NULL, fields, NULL) AS fields",
+        "if(reason IS NULL, NULL, record) AS record",
+        "reason",
+    )
+    return replace_table(outcomes, scratch_path(records.sparkSession, "records"), "reason")
 
-    def cell(field: Column) -> Column:
-        return F.get("cells", F.array_position("names", field).cast("int") - 1)
 
-    # An expression per field would, together with cleaning, generate a method too long for the JVM to compile.
-    in_order = F.transform(F.transform(F.lit(list(FIELDS)), cell), unquoted)
-    return (
-        records.where("record_number > 0 AND reason IS NULL")
-        .withColumn("fields", in_order)
-        .selectExpr(*FILE_COLUMNS, "record_number", *[f"fields[{at}] AS {field}" for at, field in enumerate(FIELDS)])
-    )
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The usable records as raw listings, bound by name. Short ones are padded with nulls."""
+    usable = records.where("record_number > 0 AND reason IS NULL")
+    fields = [f"fields[{at}] AS {field}" for at, field in enumerate(FIELDS)]
+    bound = usable if "fields" in usable.columns else _with_fields(usable)
+    return bound.selectExpr(*FILE_COLUMNS, "record_number", *fields)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -53,3 +60,11 @@ def file_report(records: DataFrame) -> DataFrame:
         F.expr("count_if(size(cells) < size(names)) AS short_records"),
         F.expr("count_if(size(cells) > size(names)) AS long_records"),
     )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    def cell(field: Column) -> Column:
+        return F.get("cells", F.array_position("names", field).cast("int") - 1)
+
+    # An expression per field would, together with cleaning, generate a method too long for the JVM to compile.
+    return records.withColumn("fields", F.transform(F.transform(F.lit(list(FIELDS)), cell), unquoted))

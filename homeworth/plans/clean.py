@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.cleaning import clean_listings, without_missing_tokens
-from homeworth.operators.feed_records import accepted_records, feed_records, file_report, rejected_records
+from homeworth.operators.feed_records import accepted_records, feed_records, file_report, rejected_records, sorted_out
 from homeworth.operators.joins import lookup
 from homeworth.plans.logged import logged, report_types
 from homeworth.runtime.frames import spread
@@ -55,21 +55,23 @@ def validate_feeds(files: DataFrame, report_path: str, set_aside_path: str) -> D
 def validate_folder(spark: SparkSession, folder: str, report_path: str, set_aside_path: str) -> DataFrame:
     """Check a folder of CSV feeds: write a report with one row per file, and a copy of the unfit ones."""
     require_apart(spark, folder, report_path, set_aside_path)
-    files = read_feed_files(spark, folder).unionByName(empty_feed_files(spark, folder))
-    return validate_feeds(files, report_path, set_aside_path)
+    return validate_feeds(_all_files(spark, folder), report_path, set_aside_path)
+
+
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed_files(spark, folder).unionByName(empty_feed_files(spark, folder))
 
 
 def _take_in(
     spark: SparkSession, folder: str, table_path: str, rejects_path: str, convert: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     require_apart(spark, folder, table_path, rejects_path)
-    records = feed_records(read_feed_files(spark, folder))
-
-    def set_aside() -> None:
-        with_empty_files = records.unionByName(feed_records(empty_feed_files(spark, folder)))
-        replace_table(rejected_records(with_empty_files), rejects_path)
-
-    table, _ = together(spark, lambda: replace_table(convert(accepted_records(records)), table_path), set_aside)
+    records = sorted_out(feed_records(_all_files(spark, folder)))
+    table, _ = together(
+        spark,
+        lambda: replace_table(convert(accepted_records(records)), table_path),
+        lambda: replace_table(rejected_records(records), rejects_path),
+    )
     return table
 
 

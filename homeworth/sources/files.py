@@ -5,7 +5,6 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -101,10 +100,12 @@ class Location:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for a scan, including the empty ones that it skips."""
-    # Joined in the JVM, as ``inputFiles`` would fetch the names one call at a time.
-    addresses = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
-    paths = [unquote(address).replace(":///", ":/", 1) for address in addresses.split(" ") if address]
-    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    # The list stays in the JVM, where Spark keeps it for the scan anyway.
+    spark = scan.sparkSession
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    decoded = "url_decode(replace(regexp_replace(value, '^([^/]*):///', '$1:/'), '+', '%2B'))"
+    return DataFrame(listed.toDF(), spark).selectExpr(f"{decoded} AS path")
 
 
 def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:

@@ -1,77 +1,105 @@
 """CSV files too large for one task, cut into records in parallel although quoted cells may hold line breaks.
 
-A line starts a record if an even number of quotes come before it. Every block of a file counts its own quotes,
-and running totals over the blocks tell each whether it begins inside a quoted cell.
+The grammar is that of :mod:`homeworth.functions.csv_text`, so the records do not depend on the size of a file. A line
+can begin inside or outside a quoted cell. Every line, and from its lines every block of a file, works out how it ends
+in either case; chaining the blocks then tells each how it really begins.
 """
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from homeworth.functions.csv_text import header_names
+from homeworth.functions.csv_text import header_names, leaves_cell_open
 from homeworth.operators.joins import lookup
 from homeworth.runtime.scratch import checkpointed, materialise
 
-# A quote that stays open for more lines than this is a stray one. Those lines are then taken one by one.
-MAX_RECORD_LINES = 10_000
-
 _BLOCK = ("path", "block")
 _RECORD = ("path", "record_number")
 
+# Only a line with such a run of quotes can close a cell that an earlier line opened.
+_ODD_RUN_OF_QUOTES = r'(?<!")(?:"")*+"(?!")'
+
 
 def split_large_files(files: DataFrame) -> DataFrame:
     """The records of the files at ``path``, with the other columns of ``files`` and the ``names`` of the header."""
     # Spark lists the files of any scan in memory, and these are the few large ones among them.
     patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
-    text = files.sparkSession.read.text(patterns, lineSep="\n")
-    lines = materialise(_numbered_lines(text))
+    lines = materialise(_numbered(_lines(files.sparkSession.read.text(patterns, lineSep="\n"))))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
+    rejoined = lines.where("NOT is_whole").groupBy(*_RECORD).agg(F.array_join(in_order, ""))
     records = (
         lines.where("is_whole")
         .select(*_RECORD, "line")
-        .union(checkpointed(_rejoined(lines.where("NOT is_whole"))))
-        .select(*_RECORD, F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .union(checkpointed(rejoined))
+        .select(*_RECORD, F.regexp_replace("line", r"(?:\r\n|\r|\n)\z", "").alias("record"))
     )
-    headers = records.where("record_number = 0").groupBy("path").agg(header_names(F.min("record")).alias("names"))
+    headers = records.where("record_number = 0").select("path", header_names(F.col("record")).alias("names"))
     return lookup(records, checkpointed(files.join(headers, "path")), ["path"], "inner").drop("path")
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with its number and whether the line ``is_whole`` of it."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    lines = (
-        text.selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "make_valid_utf8(value) AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-            r"value NOT IN ('', '\r') AS has_text",
-        )
-        # Whether the line begins inside quotes, supposing that its block does not.
-        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-    )
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = [F.count_if(F.col("has_text") & (F.col("parity") == parity)) for parity in (0, 1)]
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum("quotes").alias("quotes"), F.array(*starts).alias("starts"))
-        .withColumn("block_parity", (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int"))
-        .withColumn("records_before", F.zeroifnull(F.sum(F.col("starts")[F.col("block_parity")]).over(earlier)))
-        .drop("quotes", "starts")
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line with its line break, and whether it ``ends_inside`` a cell if it begins outside and inside one."""
+    line = F.col("line")
+    return text.selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS block",
+        r"explode(split(concat(make_valid_utf8(value), '\n'), '(?<=\r)(?!\n)')) AS line",
+    ).withColumns(
+        {
+            "position": F.monotonically_increasing_id(),
+            "ends_inside": F.array(leaves_cell_open(line), leaves_cell_open(F.concat(F.lit('"'), line))),
+            "may_close": line.rlike(_ODD_RUN_OF_QUOTES),
+            "has_text": ~line.isin("\n", "\r", "\r\n"),
+        }
     )
-    outside = F.col("parity") == F.col("block_parity")
+
+
+def _with_beginnings(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each row ``begins_inside`` a cell, if the first row in ``order`` begins outside and inside one.
+
+    A row keeps the state, swaps it or forces it. So what counts is the last forced state and the swaps since then.
+    """
+    earlier, ends = order.rowsBetween(Window.unboundedPreceding, -1), F.col("ends_inside")
+    swapped = F.col("swapped")
+    forced = F.last(F.when(ends[0] == ends[1], ends[0] != swapped), ignorenulls=True).over(earlier)
     return (
-        lines.join(blocks, list(_BLOCK))
-        .where(F.col("has_text") | ~outside)
-        .withColumn("record_number", F.col("records_before") + F.count_if(outside).over(so_far) - 1)
-        .select(*_RECORD, "block", "position", "line", (outside & (F.col("quotes") % 2 == 0)).alias("is_whole"))
+        rows.withColumn("swapped", F.count_if(ends[0] & ~ends[1]).over(earlier) % 2 == 1)
+        .withColumn("begins_inside", F.array(*[F.coalesce(forced, F.lit(start)) != swapped for start in (False, True)]))
+        .drop("swapped")
     )
 
 
-def _rejoined(parts: DataFrame) -> DataFrame:
-    """The records that span several lines, each as one ``line``."""
-    overlong = checkpointed(parts.groupBy(*_RECORD).count().where(F.col("count") > MAX_RECORD_LINES))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
-    joined = lookup(parts, overlong, _RECORD, "left_anti").groupBy(*_RECORD).agg(F.array_join(in_order, "\n"))
-    return lookup(parts, overlong, _RECORD, "left_semi").select(*_RECORD, "line").union(joined)
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a record, with its number and whether the line ``is_whole`` of it.
+
+    A quote that is never closed is ordinary text. So a line continues a record only if it begins inside a cell and it,
+    or a later line, may close one. What a block needs to know of the others is thus one of four ``situation``s.
+    """
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("position"), Window.partitionBy("path").orderBy("block")
+    begins, ends = F.col("begins_inside"), F.col("ends_inside")
+    closes_here = F.col("position") <= F.max(F.when(F.col("may_close"), F.col("position")).otherwise(-1)).over(
+        Window.partitionBy(*_BLOCK)
+    )
+    continues = F.array(begins[0] & closes_here, begins[1] & closes_here, begins[0], begins[1])
+    lines = _with_beginnings(lines, in_block).withColumn("continues", continues)
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.max_by(F.transform(begins, lambda inside: ends[inside.cast("int")]), "position").alias("ends_inside"),
+        F.bool_or("may_close").alias("may_close"),
+        F.array(*[F.count_if(F.col("has_text") & ~F.col("continues")[case]) for case in range(4)]).alias("starts"),
+    )
+    last_to_close = F.max(F.when(F.col("may_close"), F.col("block")).otherwise(-1)).over(Window.partitionBy("path"))
+    starts_before = F.sum(F.col("starts")[F.col("situation")]).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    situations = (
+        _with_beginnings(blocks, in_file)
+        .withColumn("situation", begins[0].cast("int") + 2 * (F.col("block") < last_to_close).cast("int"))
+        .select(*_BLOCK, "situation", F.zeroifnull(starts_before).alias("records_before"))
+    )
+    starts = ~F.col("continues")[F.col("situation")]
+    return (
+        lines.join(situations, list(_BLOCK))
+        .where(F.col("has_text") | ~starts)
+        .withColumn("record_number", F.col("records_before") + F.count_if(starts).over(in_block) - 1)
+        .select(*_RECORD, "block", "position", "line", (starts & ~ends[0]).alias("is_whole"))
+    )

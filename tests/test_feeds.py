@@ -9,7 +9,7 @@ import pytest
 from homeworth.plans.clean import clean_feeds, clean_table, load_feeds, validate_folder
 from homeworth.queries.cleaning import validate_feed_files
 from homeworth.schema import FIELDS
-from homeworth.sources import feeds, large_feeds
+from homeworth.sources import feeds
 from homeworth.streaming.ingest import FeedIntake
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, stored_rows
@@ -92,8 +92,23 @@ def test_large_files_give_the_same_records_as_small_ones(spark, tmp_path, reques
     assert_same_rows(feeds.split_records(feeds.read_feed_files(spark, folder)), read_whole)
 
 
-def test_a_stray_quote_does_not_swallow_a_large_file(spark, tmp_path, monkeypatch, small_blocks):
-    monkeypatch.setattr(large_feeds, "MAX_RECORD_LINES", 20)
+def test_broken_quoting_and_line_ends_are_read_the_same_at_any_size(spark, tmp_path, request):
+    draw, plain = random.Random(1), "a,1\n" * 500
+    bodies = [
+        f'5" pipe,1\n{plain}5" pipe,2\n{plain}',
+        f'a,1\rb,"2\r3"\r\r{plain}',
+        f'a,"{plain * 25}",b\n{plain}',
+        f'{plain}"two\nlines","never closed\n{plain}"",""""\n',
+        *("".join(draw.choices('a,"\n\r', [9, 4, quotes, 2, 1], k=3_000)) for quotes in (0.02, 0.1, 1, 6) * 4),
+    ]
+    folder = land(tmp_path / "in", {number: f"{HEADER}\n{body}" for number, body in enumerate(bodies)})
+    read_whole = rows_of(feeds.split_records(feeds.read_feed_files(spark, folder)))
+    assert [sum(row["file_id"] == number for row in read_whole) for number in range(4)] == [1_003, 503, 502, 1_003]
+    request.getfixturevalue("small_blocks")
+    assert_same_rows(feeds.split_records(feeds.read_feed_files(spark, folder)), read_whole)
+
+
+def test_a_stray_quote_does_not_swallow_a_large_file(spark, tmp_path, small_blocks):
     folder = land(tmp_path / "in", {1: f'{HEADER}\n5" pipe,0\n' + "".join(f"a,{price}\n" for price in range(1, 300))})
     clean = clean_feeds(spark, folder, str(tmp_path / "clean"), str(tmp_path / "rejects"))
     assert sorted(row.price for row in clean.collect()) == list(range(300))
