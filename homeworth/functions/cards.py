@@ -1,7 +1,7 @@
 """Finds the ad cards of a page. Following nested tags is the one step that built-in functions cannot take."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -45,8 +45,12 @@ def page_cards(page: Column, layouts: Sequence[Layout], tolerant: bool = False)
 
 @dataclass(frozen=True, eq=False, slots=True)
 class _Open:
-    """An open element and what is sought inside it. Cards are named by their place among the cards open there."""
+    """An open element and what is sought inside it. Cards are named by their place among the cards open there.
 
+    ``barriers`` has, for the name of each open element, the strength of the strongest one that is open inside it.
+    """
+
+    barriers: Mapping[str, int]
     name: str = ""
     parent: "_Open | None" = None
     is_caption: bool = False
@@ -67,7 +71,7 @@ class _CardReader:
     def __init__(self, layouts: Sequence[Layout], tolerant: bool):
         self._layouts = layouts
         self._tolerant = tolerant
-        self._page = _Open()
+        self._page = _Open({})
         self._captions = {layout.caption for layout in layouts if layout.caption}
         self._tests = {layout.card for layout in layouts} | self._captions
         self._tests.update(element for layout in layouts for field in layout.fields for element in field.path)
@@ -135,18 +139,21 @@ class _CardReader:
         for card, layout in enumerate(starts, parent.open_cards):
             searches.update((card, field, 0) for field in layout.fields)
         is_caption, open_cards = bool(passed & self._captions), parent.open_cards + len(starts)
-        return _Open(name, parent, is_caption, starts, open_cards, frozenset(searches), frozenset(takers))
+        strength = _STRENGTH.get(name, 0)
+        barriers = {other: max(barrier, strength) for other, barrier in parent.barriers.items()} | {name: 0}
+        barriers = parent.barriers if barriers == parent.barriers else barriers
+        return _Open(barriers, name, parent, is_caption, starts, open_cards, frozenset(searches), frozenset(takers))
 
     def _close(self, element: _Open, name: str) -> tuple[_Open, str, _Open | None, str]:
-        inside = set()
-        for closed in element.lineage():
-            if closed.name == name:
-                harm = "" if inside <= _OPTIONAL_END else "misnested_tags"
-                if self._tolerant and any(_STRENGTH.get(other, 0) > _STRENGTH.get(name, 0) for other in inside):
-                    return element, "ignored", None, harm
-                return closed.parent, "end", closed, harm
-            inside.add(closed.name)
-        return element, "ignored", None, "stray_end_tag"
+        """Elements are walked through only to be closed, so the work on a page is in proportion to its tags."""
+        if name not in element.barriers:
+            return element, "ignored", None, "stray_end_tag"
+        if self._tolerant and element.barriers[name] > _STRENGTH.get(name, 0):
+            return element, "ignored", None, "misnested_tags"
+        harm = ""
+        while element.name != name:
+            element, harm = element.parent, harm if element.name in _OPTIONAL_END else "misnested_tags"
+        return element.parent, "end", element, harm
 
 
 def _as_rows(found: list[tuple[Layout, dict[str, int]]], parts: list[str], damage: str) -> list[tuple]:

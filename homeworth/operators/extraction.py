@@ -20,24 +20,28 @@ def fetch_succeeded() -> Column:
 
 
 def extract_cards(
-    pages: DataFrame, keep: Sequence[str] = ("page_id",), layouts: Sequence[Layout] = LAYOUTS
+    pages: DataFrame, keep: Sequence[str] = ("page_id",), layouts: Sequence[Layout] = LAYOUTS, tolerant: bool = False
 ) -> DataFrame:
     """One row per card of a successful fetch: the ``keep`` columns, layout, card number and the eight fields.
 
     Fields are stripped, and ``''`` where the card lacks them. An ad that is shown twice gives two rows.
+
+    ``tolerant`` reading keeps a misplaced end tag from ending a card, and adds ``damage``: null for a sound page, else
+    a list of ``cut_inside_tag``, ``misnested_tags``, ``stray_end_tag`` and ``unclosed_tags``.
     """
-    return _cards(pages, keep, layouts, tolerant=False).drop("damage")
+    cards = (
+        spread(pages.where(fetch_succeeded()).select(*keep, "html"))
+        .select(*keep, F.inline(page_cards(F.col("html"), layouts, tolerant)))
+        .withColumns({name: strip_unicode(F.coalesce(name, F.lit(""))) for name in FIELDS})
+    )
+    return cards.withColumn("damage", null_if_empty(F.col("damage"))) if tolerant else cards.drop("damage")
 
 
 def salvage_cards(
     pages: DataFrame, keep: Sequence[str] = ("page_id",), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """The cards of pages with broken markup, read tolerantly.
-
-    ``damage`` lists what was wrong with the page: ``cut_inside_tag``, ``misnested_tags``, ``stray_end_tag``,
-    ``unclosed_tags``.
-    """
-    return _cards(pages, keep, layouts, tolerant=True).where(F.col("damage") != "")
+    """The cards of the pages with broken markup, read tolerantly."""
+    return extract_cards(pages, keep, layouts, tolerant=True).where(F.col("damage").isNotNull())
 
 
 def next_links(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -48,11 +52,3 @@ def next_links(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFram
         .select(*keep, "url", link.alias("link"))
         .select(*keep, "url", resolve_url(F.col("url"), F.col("link")).alias("next_url"))
     )
-
-
-def _cards(pages: DataFrame, keep: Sequence[str], layouts: Sequence[Layout], tolerant: bool) -> DataFrame:
-    return (
-        spread(pages.where(fetch_succeeded()).select(*keep, "html"))
-        .select(*keep, F.inline(page_cards(F.col("html"), layouts, tolerant)))
-        .withColumns({name: strip_unicode(F.coalesce(name, F.lit(""))) for name in FIELDS})
-    )

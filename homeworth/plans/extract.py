@@ -8,16 +8,21 @@ from homeworth.operators.extraction import extract_cards
 from homeworth.operators.pagination import crawl_feeds
 from homeworth.plans.logged import logged
 from homeworth.schema import CARD_KEY, FIELDS
-from homeworth.sources.csv_tables import RECORDS_PER_FILE, read_csv, write_csv
+from homeworth.sources.csv_tables import RECORDS_PER_FILE, read_csv, write_csv, write_header_only
 from homeworth.sources.files import require_apart
 from homeworth.sources.tables import read_as, replace_table
 
 
 @logged
-def extract_feed(spark: SparkSession, pages_path: str, feed_path: str) -> DataFrame:
-    """Replace the CSV feed with the cards of all successfully fetched pages, and return it as it reads back."""
+def extract_feed(spark: SparkSession, pages_path: str, feed_path: str, tolerant: bool = False) -> DataFrame:
+    """Replace the CSV feed with the cards of all successfully fetched pages, and return it as it reads back.
+
+    ``tolerant`` reading also recovers the cards that broken markup would cut short. The feed then names each card's
+    ``crawl_id`` and its page's ``damage``, so that faults can be traced.
+    """
     require_apart(spark, pages_path, feed_path)
-    write_csv(extract_cards(read_as(spark, pages_path, "result_pages")), feed_path)
+    origin = ["page_id", "crawl_id"] if tolerant else ["page_id"]
+    write_csv(extract_cards(read_as(spark, pages_path, "result_pages"), origin, tolerant=tolerant), feed_path)
     return read_csv(spark, feed_path).fillna("", subset=list(FIELDS))
 
 
@@ -25,17 +30,20 @@ def extract_feed(spark: SparkSession, pages_path: str, feed_path: str) -> DataFr
 def replay_crawls(spark: SparkSession, crawls_path: str, pages_path: str, feeds_path: str) -> DataFrame:
     """Write each crawl's cards, in the order in which it met them, as a CSV feed that replaces its earlier one.
 
-    The feeds of crawls that yield no card are left alone.
+    A crawl that yields no card gets a feed with a header only. The feeds of crawls that are not listed are left alone.
     """
     for source in (crawls_path, pages_path):
         require_apart(spark, source, feeds_path)
-    items = crawl_feeds(read_as(spark, crawls_path, "crawls"), read_as(spark, pages_path, "result_pages"))
+    crawls = read_as(spark, crawls_path, "crawls")
+    items = crawl_feeds(crawls, read_as(spark, pages_path, "result_pages"))
     # A very long crawl is written by several tasks, each a stretch of consecutive items.
     stretch = F.floor((F.col("item_number") - 1) / RECORDS_PER_FILE)
     # The tasks are not left to be merged by size, as it is the number of files that takes the time.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     in_order = items.repartition(tasks, "crawl_id", stretch).sortWithinPartitions("crawl_id", "item_number")
     write_csv(in_order, feeds_path, one_folder_per="crawl_id")
+    without_cards = crawls.select("crawl_id").join(items.select("crawl_id").distinct(), "crawl_id", "left_anti")
+    write_header_only(without_cards.repartition(tasks, "crawl_id"), items.drop("crawl_id").columns, feeds_path)
     return items
 
 

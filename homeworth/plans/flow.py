@@ -57,6 +57,7 @@ def run_flow(
     raw_path: str | None = None,
     skip_extraction: bool = False,
     resume: bool = False,
+    tolerant: bool = False,
     retry_delay: float = RETRY_DELAY_SECONDS,
     options: FeatureOptions = FeatureOptions(),
     catalogue: Catalogue = CATALOGUE,
@@ -64,12 +65,13 @@ def run_flow(
     """Run the stages in order, writing below ``root``, and report which of them ``ran`` or were ``reused``.
 
     With ``skip_extraction`` the flow starts from existing raw listings, at ``raw_path`` or from an earlier run,
-    and leaves them untouched. With ``resume`` it keeps the work of the stages that had finished.
+    and leaves them untouched. With ``resume`` it keeps the work of the stages that had finished. With
+    ``tolerant``, the ads of pages with broken markup are recovered as well.
     """
     if not skip_extraction and (pages_path is None or raw_path is not None):
         raise ValueError("Give pages_path to extract, or set skip_extraction to start from raw listings")
     paths = FlowPaths(root)
-    extraction = [] if skip_extraction else [extraction_stage(spark, pages_path, paths, retry_delay)]
+    extraction = [] if skip_extraction else [extraction_stage(spark, pages_path, paths, retry_delay, tolerant)]
     stages = [
         *extraction,
         cleaning_stage(spark, raw_path or paths.raw_feed, paths),
@@ -80,10 +82,14 @@ def run_flow(
 
 
 def extraction_stage(
-    spark: SparkSession, pages_path: str, paths: FlowPaths, retry_delay: float = RETRY_DELAY_SECONDS
+    spark: SparkSession,
+    pages_path: str,
+    paths: FlowPaths,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    tolerant: bool = False,
 ) -> Stage:
-    extract = partial(extract_feed, spark, pages_path, paths.raw_feed)
-    return Stage("extract", partial(_with_retries, extract, retry_delay), pages_path, (paths.raw_feed,))
+    extract = partial(_with_retries, partial(extract_feed, spark, pages_path, paths.raw_feed, tolerant), retry_delay)
+    return Stage("extract", extract, pages_path, (paths.raw_feed,), "tolerant" if tolerant else "")
 
 
 def cleaning_stage(spark: SparkSession, raw_path: str, paths: FlowPaths) -> Stage:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from homeworth.operators.extraction import extract_cards, next_links, salvage_cards
 from homeworth.operators.pagination import follow_links
 from homeworth.plans.extract import backfill_clean_table, extract_feed, replay_crawls
+from homeworth.plans.flow import FlowPaths, cleaning_stage, extraction_stage, run_stages
 from homeworth.plans.stores import PageStore, backfill
 from homeworth.reports.data_quality import field_coverage
 from homeworth.runtime.scratch import scratch_path
+from homeworth.schema import CARD_KEY, FIELDS
 from homeworth.sources.tables import read_table, table_path
 
 
@@ -32,6 +34,14 @@ def salvage_broken_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage_cards(read_table(spark, data_dir, "result_pages"))
 
 
+def salvage_to_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table that the flow makes of damaged pages when it reads them tolerantly."""
+    paths = FlowPaths(scratch_path(spark, "flow"))
+    extraction = extraction_stage(spark, table_path(data_dir, "damaged_pages"), paths, tolerant=True)
+    run_stages(spark, paths, [extraction, cleaning_stage(spark, paths.raw_feed, paths)])
+    return spark.read.parquet(paths.clean).select(*CARD_KEY, "crawl_id", "damage", *FIELDS)
+
+
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute address of each fetched page's next page."""
     return next_links(read_table(spark, data_dir, "result_pages"))

@@ -31,9 +31,12 @@ RAW_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
 CLEAN_FIELDS = ", ".join(f"{name} {'bigint' if name in NUMBER_FIELDS else 'string'}" for name in FIELDS)
 PARAMS_TYPE = "array<struct<name: string, value: string>>"
 
+_FETCHES = "page_id bigint, crawl_id bigint, url string, fetched_at timestamp, http_status int, html string"
+
 TABLES = {
     "crawls": "crawl_id bigint, started_at timestamp, base_url string, region_id string, location_ids string",
-    "result_pages": "page_id bigint, crawl_id bigint, url string, fetched_at timestamp, http_status int, html string",
+    "result_pages": _FETCHES,
+    "damaged_pages": _FETCHES,
     "feed_files": "file_id bigint, file_name string, written_at timestamp, content string",
     "raw_listings": f"row_id bigint, crawl_id bigint, scraped_at timestamp, {RAW_FIELDS}",
     "typed_listings": f"listing_id bigint, scraped_at timestamp, {CLEAN_FIELDS}",

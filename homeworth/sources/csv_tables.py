@@ -1,6 +1,9 @@
 """Headered UTF-8 CSV tables that read back exactly as they were written."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeworth.sources.tables import save_schema, saved_schema
 
@@ -28,6 +31,14 @@ def write_csv(rows: DataFrame, path: str, one_folder_per: str | None = None) ->
     save_schema(rows, path)
 
 
+def write_header_only(values: DataFrame, names: Sequence[str], path: str) -> None:
+    """For each value in the one column of ``values``, replace its folder of a CSV table with a file of no records."""
+    # Spark makes files only for rows. So the header is the name of a single column, whose null is no record.
+    header = ",".join(f'"{name}"' for name in names)
+    writer = values.withColumn(header, F.lit(None).cast("string")).write.partitionBy(*values.columns)
+    writer.options(**_DIALECT, sep="\t", quote="", partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a table made by :func:`write_csv`, with the types it had. An empty cell is null.
 

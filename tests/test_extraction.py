@@ -1,12 +1,14 @@
 """All markup in this module is made up for the tests, and much of it is broken on purpose."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from homeworth.functions.layouts import Element, Field, Layout
+from homeworth.functions.cards import _CardReader
+from homeworth.functions.layouts import LAYOUTS, Element, Field, Layout
 from homeworth.functions.urls import is_on_site, resolve_url
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards, next_links, salvage_cards
@@ -15,6 +17,7 @@ from homeworth.queries import pages as queries
 from homeworth.queries.streams import stream_extract_listings
 from homeworth.runtime.frames import small_table
 from homeworth.schema import FIELDS
+from homeworth.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, store, stored_rows, table
 
@@ -107,6 +110,32 @@ def test_salvage_recovers_what_damage_would_hide(spark):
     ]
 
 
+@pytest.mark.parametrize("tolerant", [False, True])
+@pytest.mark.parametrize("opening", ["", "<b><div>"], ids=["never opened", "opened outside"])
+def test_thousands_of_stray_end_tags_take_linear_time(opening, tolerant):
+    started = time.process_time()
+    cards = _CardReader(LAYOUTS, tolerant).cards(opening + "<p>x</b>" * 25_000 + vip(titled("Квадратура", "70")))
+    assert time.process_time() - started < 1 and "70" in cards[0]
+
+
+def test_a_salvaged_card_reaches_the_clean_table(spark, tmp_path):
+    store(
+        tmp_path,
+        "damaged_pages",
+        fetched([vip(titled("Квадратура", "70")), "<b>" + vip(titled("Квадратура", "7</b>5"))]),
+    )
+    clean = queries.salvage_to_clean_job(spark, str(tmp_path)).select("page_id", "size", "damage")
+    assert sorted(clean.collect()) == [(0, 70, None), (1, 75, "misnested_tags,unclosed_tags")]
+
+
+def test_tolerant_reading_changes_only_damaged_pages(spark, dirty_dir):
+    salvaged = queries.salvage_to_clean_job(spark, dirty_dir)
+    strict = clean_listings(extract_cards(read_table(spark, dirty_dir, "damaged_pages"), ["page_id", "crawl_id"]))
+    sound = salvaged.where("damage IS NULL").drop("damage")
+    assert_same_rows(sound, strict.join(sound, "page_id", "left_semi"))
+    assert sound.count() > 0 and salvaged.dropna(subset="size").count() > strict.dropna(subset="size").count()
+
+
 def test_feed_replaces_the_earlier_one_and_reads_back_intact(spark, tmp_path):
     awkward = ['a "b", c', "line\nbreak", "a\r\nb\rc", "back\\slash\\", '"', "N/A", "#", '\\"', "a\0b", "\0"]
     pages = fetched(vip(titled("Етаж", value)) for value in awkward)

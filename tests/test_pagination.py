@@ -6,6 +6,7 @@ import pytest
 from homeworth.operators import joins, pagination, ranking
 from homeworth.plans.extract import replay_crawls
 from homeworth.queries.pages import crawl_to_feed_job, follow_pagination
+from homeworth.sources.csv_tables import read_csv
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, store, stored_rows, table
 
@@ -69,7 +70,8 @@ def test_feeds_are_the_same_when_nothing_is_small(spark, monkeypatch):
 def test_a_replay_replaces_the_feeds_of_its_own_crawls_only(spark, tmp_path):
     crawls, feeds = store(tmp_path / "in", "crawls", CRAWLS), tmp_path / "feeds"
     replay_crawls(spark, crawls, store(tmp_path / "first", "result_pages", PAGES), str(feeds))
-    replay_crawls(spark, crawls, store(tmp_path / "second", "result_pages", PAGES[:6]), str(feeds))
+    fewer_pages = store(tmp_path / "second", "result_pages", PAGES[:6])
+    replay_crawls(spark, store(tmp_path / "second", "crawls", CRAWLS[:1]), fewer_pages, str(feeds))
 
     def item_numbers(crawl_id: int) -> list[str]:
         (feed,) = (feeds / f"crawl_id={crawl_id}").glob("*.csv")
@@ -78,6 +80,10 @@ def test_a_replay_replaces_the_feeds_of_its_own_crawls_only(spark, tmp_path):
     assert item_numbers(1) == ["item_number", *"123456"]
     assert item_numbers(2) == ["item_number", *"1234"]
 
+    replay_crawls(spark, crawls, fewer_pages, str(feeds))
+    assert item_numbers(2) == ["item_number"]
+    assert [row.crawl_id for row in read_csv(spark, str(feeds)).collect()] == [1] * 6
+
 
 def test_stored_crawls(spark, dirty_dir):
     crawls, pages = stored_rows(dirty_dir, "crawls"), stored_rows(dirty_dir, "result_pages")
