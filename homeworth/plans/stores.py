@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.extraction import fetch_succeeded
@@ -13,6 +13,13 @@ from homeworth.sources.batches import BatchTable
 
 SEARCH = ("base_url", "region_id", "location_ids")
 
+# A store is divided into this many buckets by a hash of its key. Stores that exist depend on the number.
+BUCKETS = 64
+
+
+def _bucket(*key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
+
 
 class PageStore:
     """The newest successful fetch of every address, so that retried and repeated fetches are extracted once."""
@@ -23,7 +30,7 @@ class PageStore:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, self.SCHEMA, self._newest_per_url)
+        self.table = BatchTable(spark, path, self.SCHEMA, self._newest_per_url, part=_bucket("url"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -45,30 +52,32 @@ class PageStore:
 class SearchSnapshots:
     """The current raw ads: for every search, the rows of its latest crawl that has delivered any."""
 
-    SCHEMA = f"row_id bigint, crawl_id bigint, {RAW_FIELDS}"
+    SCHEMA = f"row_id bigint, crawl_id bigint, {RAW_FIELDS}, bucket bigint"
 
     def __init__(self, crawls: DataFrame, path: str):
         self._crawls = crawls
-        self.table = BatchTable(crawls.sparkSession, path, self.SCHEMA, self._of_current_crawls)
+        self.table = BatchTable(crawls.sparkSession, path, self.SCHEMA, self._of_current_crawls, part=F.col("bucket"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("bucket")
 
     def load(self, raw: DataFrame, batch: str | int | None = None) -> None:
         """Take in some raw listings. Those of a crawl that is not among the crawls are left out."""
-        self.table.add(self._of_current_crawls(raw.select("row_id", "crawl_id", *FIELDS)), batch)
+        self.table.add(self._of_current_crawls(raw), batch)
 
     def _of_current_crawls(self, rows: DataFrame) -> DataFrame:
         delivered = self._crawls.join(rows.select("crawl_id").distinct(), "crawl_id")
         latest = F.max(F.struct("started_at", "crawl_id"))["crawl_id"].alias("crawl_id")
-        current = checkpointed(delivered.groupBy(*SEARCH).agg(latest).select("crawl_id"))
-        return lookup(rows, current, ["crawl_id"], "left_semi").select(*rows.columns).distinct()
+        current = checkpointed(
+            delivered.groupBy(*SEARCH).agg(latest).select("crawl_id", _bucket(*SEARCH).alias("bucket"))
+        )
+        return lookup(rows.select("row_id", "crawl_id", *FIELDS), current, ["crawl_id"], "inner").distinct()
 
 
 def backfill(store: PageStore | SearchSnapshots, rows: DataFrame, time_column: str, batches: int) -> DataFrame:
     """Load a long history in ``batches`` equal spans of time. Started again, it skips the spans that are done."""
     for name, span in _time_spans(rows, time_column, batches):
-        if store.table.batch(name) is None:
+        if name not in store.table:
             store.load(span, name)
     return store.read()
 

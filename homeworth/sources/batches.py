@@ -3,9 +3,10 @@
 import re
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ from homeworth.sources.files import Location
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMPACTED = "compacted"
+_PART = "part"
 
 
 class BatchTable:
@@ -24,10 +26,19 @@ class BatchTable:
     Loading costs as much as the batch, not as the table: ``merge`` combines the batches' rows when they are
     read (say, into the newest row per key), and after ``compact_after`` batches the combined rows are stored
     in their stead. There may be many readers but only one writer at a time.
+
+    ``part`` divides the table, say by day or by a hash of the key, such that rows which merge lie in the same part.
+    Parts can then be read alone, and each is merged and compacted only when it has itself received enough batches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge | None = None,
+        compact_after: int = 16,
+        part: Column | None = None,
     ):
         self._spark = spark
         self._root = Location(spark, path)
@@ -35,58 +46,98 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
         self._compact_after = compact_after
+        self._part = part
         self._known: list[str] = []
+        self._parts_of: dict[str, list[str]] = {}
         self._lock = threading.Lock()
 
-    def read(self) -> DataFrame:
-        folders = self._live()
-        rows = self._read(folders) if folders else small_table(self._spark, [], self._schema)
-        return self._merge(rows) if self._merge and len(folders) > 1 else rows
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The present rows of the whole table, or of some of its :meth:`parts`."""
+        live = [paths for part, paths in self._live().items() if parts is None or part in parts]
+        settled = [path for paths in live if len(paths) == 1 or not self._merge for path in paths]
+        unmerged = [path for paths in live if len(paths) > 1 and self._merge for path in paths]
+        rows = self._read(settled)
+        return rows.unionByName(self._merge(self._read(unmerged))) if unmerged else rows
 
     def batch(self, name: str | int) -> DataFrame | None:
         """The rows that came with one batch, or None if it has not been added."""
-        folders = [folder for folder in self._finished() if folder.partition("-")[2] == f"batch-{name}"]
-        return self._read(folders) if folders else None
+        folder = self._folder_of(name)
+        return folder and self._read([self._path(folder, part) for part in self._parts_in(folder)])
+
+    def parts(self, name: str | int) -> set[str]:
+        """The parts that a stored batch touched."""
+        return set(self._parts_in(self._folder_of(name)))
+
+    def __contains__(self, name: str | int) -> bool:
+        return self._folder_of(name) is not None
 
     def add(self, rows: DataFrame, name: str | int | None = None) -> None:
         """Store ``rows``, which must already be merged among themselves, unless a batch of this name is there."""
         name = uuid.uuid4().hex if name is None else name
         if not re.fullmatch(r"[\w.-]+", str(name)):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-' only: {name!r}")
-        if self.batch(name) is not None:
+        if name in self:
             return
         self._store(rows, f"batch-{name}")
-        if self._merge and len(self._live()) > self._compact_after:
-            self.compact()
+        if self._merge:
+            self.compact(self._compact_after)
 
-    def compact(self) -> None:
-        """Store the table's present rows in one folder that stands for all earlier ones."""
-        if len(self._live()) > 1:
-            self._store(self.read(), _COMPACTED)
+    def compact(self, tolerated: int = 1) -> None:
+        """Store anew the parts that lie in more than ``tolerated`` folders, in one that stands for all earlier ones."""
+        if crowded := {part for part, paths in self._live().items() if len(paths) > tolerated}:
+            self._store(self.read(crowded), _COMPACTED)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read. They are left for a retention policy, as readers may still be at them."""
-        return [(self._root / name).path for name in self._finished()[: -len(self._live())]]
+        stored = [self._path(folder, part) for folder in self._finished() for part in self._parts_in(folder)]
+        return sorted(set(stored).difference(*self._live().values()))
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[(self._root / name).path for name in folders])
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _store(self, rows: DataFrame, label: str) -> None:
         folder = f"{len(self._finished()):010d}-{label}"
-        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet((self._root / folder).path)
+        rows = rows.to(StructType.fromDDL(self._schema))
+        if self._part is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet((self._root / folder).path)
         (self._markers / folder).write_json({})
 
     def _finished(self) -> list[str]:
         """The complete folders in order. They are numbered without gaps, so only new ones need be looked for."""
         with self._lock:
             while found := self._markers.glob(f"{len(self._known):010d}-*" if self._known else "[0-9]*"):
-                self._known.extend(sorted(path.rpartition("/")[2] for path in found))
+                self._known.extend(sorted(_names(found)))
             return list(self._known)
 
-    def _live(self) -> list[str]:
-        folders = self._finished()
-        compactions = [index for index, name in enumerate(folders) if name.partition("-")[2] == _COMPACTED]
-        return folders[max(compactions, default=0) :]
+    def _folder_of(self, name: str | int) -> str | None:
+        return next((folder for folder in self._finished() if folder.partition("-")[2] == f"batch-{name}"), None)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        if folder not in self._parts_of:
+            self._parts_of[folder] = [""] if self._part is None else _names((self._root / folder).glob(f"{_PART}=*"))
+        return self._parts_of[folder]
+
+    def _path(self, folder: str, part: str) -> str:
+        return f"{(self._root / folder).path}/{part}".rstrip("/")
+
+    def _live(self) -> dict[str, list[str]]:
+        """The paths that hold the present rows of each part."""
+        live = defaultdict(list)
+        for folder in self._finished():
+            for part in self._parts_in(folder):
+                if folder.partition("-")[2] == _COMPACTED:
+                    live[part].clear()
+                live[part].append(self._path(folder, part))
+        return live
+
+
+def _names(paths: Iterable[str]) -> list[str]:
+    return [path.rpartition("/")[2] for path in paths]
 
 
 def newest_per(keys: Sequence[str], version: str) -> Merge:

@@ -15,6 +15,7 @@ from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.operators.quantiles import count_values, quantiles_by_key
 from homeworth.operators.repeats import once_each
+from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import CATEGORICAL, FEATURES, NUMERIC, UNKNOWN
 from homeworth.sources.batches import BatchTable, summed
 from homeworth.streaming.sinks import CurrentRows, for_each_batch
@@ -102,18 +103,17 @@ class DailyPrices(Monitor):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "day date, location string, value bigint, rows bigint"
-        self._counts = BatchTable(spark, f"{path}/counts", schema, summed("rows"))
+        self._counts = BatchTable(spark, f"{path}/counts", schema, summed("rows"), part=F.col("day"))
 
     def _prepare(self, arriving: DataFrame) -> DataFrame:
         location, price = or_unknown(cleaned("location")), cleaned("price")
         return arriving.select(utc_day("scraped_at").alias("day"), location.alias("location"), price.alias("price"))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        # A median cannot be updated, but counts per price can. Only the groups in the batch are worked out anew.
+        # A median cannot be updated, but counts per price can. Only the days in the batch are read again.
         self._counts.add(count_values(batch, self.KEYS, "price"), batch_id)
-        touched = self._counts.batch(batch_id).select(*self.KEYS).distinct()
-        since = touched.agg(F.min("day")).first()[0]
-        history = lookup(self._counts.read().where(F.col("day") >= F.lit(since)), touched, self.KEYS, "left_semi")
+        touched = checkpointed(self._counts.batch(batch_id).select(*self.KEYS).distinct())
+        history = checkpointed(lookup(self._counts.read(self._counts.parts(batch_id)), touched, self.KEYS, "left_semi"))
         names = {"rows": "listings", "values": "priced_listings", "min": "min_price", "max": "max_price"}
         super()._update(quantiles_by_key(history, self.KEYS, {"median_price": 0.5}).withColumnsRenamed(names), batch_id)
 

@@ -37,7 +37,7 @@ def for_each_batch(
 
 def add_batch(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch of a stream with state. One that is there already is still computed, which advances the state."""
-    if table.batch(batch_id) is None:
+    if batch_id not in table:
         table.add(rows, batch_id)
     else:
         rows.write.format("noop").mode("append").save()
