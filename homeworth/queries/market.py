@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeworth.operators.cleaning import clean_listings
 from homeworth.queries.cleaning import CLEAN_LISTINGS_SQL
 from homeworth.queries.features import LABELLED_LISTINGS_SQL, PRICED_LISTINGS_SQL
+from homeworth.reports.comparables import nearest_listings
 from homeworth.reports.market import estimate_price_ranges, price_summary, price_trend, size_lines
 from homeworth.reports.valuation import price_index
 from homeworth.runtime.frames import spread
@@ -66,3 +67,33 @@ FROM ({LABELLED_LISTINGS_SQL})
 WHERE size IS NOT NULL
 GROUP BY location
 """
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the five most similar priced ads of its district and property type."""
+    return nearest_listings(*(read_table(spark, data_dir, table) for table in ("price_requests", "typed_listings")))
+
+
+NEAREST_LISTINGS_SQL = """
+WITH priced AS (FROM typed_listings WHERE price IS NOT NULL),
+filled AS (
+    SELECT * REPLACE (
+        coalesce(nullif(location, ''), 'Unknown') AS location,
+        coalesce(nullif(property_type, ''), 'Unknown') AS property_type,
+        coalesce(size, (SELECT median(size) FROM priced), 0) AS size,
+        coalesce(floor_number, (SELECT median(floor_number) FROM priced), 0) AS floor_number,
+        coalesce(year_built, (SELECT median(year_built) FROM priced), 0) AS year_built)
+    FROM (FROM priced UNION ALL BY NAME SELECT DISTINCT * FROM price_requests)),
+ads AS (
+    SELECT *, coalesce(nullif(stddev_pop(size) OVER (), 0), 1) AS size_scale,
+           coalesce(nullif(stddev_pop(floor_number) OVER (), 0), 1) AS floor_scale,
+           coalesce(nullif(stddev_pop(year_built) OVER (), 0), 1) AS year_scale
+    FROM filled WHERE listing_id IS NOT NULL)
+SELECT asked.request_id, ads.listing_id, ads.price,
+       sqrt(((asked.size - ads.size) / size_scale) ^ 2 + ((asked.floor_number - ads.floor_number) / floor_scale) ^ 2
+            + ((asked.year_built - ads.year_built) / year_scale) ^ 2) AS distance,
+       row_number() OVER (PARTITION BY asked.request_id
+                          ORDER BY round(distance, 6), ads.scraped_at DESC, ads.listing_id)::INT AS place
+FROM (FROM filled WHERE request_id IS NOT NULL) asked JOIN ads USING (location, property_type)
+QUALIFY place <= 5
+"""
