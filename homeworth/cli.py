@@ -10,7 +10,7 @@ from homeworth.plans.extract import backfill_clean_table, extract_feed, replay_c
 from homeworth.plans.features import build_features
 from homeworth.plans.flow import run_flow
 from homeworth.plans.score import score_requests
-from homeworth.plans.track import register_best_models, track_runs
+from homeworth.plans.track import register_best_models, track_runs, track_statuses
 from homeworth.plans.train import train_and_select
 from homeworth.session import build_session
 
@@ -27,6 +27,7 @@ JOBS: dict[str, Callable] = {
     "train": train_and_select,
     "score": score_requests,
     "track": track_runs,
+    "track-statuses": track_statuses,
     "register": register_best_models,
 }
 

@@ -1,13 +1,13 @@
 """The catalogue of price models, and fitting and comparing them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from homeworth.models.boosting import Boosting
-from homeworth.models.forest import Forest
+from homeworth.models.ensembles import Boosting, Forest
 from homeworth.models.least_squares import Linear
 from homeworth.models.scorer import Scorer
 from homeworth.models.scoring import BroadcastModels
@@ -20,6 +20,9 @@ from homeworth.runtime.tasks import side_by_side
 
 Catalogue = Mapping[str, Learner]
 
+# Given the name of a model, a context in which it is fitted.
+Watch = Callable[[str], AbstractContextManager]
+
 # Of two equally good models, the earlier one wins.
 CATALOGUE: Catalogue = {
     "linear": Linear(),
@@ -46,30 +49,33 @@ class Trial:
         return self.scorer.model.name
 
 
-def fit_models(training: TrainingSet, catalogue: Catalogue = CATALOGUE) -> list[tuple[Scorer, ...]]:
+def fit_models(training: TrainingSet, catalogue: Catalogue, watch: Watch = nullcontext) -> list[tuple[Scorer, ...]]:
     """Per group, all models of the catalogue. The learners run side by side."""
 
     def fit(name: str) -> list[Scorer]:
         params = {key: str(value) for key, value in catalogue[name].params().items()}
-        models = [replace(model, name=name, params=params) for model in catalogue[name].fit(training)]
+        with watch(name):
+            models = [replace(model, name=name, params=params) for model in catalogue[name].fit(training)]
         return list(map(Scorer, training.preprocessors, models))
 
-    return list(zip(*side_by_side(training.rows.sparkSession, fit, catalogue)))
+    return list(zip(*side_by_side(training.spark, fit, catalogue)))
 
 
 def fit_model(labelled: DataFrame, preprocessor: Preprocessor, name: str, learner: Learner) -> Scorer:
     """A single model of the train rows."""
-    with TrainingSet(train_rows(labelled), [preprocessor]) as training:
-        return fit_models(training, {name: learner})[0][0]
+    return fit_models(TrainingSet(train_rows(labelled), [preprocessor]), {name: learner})[0][0]
 
 
 def compare_models(
-    labelled: DataFrame, preprocessors: Sequence[Preprocessor], catalogue: Catalogue = CATALOGUE
+    labelled: DataFrame,
+    preprocessors: Sequence[Preprocessor],
+    catalogue: Catalogue = CATALOGUE,
+    watch: Watch = nullcontext,
 ) -> list[list[Trial]]:
     """Per group, fit the catalogue on the train rows. All models are then measured in one pass over the test rows."""
-    with TrainingSet(train_rows(labelled), preprocessors) as training:
-        scorers = list(chain.from_iterable(fit_models(training, catalogue)))
-    models = BroadcastModels(labelled.sparkSession, {number: scorer.predictor for number, scorer in enumerate(scorers)})
+    training = TrainingSet(train_rows(labelled), preprocessors)
+    scorers = list(chain.from_iterable(fit_models(training, catalogue, watch)))
+    models = BroadcastModels(training.spark, enumerate(scorer.predictor for scorer in scorers))
     of_group = [range(first, first + len(catalogue)) for first in range(0, len(scorers), len(catalogue))]
     predictions = models.predictions(model_inputs(spread(holdout_rows(labelled)), preprocessors), of_group)
     measured = sorted(error_metrics(predictions, ["model_version"]).collect())

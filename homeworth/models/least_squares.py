@@ -18,6 +18,7 @@ from homeworth.models.model import WEIGHTS, Model
 from homeworth.models.training_set import TrainingSet
 from homeworth.operators.groups import GROUP, group_number
 from homeworth.operators.preprocessing import fill_features, model_inputs
+from homeworth.runtime.scratch import checkpointed
 from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL, NUMERIC
 
@@ -33,7 +34,13 @@ ENTRY = ("feature", "category", "other_feature", "other_category")
 Terms = Mapping[str, tuple[str, str]]
 INDICATORS: Terms = {INTERCEPT: ("''", "1D"), **{name: (name, "1D") for name in CATEGORICAL}}
 
+# One task holds the equations of a model, and its weights, which are fewer, come back from there.
+MAX_ENTRIES = 20_000_000
+
+# The residual, relative to the right-hand side, at which the solver stops, and that beyond which it has failed.
 _TOLERANCE = 1e-11
+_FAILING_RESIDUAL = 1e-4
+_STEPS_PER_TERM = 10
 
 
 @dataclass(frozen=True)
@@ -95,6 +102,9 @@ def solve(entries: DataFrame, key: str) -> DataFrame:
     def solve_one(own: pd.DataFrame) -> pd.DataFrame:
         return _weights(own).assign(**{key: own[key].iloc[0]})
 
+    entries = checkpointed(entries)
+    if too_large := entries.groupBy(key).count().where(F.col("count") > MAX_ENTRIES).first():
+        raise ValueError(f"The equations of {too_large} are too large for one task. Clean the categories further.")
     schema = f"{key} {entries.schema[key].dataType.simpleString()}, feature string, category string, weight double"
     return entries.groupBy(key).applyInPandas(solve_one, schema)
 
@@ -119,18 +129,22 @@ def _weights(entries: pd.DataFrame) -> pd.DataFrame:
     def multiply_centred(vector: np.ndarray) -> np.ndarray:
         return multiply(vector) - sums * (means @ vector)
 
-    solved["weight"] = _conjugate_gradients(multiply_centred, multiply_centred(is_label), diagonal)
+    noise = _TOLERANCE * squares[is_label].sum()
+    solved["weight"] = _conjugate_gradients(multiply_centred, multiply_centred(is_label), diagonal, noise)
     solved["weight"] -= solved.groupby("feature")["weight"].transform("mean") * solved["feature"].isin(CATEGORICAL)
     solved.loc[is_intercept, "weight"] = means[is_label] - means @ solved["weight"]
     return solved[~is_label]
 
 
-def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a symmetric system given as a product. Starting from zero, this also converges if it is singular."""
+def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.ndarray, noise: float) -> np.ndarray:
+    """Solve a symmetric system given as a product. Starting from zero, this also converges if it is singular.
+
+    A right-hand side whose squared size is below ``noise`` is rounding error, which need not be matched.
+    """
     solution, residual = np.zeros(len(target)), target.copy()
     direction = residual / diagonal
     error = first_error = residual @ direction
-    for _ in range(10 * len(target)):
+    for _ in range(_STEPS_PER_TERM * len(target)):
         image = multiply(direction)
         curvature = direction @ image
         if error <= _TOLERANCE**2 * first_error or curvature <= _TOLERANCE * error:
@@ -139,4 +153,7 @@ def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.nd
         residual -= error / curvature * image
         error, previous = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / previous * direction
+    missed = target - multiply(solution)
+    if not missed @ (missed / diagonal) <= _FAILING_RESIDUAL**2 * max(first_error, noise):
+        raise ArithmeticError("The least squares solver did not converge")
     return solution

@@ -2,11 +2,9 @@
 
 from dataclasses import dataclass, field
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from homeworth.models.trees import CATEGORY_ROWS, LEAF, Trees
 from homeworth.sources.files import Location
 
 WEIGHTS = pa.schema({"slot": pa.int32(), "weight": pa.float64()})
@@ -14,9 +12,6 @@ NODES = pa.schema(
     {"tree": pa.int32(), "node": pa.int32(), "slot": pa.int32(), "threshold": pa.float64(), "leaf_value": pa.float64()}
 )
 
-# Node numbers double with every level and must fit 32 bits.
-MAX_DEPTH = 30
-
 
 @dataclass(frozen=True)
 class Model:
@@ -32,20 +27,6 @@ class Model:
     name: str = ""
     params: dict[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def from_trees(cls, intercept: float, trees: Trees, leaf_values: np.ndarray, first_number_slot: int) -> "Model":
-        """The model of trees that were grown on encoded rows, given the values of all their leaves in order."""
-        is_leaf, on_category = trees.row == LEAF, trees.row < CATEGORY_ROWS
-        slots = np.select([is_leaf, on_category], [0, trees.split], trees.row - CATEGORY_ROWS + first_number_slot)
-        columns = [
-            trees.tree + 1,
-            trees.node,
-            pa.array(slots.astype(np.int32), mask=is_leaf),
-            pa.array(np.where(on_category, 0.5, trees.split), mask=is_leaf),
-            pa.array(leaf_values[np.cumsum(is_leaf) - 1], mask=~is_leaf),
-        ]
-        return cls(intercept, nodes=pa.table(columns, NODES))
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
         folder = Location(spark, path)

@@ -101,5 +101,6 @@ def _read_trees(nodes: pa.Table, places: dict[int, tuple[int, int]]) -> tuple[Tr
     keys, at = np.sort(keys), at[np.argsort(keys)]
     exists = present[at] == keys
     inner = exists & is_inner[at]
-    trees = Trees.chain([((keys % (1 << 33)).astype(np.uint32), np.where(inner, row[at], LEAF), split[at])])
+    tree, node = np.divmod(keys, 1 << 33)
+    trees = Trees(tree.astype(np.int32), node.astype(np.uint32), np.where(inner, row[at], LEAF), split[at])
     return trees, np.where(exists, nodes["leaf_value"].fill_null(0.0).to_numpy()[at], 0.0)[~inner]

@@ -1,19 +1,22 @@
 """The model registry: numbered versions, and pricing with them."""
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
-import pyarrow.compute as pc
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from homeworth.models.joined_scoring import JoinedModels
 from homeworth.models.predictor import Predictor
 from homeworth.models.scorer import SIGNATURE, Scorer
-from homeworth.models.scoring import BroadcastModels
+from homeworth.models.scoring import BroadcastModels, require_model_fits
+from homeworth.models.shapley import EXPLANATION
 from homeworth.models.tracking import Run, as_params, summarise_comparisons
-from homeworth.operators.joins import table_bytes
+from homeworth.operators.joins import row_bytes
 from homeworth.operators.ranking import number_rows
 from homeworth.runtime.frames import small_table
 from homeworth.runtime.tasks import side_by_side
@@ -22,8 +25,8 @@ from homeworth.sources.batches import BatchTable
 from homeworth.sources.files import Location
 from homeworth.sources.tables import read_as, read_table
 
-# Models whose tables are larger than this together are applied by joins instead of being broadcast.
-BROADCAST_MODEL_BYTES = 512 * 1024 * 1024
+# The tables of the versions are measured, and then fetched about this much at a time.
+FETCH_BYTES = 64 * 1024 * 1024
 
 # The list of versions, one per retraining, is held in memory. A longer one is taken for a mistake.
 MAX_VERSIONS = 100_000
@@ -49,49 +52,87 @@ class RegisteredModels:
 
     def listed(self) -> list[Row]:
         """``model_version``, ``intercept`` and ``registered`` (microseconds) of every version, lowest first."""
-        columns = self.versions.select("model_version", "intercept", F.unix_micros("registered_at").alias("registered"))
-        versions = columns.take(MAX_VERSIONS + 1)
+        versions = self._entries().take(MAX_VERSIONS + 1)
         if len(versions) > MAX_VERSIONS:
             raise ValueError(f"The registry lists more than {MAX_VERSIONS} versions")
         return sorted(versions)
 
-    def load(self, versions: Sequence[Row]) -> BroadcastModels | JoinedModels:
+    def latest(self) -> Row | None:
+        """The highest version as it is :meth:`listed`; None if the registry is empty."""
+        return self._entries().orderBy(F.desc("model_version")).first()
+
+    def load(self, versions: Sequence[Row]) -> BroadcastModels:
         """Make some of the :meth:`listed` versions ready for scoring."""
-        spark = self.versions.sparkSession
-        wanted = F.col("model_version").isin([version.model_version for version in versions])
-        tables = [self.slots.where(wanted), self.nodes.where(wanted)]
-        if sum(side_by_side(spark, table_bytes, tables)) > BROADCAST_MODEL_BYTES:
-            return JoinedModels(self.versions.where(wanted).select("model_version", "intercept"), *tables)
-        collected = side_by_side(spark, lambda table: table.toArrow(), tables)
-        predictors = {
-            number: Predictor(intercept, *(table.filter(pc.field("model_version") == number) for table in collected))
-            for number, intercept, _ in versions
-        }
-        return BroadcastModels(spark, predictors)
+        return BroadcastModels(self.versions.sparkSession, self._predictors(sorted(versions)) if versions else ())
 
     def score_with_latest(self, rows: DataFrame) -> DataFrame:
         """Add the highest ``model_version`` and its ``predicted_price``. An empty registry gives no rows."""
-        latest = self.listed()[-1:]
-        numbers = F.lit([version.model_version for version in latest]).cast("array<bigint>")
-        return self.load(latest).score(rows.withColumn("model_version", F.explode(numbers)))
+        if (latest := self.latest()) is None:
+            return _without_rows(rows, "predicted_price double")
+        return self.load([latest]).score(with_version(rows, latest))
+
+    def explain_with_latest(self, rows: DataFrame) -> DataFrame:
+        """:meth:`score_with_latest`, and add the ``base_price`` and each feature's effect on the price."""
+        if (latest := self.latest()) is None:
+            return _without_rows(rows, EXPLANATION)
+        explanation = self.load([latest]).explanation(latest.model_version)
+        return with_version(rows, latest).withColumn("_why", explanation).select("*", "_why.*").drop("_why")
 
     def score_as_of(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Price each row with the version that was current at its time; null for rows older than all versions."""
         current_from = {version.registered: version for version in self.listed()}
         timeline = [current_from[moment] for moment in sorted(current_from)]
-        starts = [(None, None), *((version.registered, version.model_version) for version in timeline)]
-        dated = rows.withColumn("model_version", _current_at(F.unix_micros(time_column), starts))
+        dated = rows.withColumn("model_version", _current_at(F.unix_micros(time_column), timeline))
         # Sorted, a batch of rows needs few of the models, however many there are.
         return self.load(timeline).score(dated.sortWithinPartitions("model_version"))
 
+    def _entries(self) -> DataFrame:
+        return self.versions.select("model_version", "intercept", F.unix_micros("registered_at").alias("registered"))
+
+    def _tables_of(self, versions: Sequence[Row]) -> list[DataFrame]:
+        wanted = f"model_version IN ({', '.join(f'{version.model_version}L' for version in versions)})"
+        return [self.slots.where(wanted), self.nodes.where(wanted)]
+
+    def _predictors(self, versions: Sequence[Row]) -> Iterator[tuple[int, Predictor]]:
+        slots, nodes = (
+            table.select("model_version", row_bytes(table).alias("bytes")) for table in self._tables_of(versions)
+        )
+        sizes = Counter(dict(slots.union(nodes).groupBy("model_version").sum("bytes").collect()))
+        for number, size in sizes.most_common(1):
+            require_model_fits(number, size)
+        ends = accumulate(sizes[version.model_version] for version in versions)
+        for _, pairs in groupby(zip(ends, versions), lambda pair: pair[0] // FETCH_BYTES):
+            fetched = [version for _, version in pairs]
+            tables = side_by_side(self.versions.sparkSession, _by_version, self._tables_of(fetched))
+            for number, intercept, _ in fetched:
+                yield number, Predictor(intercept, *(rows_of(number) for rows_of in tables))
+
+
+def with_version(rows: DataFrame, version: Row) -> DataFrame:
+    return rows.withColumn("model_version", F.lit(version.model_version).cast("bigint"))
+
+
+def _without_rows(rows: DataFrame, added: str) -> DataFrame:
+    nothing = F.lit(None).cast(f"array<struct<model_version bigint, {added}>>")
+    return rows.select("*", F.inline(nothing))
+
+
+def _by_version(rows: DataFrame) -> Callable[[int], pa.Table]:
+    """Fetch a measured table, for taking the rows of one version after another from it."""
+    table = rows.toArrow().sort_by("model_version")
+    numbers = table["model_version"].to_numpy()
+    return lambda number: table[np.searchsorted(numbers, number) : np.searchsorted(numbers, number, "right")]
+
+
+def _current_at(moment: Column, timeline: Sequence[Row]) -> Column:
+    """A binary search through the versions in the order of their registration: an as-of join without a shuffle."""
+    starts = np.array([version.registered for version in timeline], np.int64)
+    numbers = pa.array([None, *(version.model_version for version in timeline)], pa.int64())
+
+    def search(moments: pa.Array) -> pa.Array:
+        return numbers.take(np.searchsorted(starts, moments.fill_null(-(2**63)).to_numpy(), "right"))
 
-def _current_at(moment: Column, starts: Sequence[tuple[int | None, int | None]]) -> Column:
-    """A binary search through the (start, version) pairs, as an expression: an as-of join without a join."""
-    if len(starts) == 1:
-        return F.lit(starts[0][1]).cast("bigint")
-    half = len(starts) // 2
-    earlier, later = _current_at(moment, starts[:half]), _current_at(moment, starts[half:])
-    return F.when(moment < starts[half][0], earlier).otherwise(later)
+    return F.arrow_udf(search, "bigint")(moment)
 
 
 class Registry:

@@ -69,5 +69,5 @@ class Scorer:
         """Add the model's price as ``output``. All other columns stay as they are."""
         self.check(rows)
         inputs = model_inputs(rows.select(F.struct("*").alias("_row"), *FEATURES), [self.preprocessor])
-        price = BroadcastModels(rows.sparkSession, {0: self.predictor}).price(F.lit(0))
+        price = BroadcastModels(rows.sparkSession, [(0, self.predictor)]).price(0)
         return inputs.select("_row.*", price.alias(output))

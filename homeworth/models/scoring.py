@@ -2,24 +2,30 @@
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import repeatable_sum
 from homeworth.functions.text import or_unknown
 from homeworth.models.predictor import Predictor
+from homeworth.models.shapley import EXPLANATION, explain
 from homeworth.operators.groups import GROUP, group_number
 from homeworth.runtime.tasks import ship_with_tasks
 from homeworth.schema import CATEGORICAL, NUMERIC
 
 ship_with_tasks(__name__)
 
+# Models are broadcast in bundles of at most this size. One that is larger goes alone, and must fit a task's memory.
+BUNDLE_BYTES = 128 * 1024 * 1024
+MAX_MODEL_BYTES = 1024 * 1024 * 1024
+
 # Trees are applied fastest to more rows at a time than Spark sends.
 _BATCH_ROWS = 30_000
 _BATCH_BYTES = 64 * 1024 * 1024
@@ -29,72 +35,52 @@ _ROUND_SUMS = "model_version bigint, tree int, rows double, absolute double, squ
 
 
 class BroadcastModels:
-    """Numbered predictors, sent to each executor once."""
+    """Predictors by ascending number, measured and sent to the executors in bundles.
+
+    A task holds one bundle. Where there are several, the rows are read once for each, by the same code.
+    """
 
-    def __init__(self, spark: SparkSession, predictors: Mapping[int, Predictor]):
-        self._versions = list(predictors)
-        self._shared = spark.sparkContext.broadcast(cloudpickle.dumps(dict(predictors)))
+    def __init__(self, spark: SparkSession, predictors: Iterable[tuple[int, Predictor]]):
+        self._bundles = {
+            min(bundle, default=0): spark.sparkContext.broadcast(bundle) for bundle in _in_bundles(predictors)
+        }
 
-    def price(self, version: Column) -> Column:
-        """The price of a row's seven features under the model numbered ``version``; null if there is none."""
-        shared = self._shared
+    def price(self, version: int) -> Column:
+        """The price of a row's seven features under one of the models."""
+        return _price(self._bundle_of(version), F.lit(version))
 
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predictors = pickle.loads(shared.value)
-            for listings in _enlarged(map(pa.RecordBatch.from_struct_array, batches)):
-                prices, unscored = np.zeros(len(listings)), np.ones(len(listings), bool)
-                for number in predictors.keys() & set(listings["version"].unique().to_pylist()):
-                    chosen = pc.equal(listings["version"], number).fill_null(False).to_numpy(zero_copy_only=False)
-                    prices[chosen], unscored[chosen] = predictors[number].prices(listings.filter(chosen)), False
-                yield pa.array(prices, mask=unscored)
+    def explanation(self, version: int) -> Column:
+        """A struct of that price and what each feature adds to it; see :func:`homeworth.models.shapley.explain`."""
+        bundle = self._bundle_of(version)
 
-        # The mark keeps the optimiser from scoring twice when a filter uses the price.
-        udf = F.arrow_udf(score, "double").asNondeterministic()
-        return udf(F.struct(version.cast("bigint").alias("version"), *_model_inputs()))
+        def explain_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            predictor = pickle.loads(bundle.value[version])
+            return (explain(predictor, pa.RecordBatch.from_struct_array(listings)) for listings in batches)
+
+        return F.arrow_udf(explain_batches, EXPLANATION).asNondeterministic()(F.struct(*_model_inputs()))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` under each row's ``model_version``."""
-        return rows.withColumn("predicted_price", self.price(F.col("model_version")))
+        """Add ``predicted_price`` under each row's ``model_version``; null if there is no such model."""
+        version, (_, *firsts) = F.col("model_version"), self._bundles
+        bundle_number = sum(((version >= first).eqNullSafe(True).cast("int") for first in firsts), F.lit(0))
+        parts = (
+            rows.where(bundle_number == number).withColumn("predicted_price", _price(bundle, version))
+            for number, bundle in enumerate(self._bundles.values())
+        )
+        return reduce(DataFrame.union, parts)
 
     def predictions(self, labelled: DataFrame, of_group: Sequence[Iterable[int]] | None = None) -> DataFrame:
-        """Per row and ``model_version``: the label as ``actual``, and ``predicted``. A row goes to Python only once.
+        """Per row and ``model_version``: the label as ``actual``, and ``predicted``.
 
         ``of_group`` names the versions that apply to each group of rows; by default all apply to every row.
         """
-        shared, of_group = self._shared, of_group or [self._versions]
-
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            predictors = pickle.loads(shared.value)
-            for batch in _enlarged(batches, len(of_group)):
-                for group in batch[GROUP].unique().to_pylist():
-                    listings = batch.filter(pc.equal(batch[GROUP], group))
-                    for version in of_group[group]:
-                        prices = predictors[version].prices(listings)
-                        columns = [np.full(len(prices), version), listings["label"], prices]
-                        yield pa.record_batch(columns, names=["model_version", "actual", "predicted"])
-
-        return labelled.select(group_number(len(of_group)), "label", *_model_inputs()).mapInArrow(predict, _PREDICTIONS)
+        inputs = labelled.select(group_number(len(of_group or [None])), "label", *_model_inputs())
+        return self._through_each_bundle(inputs, partial(_predict, of_group), _PREDICTIONS)
 
     def round_errors(self, labelled: DataFrame) -> DataFrame:
         """Per ``model_version`` and ``tree``: ``mae`` and ``rmse`` against ``label`` of the trees up to that one."""
-        shared = self._shared
-
-        def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            predictors, sums = pickle.loads(shared.value), defaultdict(lambda: np.zeros(3))
-            for listings in _enlarged(batches):
-                labels = listings["label"].to_numpy()
-                for version, predictor in predictors.items():
-                    for tree, prices in predictor.stages(listings):
-                        errors = np.abs(labels - prices)
-                        sums[version, tree] += (len(errors), errors.sum(), np.square(errors).sum())
-            if sums:
-                versions, trees = zip(*sums)
-                columns = [pa.array(versions, pa.int64()), pa.array(trees, pa.int32()), *np.array([*sums.values()]).T]
-                yield pa.record_batch(columns, names=["model_version", "tree", "rows", "absolute", "squared"])
-
         return (
-            labelled.select("label", *_model_inputs())
-            .mapInArrow(sum_errors, _ROUND_SUMS)
+            self._through_each_bundle(labelled.select("label", *_model_inputs()), _sum_errors, _ROUND_SUMS)
             .where(F.col("tree").isNotNull())
             .groupBy("model_version", "tree")
             .agg(
@@ -103,6 +89,83 @@ class BroadcastModels:
             )
         )
 
+    def _bundle_of(self, version: int) -> Broadcast:
+        return self._bundles[max(first for first in self._bundles if first <= version)]
+
+    def _through_each_bundle(self, inputs: DataFrame, work: Callable, schema: str) -> DataFrame:
+        parts = (inputs.mapInArrow(partial(work, bundle), schema) for bundle in self._bundles.values())
+        return reduce(DataFrame.union, parts)
+
+
+def require_model_fits(number: int, size: int) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"Model {number} takes {size} bytes, and a task can hold {MAX_MODEL_BYTES}")
+
+
+def _in_bundles(predictors: Iterable[tuple[int, Predictor]]) -> Iterator[dict[int, bytes]]:
+    bundle, size = {}, 0
+    for number, predictor in predictors:
+        pickled = cloudpickle.dumps(predictor)
+        require_model_fits(number, len(pickled))
+        if bundle and size + len(pickled) > BUNDLE_BYTES:
+            yield bundle
+            bundle, size = {}, 0
+        bundle[number], size = pickled, size + len(pickled)
+    yield bundle
+
+
+class _Unpacked(dict):
+    """The predictors of a bundle, each unpickled when a task first needs it."""
+
+    def __init__(self, bundle: Broadcast):
+        self.pickled = bundle.value
+
+    def __missing__(self, number: int) -> Predictor:
+        return self.setdefault(number, pickle.loads(self.pickled[number]))
+
+
+def _price(bundle: Broadcast, version: Column) -> Column:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        predictors = _Unpacked(bundle)
+        for listings in _enlarged(map(pa.RecordBatch.from_struct_array, batches)):
+            prices, unscored = np.zeros(len(listings)), np.ones(len(listings), bool)
+            for number in predictors.pickled.keys() & listings["version"].unique().to_pylist():
+                chosen = pc.equal(listings["version"], number).fill_null(False).to_numpy(zero_copy_only=False)
+                prices[chosen], unscored[chosen] = predictors[number].prices(listings.filter(chosen)), False
+            yield pa.array(prices, mask=unscored)
+
+    # The mark keeps the optimiser from scoring twice when a filter uses the price.
+    udf = F.arrow_udf(score, "double").asNondeterministic()
+    return udf(F.struct(version.cast("bigint").alias("version"), *_model_inputs()))
+
+
+def _predict(
+    of_group: Sequence[Iterable[int]] | None, bundle: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    predictors = _Unpacked(bundle)
+    of_group = of_group or [predictors.pickled]
+    for batch in _enlarged(batches, len(of_group)):
+        for group in batch[GROUP].unique().to_pylist():
+            listings = batch.filter(pc.equal(batch[GROUP], group))
+            for version in predictors.pickled.keys() & of_group[group]:
+                prices = predictors[version].prices(listings)
+                columns = [np.full(len(prices), version), listings["label"], prices]
+                yield pa.record_batch(columns, names=["model_version", "actual", "predicted"])
+
+
+def _sum_errors(bundle: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    predictors, sums = _Unpacked(bundle), defaultdict(lambda: np.zeros(3))
+    for listings in _enlarged(batches):
+        labels = listings["label"].to_numpy()
+        for version in predictors.pickled:
+            for tree, prices in predictors[version].stages(listings):
+                errors = np.abs(labels - prices)
+                sums[version, tree] += (len(errors), errors.sum(), np.square(errors).sum())
+    if sums:
+        versions, trees = zip(*sums)
+        columns = [pa.array(versions, pa.int64()), pa.array(trees, pa.int32()), *np.array([*sums.values()]).T]
+        yield pa.record_batch(columns, names=["model_version", "tree", "rows", "absolute", "squared"])
+
 
 def _enlarged(batches: Iterable[pa.RecordBatch], groups: int = 1) -> Iterator[pa.RecordBatch]:
     held, rows, size = [], 0, 0

@@ -1,12 +1,12 @@
 """The run log: a parent record per comparison of models and a child record per run."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from secrets import randbits
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.models.statuses import FINISHED, StatusLog
 from homeworth.operators.joins import lookup
 from homeworth.operators.metrics import error_metrics, usable_predictions
 from homeworth.runtime.frames import small_table
@@ -27,7 +27,7 @@ RUN_ORDER = ("mae", "model_order", "run_id")
 def score_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add the metrics of their logged predictions to the finished runs; other runs get nulls."""
     metrics = error_metrics(usable_predictions(predictions), ["run_id"]).select("run_id", *METRICS)
-    finished = F.col("status") == "FINISHED"
+    finished = F.col("status") == FINISHED
     return runs.join(metrics, "run_id", "left").withColumns({name: F.when(finished, F.col(name)) for name in METRICS})
 
 
@@ -38,7 +38,7 @@ def summarise_comparisons(scored_runs: DataFrame) -> DataFrame:
         F.count("*").alias("total_models"),
         F.min("started_at").alias("first_started_at"),
         F.max("started_at").alias("last_started_at"),
-        F.when(F.bool_and(F.col("status") == "FINISHED"), F.min(contender)).alias("winner"),
+        F.when(F.bool_and(F.col("status") == FINISHED), F.min(contender)).alias("winner"),
     )
 
 
@@ -46,11 +46,6 @@ def rounded_metrics() -> list[Column]:
     return [F.round("mae").alias("mae"), F.round("r2", 3).alias("r2")]
 
 
-def new_id() -> int:
-    """An id for a run or comparison that needs no agreement with other jobs."""
-    return randbits(62)
-
-
 def as_params(params: Mapping[str, object]) -> list[dict[str, str]]:
     return [{"name": name, "value": str(value)} for name, value in params.items()]
 
@@ -59,22 +54,26 @@ def as_params(params: Mapping[str, object]) -> list[dict[str, str]]:
 class Run:
     """A model that was fitted and measured in this application."""
 
+    run_id: int
     model_name: str
     params: Mapping[str, object]
     mae: float
     rmse: float
     r2: float | None = None
     model_path: str | None = None
-    run_id: int = field(default_factory=new_id)
 
 
 class RunLog:
-    """An append-only table of records. A comparison enters it whole, and only once."""
+    """An append-only table of records. A comparison enters it whole, and only once.
+
+    Beside it, ``statuses`` follows every run from its start, also those that fail and so never get a record.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._records = BatchTable(spark, f"{path}/records", RECORD_SCHEMA)
+        self.statuses = StatusLog(spark, f"{path}/statuses")
 
     def records(self) -> DataFrame:
         return self._records.read()

@@ -1,28 +1,44 @@
 """What every learner is given."""
 
+import math
 import threading
 from collections.abc import Sequence
-from typing import Protocol
+from dataclasses import replace
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import repeatable_sum
 from homeworth.models.model import Model
-from homeworth.models.shards import Labels, Shards
 from homeworth.operators.groups import group_number
-from homeworth.operators.preprocessing import Preprocessor, with_slots
+from homeworth.operators.preprocessing import SLOT_COLUMNS, NumberRule, Preprocessor
+from homeworth.runtime.scratch import checkpointed
+from homeworth.schema import FEATURES, NUMERIC
 
+# Growing trees takes hundreds of short passes, in each of which every task sends histograms. So the number of tasks
+# follows the square root of the rows, beginning here, until a task holds as many vector cells as it should.
+ROWS_OF_ONE_TASK = 10_000
+CELLS_PER_TASK = 50_000_000
+
+_CONSTANT = NumberRule(fill_value=0.0, mean=0.0, scale=1.0)
+
+
+class Labels(NamedTuple):
+    rows: int
+    mean: float
+    lowest: float
+    highest: float
 
-class TrainingSet:
-    """Labelled train rows, encoded or not, with the preprocessor of each of their groups.
 
-    Use it in a ``with`` block, which frees the cached shards.
-    """
+class TrainingSet:
+    """Labelled train rows, encoded or not, with the preprocessor of each of their groups."""
 
     def __init__(self, rows: DataFrame, preprocessors: Sequence[Preprocessor]):
+        self.spark = rows.sparkSession
         self.rows = rows
         self.preprocessors = preprocessors
+        self.groups = range(len(preprocessors))
         self.slots = [preprocessor.model_slots for preprocessor in preprocessors]
         summary = rows.groupBy(group_number(len(preprocessors))).agg(
             F.count("*"), repeatable_sum("label") / F.count("*"), F.min("label"), F.max("label")
@@ -33,23 +49,27 @@ class TrainingSet:
         ]
         if len(self.labels) < len(preprocessors):
             raise ValueError("There are no train rows to fit a model on")
-        self._shards: Shards | None = None
-        self._lock = threading.Lock()
-
-    @property
-    def shards(self) -> Shards:
-        """Built on first use, and shared by the learners that run side by side."""
-        with self._lock:
-            if self._shards is None:
-                self._shards = Shards(with_slots(self.rows, self.preprocessors), self.labels)
-            return self._shards
-
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._shards is not None:
-            self._shards.release()
+        self._vectors: dict[int, DataFrame] = {}
+        self._locks = [threading.Lock() for _ in self.groups]
+
+    def vectors(self, group: int) -> DataFrame:
+        """``label`` and ``features`` of all rows of a group, stored on first use and shared by the learners.
+
+        A row's partition and place follow from its content alone, and with them the bootstrap samples.
+        """
+        with self._locks[group]:
+            if group not in self._vectors:
+                self._vectors[group] = checkpointed(self._dealt(group))
+            return self._vectors[group]
+
+    def _dealt(self, group: int) -> DataFrame:
+        fitted, count, content = self.preprocessors[group], self.labels[group].rows, ["label", *SLOT_COLUMNS, *NUMERIC]
+        # A feature without any value becomes a constant, on which nothing can be split.
+        numbers = {name: _CONSTANT if rule.fill_value is None else rule for name, rule in fitted.numbers.items()}
+        rows = self.rows.where(group_number(len(self.groups)) == group).select("label", *FEATURES)
+        tasks = max(math.sqrt(count / ROWS_OF_ONE_TASK), count * len(self.slots[group]) / CELLS_PER_TASK)
+        dealt = replace(fitted, numbers=numbers).transform(rows).repartition(math.ceil(tasks), *content)
+        return dealt.sortWithinPartitions(*content).select("label", "features")
 
 
 class Learner(Protocol):

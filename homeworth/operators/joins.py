@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -20,17 +20,17 @@ STREAM_SALTS = 16
 _BYTES_PER_CELL = 16
 
 
-def table_bytes(table: DataFrame) -> int:
-    """Measure roughly how much memory a table takes."""
+def row_bytes(table: DataFrame) -> Column:
+    """Roughly how much memory a row of ``table`` takes."""
     size = F.lit(_BYTES_PER_CELL * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, StructType, ArrayType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+    return size
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    return table_bytes(table) <= BROADCAST_BYTES
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def lookup(

@@ -1,17 +1,19 @@
 """Jobs that fit many models to answer a question: which kind, which parameters, and for which segment."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 from hashlib import sha256
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.models.boosting import Boosting
 from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_models
+from homeworth.models.ensembles import Boosting
 from homeworth.models.scoring import BroadcastModels
-from homeworth.models.tracking import Run, RunLog, new_id
+from homeworth.models.statuses import LiveRuns
+from homeworth.models.tracking import Run, RunLog
 from homeworth.models.training_set import TrainingSet
 from homeworth.operators.features import (
     FeatureOptions,
@@ -30,13 +32,13 @@ from homeworth.plans.logged import logged
 from homeworth.plans.train import TRIAL_SCHEMA, as_run, trial_rows
 from homeworth.runtime.frames import small_table, spread
 from homeworth.runtime.scratch import checkpointed, scratch_path
-from homeworth.runtime.tasks import side_by_side
+from homeworth.runtime.tasks import together
 from homeworth.schema import FIELDS, row_key
 from homeworth.sources.tables import replace_table
 
 MIN_SEGMENT_ROWS = 100
 
-# The models of this many segments are fitted in the same passes, and are in memory together.
+# The models of this many segments are fitted side by side, and are in memory together.
 SEGMENTS_AT_ONCE = 24
 
 
@@ -44,14 +46,17 @@ SEGMENTS_AT_ONCE = 24
 def cross_validate(listings: DataFrame, runs_path: str, folds: int = 5, catalogue: Catalogue = CATALOGUE) -> DataFrame:
     """Measure every model on each fold, with encoding, scaling and model fitted on the other folds.
 
-    All folds share their passes over the data. ``is_best`` marks the rows of the model with the lowest mean of
-    its mean absolute errors.
+    The folds are fitted side by side. ``is_best`` marks the rows of the model with the lowest mean of its
+    mean absolute errors.
     """
-    spark = listings.sparkSession
-    by_fold = dict(enumerate(compare_models(*prepare_folds(listings, folds), catalogue), 1))
-    RunLog(spark, runs_path).log_comparisons(
-        {new_id(): [as_run(trial, fold=fold) for trial in trials] for fold, trials in by_fold.items()}
-    )
+    spark, log = listings.sparkSession, RunLog(listings.sparkSession, runs_path)
+    with LiveRuns(log.statuses, catalogue, folds) as live:
+        by_fold = dict(enumerate(compare_models(*prepare_folds(listings, folds), catalogue, live.fitting), 1))
+    runs = [
+        [as_run(trial, live.run_ids[trial.model_name][fold - 1], fold=fold) for trial in trials]
+        for fold, trials in by_fold.items()
+    ]
+    log.log_comparisons(dict(zip(live.comparison_ids, runs)))
     mean_errors = {same[0].model_name: fmean(trial.mae for trial in same) for same in zip(*by_fold.values())}
     best = min(mean_errors, key=mean_errors.get)
     results = [
@@ -75,26 +80,31 @@ def search_boosting(
 
     A shorter model is the start of a longer one, so one fit per depth serves all numbers of trees.
     """
-    spark = listings.sparkSession
+    spark, log = listings.sparkSession, RunLog(listings.sparkSession, runs_path)
     labelled, preprocessor = prepare_features(listings)
     inner = split_at_random(train_rows(labelled), row_key(labelled))
-    longest = {str(depth): Boosting(rounds=max(rounds), depth=depth) for depth in depths}
-    with TrainingSet(train_rows(inner), [preprocessor]) as training:
-        predictors = {int(scorer.model.name): scorer.predictor for scorer in fit_models(training, longest)[0]}
-    errors = BroadcastModels(spark, predictors).round_errors(model_inputs(spread(holdout_rows(inner)), [preprocessor]))
-    tried = {
-        replace(longest[str(row.model_version)], rounds=row.tree): row
-        for row in sorted(errors.where(F.col("tree").isin(*rounds)).collect(), key=lambda row: (row.tree, row[0]))
+    training = TrainingSet(train_rows(inner), [preprocessor])
+    names = {
+        Boosting(rounds=count, depth=depth): f"boosting_{count}x{depth}"
+        for count, depth in product(sorted(rounds), sorted(depths))
     }
+    with LiveRuns(log.statuses, names.values()) as search:
+        (scorers,) = fit_models(training, {str(depth): Boosting(max(rounds), depth=depth) for depth in sorted(depths)})
+        models = BroadcastModels(spark, ((int(scorer.model.name), scorer.predictor) for scorer in scorers))
+        errors = models.round_errors(model_inputs(spread(holdout_rows(inner)), [preprocessor]))
+        measured = {(row.tree, row.model_version): row for row in errors.where(F.col("tree").isin(*rounds)).collect()}
+    tried = {learner: measured[learner.rounds, learner.depth] for learner in names}
     best = min(tried, key=lambda learner: tried[learner].mae)
 
-    ((refitted,),) = compare_models(labelled, [preprocessor], {"boosting": best})
+    with LiveRuns(log.statuses, ["boosting"]) as final:
+        ((refitted,),) = compare_models(labelled, [preprocessor], {"boosting": best})
     refitted.scorer.save(scorer_path)
     validated = [
-        Run("boosting", {**learner.params(), "measured_on": "validation"}, row.mae, row.rmse)
-        for learner, row in tried.items()
+        Run(*search.run_ids[name], name, {**learner.params(), "measured_on": "validation"}, row.mae, row.rmse)
+        for (learner, name), row in zip(names.items(), tried.values())
     ]
-    RunLog(spark, runs_path).log_comparisons({new_id(): validated, new_id(): [as_run(refitted, scorer_path)]})
+    chosen = [as_run(refitted, *final.run_ids["boosting"], scorer_path)]
+    log.log_comparisons({search.comparison_ids[0]: validated, final.comparison_ids[0]: chosen})
 
     validation_rows = refitted.train_rows - training.labels[0].rows
     results = [
@@ -116,21 +126,25 @@ def train_per_segment(
 ) -> DataFrame:
     """Compare the models within every category of ``feature`` that has enough priced rows.
 
-    Each segment has its own statistics, split and scorer (see :func:`segment_scorer_path`). Segments share
-    their passes over the data, and a large one is spread over the cluster like a whole table.
+    Each segment has its own statistics, split and scorer (see :func:`segment_scorer_path`). Segments are prepared in
+    shared passes and fitted side by side, and a large one is spread over the cluster like a whole table.
     """
     spark, log, results = listings.sparkSession, RunLog(listings.sparkSession, runs_path), []
 
-    def publish(outcome: tuple[str, list[Trial]]) -> list[Run]:
-        category, trials = outcome
+    def publish(live: LiveRuns, group: int, category: str, trials: list[Trial]) -> tuple[int, list[Run]]:
         best, path = best_of(trials), segment_scorer_path(scorers_path, category)
         best.scorer.save(path)
-        return [as_run(trial, path if trial is best else None, **{feature: category}) for trial in trials]
+        return live.comparison_ids[group], [
+            as_run(trial, live.run_ids[trial.model_name][group], path if trial is best else None, **{feature: category})
+            for trial in trials
+        ]
 
     for categories, rows in _waves_of_segments(listings, feature, min_rows):
         prepared = prepare_groups(rows, len(categories), FeatureOptions(allow_empty_features=True))
-        outcomes = list(zip(categories, compare_models(*prepared, catalogue)))
-        log.log_comparisons({new_id(): runs for runs in side_by_side(spark, publish, outcomes)})
+        with LiveRuns(log.statuses, catalogue, len(categories)) as live:
+            outcomes = list(zip(categories, compare_models(*prepared, catalogue, live.fitting)))
+        steps = [partial(publish, live, group, *outcome) for group, outcome in enumerate(outcomes)]
+        log.log_comparisons(dict(together(spark, *steps)))
         results.extend((category, *row) for category, trials in outcomes for row in trial_rows(trials))
     return small_table(spark, results, f"{feature} string, {TRIAL_SCHEMA}")
 
@@ -151,9 +165,8 @@ def _waves_of_segments(listings: DataFrame, feature: str, min_rows: int) -> list
     places = [(category, *divmod(index, SEGMENTS_AT_ONCE)) for index, category in enumerate(categories)]
     numbering = small_table(spark, places, f"{feature} string, wave int, {GROUP} int")
     grouped = lookup(rows, numbering, [feature], "inner", small=True)
-    if len(categories) > SEGMENTS_AT_ONCE:
-        # Stored by wave, each wave reads its own rows only.
-        grouped = replace_table(grouped, scratch_path(spark, "segments"), "wave")
+    # Stored by wave and group, so that each reads its own rows only.
+    grouped = replace_table(grouped.hint("rebalance", "wave", GROUP), scratch_path(spark, "segments"), "wave", GROUP)
     return [
         (categories[first : first + SEGMENTS_AT_ONCE], grouped.where(F.col("wave") == wave))
         for wave, first in enumerate(range(0, len(categories), SEGMENTS_AT_ONCE))

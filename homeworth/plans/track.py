@@ -6,22 +6,31 @@ from pyspark.sql import functions as F
 from homeworth.models.registry import Registry
 from homeworth.models.tracking import RunLog, score_runs
 from homeworth.plans.logged import logged, logger
-from homeworth.sources.tables import read_as
-
-# The full summary is RunLog.summary(); the job's own log shows this many lines of it.
-_LOGGED_SUMMARY_LINES = 20
+from homeworth.sources.tables import read_as, replace_table
 
 
 @logged
 def track_runs(spark: SparkSession, model_runs_path: str, predictions_path: str, runs_path: str) -> DataFrame:
-    """Evaluate the runs, append the comparisons that the run log lacks, and return all its records."""
+    """Evaluate the runs, append the comparisons that the run log lacks, and return all its records.
+
+    The summary of all runs replaces the table ``summary`` in the log's folder.
+    """
     log = RunLog(spark, runs_path)
     log.log_scored_runs(_scored_runs(spark, model_runs_path, predictions_path))
-    for line in log.summary().orderBy(F.desc("comparison_id"), "model_name").take(_LOGGED_SUMMARY_LINES):
-        logger.info("Comparison %s, %s: MAE %s, R2 %s", *line)
+    summary = replace_table(log.summary(), f"{runs_path}/summary")
+    logger.info("The summary of %d runs is at %s/summary", summary.count(), runs_path)
     return log.records()
 
 
+@logged
+def track_statuses(spark: SparkSession, model_runs_path: str, runs_path: str, batches: int = 3) -> DataFrame:
+    """Record the start, end and status of runs in the run log, and return those of all its runs and comparisons."""
+    statuses, runs = RunLog(spark, runs_path).statuses, read_as(spark, model_runs_path, "model_runs")
+    for batch in range(batches):
+        statuses.record(runs.where(F.pmod("run_id", F.lit(batches)) == batch))
+    return statuses.read()
+
+
 @logged
 def register_best_models(
     spark: SparkSession,

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_model
 from homeworth.models.registry import Registry
 from homeworth.models.scorer import SIGNATURE, Scorer
-from homeworth.models.tracking import Run, RunLog, new_id
+from homeworth.models.statuses import LiveRuns
+from homeworth.models.tracking import Run, RunLog
 from homeworth.models.training_set import Learner
 from homeworth.operators.features import FeatureOptions, prepare_features, train_rows
 from homeworth.operators.preprocessing import Preprocessor
@@ -42,17 +43,22 @@ def train_and_select(
 ) -> DataFrame:
     """Compare the catalogue's models on stored features and publish the one with the lowest mean absolute error.
 
-    Every model goes into the run log. The best is saved alone and as a scorer, and is registered as the next
-    version. Returns one row of metrics per model.
+    Every run goes into the run log as it starts and ends, also one that fails. The best model is saved alone and as a
+    scorer, and is registered as the next version. Returns one row of metrics per model.
     """
     for source in (features_path, preprocessor_path):
         require_apart(spark, source, model_path, scorer_path, runs_path, registry_path)
     features, preprocessor = read_features(spark, features_path), Preprocessor.load(spark, preprocessor_path)
-    compare = partial(compare_models, features, [preprocessor], catalogue)
-    (trials,), examples = together(spark, compare, partial(example_rows, train_rows(features), REGISTRY_EXAMPLES))
+    log, sample = RunLog(spark, runs_path), partial(example_rows, train_rows(features), REGISTRY_EXAMPLES)
+    with LiveRuns(log.statuses, catalogue) as live:
+        compare = partial(compare_models, features, [preprocessor], catalogue, live.fitting)
+        (trials,), examples = together(spark, compare, sample)
 
-    best, log, comparison_id = best_of(trials), RunLog(spark, runs_path), new_id()
-    runs = {trial.model_name: as_run(trial, log.model_path(comparison_id, trial.model_name)) for trial in trials}
+    best, (comparison_id,) = best_of(trials), live.comparison_ids
+    runs = {
+        name: as_run(trial, *live.run_ids[name], log.model_path(comparison_id, name))
+        for name, trial in zip(catalogue, trials)
+    }
 
     def store(trial: Trial) -> None:
         folder = Location(spark, runs[trial.model_name].model_path)
@@ -89,9 +95,9 @@ def example_rows(rows: DataFrame, count: int) -> list[dict]:
     return [row.asDict() for row in sample]
 
 
-def as_run(trial: Trial, model_path: str | None = None, **extra_params: object) -> Run:
+def as_run(trial: Trial, run_id: int, model_path: str | None = None, **extra_params: object) -> Run:
     params = {**trial.scorer.model.params, **extra_params}
-    return Run(trial.model_name, params, trial.mae, trial.rmse, trial.r2, model_path)
+    return Run(run_id, trial.model_name, params, trial.mae, trial.rmse, trial.r2, model_path)
 
 
 def trial_rows(trials: Sequence[Trial]) -> list[tuple]:

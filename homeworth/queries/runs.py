@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.operators.metrics import error_metrics, usable_predictions
-from homeworth.plans.track import register_best_models, track_runs
+from homeworth.plans.track import register_best_models, track_runs, track_statuses
 from homeworth.reports.runs import leaderboard, segment_errors, summary_of, worst_predictions
 from homeworth.runtime.scratch import scratch_path
 from homeworth.sources.tables import read_table, table_path
@@ -70,6 +70,28 @@ FROM ({_PLACED_RUNS_SQL})
 """
 
 
+def run_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start, end and status of every run and comparison in the run log, with the latest of each kind marked."""
+    return track_statuses(spark, table_path(data_dir, "model_runs"), scratch_path(spark, "runs"))
+
+
+RUN_STATUSES_SQL = """
+WITH comparisons AS (
+    SELECT comparison_id, min(started_at) AS started_at, max(ended_at) AS ended_at,
+           CASE WHEN bool_or(status = 'FAILED') THEN 'FAILED'
+                WHEN bool_and(status = 'FINISHED') THEN 'FINISHED' ELSE 'RUNNING' END AS outcome
+    FROM model_runs GROUP BY comparison_id)
+SELECT *, row_number() OVER (PARTITION BY run_level, model_name, status
+                             ORDER BY started_at DESC, record_id DESC) = 1 AS is_latest
+FROM (SELECT 'model' AS run_level, run_id AS record_id, comparison_id, model_name, status, started_at, ended_at
+      FROM model_runs
+      UNION ALL
+      SELECT 'comparison', comparison_id, comparison_id, NULL, outcome, started_at,
+             if(outcome = 'RUNNING', NULL, ended_at)
+      FROM comparisons)
+"""
+
+
 def register_best_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the winner of each complete comparison was added as a new version."""
     inputs = table_path(data_dir, "model_runs"), table_path(data_dir, "holdout_predictions")

@@ -86,6 +86,15 @@ SELECT request_id, model_version, predicted_price FROM prices
 """
 
 
+def explain_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the seven features adds to or takes from each request's price under the newest model."""
+    requests = distinct_requests(read_table(spark, data_dir, "price_requests"))
+    # A request is priced 128 times, so even a table that is small to read is dealt over all cores.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    explained = RegisteredModels.read(spark, data_dir).explain_with_latest(requests.repartition(tasks, "request_id"))
+    return explained.drop(*FEATURES)
+
+
 def request_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's price for each request, with the range that holds four in five comparable asking prices."""
     requests, listings = read_table(spark, data_dir, "price_requests"), read_table(spark, data_dir, "typed_listings")
@@ -99,12 +108,13 @@ inputs AS (
     FROM (({PRICED_LISTINGS_SQL}) UNION ALL BY NAME ({DISTINCT_REQUESTS_SQL}))),
 {_MODEL_PRICES_SQL},
 reaches AS (
-    SELECT property_type, count(*) AS listings, quantile_cont(price / predicted_price, [0.1, 0.9]) AS reach
+    SELECT property_type, quantile_cont(price / predicted_price, [0.1, 0.9]) AS reach
     FROM prices WHERE listing_id IS NOT NULL AND predicted_price > 0 GROUP BY ROLLUP (property_type))
 SELECT request_id, model_version, predicted_price,
        if(predicted_price > 0, predicted_price * chosen[1], NULL) AS low_price,
-       if(predicted_price > 0, predicted_price * chosen[2], NULL) AS high_price
-FROM (SELECT *, if(listings >= 100, reach, (SELECT reach FROM reaches WHERE property_type IS NULL)) AS chosen
+       if(predicted_price > 0, predicted_price * chosen[2], NULL) AS high_price,
+       if(reach IS NULL, 'all_listings', 'property_type') AS range_basis
+FROM (SELECT *, coalesce(reach, (SELECT reach FROM reaches WHERE property_type IS NULL)) AS chosen
       FROM prices LEFT JOIN reaches USING (property_type))
 WHERE request_id IS NOT NULL AND model_version IS NOT NULL
 """

@@ -16,9 +16,6 @@ from homeworth.runtime.frames import small_table, spread
 from homeworth.runtime.scratch import checkpointed
 from homeworth.schema import NUMERIC
 
-# A property type with fewer priced ads than this takes the range of all ads.
-MIN_RANGE_LISTINGS = 100
-
 # Stands for all property types together. No filled category is empty.
 _ALL_TYPES = ""
 
@@ -50,12 +47,15 @@ def price_index(listings: DataFrame) -> DataFrame:
     return small_table(listings.sparkSession, lines, _INDEX_SCHEMA)
 
 
-def price_ranges(requests: DataFrame, listings: DataFrame, models: RegisteredModels, tail: float = 0.1) -> DataFrame:
+def price_ranges(
+    requests: DataFrame, listings: DataFrame, models: RegisteredModels, tail: float = 0.1, min_listings: int = 1
+) -> DataFrame:
     """Per request, the newest model's price with a ``low_price`` and a ``high_price`` around it.
 
     The range reaches as far as the asking prices of the same property type stray from the model, leaving out the
     share ``tail`` at either end. The model should not have been fitted on ``listings``. A price that is not
-    positive gets no range.
+    positive gets no range. A type with fewer than ``min_listings`` ads takes the range of all ads; ``range_basis`` says
+    which was used, ``property_type`` or ``all_listings``.
     """
 
     def scored(rows: DataFrame) -> DataFrame:
@@ -68,9 +68,10 @@ def price_ranges(requests: DataFrame, listings: DataFrame, models: RegisteredMod
     )
     counts = count_values(ratios, ["kind"], F.col("price") / F.col("predicted_price"))
     reaches = checkpointed(quantiles_by_key(counts, ["kind"], {"low": tail, "high": 1 - tail}))
-    own = reaches.where(F.col("rows") >= MIN_RANGE_LISTINGS).selectExpr("kind AS property_type", "low", "high")
+    own = reaches.where(F.col("rows") >= min_listings).selectExpr("kind AS property_type", "low", "high")
     overall = reaches.where(F.col("kind") == _ALL_TYPES)
     price = F.when(F.col("predicted_price") > 0, F.col("predicted_price"))
     bounds = [(price * F.coalesce(end, overall.select(end).scalar())).alias(f"{end}_price") for end in ("low", "high")]
     ranged = lookup(scored(distinct_requests(requests)), own, ["property_type"])
-    return ranged.select("request_id", "model_version", "predicted_price", *bounds)
+    basis = F.when(F.col("low").isNull(), "all_listings").otherwise("property_type").alias("range_basis")
+    return ranged.select("request_id", "model_version", "predicted_price", *bounds, basis)

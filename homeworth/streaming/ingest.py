@@ -1,17 +1,18 @@
 """Streams that append: pages to cards, raw ads and feed files to clean listings, requests to prices."""
 
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from homeworth.models.registry import RegisteredModels
+from homeworth.models.registry import RegisteredModels, with_version
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
-from homeworth.operators.feed_records import accepted_records, feed_records, rejected_records
+from homeworth.operators.feed_records import accepted_records, feed_records, rejected_records, sorted_out
 from homeworth.operators.repeats import once_each
 from homeworth.runtime.tasks import together
-from homeworth.schema import CLEAN_FIELDS
+from homeworth.schema import CLEAN_FIELDS, TABLES
 from homeworth.sources.batches import BatchTable
 from homeworth.sources.feeds import empty_feed_files, stream_feed_files
 from homeworth.streaming.sinks import add_batch, append_to, for_each_batch
@@ -32,7 +33,8 @@ def start_cleaning(raw: DataFrame, clean_path: str, every: str | None = None) ->
 class RequestPricer:
     """Appends one price per request, from the version that is the newest in the registry when it arrives.
 
-    A request may be delivered again at any time, so the ids of all answered ones are kept as state.
+    A request may be delivered again at any time, so the ids of all are kept as state. Requests that arrive while the
+    registry is empty are kept waiting, and are answered with the first batch that finds a model.
     """
 
     SCHEMA = "request_id bigint, requested_at timestamp, model_version bigint, predicted_price double"
@@ -40,6 +42,8 @@ class RequestPricer:
     def __init__(self, spark: SparkSession, read_registry: Callable[[], RegisteredModels], path: str):
         self._read_registry, self._path = read_registry, path
         self._answers = BatchTable(spark, f"{path}/answers", self.SCHEMA)
+        self._waiting = BatchTable(spark, f"{path}/waiting", TABLES["price_requests"])
+        self._version = self._model = None
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(once_each(requests, "request_id"), self._answer, self._path, every)
@@ -48,7 +52,19 @@ class RequestPricer:
         return self._answers.read()
 
     def _answer(self, requests: DataFrame, batch_id: int) -> None:
-        add_batch(self._answers, self._read_registry().score_with_latest(requests), batch_id)
+        registry = self._read_registry()
+        latest = registry.latest()
+        # A batch that comes again after a stop goes where it went the first time.
+        if batch_id in self._answers:
+            add_batch(self._answers, requests, batch_id)
+        elif latest is None or batch_id in self._waiting:
+            add_batch(self._waiting, requests, batch_id)
+        else:
+            if latest != self._version:
+                self._version, self._model = latest, registry.load([latest])
+            for earlier in takewhile(self._waiting.__contains__, reversed(range(batch_id))):
+                requests = requests.unionByName(self._waiting.batch(earlier), allowMissingColumns=True)
+            add_batch(self._answers, self._model.score(with_version(requests, latest)), batch_id)
 
 
 class FeedIntake:
@@ -74,11 +90,11 @@ class FeedIntake:
     def _load(self, files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
-            records = feed_records(files)
-            together(
-                self._spark,
-                lambda: self._clean.add(clean_listings(accepted_records(records)), batch_id),
-                lambda: self._rejects.add(rejected_records(records), batch_id),
-            )
+            records = sorted_out(feed_records(files))
         finally:
             files.unpersist()
+        together(
+            self._spark,
+            lambda: self._clean.add(clean_listings(accepted_records(records)), batch_id),
+            lambda: self._rejects.add(rejected_records(records), batch_id),
+        )

@@ -1,12 +1,26 @@
 import os
+from dataclasses import replace
+from functools import partial
 
 import pytest
 
+from homeworth.models.comparison import CATALOGUE
+from homeworth.queries import training
 from homeworth.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-trees", action="store_true", help="compare ensembles of 200 trees, which takes minutes")
+
+
+def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -24,16 +38,25 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def dirty_dir(medium_dir):
     """The copy of the tables with added nulls and repeats where there is one, else the medium-sized tables."""
-    odd = f"{os.environ['TEST_DATA_DIR']}/odd"
+    odd = data_dir("odd")
     return odd if os.path.isdir(odd) else medium_dir
+
+
+@pytest.fixture
+def short_ensembles(request, monkeypatch):
+    """For the jobs that fit many models: a tenth of the trees, unless ``--all-trees`` is given."""
+    if not request.config.getoption("--all-trees"):
+        for name, size in [("forest", "trees"), ("boosting", "rounds"), ("deep_boosting", "rounds")]:
+            monkeypatch.setitem(CATALOGUE, name, replace(CATALOGUE[name], **{size: 20}))
+        monkeypatch.setattr(training, "search_boosting", partial(training.search_boosting, rounds=(5, 10, 20)))

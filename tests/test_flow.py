@@ -15,6 +15,7 @@ from tests.helpers import stored_rows
 LINEAR_ONLY = {"linear": Linear()}
 
 
+@pytest.mark.usefixtures("short_ensembles")
 def test_the_whole_flow_from_pages(spark, small_dir):
     cards = brute_force.all_cards(stored_rows(small_dir, "result_pages"))
     priced = sum(brute_force.clean(card)["price"] is not None for card in cards)
@@ -24,6 +25,7 @@ def test_the_whole_flow_from_pages(spark, small_dir):
     assert [row.mae for row in metrics if row.is_best] == [min(row.mae for row in metrics)]
 
 
+@pytest.mark.usefixtures("short_ensembles")
 def test_the_flow_from_raw_listings_learns_prices(spark, small_dir):
     rows = retrain_from_feed_job(spark, small_dir).toPandas()
     raw = map(brute_force.clean, stored_rows(small_dir, "raw_listings"))
@@ -51,6 +53,7 @@ def test_a_stopped_flow_resumes_where_it_was(spark, small_dir, tmp_path, monkeyp
     assert run() == ["reused"] * 4
     assert Registry(spark, paths.registry).versions().count() == 1
     assert run(options=FeatureOptions(seed=1)) == ["reused", "reused", "ran", "ran"]
+    assert run(tolerant=True) == ["ran"] * 4 and "damage" in spark.read.parquet(paths.clean).columns
 
 
 @pytest.mark.parametrize("changed", ["source", "output"])

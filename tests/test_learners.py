@@ -1,25 +1,20 @@
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from homeworth.models import growing, shards
-from homeworth.models.boosting import Boosting
-from homeworth.models.comparison import CATALOGUE, compare_models, fit_model
-from homeworth.models.forest import Forest, bootstrap
-from homeworth.models.growing import TreeGrower
+from homeworth.models import least_squares, training_set
+from homeworth.models.comparison import compare_models, fit_model
+from homeworth.models.ensembles import Boosting, Forest, node_table
 from homeworth.models.least_squares import Linear
+from homeworth.models.model import Model
 from homeworth.models.scorer import Scorer
-from homeworth.models.shards import Shard
-from homeworth.models.spark_ml import SparkMlTrees, as_model, spark_ml_catalogue
-from homeworth.models.trees import CATEGORY_ROWS, LEAF
+from homeworth.models.training_set import TrainingSet
 from homeworth.operators.features import FeatureOptions, prepare_features, train_rows
-from homeworth.operators.preprocessing import SCALED_COLUMNS, SLOT_COLUMNS
 from homeworth.queries import training
-from homeworth.sources.tables import read_table
-from tests.helpers import at, invented_listings, rows_of, table
+from tests.helpers import at, invented_listings, physical_plan, rows_of, table
 
-SMALL_LEARNERS = {"linear": Linear(), "forest": Forest(trees=10), "boosting": Boosting(rounds=50)}
+SMALL_LEARNERS = {"linear": Linear(), "forest": Forest(trees=10, depth=5), "boosting": Boosting(rounds=8)}
 SIZE_ONLY = FeatureOptions(allow_empty_features=True)
 
 
@@ -37,49 +32,6 @@ def train_predictions(scorer, labelled) -> np.ndarray:
     return np.array([row.prediction for row in scorer.transform(train_rows(labelled)).orderBy("listing_id").collect()])
 
 
-def random_inputs(count: int) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(count)
-    inputs = random.integers(0, [[5], [3], [2], [1], [40], [7], [1]], (7, count)).astype(float)
-    return inputs, inputs[4] * (inputs[0] == 2) + random.normal(0, 5, count)
-
-
-@pytest.mark.parametrize("cells_per_entry", [0, 1_000], ids=["sorted", "dense"])
-def test_every_split_is_the_best_of_all_possible(monkeypatch, cells_per_entry):
-    monkeypatch.setattr(growing, "_CELLS_PER_ENTRY", cells_per_entry)
-    inputs, target = random_inputs(400)
-    tree, inside = TreeGrower(inputs).grow(target, depth=4), {1: np.ones(len(target), bool)}
-
-    def sides(node: int, row: int, split: float) -> list[np.ndarray]:
-        passes = inputs[row] == split if row < CATEGORY_ROWS else inputs[row] > split
-        return [inside[node] & ~passes, inside[node] & passes]
-
-    def error(parts: list[np.ndarray]) -> float:
-        return sum(target[part].var() * part.sum() for part in parts if part.any())
-
-    for node, row, split in zip(*tree.arrays):
-        if row != LEAF:
-            least = min(error(sides(node, other, value)) for other in range(7) for value in np.unique(inputs[other]))
-            inside[2 * node], inside[2 * node + 1] = children = sides(node, row, split)
-            assert error(children) == pytest.approx(least)
-    assert tree.node.max() >= 16
-    expected = np.argmax([inside[node] for node in tree.node[tree.row == LEAF]], axis=0)
-    assert np.array_equal(next(tree.leaves(inputs)), expected)
-
-
-def test_large_and_small_batches_end_in_the_same_leaves():
-    inputs, target = random_inputs(5_000)
-    trees = TreeGrower(inputs).grow(target, 4, [np.arange(1), np.arange(50), np.arange(0), np.arange(5_000)])
-    in_pieces = np.hstack([list(trees.leaves(piece)) for piece in np.hsplit(inputs, 50)])
-    assert np.array_equal(list(trees.leaves(inputs)), in_pieces)
-
-
-def test_bootstrap_weights_are_poisson_and_differ_by_tree_and_shard():
-    first, second = (Shard(0, number, None, np.zeros(200_000)) for number in (0, 1))
-    weights = np.array([bootstrap(42, 0, first), bootstrap(42, 1, first), bootstrap(42, 0, second)], float)
-    assert weights.mean(axis=1) == pytest.approx(1, abs=0.01)
-    assert np.cov(weights) == pytest.approx(np.eye(3), abs=0.02)
-
-
 def test_the_linear_model_is_the_least_squares_fit_despite_collinear_features(spark):
     listings = table(spark, "typed_listings", invented_listings(600))
     collinear = listings.withColumns({"floor_number": F.col("size") * 2, "construction_type": F.col("location")})
@@ -89,60 +41,64 @@ def test_the_linear_model_is_the_least_squares_fit_despite_collinear_features(sp
     assert predicted == pytest.approx(vectors @ np.linalg.lstsq(vectors, labels)[0], abs=0.01)
 
 
-def test_each_boosted_leaf_is_the_shrunken_mean_residual_of_all_train_rows(prepared):
-    model = fit_model(*prepared, "boosting", Boosting(rounds=50, rate=0.1, depth=3)).model
-    vectors, labels = train_matrix(*prepared)
-    assert model.intercept == pytest.approx(labels.mean())
-    residuals, nodes, inside = labels - model.intercept, rows_of(model.nodes), {1: np.ones(len(labels), bool)}
-    assert {node["tree"] for node in nodes} == set(range(1, 51)) and max(node["node"] for node in nodes) == 15
+@pytest.mark.parametrize(("limit", "message"), [("_STEPS_PER_TERM", "did not converge"), ("MAX_ENTRIES", "too large")])
+def test_the_linear_solver_reports_what_it_cannot_solve(prepared, monkeypatch, limit, message):
+    monkeypatch.setattr(least_squares, limit, 0)
+    with pytest.raises(Exception, match=message):
+        fit_model(*prepared, "linear", Linear())
+
+
+def test_each_boosted_split_is_the_best_for_the_current_residuals_of_all_train_rows(prepared, monkeypatch):
+    monkeypatch.setattr(training_set, "ROWS_OF_ONE_TASK", 100)
+    nodes = rows_of(fit_model(*prepared, "boosting", Boosting(rounds=12, rate=0.1, depth=3)).model.nodes)
+    (vectors, residuals), inside = train_matrix(*prepared), {1: True}
+    assert {node["tree"] for node in nodes} == set(range(1, 13)) and max(node["node"] for node in nodes) == 15
+
+    def error(here: np.ndarray, left: np.ndarray) -> float:
+        return sum(residuals[part].var() * part.sum() for part in (here & left, here & ~left) if part.any())
+
+    possible = [column <= value for column in vectors.T for value in np.unique(column)]
     for node in nodes:
         here = inside[node["node"]]
         if node["leaf_value"] is None:
-            goes_left = vectors[:, node["slot"]] <= node["threshold"]
-            inside[2 * node["node"]], inside[2 * node["node"] + 1] = here & goes_left, here & ~goes_left
+            left = vectors[:, node["slot"]] <= node["threshold"]
+            assert error(here, left) == pytest.approx(min(error(here, other) for other in possible))
+            inside[2 * node["node"]], inside[2 * node["node"] + 1] = here & left, here & ~left
         else:
-            assert node["leaf_value"] == pytest.approx(0.1 * residuals[here].mean(), abs=1e-4)
+            rate = 1 if node["tree"] == 1 else 0.1
+            assert node["leaf_value"] == pytest.approx(rate * residuals[here].mean(), abs=1e-4)
             residuals[here] -= node["leaf_value"]
 
 
+def test_a_forest_learns_prices_that_only_all_rows_together_reveal(spark):
+    prices = np.random.default_rng(1).integers(50_000, 250_000, 200)
+    listings = [
+        {"listing_id": number, "size": number % 200, "price": int(prices[number % 200])} for number in range(1_000)
+    ]
+    labelled, preprocessor = prepare_features(table(spark, "typed_listings", listings), SIZE_ONLY)
+    ((trial,),) = compare_models(labelled, [preprocessor], {"forest": Forest()})
+    nodes = trial.scorer.model.nodes.to_pandas()
+    assert nodes.groupby("tree")["leaf_value"].sum().nunique() == 200
+    assert trial.mae < 0.5 * np.abs(prices - prices.mean()).mean()
+
+
 @pytest.mark.parametrize("name", ["forest", "boosting"])
-def test_trees_do_not_depend_on_partitions_tasks_or_merge_order(prepared, monkeypatch, name):
-    monkeypatch.setattr(shards, "SHARD_ROWS", 48)
-    monkeypatch.setattr(shards, "SEARCHED_SHARDS", 6)
+def test_trees_do_not_depend_on_how_the_rows_were_partitioned(prepared, name):
     labelled, preprocessor = prepared
     model = fit_model(labelled, preprocessor, name, SMALL_LEARNERS[name]).model
-    monkeypatch.setattr(shards, "SHARDS_PER_TASK", 1)
-    monkeypatch.setattr(shards, "FAN_IN", 3)
     assert fit_model(labelled.repartition(7), preprocessor, name, SMALL_LEARNERS[name]).model == model
 
 
-def test_searching_in_shards_is_nearly_as_good_as_searching_all_rows(spark, medium_dir):
-    labelled, preprocessor = prepare_features(read_table(spark, medium_dir, "typed_listings"))
-    ((trial,),) = compare_models(labelled, [preprocessor], {"boosting": CATALOGUE["boosting"]})
-    rows = preprocessor.encode(labelled).toPandas()
-    inputs = np.array([rows[name].fillna(-1) for name in (*SLOT_COLUMNS, *SCALED_COLUMNS)], float)
-    is_train, labels = (rows["split"] == "train").to_numpy(), rows["label"].to_numpy()
-    grower, residuals = TreeGrower(inputs[:, is_train]), labels - labels[is_train].mean()
-    for _ in range(200):
-        (leaves,) = grower.grow(residuals[is_train], 3).leaves(inputs)
-        residuals -= 0.1 * (np.bincount(leaves[is_train], residuals[is_train]) / np.bincount(leaves[is_train]))[leaves]
-    assert trial.mae < 1.05 * np.abs(residuals[~is_train]).mean()
-
-
 def test_a_shorter_boosted_model_is_the_start_of_a_longer_one(prepared):
-    short, long = (rows_of(fit_model(*prepared, "boosting", Boosting(rounds=count)).model.nodes) for count in (45, 70))
-    assert short == [node for node in long if node["tree"] <= 45]
-
+    short, long = (rows_of(fit_model(*prepared, "boosting", Boosting(rounds=count)).model.nodes) for count in (4, 11))
+    assert short == [node for node in long if node["tree"] <= 4]
 
-def test_lost_shards_are_recovered_in_the_middle_of_a_fit(spark, prepared, monkeypatch):
-    model, total = fit_model(*prepared, "boosting", Boosting(rounds=50)).model, shards.Shards.total
 
-    def lose_the_cache_first(*arguments):
-        spark.catalog.clearCache()
-        return total(*arguments)
-
-    monkeypatch.setattr(shards.Shards, "total", lose_the_cache_first)
-    assert fit_model(*prepared, "boosting", Boosting(rounds=50)).model == model
+def test_all_train_rows_are_stored_once_where_executors_can_read_them_again(prepared):
+    rows = train_rows(prepared[0])
+    stored = TrainingSet(rows, [prepared[1]])
+    assert stored.vectors(0) is stored.vectors(0) and stored.vectors(0).count() == rows.count()
+    assert "Join" not in physical_plan(stored.vectors(0))
 
 
 @pytest.mark.parametrize("prices", [[5, 9], [7] * 30], ids=["one train row", "one price"])
@@ -178,17 +134,10 @@ def test_a_forest_never_leaves_the_range_of_its_labels(spark):
     assert 100_001 <= predicted.min() < 100_001.001 and 100_007.999 < predicted.max() <= 100_008
 
 
-@pytest.mark.parametrize("estimator", [GBTRegressor, RandomForestRegressor])
-def test_spark_ml_ensembles_price_the_same_as_their_node_tables(spark, prepared, estimator):
+def test_node_tables_price_the_same_as_the_ensemble_they_come_from(spark, prepared):
     labelled, preprocessor = prepared
     vectors = preprocessor.transform(labelled).coalesce(1).checkpoint()
-    fitted = estimator(maxDepth=3, **{"maxIter" if estimator is GBTRegressor else "numTrees": 3}).fit(vectors)
-    both = Scorer(preprocessor, as_model(spark, fitted)).transform(fitted.transform(vectors), "from_tables").collect()
-    assert [row.from_tables for row in both] == pytest.approx([row.prediction for row in both])
-
-
-def test_spark_ml_learners_fit_into_a_comparison(prepared):
-    assert list(spark_ml_catalogue()) == list(CATALOGUE)
-    learner = SparkMlTrees(RandomForestRegressor(numTrees=5, featureSubsetStrategy="all", seed=42))
-    ((trial,),) = compare_models(prepared[0], [prepared[1]], {"forest": learner})
-    assert trial.r2 > 0.5 and trial.scorer.model.params["numTrees"] == "5"
+    fitted = RandomForestRegressor(maxDepth=7, numTrees=3).fit(vectors)
+    scorer = Scorer(preprocessor, Model(0.0, nodes=node_table(spark, fitted)))
+    both = scorer.transform(fitted.transform(vectors), "summed").collect()
+    assert [row.summed / 3 for row in both] == pytest.approx([row.prediction for row in both])

@@ -1,12 +1,17 @@
+from collections import Counter
+from functools import cache
+from itertools import permutations
+from math import factorial, nan
+
 import pytest
 from pyspark.sql import functions as F
 
-from homeworth.models import registry
+from homeworth.models import registry, scoring
 from homeworth.models.registry import RegisteredModels
 from homeworth.reports.versions import learning_curves, version_errors
 from homeworth.schema import FEATURES
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, invented_listings, table
+from tests.helpers import assert_same_rows, at, invented_listings, physical_plan, table
 
 # A model with every kind of gap: no weight, no mean, a scale of 0, an unknown feature, missing nodes and slots.
 SLOTS = [
@@ -25,6 +30,7 @@ TREES = {
     4: {1: (2, 0.0), 2: (99, 0.5), 3: 256.0, 4: 512.0, 5: 512.0, 6: 512.0},
     5: {2: 1024.0},
     9: {1: 2048.0},
+    10: {1: (4, nan), 2: 4096.0, 3: 8192.0},
 }
 NODES = [
     {"tree": tree, "node": node, "leaf_value": content}
@@ -70,9 +76,10 @@ def test_the_highest_version_prices_like_a_plain_walk(spark, models):
     assert_same_rows(scored, [answer(request, 4) for request in REQUESTS])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, registry.BROADCAST_MODEL_BYTES], ids=["joined", "broadcast"])
-def test_a_request_gets_the_version_of_its_time(spark, models, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(registry, "BROADCAST_MODEL_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("limit", [1, scoring.BUNDLE_BYTES], ids=["one by one", "together"])
+def test_a_request_gets_the_version_of_its_time(spark, models, monkeypatch, limit):
+    monkeypatch.setattr(registry, "FETCH_BYTES", limit)
+    monkeypatch.setattr(scoring, "BUNDLE_BYTES", limit)
 
     def current(request: dict) -> int | None:
         registered = [(day, key) for key, (day, *_) in VERSIONS.items() if at(day) <= request["requested_at"]]
@@ -84,16 +91,55 @@ def test_a_request_gets_the_version_of_its_time(spark, models, monkeypatch, broa
 
 
 @pytest.mark.parametrize("report", [version_errors, learning_curves])
-def test_models_too_large_to_broadcast_are_measured_the_same(spark, models, monkeypatch, report):
+def test_models_too_large_for_one_broadcast_are_measured_the_same(spark, models, monkeypatch, report):
     listings = table(spark, "typed_listings", LISTINGS)
     expected = report(listings, models)
-    monkeypatch.setattr(registry, "BROADCAST_MODEL_BYTES", 0)
+    monkeypatch.setattr(scoring, "BUNDLE_BYTES", 0)
     assert_same_rows(report(listings, models), expected)
 
 
+def test_a_model_that_no_task_could_hold_is_refused(models, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="Model 4 takes"):
+        models.load(models.listed())
+
+
+def test_the_plan_does_not_grow_with_thousands_of_versions(spark, monkeypatch):
+    versions = [{"model_version": day, "registered_at": at(day), "intercept": day} for day in range(2_000)]
+    tables = {"model_versions": versions, "model_slots": [], "model_nodes": []}
+    many = RegisteredModels(*(table(spark, name, rows) for name, rows in tables.items()))
+    requests = table(
+        spark, "price_requests", [{"request_id": day, "requested_at": at(day)} for day in range(0, 2_000, 7)]
+    )
+    scored = many.score_as_of(requests, "requested_at")
+    assert len(physical_plan(scored)) < 5_000
+    assert all(row.request_id == row.model_version == row.predicted_price for row in scored.collect())
+    monkeypatch.setattr(registry, "MAX_VERSIONS", 1)
+    assert many.score_with_latest(requests).first().predicted_price == 1_999
+
+
+def test_effects_are_the_mean_gains_over_all_orders_of_the_features(spark, models):
+    def explained(request: dict) -> dict:
+        @cache
+        def price(known: frozenset[str]) -> float:
+            return brute_force.model_price(*VERSIONS[4][1:], {name: request[name] for name in known})
+
+        effects = Counter()
+        for order in permutations(FEATURES):
+            for place, name in enumerate(order):
+                gain = price(frozenset(order[: place + 1])) - price(frozenset(order[:place]))
+                effects[f"{name}_effect"] += gain / factorial(len(FEATURES))
+        return {**answer(request, 4), "base_price": price(frozenset()), **effects}
+
+    requests = REQUESTS[-30:]
+    found = models.explain_with_latest(table(spark, "price_requests", requests * 10).coalesce(1))
+    assert_same_rows(found, list(map(explained, requests)) * 10)
+
+
 def test_an_empty_registry_prices_nothing(spark, models):
     empty = RegisteredModels(models.versions.where(F.lit(False)), models.slots, models.nodes)
     requests = table(spark, "price_requests", REQUESTS)
-    assert empty.score_with_latest(requests).count() == 0
+    for apply in (RegisteredModels.score_with_latest, RegisteredModels.explain_with_latest):
+        assert apply(empty, requests).count() == 0 and apply(empty, requests).dtypes == apply(models, requests).dtypes
     assert version_errors(table(spark, "typed_listings", LISTINGS), empty).count() == 0
     assert_same_rows(empty.score_as_of(requests, "requested_at"), [answer(request, None) for request in REQUESTS])

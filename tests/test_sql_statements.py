@@ -28,8 +28,10 @@ STATEMENTS = {
     market.district_price_summary: market.DISTRICT_PRICES_SQL,
     market.monthly_price_trend: market.PRICE_TREND_SQL,
     market.district_size_regressions: market.SIZE_LINES_SQL,
+    market.comparable_listings: market.NEAREST_LISTINGS_SQL,
     runs.evaluate_models: runs.RUN_METRICS_SQL,
     runs.track_runs_job: runs.RUN_RECORDS_SQL,
+    runs.run_status_job: runs.RUN_STATUSES_SQL,
     runs.register_best_models_job: runs.REGISTERED_VERSIONS_SQL,
     runs.run_summary: runs.RUN_SUMMARY_SQL,
     runs.model_leaderboard: runs.LEADERBOARD_SQL,

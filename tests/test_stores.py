@@ -36,6 +36,21 @@ def test_the_page_store_keeps_the_newest_success_in_any_order(spark, tmp_path, o
     assert (page["page_id"], page["html"], page["html_length"], page["first_fetched_at"]) == (4, "нов😀", 4, at(1))
 
 
+def test_a_small_batch_and_a_compaction_leave_other_buckets_alone(spark, tmp_path):
+    def fetches(urls: range, day: int):
+        fetch = {"page_id": day, "fetched_at": at(day), "http_status": 200, "html": "page"}
+        return table(spark, "result_pages", [{"url": str(url), **fetch} for url in urls])
+
+    pages = PageStore(spark, str(tmp_path))
+    pages.load(fetches(range(20), 0))
+    first_files = set(pages.read().inputFiles())
+    pages.load(fetches(range(1), 1), "small")
+    assert len(pages.table.parts("small")) == 1 and len(pages.read().inputFiles()) == len(first_files) + 1 > 10
+    pages.table.compact()
+    assert len(first_files - set(pages.read().inputFiles())) == 1 and len(pages.table.superseded()) == 2
+    assert sorted(row.page_id for row in PageStore(spark, str(tmp_path)).read().collect()) == [0] * 19 + [1]
+
+
 def test_a_newer_crawl_replaces_its_own_search_only(spark, tmp_path):
     started = {1: ("a", 0), 2: ("a", 1), 3: ("a", 1), 4: ("a", 9), 5: ("b", 0)}
     crawls = [{"crawl_id": key, "base_url": search, "started_at": at(day)} for key, (search, day) in started.items()]
@@ -87,6 +102,31 @@ def test_tracking_again_adds_only_new_comparisons(spark, tmp_path):
     assert sorted(summary.collect()) == [("forest", 2, 0.994), ("linear", 5, 0.976)]
 
 
+def test_the_summary_reports_every_run(spark, tmp_path):
+    track_runs(spark, *logged_runs(tmp_path, 15), str(tmp_path / "log"))
+    assert spark.read.parquet(str(tmp_path / "log" / "summary")).count() == 30
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0, 1]])
+def test_statuses_do_not_depend_on_the_order_in_which_they_are_recorded(spark, tmp_path, order):
+    names = ("run_id", "comparison_id", "status", "started_at", "ended_at")
+    batches = [
+        [(1, 1, "RUNNING", at(0), None), (3, 2, "FINISHED", at(0), at(1)), (5, 3, "FINISHED", at(0), at(1))],
+        [(1, 1, "FINISHED", at(0), at(2)), (4, 2, "RUNNING", at(1), None)],
+        [(2, 1, "FAILED", at(-1), None)],
+    ]
+    log = RunLog(spark, str(tmp_path)).statuses
+    for index in order:
+        log.record(table(spark, "model_runs", [{"model_name": "m", **dict(zip(names, run))} for run in batches[index]]))
+    records = sorted(tuple(row.values()) for row in rows_of(log.read().drop("comparison_id", "model_name")))
+    assert records[:3] == [
+        ("comparison", 1, "FAILED", at(-1), at(2), True),
+        ("comparison", 2, "RUNNING", at(0), None, True),
+        ("comparison", 3, "FINISHED", at(0), at(1), True),
+    ]
+    assert [record[-1] for record in records[3:]] == [False, True, False, True, True]
+
+
 def test_registering_again_adds_only_new_winners(spark, tmp_path):
     earlier = store(tmp_path, "model_versions", [{"model_version": 7, "model_name": "old"}])
     registry_path = str(tmp_path / "registry")
