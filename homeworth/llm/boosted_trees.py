@@ -83,7 +83,12 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, nodes: int, gradients: np.ndarray, weights: np.ndarray, options: BoostingOptions
+    binned: np.ndarray,
+    node: np.ndarray,
+    nodes: int,
+    gradients: np.ndarray,
+    weights: np.ndarray,
+    options: BoostingOptions,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin that goes left: the last of all if no split gains."""
     cells = node * options.bins + binned
@@ -97,7 +102,8 @@ def _best_splits(
 
     gradient, weight = to_the_left(gradients), to_the_left(weights)
     all_gradient, all_weight = gradient[..., -1:], weight[..., -1:]
-    gains = worth(gradient, weight) + worth(all_gradient - gradient, all_weight - weight) - worth(all_gradient, all_weight)
-    gains = np.where(np.minimum(weight, all_weight - weight) >= options.min_leaf_weight, gains, 0).reshape(nodes, -1)
+    apart = worth(gradient, weight) + worth(all_gradient - gradient, all_weight - weight)
+    allowed = np.minimum(weight, all_weight - weight) >= options.min_leaf_weight
+    gains = np.where(allowed, apart - worth(all_gradient, all_weight), 0).reshape(nodes, -1)
     feature, last_left = np.divmod(gains.argmax(axis=1), options.bins)
     return feature, np.where(gains.max(axis=1) > 0, last_left, options.bins - 1)

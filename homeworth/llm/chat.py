@@ -56,7 +56,9 @@ class ChatTemplate:
             role = self.unescape(F.substring_index(F.substring_index(message, self.body, 1), self.start, -1))
             texts = F.split(F.substring_index(message, self.body, -1), re.escape(self.next_turn))
             roles = F.array_repeat(role, F.size(texts))
-            return F.zip_with(roles, texts, lambda who, text: F.struct(who.alias("role"), self.unescape(text).alias("text")))
+            return F.zip_with(
+                roles, texts, lambda who, text: F.struct(who.alias("role"), self.unescape(text).alias("text"))
+            )
 
         return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), of_message))
 
@@ -75,7 +77,8 @@ def format_conversations(
 
     Adjacent turns of one role are merged into one message. ``loss_spans`` marks the texts of ``trained_roles``, in code
     points from 0 with the end excluded. A conversation is one row, unless its turn numbers pass a multiple of
-    ``turns_per_part``: it then continues in a further ``part``, so an endless one is spread over tasks and loses nothing.
+    ``turns_per_part``: it then continues in a further ``part``, so an endless one is spread over tasks and loses
+    nothing.
 
     A null role or text is empty, and a null ``conv_id`` is a conversation like any other. Turns without a number make
     the part null, which comes last. Equal numbers are ordered by role and text, and a repeated row is a repeated turn.
@@ -140,7 +143,8 @@ def _loss_spans(pieces: Column) -> Column:
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, counts and digests of what its formatted text holds, to compare with the turns that went in.
 
-    ``turns_sha256`` covers role, line break, text and line break of every turn; ``loss_sha256`` the masked texts joined.
+    ``turns_sha256`` covers role, line break, text and line break of every turn; ``loss_sha256`` the masked texts
+    joined.
     """
     text = F.col("formatted")
     parsed = formatted.select(
@@ -169,3 +173,15 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "formatted_chars",
         "n_messages",
     )
+
+
+# What read_back must give for a table of turns, stated for DuckDB.
+CONVERSATION_DIGESTS_SQL = """
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text)) AS turns_sha256,
+       sum(length(trained))::BIGINT AS loss_chars, sha256(string_agg(trained, '' ORDER BY turn, text)) AS loss_sha256
+FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text,
+             if(role = 'assistant', coalesce(text, ''), '') AS trained
+      FROM conversations)
+GROUP BY conv_id
+"""

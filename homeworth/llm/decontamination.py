@@ -2,9 +2,9 @@
 
 Items are sorted into classes by size, and each class searches the documents with windows of its own width: the largest
 power of two within two thirds of its items. Windows start every half width, and items are indexed at every offset, so
-one window always lies inside a quoted item and an unedited quotation is never missed. Windows are embedded and hashed as
-:mod:`edit_embedding` describes, with as many repetitions as the target recall needs. Wherever a key is shared, the exact
-edit distance of the whole item to the text around that window decides.
+one window always lies inside a quoted item and an unedited quotation is never missed. Windows are embedded and hashed
+as :mod:`edit_embedding` describes, with as many repetitions as the target recall needs. Wherever a key is shared, the
+exact edit distance of the whole item to the text around that window decides.
 """
 
 import math
@@ -71,8 +71,8 @@ class SizeClass(NamedTuple):
 def find_quotations(documents: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for each row of ``documents`` and each item that its whole text quotes.
 
-    A null text is empty on either side, a null id is reported as it is, and repeated items count once. Other columns are
-    ignored. If either table is empty, so is the result. Documents are not shuffled.
+    A null text is empty on either side, a null id is reported as it is, and repeated items count once. Other columns
+    are ignored. If either table is empty, so is the result. Documents are not shuffled.
     """
     normal = benchmark.select(F.col("item_id").cast("bigint"), over_texts(normalised, "string").alias("text"))
     items = materialise(normal.where(F.octet_length("text") >= options.min_item_bytes).distinct())
@@ -87,20 +87,26 @@ def find_quotations(documents: DataFrame, benchmark: DataFrame, options: SearchO
     return reduce(DataFrame.union, (materialise(search(part)) for part in range(parts)))
 
 
-def mark_contaminated(documents: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
-    """Per :func:`identified` document: ``contaminated``, ``n_items`` quoted, and the ``closest_item`` with its ``edits``.
+def mark_contaminated(
+    documents: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()
+) -> DataFrame:
+    """Per :func:`identified` document: ``contaminated``, ``n_items`` quoted, ``closest_item`` and its ``edits``.
 
     Of equally close items, that with the smallest id is named.
     """
     documents = identified(documents)
     closest = F.min(F.struct("edits", "item_id"))
     quoting = find_quotations(documents, benchmark, options).groupBy("doc_id")
-    summary = quoting.agg(F.count("*").alias("n_items"), closest.item_id.alias("closest_item"), closest.edits.alias("edits"))
+    summary = quoting.agg(
+        F.count("*").alias("n_items"), closest.item_id.alias("closest_item"), closest.edits.alias("edits")
+    )
     marked = documents.select("doc_id").join(summary, "doc_id", "left").fillna({"n_items": 0})
     return marked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest_item", "edits")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, options: SearchOptions = SearchOptions()
+) -> DataFrame:
     """The :func:`identified` documents, with all their columns, that quote no item."""
     documents = identified(documents)
     return without(documents, find_quotations(documents, benchmark, options))
@@ -186,4 +192,5 @@ class QuotationFinder:
         for kind in random.integers(3, size=self._options.max_edits(item)):
             place = random.integers(len(copy))
             copy[place : place + (kind > 0)] = alphabet[random.integers(len(item))].tobytes() * int(kind < 2)
-        return random.choice(alphabet, random.integers(width)).tobytes() + copy + random.choice(alphabet, width).tobytes()
+        before, after = (random.choice(alphabet, count).tobytes() for count in (random.integers(width), width))
+        return before + copy + after

@@ -47,8 +47,8 @@ def mark_exact_copies(
     Other columns are ignored, and an empty table gives an empty result.
     """
     id_order, best = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}[keep]
-    contents = documents.select(F.col("doc_id").cast("bigint"), normalise(text_or_empty()).cast("binary").alias("content"))
-    contents = contents.withColumn("text_sha256", F.sha2("content", 256))
+    doc_id, content = F.col("doc_id").cast("bigint"), normalise(text_or_empty()).cast("binary").alias("content")
+    contents = documents.select(doc_id, content).withColumn("text_sha256", F.sha2("content", 256))
     splitter = [F.substring("content", 1, SPLITTER_BYTES), "text_sha256"]
     ranges = contents.repartitionByRange(*splitter, id_order("doc_id"))
     ordered = ranges.sortWithinPartitions(*splitter, "content", id_order("doc_id"))

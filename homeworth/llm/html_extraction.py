@@ -25,9 +25,9 @@ FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo
 COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb breadcrumbs consent cookie
-    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    overlay pager pagination paywall popup promo recommended related share sharing side sidebar signup skip social
-    sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice overlay pager pagination paywall popup promo recommended related share sharing side sidebar signup skip
+    social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -107,7 +107,9 @@ def _is_hidden(element: Element) -> bool:
 
 def _furniture(tree: Tree) -> set[Element]:
     """The elements that their markup rules out, and all below them. One that wraps the whole article is spared."""
-    prose = _totals(tree, ((each.element, len(each.text.strip())) for each in tree.stretches if not each.element.in_link))
+    prose = _totals(
+        tree, ((each.element, len(each.text.strip())) for each in tree.stretches if not each.element.in_link)
+    )
     mains = _totals(tree, ((element, 1) for element in tree.elements if _is_main(element)))
     leads = _totals(tree, ((element, 1) for element in tree.elements if element.tag in ("h1", "article")))
 
@@ -135,7 +137,8 @@ def _furniture(tree: Tree) -> set[Element]:
 
 def _paragraphs(tree: Tree, furniture: set[Element]) -> list[_Paragraph]:
     paragraphs = []
-    for _, group in groupby((each for each in tree.stretches if each.element not in furniture), attrgetter("paragraph")):
+    remaining = (stretch for stretch in tree.stretches if stretch.element not in furniture)
+    for _, group in groupby(remaining, attrgetter("paragraph")):
         stretches = list(group)
         if text := " ".join("".join(stretch.text for stretch in stretches).split()):
             linked = " ".join("".join(stretch.text for stretch in stretches if stretch.element.in_link).split())

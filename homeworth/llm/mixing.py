@@ -90,7 +90,8 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix as blocks: ``shard``, ``slot``, ``source`` and ``words``."""
         places = F.collect_list(F.struct("shard", "slot", "block_offset", "first_word", "n_words")).alias("places")
-        texts = self.documents.select("doc_id", "source", "text").join(self.pieces.groupBy("doc_id").agg(places), "doc_id")
+        drawn = self.pieces.groupBy("doc_id").agg(places)
+        texts = self.documents.select("doc_id", "source", "text").join(drawn, "doc_id")
         split = texts.select("source", "places", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
         stretch = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")).alias("words")
         stretches = split.select("source", "words", F.inline("places")).withColumn("words", stretch)
@@ -224,7 +225,8 @@ def _blocks_of_slots(slots: DataFrame, sources: DataFrame, options: MixOptions)
     full_blocks = _div(F.col("source_size"), options.block_words)
     shuffled = permuted(index, full_blocks, F.col("source"), epoch, F.lit(options.seed))
     block = F.when(index < full_blocks, shuffled).otherwise(index)
-    room = F.least(F.col("quota") - epoch * F.col("source_size") - index * options.block_words, F.lit(options.block_words))
+    supplied = epoch * F.col("source_size") + index * options.block_words
+    room = F.least(F.col("quota") - supplied, F.lit(options.block_words))
     return numbered.select("shard", "slot", "source_id", epoch.alias("epoch"), block.alias("block"), room.alias("room"))
 
 

@@ -1,8 +1,8 @@
 """Finding and masking personal data.
 
 Patterns find the e-mail addresses, IP addresses, card numbers and international phone numbers that are certain. A
-semi-Markov conditional random field adds what only its shape and context give away: names, postal addresses, birth dates,
-credentials, account numbers, local phone numbers and disguised e-mail addresses.
+semi-Markov conditional random field adds what only its shape and context give away: names, postal addresses, birth
+dates, credentials, account numbers, local phone numbers and disguised e-mail addresses.
 """
 
 import re
@@ -62,8 +62,8 @@ def find_personal_data(documents: DataFrame, model: SemiMarkovModel | None = Non
     """Every row with ``pii``, in place of any column of that name: ``kind, start, end, certain`` of each span in order.
 
     Certain spans of different kinds may overlap; the model adds only spans that overlap no other. A null or empty text
-    has none, and a long text is searched whole. Rows do not affect each other, so repeated rows stay repeated and no rows
-    give no rows. Nothing is shuffled.
+    has none, and a long text is searched whole. Rows do not affect each other, so repeated rows stay repeated and no
+    rows give no rows. Nothing is shuffled.
     """
     model = model or default_span_model()
     spans_type = "array<struct<kind: string, start: int, end: int, certain: boolean>>"
@@ -74,12 +74,16 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with a tag such as ``<EMAIL>`` in place of each span. Overlapping spans share the tag of the first."""
 
     def mask(state: Column, span: Column) -> Column:
-        tagged = F.concat(text.substr(state.done + 1, span.start - state.done), F.format_string("<%s>", F.upper(span.kind)))
+        tagged = F.concat(
+            text.substr(state.done + 1, span.start - state.done), F.format_string("<%s>", F.upper(span.kind))
+        )
         parts = F.when(span.start >= state.done, F.array_append(state.parts, tagged)).otherwise(state.parts)
         return F.struct(F.greatest(state.done, span.end).alias("done"), parts.alias("parts"))
 
     nothing = F.struct(F.lit(0).alias("done"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, nothing, mask, lambda end: F.concat(F.array_join(end.parts, ""), F.substr(text, end.done + 1)))
+    return F.aggregate(
+        spans, nothing, mask, lambda end: F.concat(F.array_join(end.parts, ""), F.substr(text, end.done + 1))
+    )
 
 
 def spans_of_texts(texts: pa.Array, model: SemiMarkovModel) -> pa.Array:
@@ -111,7 +115,9 @@ def _decoded(passages: Sequence[_Passage], model: SemiMarkovModel) -> Iterator[t
     segments = candidate_segments([passage.text for passage in passages])
     for edge, label in model.decode(segments.lattice):
         passage = passages[segments.text[edge]]
-        span = Span(KINDS[label - 1], passage.offset + int(segments.start[edge]), passage.offset + int(segments.end[edge]))
+        span = Span(
+            KINDS[label - 1], passage.offset + int(segments.start[edge]), passage.offset + int(segments.end[edge])
+        )
         if span.start in passage.core:
             yield passage.owner, span
 

@@ -39,7 +39,7 @@ _ENTITIES = {
     ),
     "secret": (
         ('<secret> = "', "<secret>=", "<secret>: ", "<secret> = '", "the <secret> is ", 'api_key = "', "Bearer "),
-        ("<hex><hex><hex><hex><hex><hex><hex><hex><hex><hex>", "<key>", "<word>_<key>", "<word>-<key>", "<Word>##<word>"),
+        ("<hex>" * 10, "<key>", "<word>_<key>", "<word>-<key>", "<Word>##<word>"),
     ),
     "name": (
         ("<Title>. ", "<Title>. ", "<Title> ", "Dear ", "my name is ", "Name: ", "Regards, ", "Sincerely, ", "signed "),
@@ -62,7 +62,7 @@ _LOOK_ALIKES = (
     "#.#####", "##:##", "##:##:##", "#.#", "#.##.#", "<Word>, Version #.#.", "version #.", "^^ ^^-^^ #.#.", "v#.#",
     "<Word>-#.#", "20##-0#-1#", "on 0#/1#/20##", "1#.0#.20##", "on <day> <Month> 20##", "<Month> <day>, 20##",
     "20##-0#-1# ##:##", "pages ###-###", "ISBN 978-#-####-####-#", "order ########", "invoice 20##-#####",
-    "commit <hex><hex><hex><hex><hex><hex><hex><hex><hex><hex>", "checksum: <hex><hex><hex><hex><hex><hex><hex><hex>",
+    "commit " + "<hex>" * 10, "checksum: " + "<hex>" * 8,
     "<number> <Word> <Word>", "<number> <word> <street>", "<Word> <Word> <Word>", "<word>#", "^#", "##th", "@<word>",
     "<number> <number> <number>", "www.<word>.<domain>/<word>/####", "<any>", "<any> <word>", "the <any> of <word>",
     "the <secret> is <word>", "<secret> <word>", "<secret>. <Word>", "the <naming>. <Word>", "<naming> of <Word>",
@@ -90,7 +90,8 @@ class _Inventor(random.Random):
                 start = len(text + lead)
                 spans.append(Span("card" if self._is_card(entity) else kind, start, start + len(entity)))
                 text += lead + entity + (lead[-1] if lead.endswith(("'", '"')) else "")
-            text += self.choice(["", "", "", ".", ",", ";"]) + noise + self.choice("    \n") + self._prose(noise, least=1)
+            text += self.choice(["", "", "", ".", ",", ";"]) + noise + self.choice("    \n")
+            text += self._prose(noise, least=1)
         return text[: spans[-1].end] if spans and self.random() < 0.1 else text, spans
 
     @staticmethod

@@ -30,7 +30,8 @@ def _is_byte(part: str) -> bool:
     return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
 
 
-# The first two patterns also consume the runs that lead to no match, which would else be tried anew from each character.
+# The first two patterns also consume the runs that lead to no match, which would else be tried anew from each
+# character.
 _PATTERNS_AND_CHECKS = {
     "email": (
         re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),

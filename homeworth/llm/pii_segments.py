@@ -138,7 +138,9 @@ class _Tokens:
 
 def _sequence_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A polynomial hash of ``values[first:last + 1]`` for each pair of bounds."""
-    powers, inverses = (np.cumprod(np.full(len(values) + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    powers, inverses = (
+        np.cumprod(np.full(len(values) + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
     sums = _running(scramble(values.astype(np.uint64) + np.uint64(1)) * powers[:-1])
     return (sums[last + 1] - sums[first]) * inverses[first]
 

@@ -65,9 +65,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal texts share a shard unless they would overfill it.
     """
-    text = text_or_empty()
+    documents, text = read_corpus_table(spark, data_dir, "documents"), text_or_empty()
     digests = {"size": record_bytes(), "text_crc32": F.crc32(text.cast("binary")), "text_hash": F.xxhash64(text)}
-    records = materialise(read_corpus_table(spark, data_dir, "documents").withColumns(digests).select("doc_id", *digests))
+    records = materialise(documents.withColumns(digests).select("doc_id", *digests))
     store = SlotMapStore(spark, scratch_path(spark, "slot-map"))
     store.save(plan_shards(records, SHARDS, key="text_hash", size=F.col("size")))
     return number_in_shards(store.load().assign(records), "slot").select(

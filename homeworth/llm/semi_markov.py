@@ -19,8 +19,8 @@ class Lattice(NamedTuple):
     """The candidate segments of some sequences, as edges between the boundaries of their tokens.
 
     Boundaries are numbered through all sequences; ``first`` and ``last`` hold the outer ones of each. Edge ``i`` leads
-    from ``start[i]`` to ``end[i]``. The first ``len(features)`` edges are the segments that may be entities, each with a
-    row of feature numbers; the others are the single tokens, as parts of no entity.
+    from ``start[i]`` to ``end[i]``. The first ``len(features)`` edges are the segments that may be entities, each with
+    a row of feature numbers; the others are the single tokens, as parts of no entity.
     """
 
     first: np.ndarray
@@ -84,12 +84,15 @@ def fit_model(
     model = SemiMarkovModel(np.zeros((1 << FEATURE_BITS, labels), np.float32), np.zeros((labels, labels)))
     squares = [np.full(array.shape, 0.1, array.dtype) for array in (model.weights, model.transitions)]
     observed = [
-        model.expectations(lattice, np.where(truth[:, None] == np.arange(labels), 0, -np.inf)) for lattice, truth in batches
+        model.expectations(lattice, np.where(truth[:, None] == np.arange(labels), 0, -np.inf))
+        for lattice, truth in batches
     ]
     for (lattice, _), (true_edges, true_transitions) in list(zip(batches, observed)) * epochs:
         edges, transitions = model.expectations(lattice, model.scores(lattice))
         surplus = np.repeat((true_edges - edges)[: len(lattice.features)].T, lattice.features.shape[1], axis=1)
-        by_feature = np.column_stack([np.bincount(lattice.features.ravel(), row, len(model.weights)) for row in surplus])
+        by_feature = np.column_stack(
+            [np.bincount(lattice.features.ravel(), row, len(model.weights)) for row in surplus]
+        )
         gradients = by_feature.astype(np.float32), true_transitions - transitions
         for array, square, gradient in zip((model.weights, model.transitions), squares, gradients):
             square += gradient**2

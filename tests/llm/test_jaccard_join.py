@@ -9,7 +9,14 @@ from homeworth.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard
 from homeworth.llm.queries import jaccard_components
 from homeworth.operators import joins
 from tests.helpers import stored_rows
-from tests.llm.helpers import documents, many_partitions, prose, smallest_linked, with_clashing_columns, with_words_replaced
+from tests.llm.helpers import (
+    documents,
+    many_partitions,
+    prose,
+    smallest_linked,
+    with_clashing_columns,
+    with_words_replaced,
+)
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -58,7 +65,9 @@ def test_the_matrix_alone_finds_every_link_when_nothing_is_grouped_or_broadcast(
 
 
 def test_a_link_at_exactly_the_threshold_counts(spark):
-    texts = [" ".join(f"{letter}{number}" for number in range(count)) for letter, count in zip("aabb", [10, 9, 100, 89])]
+    texts = [
+        " ".join(f"{letter}{number}" for number in range(count)) for letter, count in zip("aabb", [10, 9, 100, 89])
+    ]
     found = jaccard_join(documents(spark, texts), Similarity(1, 90)).components()
     assert sorted(found.collect()) == [(0, 10, 0), (1, 9, 0), (2, 100, 2), (3, 89, 3)]
 
