@@ -144,7 +144,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Per conversation, counts and digests of what its formatted text holds, to compare with the turns that went in.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn; ``loss_sha256`` the masked texts
-    joined.
+    joined. A digest needs its whole conversation in one value, so unlike formatting, this check gathers the parts.
     """
     text = F.col("formatted")
     parsed = formatted.select(

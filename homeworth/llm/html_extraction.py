@@ -38,6 +38,7 @@ PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.5
 
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
+_OWN_HEADER_WORDS = frozenset("article entry post story".split())
 _LIST_TAGS = frozenset("dl ol table ul".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_PREFIXES = frozenset("category has no tag with without".split())
@@ -125,8 +126,11 @@ def _furniture(tree: Tree) -> set[Element]:
         return (element.tag == "form" or bool(words & FURNITURE_WORDS)) and not wraps_article
 
     def heads_article(element: Element) -> bool:
-        header, article = element.parent, element.parent.parent
-        return (element.tag, header.tag, article.tag) == ("h1", "header", "article") and article not in furniture
+        """Whether this is the headline in an article's own header, of which nothing else is kept."""
+        header, around = element.parent, element.parent.parent
+        if element.tag != "h1" or around in furniture or "header" not in (header.tag, *_name_words(header)):
+            return False
+        return not _OWN_HEADER_WORDS.isdisjoint([around.tag, *_name_words(around), *_name_words(header)])
 
     furniture = set()
     for element in tree.elements:
@@ -153,7 +157,7 @@ class _Scores:
         self._blocks = [element for element in tree.elements if element.block is element]
         self._chars = _totals(tree, ((each.block, len(each.text)) for each in paragraphs))
         self._link_chars = _totals(tree, ((each.block, each.link_chars) for each in paragraphs if each.link_chars))
-        self._headlines = _totals(tree, ((each.block, 1) for each in paragraphs if each.block.tag == "h1"))
+        self._headline_chars = _totals(tree, ((block, len(text)) for block, text, _ in paragraphs if block.tag == "h1"))
         self._points = Counter()
         for block, text, _ in paragraphs:
             points = 1 + sum(map(text.count, ",，、،")) + min(len(text) // 100, 3)
@@ -185,7 +189,7 @@ class _Scores:
     def _emphasis(self, element: Element) -> float:
         """The factor by which the markup speaks for a container."""
         named = _is_main(element) or (element.attributes and _name_words(element) & ARTICLE_WORDS)
-        headed = element.parent and self._headlines[element]
+        headed = element.parent and self._headline_chars[element]
         return (2 if element.tag == "article" else 1.5 if named else 1) * (1.5 if headed else 1)
 
     def _widened(self, best: Element) -> Element:
@@ -201,8 +205,9 @@ class _Scores:
         if self.link_density(sibling) > PROSE_LINK_DENSITY:
             return False
         alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
+        is_headline = self._headline_chars[sibling] == self._chars[sibling] and not self._headline_chars[best]
         if best.tag == "article" or _is_main(best):
-            return sibling.tag == "h1" or (alike and self.score(sibling) >= threshold)
-        if sibling.tag in _PROSE_TAGS or sibling.tag in _LIST_TAGS or self.score(sibling) >= threshold:
+            return is_headline or (alike and self.score(sibling) >= threshold)
+        if is_headline or sibling.tag in _PROSE_TAGS | _LIST_TAGS or self.score(sibling) >= threshold:
             return True
         return alike and (best.tag == "section" or "class" in best.attributes)

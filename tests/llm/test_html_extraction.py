@@ -52,6 +52,20 @@ def test_blocks_keep_their_order_and_their_inline_text():
     assert main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div><div class="entry-header"><h1>Title</h1>By us</div><div class="entry-content">{A}{B}</div></div>',
+        f'<header><h1>Site</h1></header><div class="post"><header><h1>Title</h1></header>{A}{B}</div>',
+        f"<h1>Site</h1><article><h1>Title</h1>{A}{B}</article>",
+        f"<h1>Title</h1><article>{A}{B}</article>",
+    ],
+    ids=range(4),
+)
+def test_the_headline_is_kept_and_the_name_of_the_site_is_not(page):
+    assert main_text(page).split("\n\n") == ["Title", *BLOCKS[:2]]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
