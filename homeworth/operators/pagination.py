@@ -69,7 +69,7 @@ def _link_graph(crawls: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("url") == F.col("start")).alias("is_start"),
     )
     targets = first_fetches.selectExpr("crawl_id", "url AS next_url", "page_id AS next_page_id")
-    return checkpointed(lookup(nodes, targets, ["crawl_id", "next_url"]).drop("next_url"))
+    return checkpointed(nodes.join(targets, ["crawl_id", "next_url"], "left").drop("next_url"))
 
 
 def _walk_in_rows(graph: DataFrame) -> DataFrame:
