@@ -1,17 +1,18 @@
 """Exact Levenshtein distances, for verifying the candidates that hashing proposes."""
 
+from bisect import bisect_left
 from collections import defaultdict
 from itertools import pairwise
-from os.path import commonprefix
+from math import isqrt
 
-_PIECE_LENGTH = 1024
+_ANCHOR_LENGTH = 8
 
 
 def edit_distance(pattern: str | bytes, text: str | bytes, anywhere: bool = False) -> int:
     """The edits that turn ``pattern`` into ``text``, or with ``anywhere`` into the most similar stretch of it.
 
-    This is the bit-vector algorithm of Myers (1999): a column of the edit table is held as two integers, whose bits mark
-    the cells that are one more and one less than the cell above.
+    This is the bit-vector algorithm of Myers (1999): a column of the edit table is held as two integers, whose bits
+    mark the cells that are one more and one less than the cell above.
     """
     if not pattern:
         return 0 if anywhere else len(text)
@@ -41,15 +42,28 @@ def pieces(text: str | bytes, count: int) -> list:
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the distance is at most ``limit``. Bounds that cost little decide most cases of long texts."""
+    """Whether the distance is at most ``limit``. Two bounds that cost little decide most cases."""
     if abs(len(one) - len(other)) > limit:
         return False
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    if max(len(one), len(other)) <= limit:
-        return True
-    count = len(one) // _PIECE_LENGTH
-    if count > 1 and sum(map(edit_distance, pieces(one, count), pieces(other, count))) <= limit:
-        return True
-    return edit_distance(one, other) <= limit
+    return _edits_at_most(one, other, limit) <= limit or edit_distance(*_trimmed(one, other)) <= limit
+
+
+def _trimmed(one: str, other: str) -> tuple[str, str]:
+    """The texts without their common start and end, which take no edits."""
+    start = bisect_left(range(1, len(one) + 1), True, key=lambda length: not other.startswith(one[:length]))
+    one, other = one[start:], other[start:]
+    end = bisect_left(range(1, len(one) + 1), True, key=lambda length: not other.endswith(one[-length:]))
+    return one[: len(one) - end], other[: len(other) - end]
+
+
+def _edits_at_most(one: str, other: str, enough: float) -> int:
+    """The cost of some alignment: both texts are halved at a stretch that they share until the cost is low enough."""
+    one, other = _trimmed(one, other)
+    shorter, longer = sorted([len(one), len(other)])
+    if longer <= enough or shorter <= _ANCHOR_LENGTH:
+        return longer
+    cut, middle = len(one) // 2, len(other) // 2
+    drift = longer - shorter + isqrt(longer) + _ANCHOR_LENGTH
+    anchor = other.find(one[cut : cut + _ANCHOR_LENGTH], max(middle - drift, 0), middle + drift + _ANCHOR_LENGTH)
+    at = middle if anchor < 0 else anchor
+    return _edits_at_most(one[:cut], other[:at], enough / 2) + _edits_at_most(one[cut:], other[at:], enough / 2)

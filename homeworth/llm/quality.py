@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm.boosted_trees import BoostingOptions, FlatTrees, fit_trees
-from homeworth.llm.text_arrays import Ragged, hash_texts, over_texts, shingles, split_words, utf8_bytes
+from homeworth.llm.text_arrays import Ragged, hashed_runs, over_texts, shingles, split_words, utf8_bytes
 
 MAX_TRAINING_ROWS = 50_000
 KEEP_SCORE = 0.3
@@ -79,10 +79,7 @@ def train_quality_classifier(
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """Per text: its size, its make-up, the shape of its words and lines, and how much it repeats itself."""
     content, (words, lengths) = utf8_bytes(texts), split_words(texts)
-    parts = pc.split_pattern(texts, "\n")
-    line_bytes = pc.binary_length(parts.values).to_numpy()
-    lines = Ragged(hash_texts(parts.values), parts.offsets.to_numpy()).where(line_bytes > 0)
-    line_bytes = line_bytes[line_bytes > 0]
+    lines, line_bytes = hashed_runs(content, content.values != ord("\n"))
 
     def mean(items: Ragged, values: np.ndarray) -> np.ndarray:
         return np.diff(np.append(0, np.cumsum(values))[items.offsets]) / np.maximum(items.sizes, 1)
@@ -106,8 +103,8 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "distinct_words": mean(words, word_starts),
         "chance_of_equal_words": mean(words, np.repeat(uses, uses) - 1) / np.maximum(words.sizes - 1, 1),
         "distinct_word_triples": distinct_share(shingles(words, 3)),
-        "line_length": mean(lines, line_bytes),
-        "short_lines": mean(lines, line_bytes < 30),
+        "line_length": mean(lines, line_bytes.values),
+        "short_lines": mean(lines, line_bytes.values < 30),
         "distinct_lines": distinct_share(lines),
     }
 

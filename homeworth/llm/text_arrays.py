@@ -7,12 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size, which bounds a task's memory. A text is never cut.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 SPACE = ord(" ")
 
@@ -99,26 +98,44 @@ def normalised(texts: pa.Array) -> pa.Array:
     return pc.ascii_trim(as_texts(Ragged(values, lowered.offsets).where(keep)), " ")
 
 
-def hash_texts(texts: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each text. Equal texts are hashed once."""
-    encoded = texts.cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
-
-
 def split_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The hashes and the byte lengths of the words, which are the runs between ASCII white space."""
-    parts = pc.ascii_split_whitespace(texts)
-    lengths = pc.binary_length(parts.values).to_numpy()
-    hashes = Ragged(hash_texts(parts.values), parts.offsets.to_numpy().astype(np.int64)).where(lengths > 0)
-    return hashes, Ragged(lengths[lengths > 0], hashes.offsets)
+    content = utf8_bytes(texts)
+    return hashed_runs(content, (content.values != SPACE) & ((content.values < 9) | (content.values > 13)))
+
+
+def hashed_runs(content: Ragged, chosen: np.ndarray) -> tuple[Ragged, Ragged]:
+    """A 64-bit hash and the length of each run of ``chosen`` bytes in a text."""
+    inside = np.concatenate([[False], chosen, [False]])
+    joined = inside[1:] & inside[:-1]
+    joined[content.offsets] = False
+    starts = np.flatnonzero(inside[1:] > joined)
+    lengths = np.flatnonzero(inside[:-1] > joined) - starts
+
+    # A run is read eight bytes at a time, and each such piece is mixed with the number of bytes from there to the end.
+    padded = np.concatenate([content.values, np.zeros(8, np.uint8)])
+    eight_bytes_from = np.ndarray(len(content.values), "<u8", padded, strides=(1,))
+
+    def piece_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.astype(np.uint64)
+        return scramble(scramble(eight_bytes_from[at] << 8 * (8 - np.minimum(left, 8))) + left)
+
+    hashes, long = piece_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    run = np.repeat(long, counts)
+    skipped = 8 * (np.arange(1, len(run) + 1) - np.repeat(np.cumsum(counts) - counts, counts))
+    np.add.at(hashes, run, piece_hashes(starts[run] + skipped, lengths[run] - skipped))
+    offsets = np.searchsorted(starts, content.offsets)
+    return Ragged(hashes, offsets), Ragged(lengths, offsets)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers in which every bit of the result depends on all bits."""
-    for _ in range(2):
-        values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
-    return values ^ (values >> np.uint64(29))
+    values = values ^ (values >> 32)
+    for shift in (32, 29):
+        values *= _MULTIPLIER
+        values ^= values >> shift
+    return values
 
 
 def shingles(words: Ragged, width: int, mix: Callable[[np.ndarray], np.ndarray] = scramble) -> Ragged:
