@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size, which bounds a task's memory. A text is never cut.
@@ -15,6 +15,9 @@ CHUNK_BYTES = 1 << 19
 
 SPACE = ord(" ")
 
+# Spark would send 64 MB of texts at once, and holds each batch several times over outside the executor's heap.
+_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 * CHUNK_BYTES)
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS_AS_SPACES = bytes(code if code > 127 or chr(code).isalnum() else SPACE for code in range(256))
 
@@ -60,7 +63,13 @@ class Ragged(NamedTuple):
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
-    """Apply ``compute`` to chunks of a text column. It sees null as empty, and U+FFFD for bytes that are not UTF-8."""
+    """Apply ``compute`` to chunks of a text column. It sees null as empty, and U+FFFD for bytes that are not UTF-8.
+
+    If the session has no limit of its own on the bytes of an Arrow batch, it gets a low one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING[0], None) is None:
+        settings.set(*_BATCH_SETTING)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in chunks(texts)])
