@@ -9,9 +9,9 @@ A token is the 64-bit hash of a shingle. The matrix follows Li, Yu and Koudas, "
 4. Only the groups whose bound reaches the threshold are opened and compared member by member.
 
 Before steps 1 and 2, a prefix filter sets aside the documents that share too little even with all others together, so
-that most tokens of a corpus are never shuffled. Hashing decides only which groups form; every step that rules a pair out
-is exact. A group is connected already, so its members are never paired with each other, and the copies of a text cost
-work in proportion to their number.
+that most tokens of a corpus are never shuffled. Hashing decides only which groups form; every step that rules a pair
+out is exact. A group is connected already, so its members are never paired with each other, and the copies of a text
+cost work in proportion to their number.
 """
 
 from dataclasses import dataclass
@@ -180,13 +180,14 @@ def _form_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return F.slice(in_class, 1, _TOKENS_PER_BUCKET)
 
     rank = F.struct("private", "doc_id", F.size("tokens").alias("size")).alias("rank")
-    hashed = sets.select("doc_id", rank, F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token))).alias("hashes"))
-    signatures = F.filter(F.array(*map(lowest, range(_BUCKET_CLASSES))), lambda hashes: F.size(hashes) > 0)
-    entries = hashed.select("doc_id", "rank", F.explode(signatures).alias("hashes"))
+    hashes = F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token))).alias("hashes")
+    signatures = F.filter(F.array(*map(lowest, range(_BUCKET_CLASSES))), lambda found: F.size(found) > 0)
+    entries = sets.select("doc_id", rank, hashes).select("doc_id", "rank", F.explode(signatures).alias("hashes"))
     buckets = materialise(entries.select("doc_id", "rank", F.xxhash64("hashes").alias("bucket")))
 
     led, sizes = with_summary(buckets, "bucket", F.min("rank").alias("leader")), ("rank.size", "leader.size")
-    offers = led.where((F.col("rank") != F.col("leader")) & (F.least(*sizes) >= similarity.smallest_partner(F.greatest(*sizes))))
+    sizes_fit = F.least(*sizes) >= similarity.smallest_partner(F.greatest(*sizes))
+    offers = led.where((F.col("rank") != F.col("leader")) & sizes_fit)
     compared = (
         offers.select("doc_id", "leader", F.col("leader.doc_id").alias("group"))
         .distinct()
@@ -246,9 +247,12 @@ def _open_groups(pairs: DataFrame, members: DataFrame, similarity: Similarity) -
 
     One link settles a pair, so the further blocks of a large group are tried only if the first has none.
     """
-    asked = members.withColumnRenamed("group", "other").join(splittable(pairs.select("other", "blocks").distinct()), "other")
     blocks = materialise(
-        asked.groupBy("other", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+        members.withColumnRenamed("group", "other")
+        .join(splittable(pairs.select("other", "blocks").distinct()), "other")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .repartition("other", "block")
+        .groupBy("other", "block")
         .agg(F.collect_list("tokens").alias("sets"), F.min("size").alias("smallest"))
         .withColumn("union", F.array_distinct(F.flatten("sets")))
     )
@@ -259,7 +263,8 @@ def _open_groups(pairs: DataFrame, members: DataFrame, similarity: Similarity) -
 
     def linked(tried: DataFrame, block: Column) -> DataFrame:
         queries = tried.join(members, "group").withColumn("block", block)
-        return queries.join(blocks, ["other", "block"]).where(has_partner).select("group", "other").distinct()
+        answered = queries.join(blocks, ["other", "block"]).where(has_partner)
+        return splittable(answered.select("group", "other")).distinct()
 
     settled = materialise(linked(pairs, F.lit(0)))
     unsettled = pairs.where(F.col("blocks") > 1).join(settled, ["group", "other"], "left_anti")

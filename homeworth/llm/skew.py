@@ -1,15 +1,16 @@
 """Joining rows to a summary of their own key, when one key may hold a large share of them."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """An aggregate, dealt out anew for a join on its key.
+def splittable(rows: DataFrame) -> DataFrame:
+    """The same rows with their partitioning hidden, to stand between a join and another step on the same key.
 
-    Spark splits a hot key of a join over several tasks only if both sides come straight from a shuffle. Without this,
-    it would finish the aggregate and join in one task per key.
+    Spark splits a hot key of a join over several tasks only if the join has its shuffle to itself. Without this, it
+    would run the join and the aggregate or join next to it in one task per key.
     """
-    return summary.hint("rebalance")
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def with_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

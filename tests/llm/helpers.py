@@ -60,13 +60,15 @@ def table_distance(pattern: Sequence, text: Sequence, anywhere: bool = False) ->
 
 
 @contextmanager
-def many_partitions(spark):
+def many_partitions(spark, more_settings: dict | None = None):
     """Keep small shuffles in several partitions, and join by shuffle, as at scale."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings |= more_settings or {}
+    earlier = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

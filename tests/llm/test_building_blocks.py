@@ -4,13 +4,15 @@ import re
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from homeworth.llm import edit_distance, text_arrays
 from homeworth.llm.components import smallest_reachable
 from homeworth.llm.documents import identified
+from homeworth.llm.skew import with_summary
 from homeworth.llm.text_arrays import chunks, normalised, over_texts, shingles, split_words
 from homeworth.runtime.frames import small_table
-from tests.llm.helpers import documents, prose, smallest_linked, table_distance, with_clashing_columns
+from tests.llm.helpers import documents, many_partitions, prose, smallest_linked, table_distance, with_clashing_columns
 
 TEXTS = st.lists(st.text("aAbé😀1 .-\t\n\x0b\x0c\r\x1c\xa0", max_size=14), max_size=6)
 SHORT = st.text("abc", max_size=70)
@@ -72,6 +74,19 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     assert sorted(found.collect()) == [(node, root) for node, root in expected.items() if root != node]
 
 
+def test_the_rows_of_a_hot_key_get_its_summary_in_several_tasks(spark):
+    rows = spark.range(0, 90_000, 1, 6).selectExpr("id", "if(id % 3 > 0, 0, id) AS key")
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with many_partitions(spark, settings):
+        found = with_summary(rows, "key", F.max("id").alias("last")).withColumn("task", F.spark_partition_id())
+        hot = found.toPandas().query("key == 0")
+    assert set(hot["last"]) == {89_999} and hot["task"].nunique() >= 6
+
+
 def test_each_id_stands_for_one_document(spark):
     rows = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (2, None), (2, "long"), (2, "b"), (None, "c")]))
     kept = identified(rows)
