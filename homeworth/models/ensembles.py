@@ -21,8 +21,8 @@ from homeworth.runtime.tasks import side_by_side
 # A forest is grown in this many independent parts, whose jobs share the cluster.
 FOREST_PARTS = 8
 
-# The histograms that a task fills in one pass take at most this much memory.
-_HISTOGRAM_MB = 64
+# The histograms that a task fills in one pass take at most this much memory, and as much again in the shuffle.
+_HISTOGRAM_MB = 16
 
 
 @dataclass(frozen=True)
