@@ -5,7 +5,7 @@ The outcome takes the same form as any other model, so it is compared, stored an
 
 import math
 from dataclasses import asdict, dataclass
-from itertools import pairwise, product
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from homeworth.models.training_set import Labels, TrainingSet
 from homeworth.runtime.scratch import scratch_path
 from homeworth.runtime.tasks import side_by_side
 
-# A forest is grown in this many independent parts, whose jobs share the cluster.
+# A forest is grown in up to this many independent parts, whose jobs share the cluster. Each part caches its own binned
+# copy of the rows, so a table that fills this many tasks by itself is not divided.
 FOREST_PARTS = 8
 
 # The histograms that a task fills in one pass take at most this much memory, and as much again in the shuffle.
@@ -39,10 +40,10 @@ class Forest:
         return asdict(self)
 
     def fit(self, training: TrainingSet) -> list[Model]:
-        parts = list(pairwise(sorted({self.trees * cut // FOREST_PARTS for cut in range(FOREST_PARTS + 1)})))
+        parts = [self._parts(training, group) for group in training.groups]
 
-        def grow(job: tuple[int, tuple[int, int]]) -> pa.Table:
-            group, (first, end) = job
+        def grow(part: tuple[int, int, int]) -> pa.Table:
+            group, first, end = part
             estimator = RandomForestRegressor(
                 numTrees=end - first,
                 maxDepth=self.depth,
@@ -53,14 +54,21 @@ class Forest:
                 # Spark adds the number of a partition to the seed, so the seeds of the parts lie far apart.
                 seed=self.seed + (first << 20),
             )
-            return node_table(training.spark, estimator.fit(training.vectors(group)), first_tree=first + 1)
+            fitted = estimator.fit(training.vectors(group, fits=len(parts[group])))
+            return node_table(training.spark, fitted, first_tree=first + 1)
 
-        grown = side_by_side(training.spark, grow, product(training.groups, parts))
+        grown = iter(side_by_side(training.spark, grow, chain.from_iterable(parts)))
         return [
-            self._averaged(pa.concat_tables(grown[group * len(parts) :][: len(parts)]), training.labels[group])
-            for group in training.groups
+            self._averaged(pa.concat_tables(islice(grown, len(own))), labels)
+            for own, labels in zip(parts, training.labels)
         ]
 
+    def _parts(self, training: TrainingSet, group: int) -> list[tuple[int, int, int]]:
+        """The group, the first tree and the end of each part of its forest."""
+        count = max(FOREST_PARTS // training.fewest_tasks(group), 1)
+        cuts = sorted({self.trees * cut // count for cut in range(count + 1)})
+        return [(group, first, end) for first, end in pairwise(cuts)]
+
     def _averaged(self, nodes: pa.Table, labels: Labels) -> Model:
         # Leaves stay a rounding error inside the range of the labels, so that their sum cannot leave it.
         margin = self.trees * math.ulp(max(-labels.lowest, labels.highest)) * 2

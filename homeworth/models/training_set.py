@@ -49,26 +49,32 @@ class TrainingSet:
         ]
         if len(self.labels) < len(preprocessors):
             raise ValueError("There are no train rows to fit a model on")
-        self._vectors: dict[int, DataFrame] = {}
+        self._vectors: dict[tuple[int, int], DataFrame] = {}
         self._locks = [threading.Lock() for _ in self.groups]
 
-    def vectors(self, group: int) -> DataFrame:
+    def fewest_tasks(self, group: int) -> int:
+        """How many tasks it takes to hold the vectors of a group."""
+        return max(math.ceil(self.labels[group].rows * len(self.slots[group]) / CELLS_PER_TASK), 1)
+
+    def vectors(self, group: int, fits: int = 1) -> DataFrame:
         """``label`` and ``features`` of all rows of a group, stored on first use and shared by the learners.
 
-        A row's partition and place follow from its content alone, and with them the bootstrap samples.
+        A learner that runs several ``fits`` at once needs fewer tasks for each. A row's partition and place follow
+        from its content alone, and with them the bootstrap samples.
         """
+        wanted = math.ceil(math.sqrt(self.labels[group].rows / ROWS_OF_ONE_TASK) / fits)
+        tasks = max(wanted, self.fewest_tasks(group))
         with self._locks[group]:
-            if group not in self._vectors:
-                self._vectors[group] = checkpointed(self._dealt(group))
-            return self._vectors[group]
+            if (group, tasks) not in self._vectors:
+                self._vectors[group, tasks] = checkpointed(self._dealt(group, tasks))
+            return self._vectors[group, tasks]
 
-    def _dealt(self, group: int) -> DataFrame:
-        fitted, count, content = self.preprocessors[group], self.labels[group].rows, ["label", *SLOT_COLUMNS, *NUMERIC]
+    def _dealt(self, group: int, tasks: int) -> DataFrame:
+        fitted, content = self.preprocessors[group], ["label", *SLOT_COLUMNS, *NUMERIC]
         # A feature without any value becomes a constant, on which nothing can be split.
         numbers = {name: _CONSTANT if rule.fill_value is None else rule for name, rule in fitted.numbers.items()}
         rows = self.rows.where(group_number(len(self.groups)) == group).select("label", *FEATURES)
-        tasks = max(math.sqrt(count / ROWS_OF_ONE_TASK), count * len(self.slots[group]) / CELLS_PER_TASK)
-        dealt = replace(fitted, numbers=numbers).transform(rows).repartition(math.ceil(tasks), *content)
+        dealt = replace(fitted, numbers=numbers).transform(rows).repartition(tasks, *content)
         return dealt.sortWithinPartitions(*content).select("label", "features")
 
 

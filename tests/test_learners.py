@@ -101,6 +101,20 @@ def test_all_train_rows_are_stored_once_where_executors_can_read_them_again(prep
     assert "Join" not in physical_plan(stored.vectors(0))
 
 
+@pytest.mark.parametrize(("tasks", "parts"), [(1, 8), (3, 2), (9, 1)])
+def test_the_larger_a_table_the_fewer_copies_of_it_a_forest_caches(prepared, monkeypatch, tasks, parts):
+    stored, fit, partitions = TrainingSet(train_rows(prepared[0]), [prepared[1]]), RandomForestRegressor.fit, []
+
+    def watched(estimator, vectors):
+        partitions.append(vectors.rdd.getNumPartitions())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr(training_set, "CELLS_PER_TASK", stored.labels[0].rows * len(stored.slots[0]) // tasks + 1)
+    (model,) = Forest(trees=10, depth=2).fit(stored)
+    assert partitions == [tasks] * parts and model.nodes["tree"].unique().to_pylist() == list(range(1, 11))
+
+
 @pytest.mark.parametrize("prices", [[5, 9], [7] * 30], ids=["one train row", "one price"])
 def test_degenerate_tables_are_fitted_exactly(spark, prices):
     listings = [{"listing_id": n, "scraped_at": at(0), "price": price, "size": n} for n, price in enumerate(prices)]
