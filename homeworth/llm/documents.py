@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.operators.joins import lookup
+from homeworth.runtime.scratch import checkpointed, materialise
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -13,13 +14,17 @@ def text_or_empty(name: str = "text") -> Column:
 def identified(documents: DataFrame) -> DataFrame:
     """One row per ``doc_id``. Rows without an id are left out; of rows that share one, the longest text stays.
 
-    Only the ids are read to find out whether any is repeated, so that the texts of a sound table are not shuffled.
+    Repeated ids are found from the ids alone. Only their rows are shuffled, and only once, however often the result is
+    read: a single repeat must not move the texts of a whole corpus.
     """
     rows = documents.where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
         return rows
-    rank = F.struct(F.length(text_or_empty()), F.md5(F.to_json(F.struct("*"))))
-    return rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
+    repeated = materialise(repeated)
+    rank = F.struct(F.length(text_or_empty("row.text")), F.md5(F.to_json("row")))
+    chosen = beside(rows, repeated, "left_semi").groupBy("doc_id").agg(F.max_by("row", rank).alias("row"))
+    return without(rows, repeated).union(checkpointed(chosen.select("row.*")))
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -12,6 +12,7 @@ from homeworth.llm.documents import identified
 from homeworth.llm.skew import with_summary
 from homeworth.llm.text_arrays import chunks, normalised, over_texts, shingles, split_words
 from homeworth.runtime.frames import small_table
+from tests.helpers import physical_plan
 from tests.llm.helpers import documents, many_partitions, prose, smallest_linked, table_distance, with_clashing_columns
 
 TEXTS = st.lists(st.text("aAbé😀1 .-\t\n\x0b\x0c\r\x1c\xa0", max_size=14), max_size=6)
@@ -92,3 +93,9 @@ def test_each_id_stands_for_one_document(spark):
     kept = identified(rows)
     assert kept.columns == rows.columns
     assert sorted(row[:2] for row in kept.collect()) == [(1, "a"), (2, "long")]
+
+
+def test_one_repeated_id_does_not_shuffle_the_other_documents(spark):
+    kept = identified(spark.range(0, 1001, 1, 4).selectExpr("id % 1000 AS doc_id", "string(id) AS text"))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert sorted(kept.collect()) == [(0, "1000"), *((number, str(number)) for number in range(1, 1000))]
