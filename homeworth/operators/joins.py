@@ -1,6 +1,7 @@
 """A join from many rows to a table with one row per key, which holds up when one key has most of the rows."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 1_000_000
 HOT_KEYS = 10_000
 
-# A stream's hot keys are not known beforehand, so all its keys are dealt over this many tasks.
-STREAM_SALTS = 16
+# A stream's hot keys are not known beforehand, so all its keys are dealt over at least this many tasks.
+MIN_STREAM_SALTS = 16
 
 _BYTES_PER_CELL = 16
 
@@ -33,6 +34,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def stream_salts(partitions: int) -> int:
+    """More salts shrink a hot key's tasks but copy the table more often; the two costs meet near the square root."""
+    return max(MIN_STREAM_SALTS, isqrt(partitions))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -53,8 +59,10 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table)]
-    if not rows.isStreaming:
+    if rows.isStreaming:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = [side.withColumn("_salts", F.lit(stream_salts(partitions))) for side in (rows, table)]
+    else:
         key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key")
         needed = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         hot = checkpointed(needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS))

@@ -53,6 +53,18 @@ def test_a_hot_key_is_dealt_over_several_tasks(spark, skewed, no_broadcast):
     assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
+def test_a_stream_is_joined_whole_with_salts_that_follow_the_cluster(spark, skewed, no_broadcast, tmp_path):
+    assert [joins.stream_salts(partitions) for partitions in (8, 200, 10_000)] == [16, 16, 100]
+    names = spark.range(30).selectExpr("id AS key", "string(id) AS name")
+    source, sink = tmp_path / "in", tmp_path / "out"
+    skewed.write.parquet(str(source))
+    joined = lookup(spark.readStream.schema(skewed.schema).parquet(str(source)), names, ["key"])
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(sink)).awaitTermination()
+    expected = skewed.join(names, "key", "left")
+    assert spark.read.parquet(str(sink)).orderBy("id").collect() == expected.orderBy("id").collect()
+
+
 def test_rows_are_numbered_across_partitions(skewed, no_broadcast):
     numbered = number_rows(skewed, [F.desc("id")], "number", start=5)
     assert {row.id + row.number for row in numbered.collect()} == {3_004}
