@@ -1,9 +1,12 @@
 """From raw documents to a sharded training mix: filter by quality, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result is stored in
-the shared folder, and the next stage reads it from there.
+the shared folder, and the next stage reads it from there. Run as a script, the module writes the shards to a folder.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.llm.decontamination import drop_contaminated
@@ -11,9 +14,11 @@ from homeworth.llm.jaccard_join import drop_near_duplicates
 from homeworth.llm.mixing import mix_sources, repeating_weights
 from homeworth.llm.quality import train_quality_classifier
 from homeworth.llm.queries import SHARDS, SOURCE_WEIGHTS
-from homeworth.llm.sharding import SlotMapStore, plan_shards
+from homeworth.llm.sharding import SlotMapStore, plan_shards, write_shards
 from homeworth.llm.tables import read_corpus_table
 from homeworth.runtime.scratch import materialise, scratch_path
+from homeworth.session import build_session
+from homeworth.sources.files import Location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards_path", help="a new folder, which gets a subfolder per shard")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if Location(spark, options.shards_path).exists():
+        parser.error(f"{options.shards_path} exists already")
+    write_shards(run(spark, options.data_dir), options.shards_path)
+
+
+if __name__ == "__main__":
+    main()
