@@ -46,3 +46,14 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, small_dir, stage):
     assert result.columns[: len(table.columns)] == table.columns
     assert {-3, -4} <= {row.doc_id for row in result.collect()}
     assert apply(spark, table.limit(0), small_dir).count() == 0
+
+
+def test_the_script_writes_a_folder_per_shard_and_never_replaces_one(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    shards = tmp_path / "shards"
+    corpus_pipeline.main([small_dir, str(shards)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([small_dir, str(shards)])
+    assert len(list(shards.glob("shard=*"))) == 24
+    assert spark.read.parquet(str(shards)).count() == len(stored_rows(small_dir, "documents"))
