@@ -5,7 +5,6 @@ semi-Markov conditional random field adds what only its shape and context give a
 dates, credentials, account numbers, local phone numbers and disguised e-mail addresses.
 """
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
@@ -20,19 +19,25 @@ from pyspark.sql import functions as F
 
 from homeworth.llm.pii_examples import invented_examples
 from homeworth.llm.pii_patterns import KINDS, Span, certain_spans, in_order
-from homeworth.llm.pii_segments import MAX_CHARS, SIGN, candidate_segments
+from homeworth.llm.pii_segments import (
+    CUE_REACH,
+    MAX_TOKENS,
+    MAY_PROMPT,
+    candidate_segments,
+    prompting_tokens,
+    token_starts,
+)
 from homeworth.llm.semi_markov import Lattice, SemiMarkovModel, fit_model
 from homeworth.llm.text_arrays import over_texts
 
 MAX_TRAINING_EXAMPLES = 20_000
 
 # The model reads this far around a sign, a long run of signs in overlapping passages, and so many characters at once.
-_MARGIN_CHARS = MAX_CHARS + 32
-_PASSAGE_CHARS = 2000
+_MARGIN_TOKENS = MAX_TOKENS + 2 * CUE_REACH
+_PASSAGE_TOKENS = 500
 _CHARS_AT_ONCE = 30_000
 _EXAMPLES_PER_STEP = 100
 
-_SIGN = re.compile(SIGN, re.ASCII)
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_()}))
 
 
@@ -87,8 +92,8 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def spans_of_texts(texts: pa.Array, model: SemiMarkovModel) -> pa.Array:
-    has_sign = pc.match_substring_regex(texts, SIGN)
-    suspects = dict(zip(pc.indices_nonzero(has_sign).to_pylist(), texts.filter(has_sign).to_pylist()))
+    may_prompt = pc.match_substring_regex(texts, MAY_PROMPT)
+    suspects = dict(zip(pc.indices_nonzero(may_prompt).to_pylist(), texts.filter(may_prompt).to_pylist()))
     passages = [passage for owner, text in suspects.items() for passage in _passages(owner, text)]
     proposed, ends = {owner: [] for owner in suspects}, accumulate(len(passage.text) for passage in passages)
     for _, group in groupby(zip(ends, passages), lambda pair: pair[0] // _CHARS_AT_ONCE):
@@ -99,16 +104,18 @@ def spans_of_texts(texts: pa.Array, model: SemiMarkovModel) -> pa.Array:
 
 
 def _passages(owner: int, text: str) -> Iterator[_Passage]:
-    """The surroundings of all signs. No candidate segment lies outside them."""
+    """The surroundings of all :func:`prompting_tokens`. No candidate segment, nor its context, lies outside them."""
     stretches = []
-    for sign in _SIGN.finditer(text):
-        if not stretches or sign.start() - _MARGIN_CHARS > stretches[-1][1]:
-            stretches.append([max(sign.start() - _MARGIN_CHARS, 0), 0])
-        stretches[-1][1] = min(sign.end() + _MARGIN_CHARS, len(text))
+    for first, end in prompting_tokens(text):
+        if not stretches or first - _MARGIN_TOKENS > stretches[-1][1]:
+            stretches.append([max(first - _MARGIN_TOKENS, 0), 0])
+        stretches[-1][1] = end + _MARGIN_TOKENS
+    places = [*token_starts(text), *[len(text)] * (_MARGIN_TOKENS + 1)] if stretches else []
     for start, end in stretches:
-        for core in range(start, end, _PASSAGE_CHARS):
-            offset, limit = max(core - _MARGIN_CHARS, start), min(core + _PASSAGE_CHARS + _MARGIN_CHARS, end)
-            yield _Passage(owner, offset, text[offset:limit], range(core, core + _PASSAGE_CHARS))
+        for first in range(start, end, _PASSAGE_TOKENS):
+            after = min(first + _PASSAGE_TOKENS, end)
+            offset, limit = places[max(first - _MARGIN_TOKENS, start)], places[min(after + _MARGIN_TOKENS, end)]
+            yield _Passage(owner, offset, text[offset:limit], range(places[first], places[after]))
 
 
 def _decoded(passages: Sequence[_Passage], model: SemiMarkovModel) -> Iterator[tuple[int, Span]]:

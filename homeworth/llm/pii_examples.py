@@ -19,7 +19,8 @@ _ENTITIES = {
         ("<word>@<word>.<domain>", "<word>.<word>@<word>.<word>", "<word>.##@<word>#.<word>.<domain>",
          "<word>_<word>#@<word>-<word>.<domain>", "<word> [at] <word> [dot] <domain>", "<word>(at)<word>.<domain>",
          "<word>.<word> (at) <word> (dot) <domain>", "<word> at <word> dot <domain>", "<word>[at]<word>[dot]<domain>",
-         "<word> dot <word> at <word> dot <domain>", "<word>.<word> [at] <word>.<domain>"),
+         "<word> dot <word> at <word> dot <domain>", "<word>.<word> [at] <word>.<domain>",
+         "<word>.<word> at <word>.<domain>"),
     ),
     "ip": (
         ("", "", "from ", "host "),
@@ -57,6 +58,12 @@ _ENTITIES = {
     ),
 }
 
+# Forms that are personal data only after these leads: plain words as credentials, and names that nothing announces.
+_PLAIN_ENTITIES = {
+    "secret": (("^^_<SECRET>=", "<word>_<secret>=", '<word>_<secret> = "', '<secret> = "'), ("<word>", "<letters>")),
+    "name": (("<word> ", "<word> ", "<joining> ", "<word>. <Word> ", *["\n<Word> "] * 3), ("<Word> <Word>",)),
+}
+
 _LOOK_ALIKES = (
     "#", "<number>", "#####", "########", "in 20##", "(20##)", "19##-20##", "##%", "$##.##", "#,###,###", "# ### ###",
     "#.#####", "##:##", "##:##:##", "#.#", "#.##.#", "<Word>, Version #.#.", "version #.", "^^ ^^-^^ #.#.", "v#.#",
@@ -67,6 +74,9 @@ _LOOK_ALIKES = (
     "<number> <number> <number>", "www.<word>.<domain>/<word>/####", "<any>", "<any> <word>", "the <any> of <word>",
     "the <secret> is <word>", "<secret> <word>", "<secret>. <Word>", "the <naming>. <Word>", "<naming> of <Word>",
     "<naming> <word>. <Word>", "at <word>. <Word>", "<Title> <word>", "<naming> is <word>",
+    "the <Word> <Body>", "<Word> <Body>, Version #.#.", "the ^^^ <Word> <Word> <Body>", "<Word> <Body>",
+    "<word> at <word>.<domain>", "<word>." + " <Word>" * 5, "<word>" + " <Word>" * 8,
+    "<word> at <word>", "<word> at <domain>", "<word> at <word> <domain>",
 )
 
 
@@ -84,9 +94,12 @@ class _Inventor(random.Random):
                 text += self._fill(self.choice(_LOOK_ALIKES))
             else:
                 kind = self.choice(KINDS)
-                lead, entity = (self._fill(self.choice(templates)) for templates in _ENTITIES[kind])
+                forms = _PLAIN_ENTITIES if kind in _PLAIN_ENTITIES and self.random() < 0.4 else _ENTITIES
+                lead, entity = (self._fill(self.choice(templates)) for templates in forms[kind])
                 if kind == "card":
                     entity = next(filter(self._is_card, (entity[:-1] + digit for digit in string.digits)))
+                if lead.startswith("\n") and not spans:
+                    text = self.choice(["", text])
                 start = len(text + lead)
                 spans.append(Span("card" if self._is_card(entity) else kind, start, start + len(entity)))
                 text += lead + entity + (lead[-1] if lead.endswith(("'", '"')) else "")
@@ -100,7 +113,9 @@ class _Inventor(random.Random):
         return len(digits) == 16 and digits.isdigit() and passes_luhn(digits)
 
     def _prose(self, noise: str, least: int = 0) -> str:
-        forms = ["<word>"] * 10 + ["<joining>"] * 3 + ["<word>,", "<word>.", "<word>. <Word>", "<Word>", "^^^", "at"]
+        # Capitalised words stay apart here, as two in a row would be a name without a label.
+        forms = ["<word>"] * 10 + ["<joining>"] * 3 + ["<word>,", "<word>.", "^^^", "at"]
+        forms += ["<word>. <Word> <word>", "<Word> <word>"]
         return "".join(self._fill(self.choice(forms)) + noise + " " for _ in range(self.randint(least, 5)))
 
     def _fill(self, template: str) -> str:
@@ -109,6 +124,8 @@ class _Inventor(random.Random):
     def _part(self, name: str) -> str:
         if name.istitle():
             return self._part(name.lower()).capitalize()
+        if name.isupper():
+            return self._part(name.lower()).upper()
         if name == "any" or name in VOCABULARY:
             return self.choice(VOCABULARY.get(name, " ".join(VOCABULARY.values())).split())
         if limit := {"byte": 255, "day": 28, "number": 10 ** self.randint(1, 4)}.get(name):
@@ -117,6 +134,7 @@ class _Inventor(random.Random):
             "#": (string.digits, 1, 1),
             "^": (string.ascii_uppercase, 1, 1),
             "word": (string.ascii_lowercase, 3, 9),
+            "letters": (string.ascii_letters, 12, 32),
             "hex": ("0123456789abcdef", 4, 4),
             "key": (string.ascii_letters + string.digits, 16, 48),
         }[name]

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,17 +36,22 @@ VOCABULARY = {
     "birth": "born birth birthday dob",
     "month": "january february march april may june july august september october november december",
     "impersonal": "version release isbn order invoice page pages commit sha checksum section",
+    "body": "license licence commons foundation university institute company inc ltd",
     "joining": "is was on of the my me number van von de and",
 }
 
-# Every candidate contains, or closely follows, a match. The pattern reads the same in Python and in Arrow.
-SIGN = rf"(?i)[0-9]+|@|\b(?:dot|{'|'.join(' '.join(CUES.values()).split())})\b|[\[(]at[\])]"
+_SIGN_WORDS = VOCABULARY["spelled"].split()
+_PROMPT_WORDS = "|".join(_SIGN_WORDS + " ".join(CUES.values()).split())
+
+# For Arrow, to skip texts quickly. It matches every text that has prompting tokens, and some more.
+MAY_PROMPT = rf"\pN|@|(?:^|[^a-zA-Z])(?i:{_PROMPT_WORDS})(?:$|[^a-zA-Z])|\p{{Lu}}\pL*[\pZ\pC]+\p{{Lu}}"
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _GROUP_OF_WORD = {word: group for group, words in VOCABULARY.items() for word in words.split()}
 _CLASSES = (*VOCABULARY, "digits", "lower", "capitalised", "upper", "mixed", *"@.-:/(+,", "mark")
 _NO_GAP, _SPACE, _LINE_BREAK = range(3)
 _BASE = 0x100000001B3
+_PROMPTING = re.compile("s|CC+")
 
 
 class Segments(NamedTuple):
@@ -67,8 +73,30 @@ def candidate_segments(texts: Sequence[str]) -> Segments:
     return Segments(lattice, text, tokens.start[first], tokens.end[last])
 
 
+def prompting_tokens(text: str) -> list[tuple[int, int]]:
+    """The ranges of tokens that are signs, cues or runs of capitalised words. Every candidate holds or follows one."""
+    return [match.span() for match in _PROMPTING.finditer("".join(map(_role, _TOKEN.findall(text))))]
+
+
+def token_starts(text: str) -> list[int]:
+    return [match.start() for match in _TOKEN.finditer(text)]
+
+
+@lru_cache(1 << 17)
+def _role(token: str) -> str:
+    holds_sign, is_cue, is_capitalised = _flags(token)
+    return "s" if holds_sign or is_cue else "C" if is_capitalised else "."
+
+
+def _flags(token: str) -> tuple[bool, bool, bool]:
+    """Whether a token holds a sign, is a cue, and is a capitalised word."""
+    word, is_alpha = token.lower(), token.isalpha()
+    holds_sign = word == "@" or word in _SIGN_WORDS or (not is_alpha and token.isalnum())
+    return holds_sign, _GROUP_OF_WORD.get(word) in CUES, is_alpha and token[0].isupper() and not token.isupper()
+
+
 def _describe(token: str) -> tuple[int, ...]:
-    """A token's class, hashes of its shape and of its form (itself, if in the vocabulary), and three flags."""
+    """A token's class, hashes of its shape and of its form (itself, if in the vocabulary), and four flags."""
     if token.isascii() and token.isdigit():
         kind, shape = "digits", f"digits {min(len(token), 20)}"
     elif not token.isalnum():
@@ -79,8 +107,7 @@ def _describe(token: str) -> tuple[int, ...]:
         kind, shape = "mixed", f"mixed {min(len(token), 32).bit_length()}"
     group = _GROUP_OF_WORD.get(token.lower())
     hashes = (xxhash.xxh32_intdigest(name.encode()) for name in (shape, token.lower() if group else shape))
-    holds_sign = kind in ("digits", "mixed", "@") or token.lower() in ("at", "dot")
-    return _CLASSES.index(group or kind), *hashes, token.isalnum(), holds_sign, group in CUES
+    return _CLASSES.index(group or kind), *hashes, token.isalnum(), *_flags(token)
 
 
 def _running(values: np.ndarray) -> np.ndarray:
@@ -96,8 +123,8 @@ class _Tokens:
         self.start, self.end = np.array([match.span() for match in matches], np.int64).reshape(-1, 2).T
         numbers = {}
         types = [numbers.setdefault(match[0], len(numbers)) for match in matches]
-        described = np.array(list(map(_describe, numbers)), np.int64).reshape(-1, 6)[types].T
-        self.kind, self.shape, self.form, self.is_word, self.holds_sign, self.is_cue = described
+        described = np.array(list(map(_describe, numbers)), np.int64).reshape(-1, 7)[types].T
+        self.kind, self.shape, self.form, self.is_word, self.holds_sign, self.is_cue, self.is_capitalised = described
 
         codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
         is_digit = (codes >= ord("0")) & (codes <= ord("9"))
@@ -123,15 +150,19 @@ class _Tokens:
         return np.where(inside, values[np.where(inside, token + step, token)], -1)
 
     def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """First and last token of the bounded segments within a line that hold a sign or follow a cue."""
+        """First and last token of the bounded segments within a line that hold a sign or follow a cue.
+
+        Two or more capitalised words in a row need neither.
+        """
         openers = np.flatnonzero(self.is_word | np.isin(self.kind, [_CLASSES.index(mark) for mark in "+("]))
         first, last = np.repeat(openers, MAX_TOKENS), (openers[:, None] + np.arange(MAX_TOKENS)).ravel()
         closes = np.append(self.is_word, np.zeros(MAX_TOKENS))[last] > 0
         first, last = first[closes], last[closes]
         breaks, words = (np.cumsum(gaps) for gaps in (self.gap == _LINE_BREAK, self.gap != _NO_GAP))
-        signs = _running(self.holds_sign)
+        signs, capitals = _running(self.holds_sign), _running(self.is_capitalised)
         bounded = (words[last] - words[first] < MAX_WORDS) & (self.end[last] - self.start[first] <= MAX_CHARS)
         prompted = (signs[last + 1] > signs[first]) | (self.latest(self.is_cue)[first] > 0)
+        prompted |= (last > first) & (capitals[last + 1] - capitals[first] > last - first)
         keep = (breaks[last] == breaks[first]) & bounded & prompted
         return first[keep], last[keep]
 
@@ -170,6 +201,8 @@ def _features(tokens: _Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarra
     before, two_before = (tokens.beside(tokens.form, first, -step) for step in (1, 2))
     after, two_after = (tokens.beside(tokens.form, last, step) for step in (1, 2))
     opening, closing = (before, tokens.gap[first]), (after, tokens.gap[last + 1])
+    runs = np.cumsum((tokens.is_capitalised == 0) | (tokens.gap[:-1] == _LINE_BREAK))
+    capitalised_run = np.minimum(np.bincount(runs, tokens.is_capitalised)[runs] * tokens.is_capitalised, 5)
     templates = [
         (last - first,),
         (shapes,),
@@ -192,6 +225,8 @@ def _features(tokens: _Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarra
         (topic, back, before),
         (topic, kinds),
         (topic, make_up),
+        (capitalised_run[first], capitalised_run[last]),
+        (capitalised_run[first], kinds),
     ]
     columns = []
     for number, parts in enumerate(templates):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from homeworth.llm.pii import default_span_model, find_personal_data, masked, spans_of_texts
 from homeworth.llm.pii_examples import invented_examples
-from homeworth.llm.pii_patterns import certain_spans
+from homeworth.llm.pii_patterns import KINDS, certain_spans
 from homeworth.llm.pii_segments import candidate_segments
 from homeworth.llm.queries import personal_data
 from homeworth.llm.semi_markov import FEATURE_BITS, SemiMarkovModel
@@ -116,6 +116,33 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes_alone():
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "span"),
+    [
+        # Made up for the test.
+        ('api_key = "QwErTyUiOpAsDfGhJk"', ("secret", "QwErTyUiOpAsDfGhJk")),
+        ("DB_PASSWORD=correcthorse", ("secret", "correcthorse")),
+        ("jane.doe at example.com", ("email", "jane.doe at example.com")),
+        ("Contact John Smith today", ("name", "John Smith")),
+    ],
+)
+def test_personal_data_is_found_far_from_digits_and_separate_cue_words(text, span):
+    assert found_in(text, f"{prose(1, 80)}. {text} {prose(2, 80)}") == [[span], [span]]
+
+
+def test_reading_passages_equals_decoding_whole_texts():
+    # Made up for the test.
+    snippets = [text for text, _ in invented_examples(150, seed=3)]
+    snippets += ['api_key = "QwErTyUiOpAsDfGhJk"', "ask Ada Quill", f"Dear{' ' * 400}Ada", "ada.quill at example.org"]
+    texts = [f"{prose(seed, 90)} {text} {prose(-seed, 90)}" for seed, text in enumerate(snippets)]
+    texts = [text for text in texts if not certain_spans(text)]
+    segments, whole = candidate_segments(texts), [[] for _ in texts]
+    for edge, label in sorted(default_span_model().decode(segments.lattice)):
+        owner = segments.text[edge]
+        whole[owner].append((KINDS[label - 1], texts[owner][segments.start[edge] : segments.end[edge]]))
+    assert any(whole) and found_in(*texts) == whole
+
+
 def test_no_span_is_lost_or_doubled_where_passages_meet():
     (spans,) = found_in(
         " ".join(f"{prose(number, 1 + number % 5)} call (555) 010-{number:04}" for number in range(1500))
