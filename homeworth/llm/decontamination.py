@@ -1,13 +1,15 @@
 """Finding benchmark items in documents, even where they were lightly edited.
 
 Items are sorted into classes by size, and each class searches the documents with windows of its own width: the largest
-power of two within two thirds of its items. Windows start every half width, and items are indexed at every offset, so
-one window always lies inside a quoted item and an unedited quotation is never missed. Windows are embedded and hashed
-as :mod:`edit_embedding` describes, with as many repetitions as the target recall needs. Wherever a key is shared, the
-exact edit distance of the whole item to the text around that window decides.
+power of two within two thirds of its items, or less if it would hold too many edits. Windows start every half width,
+and items are indexed at every offset, so one window always lies inside a quoted item and an unedited quotation is never
+missed. Windows are embedded and hashed as :mod:`edit_embedding` describes, with as many repetitions as the target
+recall needs. Wherever a key is shared, the exact edit distance of the whole item to the text around that window
+decides.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -24,12 +26,17 @@ from homeworth.llm.edit_embedding import WindowIndex, windows
 from homeworth.llm.text_arrays import Ragged, normalised, over_texts, utf8_bytes
 from homeworth.runtime.scratch import materialise
 
-# The embedding distorts more with every edit in a window, so the longest items are sought by stretches of this width.
+# The embedding distorts more with every edit in a window, so long items are sought by stretches within these bounds.
 MAX_WINDOW_BYTES = 128
+MAX_WINDOW_EDITS = 11
 MAX_WALKS = 64
 
-# Keys are made long enough for an unrelated window to share one about once in two to the power of this.
-_SELECTIVITY_BITS = 13
+# Keys are made long enough for an unrelated window to share one about once in two to the power of one of these: the
+# first that reaches the target recall. If an item's unedited pieces can be so short that they occur anywhere, every
+# shared key costs an exact distance, and longer keys are tried first.
+_SELECTIVITY_BITS = (13, 6)
+_STRICTER_BITS = (27, 20)
+_TELLING_PIECE_BYTES = 8
 _RECALL_TRIALS = 400
 
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
@@ -42,10 +49,11 @@ class SearchOptions:
     A stretch of a document quotes an item if, both :func:`normalised`, their edit distance in bytes is at most
     ``edit_percent`` of the item. Hashing is repeated until it finds ``target_recall`` of trial copies with that many
     random edits; closer copies are found more often. Items under ``min_item_bytes`` would occur by chance, and are not
-    sought. Tasks hold about ``part_bytes`` of items at a time; a larger benchmark takes a pass for each such part.
+    sought; a warning gives their number. Tasks hold about ``part_bytes`` of items at a time; a larger benchmark takes a
+    pass for each such part.
     """
 
-    edit_percent: int = 8
+    edit_percent: int = 20
     target_recall: float = 0.95
     min_item_bytes: int = 24
     part_bytes: int = 1 << 19
@@ -57,6 +65,10 @@ class SearchOptions:
     def max_edits(self, item: bytes) -> int:
         return len(item) * self.edit_percent // 100
 
+    def window_width(self, item: bytes) -> int:
+        widest = min(2 * len(item) // 3, MAX_WINDOW_BYTES, 100 * MAX_WINDOW_EDITS // max(self.edit_percent, 1))
+        return 1 << (widest.bit_length() - 1)
+
 
 class SizeClass(NamedTuple):
     """Items, by their numbers, that are sought with windows of one width."""
@@ -75,7 +87,10 @@ def find_quotations(documents: DataFrame, benchmark: DataFrame, options: SearchO
     are ignored. If either table is empty, so is the result. Documents are not shuffled.
     """
     normal = benchmark.select(F.col("item_id").cast("bigint"), over_texts(normalised, "string").alias("text"))
-    items = materialise(normal.where(F.octet_length("text") >= options.min_item_bytes).distinct())
+    distinct, is_sought = materialise(normal.distinct()), F.octet_length("text") >= options.min_item_bytes
+    if too_short := distinct.where(~is_sought).count():
+        warnings.warn(f"Benchmark items under {options.min_item_bytes} bytes are not sought: {too_short}", stacklevel=2)
+    items = distinct.where(is_sought)
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / options.part_bytes)
 
     def search(part: int) -> DataFrame:
@@ -118,7 +133,7 @@ class QuotationFinder:
     def __init__(self, items: Sequence[tuple[int | None, bytes]], options: SearchOptions):
         items = sorted(items, key=lambda item: item[1])
         self._ids, self._texts, self._options = [item[0] for item in items], [item[1] for item in items], options
-        widths = np.array([min(1 << ((2 * len(text) // 3).bit_length() - 1), MAX_WINDOW_BYTES) for text in self._texts])
+        widths = np.array([options.window_width(text) for text in self._texts])
         self.classes = [self._calibrated(int(width), np.flatnonzero(widths == width)) for width in np.unique(widths)]
 
     def find(self, texts: pa.Array) -> pa.Array:
@@ -171,19 +186,22 @@ class QuotationFinder:
         """Size the keys by how alike the items' bytes are, and add walks until enough edited copies are found."""
         content, random = self._content(members), np.random.default_rng(width)
         bits_per_byte = max(-math.log2(np.square(np.bincount(content.values) / len(content.values)).sum()), 1)
-        coordinates = math.ceil((math.log2((content.sizes - width + 1).sum()) + _SELECTIVITY_BITS) / bits_per_byte)
+        window_bits = math.log2((content.sizes - width + 1).sum())
+        stricter = _STRICTER_BITS if self._options.edit_percent * _TELLING_PIECE_BYTES > 100 else ()
 
         tried = random.permutation(members)[:_RECALL_TRIALS]
         sources = np.arange(_RECALL_TRIALS) % len(tried)
         copies = [self._edited_copy(self._texts[tried[source]], width, random) for source in sources]
-        trials, found = list(windows(utf8_bytes(pa.array(copies)), width, width // 2)), np.zeros(len(copies), bool)
-        for seed in range(MAX_WALKS):
-            index = WindowIndex(self._content(tried), width, coordinates, seed)
-            for owners, _, batch in trials:
-                window, item = index.hits(batch)
-                found[owners[window][item == sources[owners[window]]]] = True
-            if found.mean() >= self._options.target_recall:
-                return SizeClass(width, members, coordinates, seed + 1, float(found.mean()))
+        trials = list(windows(utf8_bytes(pa.array(copies)), width, width // 2))
+        for bits in (*stricter, *_SELECTIVITY_BITS):
+            coordinates, found = math.ceil((window_bits + bits) / bits_per_byte), np.zeros(len(copies), bool)
+            for seed in range(MAX_WALKS):
+                index = WindowIndex(self._content(tried), width, coordinates, seed)
+                for owners, _, batch in trials:
+                    window, item = index.hits(batch)
+                    found[owners[window][item == sources[owners[window]]]] = True
+                if found.mean() >= self._options.target_recall:
+                    return SizeClass(width, members, coordinates, seed + 1, float(found.mean()))
         raise ValueError(f"{MAX_WALKS} walks reach a recall of only {found.mean():.2f} with {self._options}")
 
     def _edited_copy(self, item: bytes, width: int, random: np.random.Generator) -> bytes:

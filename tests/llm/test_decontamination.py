@@ -22,6 +22,7 @@ from tests.helpers import stored_rows
 from tests.llm.helpers import documents, prose, with_clashing_columns, with_words_replaced
 
 ITEMS = [prose(seed, 6 + 2 * seed) for seed in range(40)]
+STRICT = SearchOptions(edit_percent=8)
 
 
 def benchmark(spark, items):
@@ -37,6 +38,11 @@ def finder():
     return QuotationFinder(list(enumerate(normal(ITEMS))), SearchOptions())
 
 
+@pytest.fixture(scope="module")
+def strict_finder():
+    return QuotationFinder(list(enumerate(normal(ITEMS))), STRICT)
+
+
 def test_keys_are_those_of_the_written_out_embedding():
     walk = Walk(width=32, coordinates=6, seed=1)
     windows = np.random.default_rng(0).integers(97, 104, (50, 32), np.uint8)
@@ -63,27 +69,51 @@ def test_an_unedited_item_is_found_at_every_offset(finder):
     assert found.to_pylist() == [[{"item_id": item, "edits": 0}] for item, _ in cases]
 
 
-def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance(finder):
-    draw, texts = random.Random(4), []
+@pytest.mark.parametrize(("options", "damage"), [(STRICT, (0.02, 0.1)), (SearchOptions(), (0.1, 0.3))])
+def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance(options, damage):
+    finder, draw, texts = QuotationFinder(list(enumerate(normal(ITEMS))), options), random.Random(4), []
     for number in range(800):
         copy = list(with_words_replaced(ITEMS[number % 40], draw.randrange(2), draw))
-        for _ in range(int(len(copy) * draw.uniform(0.02, 0.1))):
+        for _ in range(int(len(copy) * draw.uniform(*damage))):
             place = draw.randrange(len(copy))
             copy[place] = draw.choice(["", "q", copy[place] + "q"])
         texts.append(f"{prose(1000 + number, 12)} {''.join(copy)} {prose(2000 + number, 12)}")
     items, within, hits = normal(ITEMS), 0, 0
     for number, (text, matches) in enumerate(zip(normal(texts), finder.find(pa.array(texts)).to_pylist())):
         edits = edit_distance(items[number % 40], text, anywhere=True)
-        is_within = edits <= SearchOptions().max_edits(items[number % 40])
+        is_within = edits <= options.max_edits(items[number % 40])
         assert matches in ([], [{"item_id": number % 40, "edits": edits}] * is_within)
         within, hits = within + is_within, hits + len(matches)
     assert 300 < within < 700 and hits >= 0.95 * within
 
 
-def test_windows_follow_the_size_of_items_and_walks_the_target(finder):
-    relaxed = QuotationFinder(list(enumerate(normal(ITEMS))), SearchOptions(target_recall=0.5))
-    assert [each.width for each in finder.classes] == [16, 32, 64, 128]
-    assert all(each.recall >= 0.95 for each in finder.classes) and relaxed.classes[-1].walks < finder.classes[-1].walks
+def test_copies_with_three_words_replaced_or_their_end_cut_off_are_found(finder):
+    draw, numbers = random.Random(7), list(range(9, 19)) * 10
+    replaced = [with_words_replaced(ITEMS[number], 3, draw) for number in numbers]
+    cut_off = [ITEMS[number][: len(ITEMS[number]) * 85 // 100] for number in numbers]
+    for copies in (replaced, cut_off):
+        texts = [f"{prose(1000 + seed, 12)} {copy} {prose(2000 + seed, 12)}" for seed, copy in enumerate(copies)]
+        found = [[match["item_id"] for match in matches] for matches in finder.find(pa.array(texts)).to_pylist()]
+        assert sum(ids == [number] for ids, number in zip(found, numbers)) >= 95
+
+
+def test_items_too_short_to_be_sought_are_reported(spark):
+    items = benchmark(spark, [(1, ITEMS[9]), (2, "yes"), (2, "yes"), (3, "no")])
+    with pytest.warns(UserWarning, match="under 24 bytes are not sought: 2"):
+        assert find_quotations(documents(spark, [ITEMS[9]]), items).count() == 1
+
+
+def test_the_shortest_items_reach_the_target_recall():
+    shortest = QuotationFinder([(number, item[:24]) for number, item in enumerate(normal(ITEMS))], SearchOptions())
+    assert [each.recall >= 0.95 for each in shortest.classes] == [True]
+
+
+def test_windows_follow_the_size_of_items_and_walks_the_target(finder, strict_finder):
+    relaxed = QuotationFinder(list(enumerate(normal(ITEMS))), SearchOptions(edit_percent=8, target_recall=0.5))
+    assert [each.width for each in strict_finder.classes] == [16, 32, 64, 128]
+    assert [each.width for each in finder.classes] == [16, 32]
+    assert all(each.recall >= 0.95 for each in finder.classes + strict_finder.classes)
+    assert relaxed.classes[-1].walks < strict_finder.classes[-1].walks
 
 
 def test_odd_rows_and_a_benchmark_in_several_parts(spark):
