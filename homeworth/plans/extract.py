@@ -1,14 +1,13 @@
 """Jobs that turn stored result pages into listings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeworth.operators.cleaning import clean_listings
 from homeworth.operators.extraction import extract_cards
 from homeworth.operators.pagination import crawl_feeds
 from homeworth.plans.logged import logged
 from homeworth.schema import CARD_KEY, FIELDS
-from homeworth.sources.csv_tables import RECORDS_PER_FILE, read_csv, write_csv, write_header_only
+from homeworth.sources.csv_tables import read_csv, write_csv, write_csv_folders
 from homeworth.sources.files import require_apart
 from homeworth.sources.tables import read_as, replace_table
 
@@ -36,14 +35,7 @@ def replay_crawls(spark: SparkSession, crawls_path: str, pages_path: str, feeds_
         require_apart(spark, source, feeds_path)
     crawls = read_as(spark, crawls_path, "crawls")
     items = crawl_feeds(crawls, read_as(spark, pages_path, "result_pages"))
-    # A very long crawl is written by several tasks, each a stretch of consecutive items.
-    stretch = F.floor((F.col("item_number") - 1) / RECORDS_PER_FILE)
-    # The tasks are not left to be merged by size, as it is the number of files that takes the time.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    in_order = items.repartition(tasks, "crawl_id", stretch).sortWithinPartitions("crawl_id", "item_number")
-    write_csv(in_order, feeds_path, one_folder_per="crawl_id")
-    without_cards = crawls.select("crawl_id").join(items.select("crawl_id").distinct(), "crawl_id", "left_anti")
-    write_header_only(without_cards.repartition(tasks, "crawl_id"), items.drop("crawl_id").columns, feeds_path)
+    write_csv_folders(items, crawls.select("crawl_id"), "item_number", feeds_path)
     return items
 
 

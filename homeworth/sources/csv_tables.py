@@ -1,10 +1,17 @@
 """Headered UTF-8 CSV tables that read back exactly as they were written."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.runtime.scratch import materialise
+from homeworth.sources.files import Location
 from homeworth.sources.tables import save_schema, saved_schema
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash, trim the values and drop microseconds.
@@ -21,6 +28,8 @@ _DIALECT = {
 # A file with line breaks inside cells is read by a single task, so files are kept short.
 RECORDS_PER_FILE = 500_000
 
+_ONLY_FILE = "part-00000.csv"
+
 
 def write_csv(rows: DataFrame, path: str, one_folder_per: str | None = None) -> None:
     """Replace the CSV table at ``path``; with ``one_folder_per``, only the folders of the values present."""
@@ -39,6 +48,26 @@ def write_header_only(values: DataFrame, names: Sequence[str], path: str) -> Non
     writer.options(**_DIALECT, sep="\t", quote="", partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
 
 
+def write_csv_folders(rows: DataFrame, ids: DataFrame, position: str, path: str) -> None:
+    """For each number in the one column of ``ids``, replace its folder of a CSV table with its rows, or a header only.
+
+    ``position`` counts the rows of each id from 1. The folders of other ids are left alone.
+    """
+    spark, (key,), ids = rows.sparkSession, ids.columns, ids.distinct()
+    # The tasks are not left to be merged by size, as it is the number of files that takes the time.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if root := Location(spark, path).mounted_path:
+        short = ids.dropna().join(rows.where(F.col(position) == RECORDS_PER_FILE + 1), key, "left_anti")
+        written = materialise(_write_single_files(rows, short, position, root, tasks))
+        ids = materialise(ids.join(written, key, "left_anti"))
+        rows = rows.join(ids, key, "left_semi").select(*rows.columns)
+    # An id with very many rows is written by several tasks, each a stretch of consecutive rows.
+    stretch = F.floor((F.col(position) - 1) / RECORDS_PER_FILE)
+    write_csv(rows.repartition(tasks, key, stretch).sortWithinPartitions(key, position), path, one_folder_per=key)
+    without_rows = ids.join(rows.select(key).distinct(), key, "left_anti")
+    write_header_only(without_rows.repartition(tasks, key), rows.drop(key).columns, path)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a table made by :func:`write_csv`, with the types it had. An empty cell is null.
 
@@ -47,3 +76,31 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = saved_schema(spark, path)
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).select(*schema.names)
+
+
+def _write_single_files(rows: DataFrame, ids: DataFrame, position: str, root: str, tasks: int) -> DataFrame:
+    """Write one file per id below a folder that all executors have mounted, and return the ids that are done.
+
+    Spark's writer commits folders one by one on the driver and, without Hadoop's native library, starts three processes
+    for each. Here a task publishes a file by renaming it. A folder that holds files of other names is not touched.
+    """
+    (key,), names = ids.columns, rows.drop(*ids.columns).columns
+    header = ",".join(f'"{name}"' for name in names).encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, done = (line for batch in batches for line in zip(*batch.to_pydict().values())), []
+        for value, own in groupby(lines, itemgetter(0)):
+            folder = Path(root, f"{key}={value}")
+            folder.mkdir(parents=True, exist_ok=True)
+            if all(file.name == _ONLY_FILE for file in folder.iterdir()):
+                draft = folder / f".{uuid.uuid4().hex}"
+                with draft.open("xb") as stream:
+                    stream.write(header + b"\n")
+                    stream.writelines(line + b"\n" for _, line in own if line is not None)
+                draft.replace(folder / _ONLY_FILE)
+                done.append(value)
+        yield pa.record_batch({key: pa.array(done, pa.int64())})
+
+    line = F.to_csv(F.struct(*names), {**_DIALECT, "quoteAll": True}).cast("binary").alias("line")
+    dealt = ids.join(rows.select(key, position, line), key, "left").repartition(tasks, key)
+    return dealt.sortWithinPartitions(key, position).select(key, "line").mapInArrow(write, f"{key} bigint")

@@ -6,7 +6,9 @@ import pytest
 from homeworth.operators import joins, pagination, ranking
 from homeworth.plans.extract import replay_crawls
 from homeworth.queries.pages import crawl_to_feed_job, follow_pagination
+from homeworth.sources import csv_tables
 from homeworth.sources.csv_tables import read_csv
+from homeworth.sources.files import Location
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, store, stored_rows, table
 
@@ -89,3 +91,29 @@ def test_stored_crawls(spark, dirty_dir):
     crawls, pages = stored_rows(dirty_dir, "crawls"), stored_rows(dirty_dir, "result_pages")
     assert_same_rows(follow_pagination(spark, dirty_dir), brute_force.crawl_steps(crawls, pages))
     assert_same_rows(crawl_to_feed_job(spark, dirty_dir), expected_items(crawls, pages))
+
+
+def test_short_feeds_are_published_by_their_tasks_also_when_they_are_replaced(spark, tmp_path):
+    crawls, feeds = store(tmp_path / "in", "crawls", CRAWLS), tmp_path / "my feeds"
+    for run, pages in enumerate([PAGES, PAGES[:6]]):
+        items = replay_crawls(spark, crawls, store(tmp_path / str(run), "result_pages", pages), str(feeds))
+        assert [file.name for file in feeds.glob("*/*")] == ["part-00000.csv"] * len(CRAWLS)
+        assert_same_rows(read_csv(spark, str(feeds)).fillna(""), items)
+
+
+def test_feeds_have_the_same_bytes_in_any_store_and_keep_nothing_of_a_longer_one(spark, tmp_path, monkeypatch):
+    texts = ['a "b", c', " x\r\ny ", "", None, "Къща\\", "#"]
+    cells = [(1, number, text) for number, text in enumerate(texts, 1)]
+    rows = spark.createDataFrame([*cells, (2, 1, "z")], "id bigint, number bigint, text string")
+
+    def written(rows, name: str) -> list[tuple[str, bytes]]:
+        csv_tables.write_csv_folders(rows, spark.range(3), "number", str(tmp_path / name))
+        return sorted((file.parent.name, file.read_bytes()) for file in (tmp_path / name).glob("*/*.csv"))
+
+    mounted = written(rows, "mounted")
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "mounted_path", None)
+        assert written(rows, "remote") == mounted
+    monkeypatch.setattr(csv_tables, "RECORDS_PER_FILE", 4)
+    assert [folder for folder, _ in written(rows, "mounted")] == ["id=0", "id=1", "id=1", "id=2"]
+    assert written(rows.where("number < 3"), "mounted") == written(rows.where("number < 3"), "fresh")
