@@ -1,17 +1,22 @@
 """For each request, the most similar priced ads of its district and property type.
 
-The search is exact, yet never pairs all requests of a district with all its ads. Both sides are first reduced to their
-distinct points. These meet in the cells of a grid, and only the requests that find too few ads nearby go on to a
-coarser grid.
+The search is exact, yet never pairs all requests of a district with all its ads. The ads are sorted and cut into tiles
+of bounded size. A request first searches the closest tile of its segment, and then only those others that are no
+further away than the last ad it found. Only the nearest ads of a tile leave its task.
 """
 
-from functools import reduce
-from math import inf
+from math import ceil, inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
+from homeworth.functions.neighbours import nearest_pairs
 from homeworth.operators.imputation import fill_categories, fill_numbers, medians, priced
+from homeworth.operators.joins import fits_broadcast, lookup
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.repeats import distinct_requests
 from homeworth.runtime.scratch import materialise
@@ -19,17 +24,18 @@ from homeworth.schema import NUMERIC
 
 SEGMENT = ("location", "property_type")
 
-# How far, in standard deviations, each pass looks. The last takes the few requests that lie far from everything.
-REACHES = (1 / 64, 1 / 8, 1, inf)
+# One search holds about this many ads and requests at most.
+TILE_ADS = 200_000
+TILE_REQUESTS = 100_000
 
-# Distances that agree in this many decimals are equal.
+# Distances that agree in this many decimals are equal, so an ad slightly beyond the last one could still tie with it.
 DECIMALS = 6
+_SLACK = 2 * 10**-DECIMALS
 
 _POINT = [*SEGMENT, *NUMERIC]
-_CELL = [f"{name}_cell" for name in NUMERIC]
-
-# Coordinates beyond this, where doubles are too coarse for the finest grid, share the outermost cells.
-_GRID_LIMIT = 1e6
+_TILE = [*SEGMENT, "tile"]
+_REQUEST = ["row", "request_id"]
+_AD = ["listing_id", "price", "scraped_at"]
 
 
 def nearest_listings(requests: DataFrame, listings: DataFrame, count: int = 5) -> DataFrame:
@@ -43,35 +49,65 @@ def nearest_listings(requests: DataFrame, listings: DataFrame, count: int = 5) -
         fill_numbers(fill_categories(rows, SEGMENT), fill_values)
         for rows in (priced(listings), distinct_requests(requests))
     )
-    deviations = ads.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in NUMERIC]).first()
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in NUMERIC]
+    total, *deviations = ads.agg(F.count("*"), *spreads).first()
     scales = {name: deviation or 1.0 for name, deviation in zip(NUMERIC, deviations)}
 
     tie_order = [F.desc("scraped_at"), "listing_id"]
-    ads = ads.select(*_POINT, "listing_id", "price", "scraped_at")
-    offered = materialise(top_per_group(ads, _POINT, tie_order, count).drop("place"))
-    pending, found = asked.select(*_POINT).distinct(), []
-    for reach in REACHES:
-        near = _within_reach(pending, offered, scales, reach)
-        ranked = top_per_group(near, _POINT, [F.round("distance", DECIMALS), *tie_order], count)
-        nearest = F.collect_list(F.struct("place", "listing_id", "price", "distance")).alias("nearest")
-        # An ad just out of reach could still tie with the last one.
-        is_settled = F.count_if(F.col("distance") < reach - 2 * 10**-DECIMALS) == count
-        settled = ranked.groupBy(*_POINT).agg(nearest, (is_settled | F.lit(reach == inf)).alias("is_settled"))
-        found.append(materialise(settled.where("is_settled")))
-        pending = pending.join(found[-1], _POINT, "left_anti")
-    return asked.join(reduce(DataFrame.union, found), _POINT).select("request_id", F.inline("nearest"))
-
-
-def _within_reach(points: DataFrame, ads: DataFrame, scales: dict[str, float], reach: float) -> DataFrame:
-    """Each point with the ads up to ``reach`` away. Cells are twice as wide, so a point looks into eight at most."""
-
-    def cell(name: str, shift: float = 0) -> Column:
-        coordinate = F.least(F.greatest(F.col(name) / scales[name], F.lit(-_GRID_LIMIT)), F.lit(_GRID_LIMIT))
-        return F.floor(coordinate / (2 * reach) + shift) if reach < inf else F.lit(0)
-
-    homes = ads.withColumns(dict(zip(_CELL, map(cell, NUMERIC)))).withColumn("ad", F.struct(*NUMERIC)).drop(*NUMERIC)
-    for name, column in zip(NUMERIC, _CELL):
-        points = points.withColumn(column, F.explode(F.sequence(cell(name, -0.5), cell(name, 0.5))))
-    gaps = [(F.col(name) - F.col("ad")[name]) / scales[name] for name in NUMERIC]
-    pairs = points.join(homes, [*SEGMENT, *_CELL]).withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
-    return pairs.where(F.col("distance") <= reach)
+    offered = top_per_group(ads.select(*_POINT, *_AD), _POINT, tie_order, count).drop("place")
+    in_order = offered.repartitionByRange(max(ceil(total / TILE_ADS), 1), *_POINT)
+    tiled = materialise(in_order.withColumn("tile", F.spark_partition_id()))
+    boxes = materialise(_boxes(tiled, count))
+    small, gaps = fits_broadcast(boxes), F.transform("boxes", lambda box: _gap(box, scales))
+
+    def visit(seekers: DataFrame, tile: Column) -> DataFrame:
+        visits = lookup(seekers, boxes, SEGMENT, "inner", small).select(*_REQUEST, *_POINT, "reach", tile)
+        return _search(materialise(visits), tiled, scales, count)
+
+    # Different requests that share an id, or have none, are answered apart.
+    numbered = asked.withColumns({"row": F.monotonically_increasing_id(), "reach": F.lit(inf)})
+    first = materialise(visit(numbered, F.array_min(gaps).tile.alias("tile")))
+    others = F.filter(gaps, lambda box: (box.gap <= F.col("reach")) & (box.tile != F.col("tile")))
+    further = visit(first.drop("found"), F.explode(others.tile).alias("tile"))
+    near = first.unionByName(further).select(*_REQUEST, F.inline("found"))
+    ranked = top_per_group(near, ["row"], [F.round("distance", DECIMALS), *tie_order], count)
+    return ranked.select("request_id", "place", "listing_id", "price", "distance")
+
+
+def _boxes(tiled: DataFrame, count: int) -> DataFrame:
+    """Per segment, the ``boxes`` around its ads in each tile."""
+    sides = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in NUMERIC]
+    boxes = tiled.groupBy(*_TILE).agg((F.count("*") < count).alias("too_few"), *sides)
+    return boxes.groupBy(*SEGMENT).agg(F.collect_list(F.struct("tile", "too_few", *NUMERIC)).alias("boxes"))
+
+
+def _gap(box: Column, scales: dict[str, float]) -> Column:
+    """How far a request is from a box, in a struct that sorts the best tile to begin with first."""
+    sides = [(F.col(name), box[name], scale) for name, scale in scales.items()]
+    gaps = [F.greatest(side.low - value, value - side.high, F.lit(0)) / scale for value, side, scale in sides]
+    gap = F.sqrt(sum(gap * gap for gap in gaps))
+    return F.struct(box.too_few.alias("too_few"), gap.alias("gap"), box.tile.alias("tile"))
+
+
+def _search(visits: DataFrame, tiled: DataFrame, scales: dict[str, float], count: int) -> DataFrame:
+    """Each visit with the nearest ads ``found`` in its tile and within its ``reach``, which they may shorten."""
+    ad = StructType([tiled.schema[name] for name in _AD]).add("distance", "double")
+    schema = StructType([*visits.schema]).add("found", ArrayType(ad)).toNullable()
+
+    def search(asked: pa.Table, ads: pa.Table) -> pa.Table:
+        points = [np.column_stack([side[name].to_numpy() for name in scales]) for side in (asked, ads)]
+        limits = np.array([*scales.values()]), asked["reach"].to_numpy(), count, _SLACK
+        request, chosen, distance, reach = nearest_pairs(*points, *limits)
+        found = ads.select(_AD).take(chosen).append_column("distance", pa.array(distance))
+        found = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+        lists = pa.ListArray.from_arrays(np.searchsorted(request, np.arange(len(asked) + 1)), found)
+        columns = {**dict(zip(asked.column_names, asked.columns)), "reach": reach, "found": lists}
+        return pa.table(columns).select(schema.names).cast(to_arrow_schema(schema))
+
+    # A tile with very many visitors is copied, and each copy takes a part of them.
+    parts = materialise(visits.groupBy(*_TILE).agg(F.ceil(F.count("*") / TILE_REQUESTS).alias("parts")))
+    small, keys = fits_broadcast(parts), [*_TILE, "part"]
+    asked, ads = (lookup(rows, parts, _TILE, "inner", small) for rows in (visits, tiled))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("row"), "parts")).drop("parts")
+    ads = ads.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return asked.groupBy(*keys).cogroup(ads.groupBy(*keys)).applyInArrow(search, schema)
