@@ -1,4 +1,4 @@
-"""Spark ML's tree ensembles as learners. Every split is chosen from histograms over all train rows.
+"""Tree ensembles as learners. Every split is chosen from histograms over all train rows.
 
 The outcome takes the same form as any other model, so it is compared, stored and applied like them.
 """
@@ -10,11 +10,14 @@ from itertools import chain, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import SparkSession
 
+from homeworth.models.binning import Bins
+from homeworth.models.boosting import boosted_trees
 from homeworth.models.model import NODES, Model
 from homeworth.models.training_set import Labels, TrainingSet
+from homeworth.models.trees import LEAF
 from homeworth.runtime.scratch import scratch_path
 from homeworth.runtime.tasks import side_by_side
 
@@ -91,27 +94,14 @@ class Boosting:
         return asdict(self)
 
     def fit(self, training: TrainingSet) -> list[Model]:
-        def grow(group: int) -> Model:
-            estimator = GBTRegressor(
-                maxIter=self.rounds,
-                # Spark fits the gradient of the squared error, which is twice the residual.
-                stepSize=self.rate / 2,
-                maxDepth=self.depth,
-                maxBins=self.bins,
-                maxMemoryInMB=_HISTOGRAM_MB,
-                seed=self.seed,
-            )
-            fitted = estimator.fit(training.vectors(group))
-            nodes = node_table(training.spark, fitted)
-            weights = np.array(fitted.treeWeights)[nodes["tree"].to_numpy() - 1]
-            return Model(0.0, nodes=_with_leaf_values(nodes, nodes["leaf_value"].to_numpy() * weights))
+        blocks, bins = training.binned(self.bins)
+        grown = boosted_trees(blocks, bins, self.rounds, self.rate, self.depth)
+        for trees, own in zip(grown, bins):
+            trees[0]["value"] += own.origin
+        return [Model(0.0, nodes=_binned_node_table(trees, own)) for trees, own in zip(grown, bins)]
 
-        return side_by_side(training.spark, grow, training.groups)
 
-
-def node_table(
-    spark: SparkSession, fitted: GBTRegressionModel | RandomForestRegressionModel, first_tree: int = 1
-) -> pa.Table:
+def node_table(spark: SparkSession, fitted: RandomForestRegressionModel, first_tree: int = 1) -> pa.Table:
     """The unweighted trees of an ensemble that was fitted on the vectors of :meth:`Preprocessor.transform`."""
     path = scratch_path(spark, "ensemble")
     fitted.save(path)
@@ -132,6 +122,13 @@ def node_table(
     return nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
 
+def _binned_node_table(trees: list[np.ndarray], bins: Bins) -> pa.Table:
+    nodes = np.concatenate(trees)
+    numbers, is_leaf = np.repeat(np.arange(len(trees)) + 1, list(map(len, trees))), nodes["bin"] == LEAF
+    tests = [pa.array(column, mask=is_leaf) for column in bins.tests(nodes["bin"])]
+    return pa.table([numbers, nodes["node"], *tests, pa.array(nodes["value"], mask=~is_leaf)], NODES)
+
+
 def _with_leaf_values(nodes: pa.Table, values: np.ndarray) -> pa.Table:
     is_inner = pc.is_null(nodes["leaf_value"]).to_numpy()
     return nodes.drop_columns("leaf_value").append_column("leaf_value", pa.array(values, mask=is_inner))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.numbers import repeatable_sum
+from homeworth.models.binning import Bins, binned_blocks
 from homeworth.models.model import Model
 from homeworth.operators.groups import group_number
 from homeworth.operators.preprocessing import SLOT_COLUMNS, NumberRule, Preprocessor
@@ -20,6 +21,7 @@ from homeworth.schema import FEATURES, NUMERIC
 # follows the square root of the rows, beginning here, until a task holds as many vector cells as it should.
 ROWS_OF_ONE_TASK = 10_000
 CELLS_PER_TASK = 50_000_000
+BINNED_ROWS_PER_TASK = 4_000_000
 
 _CONSTANT = NumberRule(fill_value=0.0, mean=0.0, scale=1.0)
 
@@ -51,6 +53,19 @@ class TrainingSet:
             raise ValueError("There are no train rows to fit a model on")
         self._vectors: dict[tuple[int, int], DataFrame] = {}
         self._locks = [threading.Lock() for _ in self.groups]
+        self._binned: dict[int, tuple[DataFrame, list[Bins]]] = {}
+        self._binning = threading.Lock()
+
+    def binned(self, most_bins: int) -> tuple[DataFrame, list[Bins]]:
+        """The :func:`binned_blocks` of all groups, stored on first use and shared by the learners."""
+        rows, cores = sum(labels.rows for labels in self.labels), self.spark.sparkContext.defaultParallelism
+        waves = math.ceil(rows / BINNED_ROWS_PER_TASK / cores)
+        tasks = max(min(math.sqrt(rows / ROWS_OF_ONE_TASK), waves * cores), rows / BINNED_ROWS_PER_TASK)
+        with self._binning:
+            if most_bins not in self._binned:
+                inputs = self.rows, self.preprocessors, self.labels
+                self._binned[most_bins] = binned_blocks(*inputs, most_bins, math.ceil(tasks))
+            return self._binned[most_bins]
 
     def fewest_tasks(self, group: int) -> int:
         """How many tasks it takes to hold the vectors of a group."""
