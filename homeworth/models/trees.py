@@ -8,6 +8,7 @@ the work per listing does not grow with the number of categories.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,6 +23,9 @@ LEAF = -1
 # Trees are applied in groups whose sets of listings take about this much memory.
 _WORKING_BYTES = 1 << 21
 
+# Sets cost time per node, and a walk per level, so trees with more leaves than this are walked.
+MOST_LEAF_SETS = 256
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -50,6 +54,9 @@ class Trees:
 
         The listings in a node are held as a set of bits, which a split divides with two bitwise operations.
         """
+        if self.leaf_counts.max() > MOST_LEAF_SETS:
+            yield from self._walked_leaves(inputs)
+            return
         passing = np.array([np.packbits(_passes(inputs, row, split)) for row, split in self._tests[0]])
         step = max(_WORKING_BYTES // (2 * self.leaf_counts.max() * passing.shape[1] + 1), 1)
         for first in range(0, len(self.leaf_counts), step):
@@ -77,6 +84,25 @@ class Trees:
             tests.extend((row, split) for split in splits.tolist())
         return tests, numbers
 
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: its row, the interval (low, high] that goes right, and its left child. A leaf leads to itself."""
+        is_leaf, is_category = self.row == LEAF, self.row < CATEGORY_ROWS
+        low = np.where(is_leaf, np.inf, self.split - is_category / 2)
+        high = np.where(is_category, self.split, np.inf)
+        left = np.where(is_leaf, np.arange(len(is_leaf)), self._left)
+        return np.maximum(self.row, 0).astype(np.intp), low, high, left
+
+    def _walked_leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        row, low, high, left = self._steps
+        cells, firsts = inputs.T.ravel(), np.arange(inputs.shape[1]) * len(inputs)
+        for start, end in pairwise(self._starts):
+            at = np.full(len(firsts), start)
+            for _ in range(int(self.node[end - 1]).bit_length() - 1):
+                values = cells.take(firsts + row.take(at))
+                at = left.take(at) + ((values > low.take(at)) & (values <= high.take(at)))
+            yield (np.cumsum(self.row[start:end] == LEAF) - 1).take(at - start)
+
     def _leaf_sets(self, passing: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The listings in each leaf of the trees that lie between the first and the last of ``starts``."""
         span = slice(starts[0], starts[-1])
