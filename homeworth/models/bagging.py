@@ -1,4 +1,8 @@
-"""Bootstrap trees as one Spark job per level: blocks are summed into histograms, which are shuffled by tree."""
+"""Bootstrap trees as one Spark job per level: blocks are summed into histograms, which are shuffled by tree.
+
+Only the smaller child of each split is summed. The histograms of a level stay cached where they were added up, and
+those of the larger children are what is left of them.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -6,12 +10,11 @@ from functools import partial
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from homeworth.models.binning import Bins
-from homeworth.models.histograms import CELL, NODE, ROOT, Block, best_splits, extended, merged, row_sums
+from homeworth.models.histograms import ROOT, Block, best_splits, extended, merged, pruned, row_sums, with_siblings
 from homeworth.operators.groups import GROUP
 from homeworth.runtime.tasks import ship_with_tasks
 
@@ -20,34 +23,25 @@ ship_with_tasks(__name__)
 # The quantiles of the Poisson distribution with mean 1, by which a row is drawn into a bootstrap sample.
 _DRAW_BITS = 16
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+_DRAWS = np.repeat(np.arange(12, dtype=np.uint8), np.diff(np.rint(_POISSON * 2**_DRAW_BITS).astype(int), prepend=0))
 
 # The trees that grow in the same passes, and that every task therefore holds.
 TREES_AT_ONCE = 600
 
+# A task adds up and holds the histograms of at most this many trees.
+TREES_PER_TASK = 25
+
 
 def bootstrap_trees(
     blocks: DataFrame, bins: Sequence[Bins], groups: list[int], count: int, depth: int, min_leaf_rows: int, seed: int
 ) -> list[list[np.ndarray]]:
     """``count`` trees for each of the ``groups``, whose values are means of the targets."""
-
-    def split(key: tuple, partials: pa.Table) -> pa.Table:
-        group, number = (part.as_py() for part in key)
-        histogram = merged(np.frombuffer(cells.as_buffer(), CELL) for cells in partials["cells"])
-        nodes = best_splits(histogram, bins[group].starts, min_leaf_rows if depth else np.inf)
-        return pa.table({GROUP: [group], "tree": [number], "nodes": [nodes.tobytes()]})
-
-    grown = {group: [ROOT.copy() for _ in range(count)] for group in groups}
-    wanted = list(product(range(count), groups))
-    for first, level in product(range(0, len(wanted), TREES_AT_ONCE), range(max(depth, 1))):
-        wave = [(group, number, grown[group][number]) for number, group in wanted[first : first + TREES_AT_ONCE]]
-        if growing := [(group, number, tree) for group, number, tree in wave if tree["node"][-1] >= 1 << level]:
-            shared = blocks.sparkSession.sparkContext.broadcast(growing)
-            cells = blocks.rdd.flatMap(partial(_histograms, shared, level, bins, seed))
-            partials = cells.toDF(f"{GROUP} bigint, tree bigint, cells binary")
-            splits = partials.groupBy(GROUP, "tree").applyInArrow(split, f"{GROUP} bigint, tree bigint, nodes binary")
-            for group, number, nodes in splits.collect():
-                grown[group][number] = extended(grown[group][number], np.frombuffer(nodes, NODE))
-            shared.unpersist()
+    grown = {group: [] for group in groups}
+    wanted = [(group, number) for number, group in product(range(count), groups)]
+    for first in range(0, len(wanted), TREES_AT_ONCE):
+        wave = wanted[first : first + TREES_AT_ONCE]
+        for (group, _), tree in zip(wave, _grown_together(blocks.rdd, bins, wave, depth, min_leaf_rows, seed)):
+            grown[group].append(tree)
     return list(grown.values())
 
 
@@ -57,18 +51,52 @@ def times_drawn(hashes: np.ndarray, seed: int, tree: int) -> np.ndarray:
     mixed = hashes ^ salt
     mixed *= factor | np.uint64(1)
     mixed >>= np.uint64(64 - _DRAW_BITS)
-    shares = np.diff(np.rint(_POISSON * 2**_DRAW_BITS).astype(int), prepend=0)
-    return np.repeat(np.arange(len(shares), dtype=np.uint8), shares).take(mixed.view(np.int64))
+    return _DRAWS.take(mixed.view(np.int64))
+
+
+def _grown_together(
+    blocks: RDD, bins: Sequence[Bins], wave: list[tuple[int, int]], depth: int, min_leaf_rows: int, seed: int
+) -> list[np.ndarray]:
+    """A tree for each group and number of the ``wave``. Its place there is the key of its histograms."""
+    context, starts = blocks.context, [own.starts for own in bins]
+    tasks = min(max(math.ceil(len(wave) / TREES_PER_TASK), context.defaultParallelism), len(wave))
+
+    def split(keyed: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+        key, histogram = keyed
+        return key, best_splits(histogram, starts[wave[key][0]], min_leaf_rows if depth else np.inf)
+
+    trees, cached, sent = [ROOT] * len(wave), [], []
+    try:
+        for level in range(max(depth, 1)):
+            growing = {key: pruned(tree, level) for key, tree in enumerate(trees) if tree["node"][-1] >= 1 << level}
+            if not growing:
+                break
+            sent.append(context.broadcast(growing))
+            partials = blocks.flatMap(partial(_histograms, sent[-1], wave, bins, seed)).partitionBy(tasks)
+            histograms = partials.reduceByKey(lambda *both: merged(both), tasks).mapValues(lambda own: merged([own]))
+            if level:
+                histograms = histograms.join(cached[-1], tasks).mapValues(lambda both: with_siblings(*both))
+            cached.append(histograms.persist(StorageLevel.MEMORY_AND_DISK) if level < depth - 1 else histograms)
+            for key, nodes in histograms.map(split).collect():
+                trees[key] = extended(trees[key], nodes)
+            if level:
+                cached.pop(0).unpersist()
+    finally:
+        for held in cached + sent:
+            held.unpersist()
+    return trees
 
 
-def _histograms(growing: Broadcast, level: int, bins: Sequence[Bins], seed: int, packed: Row) -> Iterator[tuple]:
+def _histograms(growing: Broadcast, wave: Sequence, bins: Sequence[Bins], seed: int, packed: Row) -> Iterator[tuple]:
     own, hashes = bins[packed[GROUP]], np.frombuffer(packed.hashes, np.uint64)
     codes, targets = own.unpacked(packed)
     block = Block(own.starts, codes)
-    for group, number, tree in growing.value:
+    for key, tree in growing.value.items():
+        group, number = wave[key]
         if group == packed[GROUP]:
-            (leaves, places), weights = block.leaves(tree), times_drawn(hashes, seed, number)
-            chosen = np.flatnonzero((leaves["node"] >= 1 << level).take(places) & (weights > 0))
-            if len(chosen):
-                sums = row_sums(weights.take(chosen), targets.take(chosen))
-                yield group, number, block.histogram(leaves, places, chosen, sums).tobytes()
+            leaves, places = block.leaves(tree)
+            inside = np.flatnonzero(places > 0)
+            weights = times_drawn(hashes.take(inside), seed, number)
+            drawn = np.flatnonzero(weights > 0)
+            if len(chosen := inside.take(drawn)):
+                yield key, block.histogram(leaves, places, chosen, row_sums(weights.take(drawn), targets.take(chosen)))

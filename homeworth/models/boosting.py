@@ -1,26 +1,16 @@
 """Boosting as one Spark aggregation per tree level, over cached blocks of bins and residuals."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from homeworth.models.binning import Bins
-from homeworth.models.histograms import (
-    ROOT,
-    Block,
-    best_splits,
-    extended,
-    merged,
-    row_sums,
-    smaller_children,
-    with_siblings,
-)
+from homeworth.models.histograms import ROOT, Block, best_splits, extended, merged, pruned, row_sums, with_siblings
 from homeworth.operators.groups import GROUP
-from homeworth.runtime.tasks import ship_with_tasks
+from homeworth.runtime.tasks import for_short_tasks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -36,56 +26,67 @@ PerGroup = Mapping[int, np.ndarray]
 def boosted_trees(blocks: DataFrame, bins: Sequence[Bins], rounds: int, rate: float, depth: int) -> list[list]:
     """Per group, its trees, whose values add up to the targets. All groups share every pass."""
     starts, grown = [own.starts for own in bins], [[] for _ in bins]
-    residuals = blocks.drop("hashes").rdd.map(lambda block: (block[GROUP], *bins[block[GROUP]].unpacked(block)))
+    residuals = blocks.drop("hashes").rdd.map(partial(_unpacked, bins))
+    sum_blocks, after_trees = (for_short_tasks(partial(work, starts)) for work in (_smaller_histograms, _after_trees))
     cached = []
     try:
         for number in range(1, rounds + 1):
             cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number % CHECKPOINT_ROUNDS == 0:
                 residuals.checkpoint()
-            trees = _next_trees(residuals, starts, depth)
+            trees = _next_trees(residuals, sum_blocks, starts, depth)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             for group, tree in trees.items():
                 tree["value"] = bins[group].rounded(tree["value"] * (rate if number > 1 else 1))
                 grown[group].append(tree)
-            residuals = residuals.map(partial(_after_trees, trees, starts))
+            residuals = residuals.map(partial(after_trees, trees))
     finally:
         for rows in cached:
             rows.unpersist()
     return grown
 
 
-def _next_trees(residuals: RDD, starts: Sequence[np.ndarray], depth: int) -> PerGroup:
+def _next_trees(residuals: RDD, sum_blocks: Callable, starts: Sequence[np.ndarray], depth: int) -> PerGroup:
     trees, histograms = dict.fromkeys(range(len(starts)), ROOT), {}
     for level in range(max(depth, 1)):
-        growing = {group: tree for group, tree in trees.items() if tree["node"][-1] >= 1 << level}
+        growing = {group: pruned(tree, level) for group, tree in trees.items() if tree["node"][-1] >= 1 << level}
         if not growing:
             break
-        partials = residuals.mapPartitions(partial(_smaller_histograms, growing, level, starts))
-        add_up = partials.reduce if partials.getNumPartitions() <= DIRECT_TASKS else partials.treeReduce
-        for group, summed in add_up(_added).items():
+        partials = residuals.mapPartitions(partial(sum_blocks, growing))
+        direct = residuals.getNumPartitions() <= DIRECT_TASKS
+        for group, summed in (_added(*partials.collect()) if direct else partials.treeReduce(_added)).items():
             histograms[group] = with_siblings(summed, histograms[group]) if level else summed
             trees[group] = extended(trees[group], best_splits(histograms[group], starts[group], 1 if depth else np.inf))
     return trees
 
 
-def _smaller_histograms(trees: PerGroup, level: int, starts: Sequence, blocks: Iterator[tuple]) -> Iterator[PerGroup]:
-    found = defaultdict(list)
-    for group, codes, residuals in blocks:
-        if group in trees:
-            block = Block(starts[group], codes)
+def _unpacked(bins: Sequence[Bins], block: Row) -> tuple:
+    own = bins[block[GROUP]]
+    codes, targets = own.unpacked(block)
+    return block[GROUP], codes, Block(own.starts, codes).root_counts(), targets
+
+
+def _smaller_histograms(starts: Sequence[np.ndarray], trees: PerGroup, blocks: Iterator[tuple]) -> Iterator[PerGroup]:
+    found = []
+    for group, codes, counts, residuals in blocks:
+        if group not in trees:
+            continue
+        block = Block(starts[group], codes)
+        if len(trees[group]) == 1:
+            found.append({group: block.root_histogram(counts, residuals)})
+        else:
             leaves, places = block.leaves(trees[group])
-            chosen = np.flatnonzero(np.isin(leaves["node"], smaller_children(trees[group], level)).take(places))
-            found[group].append(block.histogram(leaves, places, chosen, row_sums(1.0, residuals.take(chosen))))
-    yield {group: merged(histograms) for group, histograms in found.items()}
+            chosen = np.flatnonzero(places > 0)
+            found.append({group: block.histogram(leaves, places, chosen, row_sums(1.0, residuals.take(chosen)))})
+    yield _added(*found)
 
 
-def _added(ones: PerGroup, others: PerGroup) -> PerGroup:
-    return {**ones, **others, **{group: merged([ones[group], others[group]]) for group in ones.keys() & others.keys()}}
+def _added(*partials: PerGroup) -> PerGroup:
+    return {group: merged(own[group] for own in partials if group in own) for group in set().union(*partials)}
 
 
-def _after_trees(trees: PerGroup, starts: Sequence[np.ndarray], block: tuple) -> tuple:
-    group, codes, residuals = block
+def _after_trees(starts: Sequence[np.ndarray], trees: PerGroup, block: tuple) -> tuple:
+    group, codes, counts, residuals = block
     leaves, places = Block(starts[group], codes).leaves(trees[group])
-    return group, codes, residuals - leaves["value"].take(places)
+    return group, codes, counts, residuals - leaves["value"].take(places - 1)

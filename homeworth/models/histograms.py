@@ -5,6 +5,7 @@ with the number of categories. Bins are numbered through all features, from the
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -30,41 +31,59 @@ class Block:
         self._starts, self._codes, self._passing = starts, codes, {}
 
     def leaves(self, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves that hold any row, and each row's place among them. Sets of rows are held as bits."""
-        inner, rows = tree[tree["bin"] != LEAF], len(self._codes[0])
-        splits = dict(zip(inner["node"].tolist(), inner["bin"].tolist()))
+        """The leaves that hold any row, and each row's place among them. Sets of rows are held as bits.
+
+        Places count from 1. In a :func:`pruned` tree, the rows that reach no leaf have place 0.
+        """
+        splits, rows = dict(zip(tree["node"].tolist(), tree["bin"].tolist())), len(self._codes[0])
         reached, waiting = [], [(1, _bits(np.ones(rows, bool)))]
         digits = [np.zeros_like(waiting[0][1]) for _ in range(len(splits).bit_length())]
         while waiting:
             node, inside = waiting.pop()
-            if node in splits:
-                right = inside & self._going_right(splits[node])
-                waiting += [child for child in ((2 * node + 1, right), (2 * node, inside ^ right)) if child[1].max()]
-            else:
+            if splits[node] == LEAF:
+                reached.append(node)
                 for power, digit in enumerate(digits):
                     if len(reached) >> power & 1:
                         digit |= inside
-                reached.append(node)
+                continue
+            right = inside & self._going_right(splits[node])
+            if 2 * node + 1 in splits and np.count_nonzero(right):
+                waiting.append((2 * node + 1, right))
+            if 2 * node in splits and np.count_nonzero(left := inside ^ right):
+                waiting.append((2 * node, left))
         places = np.zeros(rows, np.min_scalar_type(len(reached)))
-        for digit in reversed(digits[: (len(reached) - 1).bit_length()]):
+        for digit in reversed(digits[: len(reached).bit_length()]):
             places += places + np.unpackbits(digit.view(np.uint8), count=rows)
         return tree.take(np.searchsorted(tree["node"], reached)), places
 
     def histogram(self, leaves: np.ndarray, places: np.ndarray, chosen: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The cells that the ``chosen`` rows fill with their ``sums``."""
-        nodes, places, found = leaves["node"].astype(np.int64) << _BIN_BITS, places.take(chosen).astype(np.intp), []
-        for start, width, codes in zip(self._starts, np.diff(self._starts), self._codes):
-            cells, used = places * width, None
+        """The cells that the ``chosen`` rows, each of which is in one of the leaves, fill with their ``sums``."""
+        nodes, places, found = leaves["node"].astype(np.int64) << _BIN_BITS, places.take(chosen) - 1, []
+        for start, width, codes in zip(self._starts, np.diff(self._starts).tolist(), self._codes):
+            # The narrower the numbers, the more of them an instruction handles.
+            cells, used = places.astype(np.min_scalar_type(max(len(nodes), 1) * width)) * width, None
             cells += codes.take(chosen)
             if len(nodes) * width > 16 * len(cells):
-                used, cells = np.unique(cells, return_inverse=True)
+                used, cells = np.unique(cells.astype(np.intp), return_inverse=True)
             totals = np.zeros(len(nodes) * width if used is None else len(used), np.complex128)
-            np.add.at(totals, cells, sums)
+            np.add.at(totals, cells.astype(np.intp), sums)
             filled = np.flatnonzero(totals.real > 0)
             place, code = np.divmod(filled if used is None else used[filled], width)
             found.append((nodes[place] + start + code, totals[filled]))
         return _cells(*map(np.concatenate, zip(*found)))
 
+    def root_counts(self) -> np.ndarray:
+        """The histogram of the root, merged, with targets of 0."""
+        every = np.arange(len(self._codes[0]))
+        return self.histogram(*self.leaves(ROOT), every, np.ones(len(every), np.complex128))
+
+    def root_histogram(self, counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The :meth:`root_counts`, which no change of the targets affects, with the sums of ``targets``."""
+        cells, bins = counts.copy(), counts["key"] - (1 << _BIN_BITS)
+        for start, (first, end), codes in zip(self._starts, pairwise(np.searchsorted(bins, self._starts)), self._codes):
+            cells["sums"].imag[first:end] = np.bincount(codes, targets).take(bins[first:end] - start)
+        return cells
+
     def _going_right(self, split: int) -> np.ndarray:
         if split not in self._passing:
             feature = np.searchsorted(self._starts, split, "right") - 1
@@ -95,6 +114,12 @@ def smaller_children(tree: np.ndarray, level: int) -> np.ndarray:
     return last["node"][::2] + (last["rows"][1::2] < last["rows"][::2]) if level else last["node"]
 
 
+def pruned(tree: np.ndarray, level: int) -> np.ndarray:
+    """Only the paths to the :func:`smaller_children`, whose rows are all that must be summed on that ``level``."""
+    paths = np.unique(smaller_children(tree, level)[:, None] >> np.arange(level + 1))
+    return tree.take(np.searchsorted(tree["node"], paths))
+
+
 def with_siblings(children: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """The merged histogram of one child per split, and that of the other child, which has the rest of their parent."""
     siblings = np.unique(children["key"] >> _BIN_BITS) ^ 1

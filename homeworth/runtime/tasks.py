@@ -1,5 +1,7 @@
 """Submitting independent Spark jobs together, and sending the library's code to executors."""
 
+import gc
+import pickle
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +14,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A worker that begins a task with more objects than this has imported further modules.
+_MANY_OBJECTS = 10_000
+
 
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
@@ -30,3 +35,20 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have the library installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def for_short_tasks(work: Callable[..., Result]) -> Callable[..., Result]:
+    """``work`` in a form for thousands of short jobs, in which fixed costs would outweigh the work itself.
+
+    Its code is pickled once instead of once per job. A Python worker also collects garbage after every task, which
+    takes as long as visiting all objects of all imported modules, so those are set aside from that search.
+    """
+    pickled = cloudpickle.dumps(work)
+
+    def run(*arguments):
+        if len(gc.get_objects()) > _MANY_OBJECTS:
+            gc.collect()
+            gc.freeze()
+        return pickle.loads(pickled)(*arguments)
+
+    return run

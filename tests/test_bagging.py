@@ -76,3 +76,19 @@ def test_deep_trees_are_walked_to_the_leaves_that_sets_give(monkeypatch):
         walked = list(shapes.leaves(inputs))
     monkeypatch.setattr(trees, "MOST_LEAF_SETS", len(nodes))
     assert np.array_equal(walked, list(shapes.leaves(inputs)))
+
+
+def test_below_the_root_at_most_half_of_each_sample_is_summed(spark, listings, monkeypatch):
+    monkeypatch.setattr(ensembles, "VECTOR_CELLS", 0)
+    labelled, preprocessor = prepare_features(listings)
+    hashes = np.array(train_rows(labelled).select(F.xxhash64("listing_id", "label")).collect()).view(np.uint64)
+    drawn = sum(int(bagging.times_drawn(hashes, FOREST.seed, tree).sum()) for tree in range(FOREST.trees))
+    summed, row_sums = spark.sparkContext.accumulator(0), bagging.row_sums
+
+    def counted(weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        summed.add(int(weights.sum()))
+        return row_sums(weights, targets)
+
+    monkeypatch.setattr(bagging, "row_sums", counted)
+    fit_model(labelled, preprocessor, "forest", FOREST)
+    assert 0 < summed.value - drawn <= (FOREST.depth - 1) * drawn / 2
