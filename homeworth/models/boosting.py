@@ -1,4 +1,7 @@
-"""Boosting as one Spark aggregation per tree level, over cached blocks of bins and residuals."""
+"""Boosting as one Spark aggregation per tree level, over cached blocks of bins and residuals.
+
+Every pass reads all blocks, so they are kept small: a residual is held as a whole number of its group's ``unit``.
+"""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
@@ -38,8 +41,9 @@ def boosted_trees(blocks: DataFrame, bins: Sequence[Bins], rounds: int, rate: fl
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             for group, tree in trees.items():
-                tree["value"] = bins[group].rounded(tree["value"] * (rate if number > 1 else 1))
-                grown[group].append(tree)
+                tree["value"] = np.rint(tree["value"] * (rate if number > 1 else 1))
+                grown[group].append(tree.copy())
+                grown[group][-1]["value"] *= bins[group].unit
             residuals = residuals.map(partial(after_trees, trees))
     finally:
         for rows in cached:
@@ -64,7 +68,12 @@ def _next_trees(residuals: RDD, sum_blocks: Callable, starts: Sequence[np.ndarra
 def _unpacked(bins: Sequence[Bins], block: Row) -> tuple:
     own = bins[block[GROUP]]
     codes, targets = own.unpacked(block)
-    return block[GROUP], codes, Block(own.starts, codes).root_counts(), targets
+    return block[GROUP], codes, Block(own.starts, codes).root_counts(), _narrowed(targets / own.unit)
+
+
+def _narrowed(units: np.ndarray) -> np.ndarray:
+    """Whole numbers in half the space where that loses nothing, which is the rule for large tables."""
+    return units.astype(np.int32) if -(2**31) <= units.min() and units.max() < 2**31 else units
 
 
 def _smaller_histograms(starts: Sequence[np.ndarray], trees: PerGroup, blocks: Iterator[tuple]) -> Iterator[PerGroup]:
@@ -74,7 +83,7 @@ def _smaller_histograms(starts: Sequence[np.ndarray], trees: PerGroup, blocks: I
             continue
         block = Block(starts[group], codes)
         if len(trees[group]) == 1:
-            found.append({group: block.root_histogram(counts, residuals)})
+            found.append({group: block.root_histogram(counts, np.asarray(residuals, np.float64))})
         else:
             leaves, places = block.leaves(trees[group])
             chosen = np.flatnonzero(places > 0)
@@ -89,4 +98,4 @@ def _added(*partials: PerGroup) -> PerGroup:
 def _after_trees(starts: Sequence[np.ndarray], trees: PerGroup, block: tuple) -> tuple:
     group, codes, counts, residuals = block
     leaves, places = Block(starts[group], codes).leaves(trees[group])
-    return group, codes, counts, residuals - leaves["value"].take(places - 1)
+    return group, codes, counts, _narrowed(residuals - leaves["value"].take(places - 1))

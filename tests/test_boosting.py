@@ -47,3 +47,20 @@ def test_all_folds_share_one_job_per_level(spark, listings):
     models = Boosting(rounds=4, depth=5).fit(folds)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert len(models) == 5 and 0 < len(context.statusTracker().getJobIdsForGroup("folds")) <= 4 * 5
+
+
+@pytest.mark.parametrize(("sum_bits", "widest"), [(38, 4), (44, 8)])
+def test_residuals_take_four_bytes_where_that_changes_no_tree(spark, prepared, monkeypatch, sum_bits, widest):
+    # Fewer bits for the sums give these rows the coarser unit of a large table.
+    monkeypatch.setattr(binning, "_SUM_BITS", sum_bits)
+    seen, row_sums = {size: spark.sparkContext.accumulator(0) for size in (4, 8)}, boosting.row_sums
+
+    def measured(weights: float, residuals: np.ndarray) -> np.ndarray:
+        seen[residuals.itemsize].add(1)
+        return row_sums(weights, residuals)
+
+    monkeypatch.setattr(boosting, "row_sums", measured)
+    narrow = fit_model(*prepared, "boosting", Boosting(rounds=4)).model
+    assert max(size for size, count in seen.items() if count.value) == widest
+    monkeypatch.setattr(boosting, "_narrowed", np.asarray)
+    assert fit_model(*prepared, "boosting", Boosting(rounds=4)).model == narrow
