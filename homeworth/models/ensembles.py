@@ -67,7 +67,7 @@ class Forest:
         return [_binned_node_table(trees, bins[group]) for group, trees in zip(groups, grown)]
 
     def _from_vectors(self, training: TrainingSet, groups: list[int]) -> list[pa.Table]:
-        parts = [self._parts(training, group) for group in groups]
+        parts = {group: self._parts(training, group) for group in groups}
 
         def grow(part: tuple[int, int, int]) -> pa.Table:
             group, first, end = part
@@ -84,8 +84,8 @@ class Forest:
             fitted = estimator.fit(training.vectors(group, fits=len(parts[group])))
             return node_table(training.spark, fitted, first_tree=first + 1)
 
-        grown = iter(side_by_side(training.spark, grow, chain.from_iterable(parts)))
-        return [pa.concat_tables(islice(grown, len(own))) for own in parts]
+        grown = iter(side_by_side(training.spark, grow, chain.from_iterable(parts.values())))
+        return [pa.concat_tables(islice(grown, len(own))) for own in parts.values()]
 
     def _parts(self, training: TrainingSet, group: int) -> list[tuple[int, int, int]]:
         """The group, the first tree and the end of each part of its forest."""

@@ -6,7 +6,8 @@ from homeworth.models import bagging, binning, ensembles, training_set, trees
 from homeworth.models.comparison import fit_model
 from homeworth.models.ensembles import Forest
 from homeworth.models.training_set import TrainingSet
-from homeworth.operators.features import prepare_features, prepare_folds, train_rows
+from homeworth.operators.features import prepare_features, prepare_folds, prepare_groups, train_rows
+from homeworth.operators.groups import GROUP
 from tests.helpers import invented_listings, rows_of, table
 
 FOREST = Forest(trees=3, depth=6)
@@ -92,3 +93,12 @@ def test_below_the_root_at_most_half_of_each_sample_is_summed(spark, listings, m
     monkeypatch.setattr(bagging, "row_sums", counted)
     fit_model(labelled, preprocessor, "forest", FOREST)
     assert 0 < summed.value - drawn <= (FOREST.depth - 1) * drawn / 2
+
+
+def test_a_small_group_after_a_large_one_gets_the_forest_it_would_get_alone(listings, monkeypatch):
+    grouped = listings.withColumn(GROUP, F.expr("int(listing_id % 6 = 0)"))
+    labelled, preprocessors = prepare_groups(grouped, 2)
+    both = TrainingSet(train_rows(labelled), preprocessors)
+    monkeypatch.setattr(ensembles, "VECTOR_CELLS", both.labels[1].rows * len(both.slots[1]))
+    small = prepare_features(grouped.where(F.col(GROUP) == 1).drop(GROUP))
+    assert FOREST.fit(both)[1].nodes == fit_model(*small, "forest", FOREST).model.nodes
