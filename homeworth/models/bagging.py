@@ -14,7 +14,17 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from homeworth.models.binning import Bins
-from homeworth.models.histograms import ROOT, Block, best_splits, extended, merged, pruned, row_sums, with_siblings
+from homeworth.models.histograms import (
+    ROOT,
+    Block,
+    best_splits,
+    extended,
+    merged,
+    picked,
+    pruned,
+    row_sums,
+    with_siblings,
+)
 from homeworth.operators.groups import GROUP
 from homeworth.runtime.tasks import ship_with_tasks
 
@@ -51,7 +61,7 @@ def times_drawn(hashes: np.ndarray, seed: int, tree: int) -> np.ndarray:
     mixed = hashes ^ salt
     mixed *= factor | np.uint64(1)
     mixed >>= np.uint64(64 - _DRAW_BITS)
-    return _DRAWS.take(mixed.view(np.int64))
+    return picked(_DRAWS, mixed.view(np.int64))
 
 
 def _grown_together(
@@ -89,14 +99,14 @@ def _grown_together(
 
 def _histograms(growing: Broadcast, wave: Sequence, bins: Sequence[Bins], seed: int, packed: Row) -> Iterator[tuple]:
     own, hashes = bins[packed[GROUP]], np.frombuffer(packed.hashes, np.uint64)
-    codes, targets = own.unpacked(packed)
-    block = Block(own.starts, codes)
+    codes, lengths, targets = own.unpacked(packed)
+    block = Block(own.starts, codes, lengths)
     for key, tree in growing.value.items():
         group, number = wave[key]
         if group == packed[GROUP]:
-            leaves, places = block.leaves(tree)
-            inside = np.flatnonzero(places > 0)
-            weights = times_drawn(hashes.take(inside), seed, number)
+            leaves, places, inside = block.leaves(tree)
+            weights = times_drawn(picked(hashes, inside), seed, number)
             drawn = np.flatnonzero(weights > 0)
-            if len(chosen := inside.take(drawn)):
-                yield key, block.histogram(leaves, places, chosen, row_sums(weights.take(drawn), targets.take(chosen)))
+            if len(chosen := picked(inside, drawn)):
+                sums = row_sums(picked(weights, drawn), picked(targets, chosen))
+                yield key, block.histogram(leaves, picked(places, drawn), chosen, sums)

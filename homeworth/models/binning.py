@@ -20,13 +20,16 @@ ship_with_tasks(__name__)
 
 BLOCK_ROWS = 250_000
 
+# A feature is held once per run of rows if the runs are then still this long on average.
+_RUN_ROWS = 8
+
 # Numbers are counted in steps of this fraction of their size, so the counts are few however many values there are.
 _STEPS_PER_LOG = 4096
 
 # Of the 53 bits of a double, the rest are left for adding up all features and for rows that are drawn repeatedly.
 _SUM_BITS = 48
 
-_BLOCK = f"{GROUP} bigint, codes array<binary>, targets binary, hashes binary"
+_BLOCK = f"{GROUP} bigint, codes array<binary>, lengths binary, targets binary, hashes binary"
 
 
 @dataclass(frozen=True)
@@ -59,17 +62,20 @@ class Bins:
     def packed(self, rows: pa.Table) -> pa.RecordBatch:
         codes = [rows[name].to_numpy() - start for name, start in zip(SLOT_COLUMNS, self.starts)]
         codes += [np.searchsorted(edges, rows[name].to_numpy()) for name, edges in zip(SCALED_COLUMNS, self.edges)]
+        order, codes, lengths = _in_runs([own.astype(kind) for own, kind in zip(codes, self.code_types)])
         block = {
             GROUP: rows[GROUP][0].as_py(),
-            "codes": [own.astype(kind).tobytes() for own, kind in zip(codes, self.code_types)],
-            "targets": self.rounded(rows["label"].to_numpy() - self.origin).tobytes(),
-            "hashes": rows["hash"].to_numpy().tobytes(),
+            "codes": [own.tobytes() for own in codes],
+            "lengths": lengths.astype(np.int32).tobytes(),
+            "targets": self.rounded(rows["label"].to_numpy() - self.origin).take(order).tobytes(),
+            "hashes": rows["hash"].to_numpy().take(order).tobytes(),
         }
         return pa.RecordBatch.from_pylist([block])
 
-    def unpacked(self, block: Row) -> tuple[list[np.ndarray], np.ndarray]:
-        """The codes of each feature and the targets."""
-        return list(map(np.frombuffer, block.codes, self.code_types)), np.frombuffer(block.targets)
+    def unpacked(self, block: Row) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The codes of each feature, the lengths of the runs and the targets."""
+        codes = list(map(np.frombuffer, block.codes, self.code_types))
+        return codes, np.frombuffer(block.lengths, np.int32), np.frombuffer(block.targets)
 
 
 def binned_blocks(
@@ -98,6 +104,23 @@ def binned_blocks(
     return checkpointed(dealt.mapInArrow(pack, _BLOCK)), bins
 
 
+def _in_runs(codes: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """An order of the rows by their features, those with the fewest bins first, their codes and the lengths of runs.
+
+    The leading features are constant within a run and get one code for it, so they cost next to nothing per row.
+    """
+    features = sorted(range(len(codes)), key=lambda feature: np.count_nonzero(np.bincount(codes[feature])))
+    order = np.lexsort([codes[feature] for feature in reversed(features)])
+    codes, begins, leading = [own.take(order) for own in codes], np.arange(len(order)) == 0, []
+    for feature in features:
+        finer = begins | (codes[feature] != np.roll(codes[feature], 1))
+        if np.count_nonzero(finer) * _RUN_ROWS > len(order):
+            break
+        begins, leading = finer, [*leading, feature]
+    lengths = np.diff(np.flatnonzero(begins), append=len(order))
+    return order, [own[begins] if feature in leading else own for feature, own in enumerate(codes)], lengths
+
+
 def _value_counts(encoded: DataFrame) -> dict[tuple[int, int], list[list[float]]]:
     """Per group and numeric feature, the lowest and highest scaled value and the rows of each narrow step."""
     places = [F.floor(F.signum(name) * F.log1p(F.abs(name)) * _STEPS_PER_LOG) for name in NUMERIC]

@@ -67,8 +67,8 @@ def _next_trees(residuals: RDD, sum_blocks: Callable, starts: Sequence[np.ndarra
 
 def _unpacked(bins: Sequence[Bins], block: Row) -> tuple:
     own = bins[block[GROUP]]
-    codes, targets = own.unpacked(block)
-    return block[GROUP], codes, Block(own.starts, codes).root_counts(), _narrowed(targets / own.unit)
+    codes, lengths, targets = own.unpacked(block)
+    return block[GROUP], codes, lengths, _narrowed(targets / own.unit)
 
 
 def _narrowed(units: np.ndarray) -> np.ndarray:
@@ -78,15 +78,12 @@ def _narrowed(units: np.ndarray) -> np.ndarray:
 
 def _smaller_histograms(starts: Sequence[np.ndarray], trees: PerGroup, blocks: Iterator[tuple]) -> Iterator[PerGroup]:
     found = []
-    for group, codes, counts, residuals in blocks:
+    for group, codes, lengths, residuals in blocks:
         if group not in trees:
             continue
-        block = Block(starts[group], codes)
-        if len(trees[group]) == 1:
-            found.append({group: block.root_histogram(counts, np.asarray(residuals, np.float64))})
-        else:
-            leaves, places = block.leaves(trees[group])
-            chosen = np.flatnonzero(places > 0)
+        block = Block(starts[group], codes, lengths)
+        leaves, places, chosen = block.leaves(trees[group])
+        if len(chosen):
             found.append({group: block.histogram(leaves, places, chosen, row_sums(1.0, residuals.take(chosen)))})
     yield _added(*found)
 
@@ -96,6 +93,5 @@ def _added(*partials: PerGroup) -> PerGroup:
 
 
 def _after_trees(starts: Sequence[np.ndarray], trees: PerGroup, block: tuple) -> tuple:
-    group, codes, counts, residuals = block
-    leaves, places = Block(starts[group], codes).leaves(trees[group])
-    return group, codes, counts, _narrowed(residuals - leaves["value"].take(places - 1))
+    group, codes, lengths, residuals = block
+    return group, codes, lengths, _narrowed(residuals - Block(starts[group], codes, lengths).outputs(trees[group]))

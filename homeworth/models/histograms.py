@@ -4,8 +4,9 @@ A row lies in one *bin* per feature: that of its category, or a range of its num
 with the number of categories. Bins are numbered through all features, from the ``starts`` of each.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 
@@ -22,74 +23,102 @@ ROOT = np.array([(1, LEAF, 0, 0)], NODE)
 # the imaginary part adds up their targets, so that one addition serves both.
 CELL = np.dtype([("key", np.int64), ("sums", np.complex128)])
 _BIN_BITS = 32
+_BIN_MASK = (1 << _BIN_BITS) - 1
+
+# Sums go into a table of all cells unless that is larger than this, in all or per row. Then they are sorted instead.
+MOST_CELLS = 1 << 22
+_MOST_CELLS_PER_ROW = 128
 
 
 class Block:
-    """Some rows, given by the ``codes`` of their bins, which count from 0 within each feature."""
+    """Some rows, given by the ``codes`` of their bins, which count from 0 within each feature.
+
+    The rows come in runs of the given ``lengths``. A feature that is constant within each has one code per run.
+    """
 
-    def __init__(self, starts: np.ndarray, codes: Sequence[np.ndarray]):
-        self._starts, self._codes, self._passing = starts, codes, {}
+    def __init__(self, starts: np.ndarray, codes: Sequence[np.ndarray], lengths: np.ndarray):
+        self._starts, self._codes, self._lengths, self._rows = starts, codes, lengths, int(lengths.sum())
+        self._columns = {feature: own for feature, own in enumerate(codes) if len(own) == self._rows}
+        self._every = np.packbits(np.append(np.ones(self._rows, bool), np.zeros(-self._rows % 64, bool)))
+        # A line of bits for each split met so far, with the rows that go right. The first is empty and serves leaves.
+        self._passing, self._lines = np.zeros((1, len(self._every)), np.uint8), 1
+        self._line_of_bin = np.zeros(starts[-1] + 1, np.intp)
 
-    def leaves(self, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves that hold any row, and each row's place among them. Sets of rows are held as bits.
+    def leaves(self, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves that hold any row and, leaf by leaf, the place of each row's leaf among them and the row itself.
 
-        Places count from 1. In a :func:`pruned` tree, the rows that reach no leaf have place 0.
+        In a :func:`pruned` tree, some rows reach no leaf. Rows descend as words of 64 bits, of which a node holds only
+        those that are not empty, so a small node costs little however large the block is.
         """
-        splits, rows = dict(zip(tree["node"].tolist(), tree["bin"].tolist())), len(self._codes[0])
-        reached, waiting = [], [(1, _bits(np.ones(rows, bool)))]
-        digits = [np.zeros_like(waiting[0][1]) for _ in range(len(splits).bit_length())]
-        while waiting:
-            node, inside = waiting.pop()
-            if splits[node] == LEAF:
-                reached.append(node)
-                for power, digit in enumerate(digits):
-                    if len(reached) >> power & 1:
-                        digit |= inside
-                continue
-            right = inside & self._going_right(splits[node])
-            if 2 * node + 1 in splits and np.count_nonzero(right):
-                waiting.append((2 * node + 1, right))
-            if 2 * node in splits and np.count_nonzero(left := inside ^ right):
-                waiting.append((2 * node, left))
-        places = np.zeros(rows, np.min_scalar_type(len(reached)))
-        for digit in reversed(digits[: len(reached).bit_length()]):
-            places += places + np.unpackbits(digit.view(np.uint8), count=rows)
-        return tree.take(np.searchsorted(tree["node"], reached)), places
+        firsts, children = self._first_words(tree["bin"]), _children(tree)
+        bits, passing = self._every.view(np.uint64), self._passing.view(np.uint64)
+        at, words = np.zeros(len(bits), np.intp), np.arange(len(bits))
+        for _ in range(int(tree["node"][-1]).bit_length() - 1):
+            right = bits & picked(passing, picked(firsts, at) + words)
+            bits, at = np.concatenate([bits ^ right, right]), children.take(at, axis=1).ravel()
+            (kept,) = ((bits != 0) & (at >= 0)).nonzero()
+            bits, at, words = picked(bits, kept), picked(at, kept), words.take(kept, mode="wrap")
+        counts, (reached, _) = np.bitwise_count(bits).astype(np.intp), _runs(at)
+        (rows,) = np.unpackbits(bits.view(np.uint8)).view(bool).nonzero()
+        rows += (64 * (words - np.arange(len(words)))).repeat(counts)
+        return tree.take(at.take(reached)), np.arange(len(reached)).repeat(np.add.reduceat(counts, reached)), rows
+
+    def outputs(self, tree: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf. The rows of the largest leaf need not be looked for."""
+        largest = np.argmax(tree["rows"] * (tree["bin"] == LEAF))
+        values = np.full(self._rows, tree["value"][largest])
+        if largest:
+            leaves, places, rows = self.leaves(np.delete(tree, largest))
+            values[rows] = picked(leaves["value"], places)
+        return values
 
     def histogram(self, leaves: np.ndarray, places: np.ndarray, chosen: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The cells that the ``chosen`` rows, each of which is in one of the leaves, fill with their ``sums``."""
-        nodes, places, found = leaves["node"].astype(np.int64) << _BIN_BITS, places.take(chosen) - 1, []
-        for start, width, codes in zip(self._starts, np.diff(self._starts).tolist(), self._codes):
-            # The narrower the numbers, the more of them an instruction handles.
-            cells, used = places.astype(np.min_scalar_type(max(len(nodes), 1) * width)) * width, None
-            cells += codes.take(chosen)
-            if len(nodes) * width > 16 * len(cells):
-                used, cells = np.unique(cells.astype(np.intp), return_inverse=True)
-            totals = np.zeros(len(nodes) * width if used is None else len(used), np.complex128)
-            np.add.at(totals, cells.astype(np.intp), sums)
-            filled = np.flatnonzero(totals.real > 0)
-            place, code = np.divmod(filled if used is None else used[filled], width)
-            found.append((nodes[place] + start + code, totals[filled]))
-        return _cells(*map(np.concatenate, zip(*found)))
-
-    def root_counts(self) -> np.ndarray:
-        """The histogram of the root, merged, with targets of 0."""
-        every = np.arange(len(self._codes[0]))
-        return self.histogram(*self.leaves(ROOT), every, np.ones(len(every), np.complex128))
-
-    def root_histogram(self, counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The :meth:`root_counts`, which no change of the targets affects, with the sums of ``targets``."""
-        cells, bins = counts.copy(), counts["key"] - (1 << _BIN_BITS)
-        for start, (first, end), codes in zip(self._starts, pairwise(np.searchsorted(bins, self._starts)), self._codes):
-            cells["sums"].imag[first:end] = np.bincount(codes, targets).take(bins[first:end] - start)
-        return cells
-
-    def _going_right(self, split: int) -> np.ndarray:
-        if split not in self._passing:
-            feature = np.searchsorted(self._starts, split, "right") - 1
-            codes, code = self._codes[feature], int(split - self._starts[feature])
-            self._passing[split] = _bits(codes == code if feature < CATEGORY_ROWS else codes > code)
-        return self._passing[split]
+        """The cells that the ``chosen`` rows, which lie at ``places`` among the leaves, fill with their ``sums``."""
+        nodes, width, runs = leaves["node"].astype(np.int64) << _BIN_BITS, self._starts[-1], picked(self._runs, chosen)
+        (firsts,) = (_changes(runs) | _changes(places)).nonzero()
+        is_sparse = len(nodes) * width > min(MOST_CELLS, _MOST_CELLS_PER_ROW * len(chosen))
+        by_row = nodes.take(places) if is_sparse else places * width, chosen, sums
+        by_run = by_row[0].take(firsts), runs.take(firsts).astype(np.intp), np.add.reduceat(sums, firsts)
+        totals, found = np.zeros(0 if is_sparse else len(nodes) * width, np.complex128), []
+        for start, codes in zip(self._starts, self._codes):
+            offsets, at, amounts = by_row if len(codes) == self._rows else by_run
+            if is_sparse:
+                found.append(_cells(offsets + start + picked(codes, at), amounts))
+            else:
+                np.add.at(totals[start:], offsets + picked(codes, at), amounts)
+        if is_sparse:
+            return merged(found)
+        (filled,) = (totals.real > 0).nonzero()
+        return _cells((nodes - width * np.arange(len(nodes))).take(filled // width) + filled, totals.take(filled))
+
+    @cached_property
+    def _runs(self) -> np.ndarray:
+        return np.arange(len(self._lengths), dtype=np.min_scalar_type(len(self._lengths))).repeat(self._lengths)
+
+    def _column(self, feature: int) -> np.ndarray:
+        if feature not in self._columns:
+            self._columns[feature] = self._codes[feature].repeat(self._lengths)
+        return self._columns[feature]
+
+    def _first_words(self, splits: np.ndarray) -> np.ndarray:
+        """Where the line of each split begins, counted in words through all lines. Missing lines are added."""
+        missing = set(splits[(self._line_of_bin.take(splits) == 0) & (splits != LEAF)].tolist())
+        if self._lines + len(missing) > len(self._passing):
+            room = np.zeros((self._lines + len(missing), len(self._every)), np.uint8)
+            self._passing = np.concatenate([self._passing[: self._lines], room])
+        starts = self._starts.tolist()
+        for split in missing:
+            feature = bisect_right(starts, split) - 1
+            codes, code = self._column(feature), split - starts[feature]
+            line = np.packbits(codes == code if feature < CATEGORY_ROWS else codes > code)
+            self._passing[self._lines, : len(line)], self._line_of_bin[split] = line, self._lines
+            self._lines += 1
+        return self._line_of_bin.take(splits) * (len(self._every) // 8)
+
+
+def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ``values`` at ``places`` that are known to exist. Not checking them makes it twice as fast."""
+    return values.take(places, mode="clip")
 
 
 def row_sums(weights: np.ndarray | float, targets: np.ndarray) -> np.ndarray:
@@ -134,21 +163,13 @@ def best_splits(histogram: np.ndarray, starts: np.ndarray, min_leaf_rows: int =
 
     Of equally good splits the lowest bin wins. A node's value is the mean of its targets.
     """
-    (nodes, bins), sums = np.divmod(histogram["key"], 1 << _BIN_BITS), histogram["sums"]
-    features = np.searchsorted(starts, bins, "right") - 1
-    firsts, lengths = _runs(nodes * len(starts) + features)
-    whole, running = np.repeat(np.add.reduceat(sums, firsts), lengths), np.cumsum(sums)
-    up_to = running - np.repeat(running[firsts] - sums[firsts], lengths)
-    left = np.where(features < CATEGORY_ROWS, whole - sums, up_to)
-    right = whole - left
-    gaps = left.imag / np.maximum(left.real, 1) - right.imag / np.maximum(right.real, 1)
-    gains = gaps**2 * (left.real * right.real) * (np.minimum(left.real, right.real) >= min_leaf_rows)
-
+    nodes, bins = histogram["key"] >> _BIN_BITS, histogram["key"] & _BIN_MASK
+    left, right, gains = _sides(histogram, starts, min_leaf_rows)
     firsts, lengths = _runs(nodes)
     best = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, firsts), lengths))
     best = best[_runs(nodes[best])[0]]
     split = best[gains[best] > 0]
-    totals = np.append(whole[best], np.column_stack([left[split], right[split]]))
+    totals = np.append(left[best] + right[best], np.column_stack([left[split], right[split]]))
     found = np.empty(len(totals), NODE)
     found["node"] = np.append(nodes[best], 2 * nodes[split, None] + (0, 1))
     found["bin"] = np.append(np.where(gains[best] > 0, bins[best], LEAF), np.full(2 * len(split), LEAF))
@@ -161,18 +182,42 @@ def extended(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
     return np.concatenate([tree[tree["node"] < splits["node"][0]], splits])
 
 
+def _sides(histogram: np.ndarray, starts: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a split at each cell, the sums that go left and right, and its gain."""
+    nodes, sums = histogram["key"] >> _BIN_BITS, histogram["sums"].copy()
+    features = starts.searchsorted(histogram["key"] & _BIN_MASK, "right") - 1
+    firsts, lengths = _runs(nodes * len(starts) + features)
+    whole, running = np.add.reduceat(sums, firsts).repeat(lengths), sums.cumsum()
+    up_to = running - (running[firsts] - sums[firsts]).repeat(lengths)
+    left = np.where(features < CATEGORY_ROWS, whole - sums, up_to)
+    right = whole - left
+    gaps = left.imag / np.maximum(left.real, 1) - right.imag / np.maximum(right.real, 1)
+    return left, right, gaps**2 * (left.real * right.real) * (np.minimum(left.real, right.real) >= min_leaf_rows)
+
+
+def _children(tree: np.ndarray) -> np.ndarray:
+    """The places in the tree of the left and of the right children, -1 if pruned. A leaf is its own left child."""
+    nodes = tree["node"].astype(np.int64)
+    children = np.full((2, len(tree)), -1)
+    children[0] = np.where(tree["bin"] == LEAF, np.arange(len(tree)), -1)
+    children[nodes[1:] & 1, nodes.searchsorted(nodes[1:] >> 1)] = np.arange(1, len(tree))
+    return children
+
+
 def _cells(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
     cells = np.empty(len(keys), CELL)
     cells["key"], cells["sums"] = keys, sums
     return cells
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of equal values, none of which is negative."""
-    firsts = np.flatnonzero(np.diff(values, prepend=-1) != 0)
-    return firsts, np.diff(firsts, append=len(values))
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value starts a run of equal ones."""
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return changes
 
 
-def _bits(flags: np.ndarray) -> np.ndarray:
-    packed = np.packbits(flags)
-    return np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.uint64)
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    (bounds,) = np.concatenate([_changes(values), [True]]).nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
