@@ -130,11 +130,12 @@ def row_sums(weights: np.ndarray | float, targets: np.ndarray) -> np.ndarray:
 
 def merged(histograms: Iterable[np.ndarray]) -> np.ndarray:
     """The sum of some histograms, sorted by key and without empty cells."""
-    cells = np.concatenate(list(histograms))
-    cells = cells.take(np.argsort(cells["key"], kind="stable"))
-    firsts, _ = _runs(cells["key"])
-    sums = np.add.reduceat(cells["sums"], firsts)
-    return _cells(cells["key"][firsts[sums.real > 0]], sums[sums.real > 0])
+    keys, sums = map(np.concatenate, zip(*((cells["key"], cells["sums"]) for cells in histograms)))
+    order = keys.argsort(kind="stable")
+    (firsts,) = _changes(keys := keys.take(order)).nonzero()
+    sums = np.add.reduceat(sums.take(order), firsts)
+    (filled,) = (sums.real > 0).nonzero()
+    return _cells(keys.take(firsts.take(filled)), sums.take(filled))
 
 
 def smaller_children(tree: np.ndarray, level: int) -> np.ndarray:
@@ -151,11 +152,17 @@ def pruned(tree: np.ndarray, level: int) -> np.ndarray:
 
 def with_siblings(children: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """The merged histogram of one child per split, and that of the other child, which has the rest of their parent."""
-    siblings = np.unique(children["key"] >> _BIN_BITS) ^ 1
-    parents = parents[np.isin(parents["key"] >> _BIN_BITS, siblings // 2)]
-    nodes, bins = np.divmod(parents["key"], 1 << _BIN_BITS)
-    inherited = _cells((siblings[np.searchsorted(siblings // 2, nodes)] << _BIN_BITS) + bins, parents["sums"])
-    return merged([children, inherited, _cells(children["key"] ^ (1 << _BIN_BITS), -children["sums"])])
+    keys, parent_keys, rest = children["key"].copy(), parents["key"].copy(), parents["sums"].copy()
+    nodes, parent_nodes = keys >> _BIN_BITS, parent_keys >> _BIN_BITS
+    rest[parent_keys.searchsorted((nodes >> 1 << _BIN_BITS) + (keys & _BIN_MASK))] -= children["sums"]
+    summed, (firsts, lengths) = nodes[_changes(nodes)], _runs(parent_nodes)
+    siblings = np.zeros(len(firsts), np.int64)
+    siblings[parent_nodes[firsts].searchsorted(summed >> 1)] = (summed ^ 1) << _BIN_BITS
+    siblings = siblings.repeat(lengths)
+    (filled,) = ((siblings > 0) & (rest.real > 0)).nonzero()
+    keys = np.concatenate([keys, (siblings + (parent_keys & _BIN_MASK)).take(filled)])
+    order = keys.argsort(kind="stable")
+    return _cells(keys.take(order), np.concatenate([children["sums"], rest.take(filled)]).take(order))
 
 
 def best_splits(histogram: np.ndarray, starts: np.ndarray, min_leaf_rows: int = 1) -> np.ndarray:

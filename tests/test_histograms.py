@@ -64,3 +64,18 @@ def test_finding_leaves_takes_steps_per_level_and_not_per_node():
     with cProfile.Profile() as profile:
         leaves, _, _ = block.leaves(tree)
     assert len(leaves) > 100 and pstats.Stats(profile).total_calls < 25 * 12
+
+
+def test_siblings_are_subtracted_in_place_of_merging_with_all_parents(monkeypatch):
+    (_, _, block), tree = drawn_block(3_000), full_tree(3)
+
+    def summed(own: np.ndarray) -> np.ndarray:
+        leaves, places, chosen = block.leaves(own)
+        return histograms.merged([block.histogram(leaves, places, chosen, row_sums(1, chosen))])
+
+    upper = tree[:7].copy()
+    upper["bin"][3:] = LEAF
+    parents, children, both = summed(upper), summed(pruned(tree, 3)), summed(tree)
+    monkeypatch.delattr(histograms, "merged")
+    expected = both[np.isin(both["key"] >> 33, children["key"] >> 33)]
+    assert len(expected) > len(children) and np.array_equal(histograms.with_siblings(children, parents), expected)
