@@ -1,17 +1,33 @@
-"""Boosting as one Spark aggregation per tree level, over cached blocks of bins and residuals.
+"""Boosting as at most one Spark aggregation per tree level, over cached blocks of bins and residuals.
 
 Every pass reads all blocks, so they are kept small: a residual is held as a whole number of its group's ``unit``.
+
+Only the smaller children are summed. The histogram of a root follows from those of the leaves before it, and the
+pass that counts these also sums the first level of the next tree, under the splits that its root is likely to get.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterator, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from homeworth.models.binning import Bins
-from homeworth.models.histograms import ROOT, Block, best_splits, extended, merged, pruned, row_sums, with_siblings
+from homeworth.models.histograms import (
+    ROOT,
+    Block,
+    best_splits,
+    extended,
+    likely_splits,
+    merged,
+    next_root,
+    picked,
+    pruned,
+    row_sums,
+    with_siblings,
+)
 from homeworth.operators.groups import GROUP
 from homeworth.runtime.tasks import for_short_tasks, ship_with_tasks
 
@@ -19,50 +35,70 @@ ship_with_tasks(__name__)
 
 CHECKPOINT_ROUNDS = 25
 
+# The splits of the next root that are summed in advance, at most. They save a pass and never change a tree.
+GUESSES = 4
+
 # The histograms of more tasks than this are added up on the executors first.
 DIRECT_TASKS = 64
 
-# A tree or a histogram for each group.
-PerGroup = Mapping[int, np.ndarray]
+# By name, the pruned trees that a group wants summed in a pass, or their histograms. A guess is named by its bin.
+Named = Mapping[str | int, np.ndarray]
+_SUMMED, _COUNTED = "summed", "counted"
+
+# For each group, the trees that are not yet taken off its cached residuals.
+Newer = Sequence[Sequence[np.ndarray]]
 
 
 def boosted_trees(blocks: DataFrame, bins: Sequence[Bins], rounds: int, rate: float, depth: int) -> list[list]:
-    """Per group, its trees, whose values add up to the targets. All groups share every pass."""
-    starts, grown = [own.starts for own in bins], [[] for _ in bins]
-    residuals = blocks.drop("hashes").rdd.map(partial(_unpacked, bins))
-    sum_blocks, after_trees = (for_short_tasks(partial(work, starts)) for work in (_smaller_histograms, _after_trees))
-    cached = []
+    """Per group, its trees, whose values add up to the targets. All groups share every pass, each at its own pace."""
+    starts, grown, applied = [own.starts for own in bins], [[] for _ in bins], [0] * len(bins)
+    growers = [_grow(trees, own, rounds, rate, depth) for trees, own in zip(grown, starts)]
+    sum_blocks, after_trees = (for_short_tasks(partial(work, starts)) for work in (_histograms, _after_trees))
+    cached = [blocks.drop("hashes").rdd.map(partial(_unpacked, bins)).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    wanted, direct = dict(enumerate(map(next, growers))), cached[0].getNumPartitions() <= DIRECT_TASKS
     try:
-        for number in range(1, rounds + 1):
-            cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            if number % CHECKPOINT_ROUNDS == 0:
-                residuals.checkpoint()
-            trees = _next_trees(residuals, sum_blocks, starts, depth)
+        while wanted:
+            newer, done = [trees[first:] for trees, first in zip(grown, applied)], list(map(len, grown))
+            is_due = max(done) // CHECKPOINT_ROUNDS > max(applied) // CHECKPOINT_ROUNDS
+            if any(newer):
+                cached.append(cached[0].map(partial(after_trees, newer)).persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                applied = done
+            if is_due:
+                cached[-1].checkpoint()
+            partials = cached[-1].mapPartitions(partial(sum_blocks, wanted))
+            found, wanted = _added(*partials.collect()) if direct else partials.treeReduce(_added), {}
             if len(cached) > 1:
                 cached.pop(0).unpersist()
-            for group, tree in trees.items():
-                tree["value"] = np.rint(tree["value"] * (rate if number > 1 else 1))
-                grown[group].append(tree.copy())
-                grown[group][-1]["value"] *= bins[group].unit
-            residuals = residuals.map(partial(after_trees, trees))
+            for group in {group for group, _ in found}:
+                with suppress(StopIteration):
+                    wanted[group] = growers[group].send({name: found[own, name] for own, name in found if own == group})
     finally:
         for rows in cached:
             rows.unpersist()
+    for trees, own in zip(grown, bins):
+        for tree in trees:
+            tree["value"] *= own.unit
     return grown
 
 
-def _next_trees(residuals: RDD, sum_blocks: Callable, starts: Sequence[np.ndarray], depth: int) -> PerGroup:
-    trees, histograms = dict.fromkeys(range(len(starts)), ROOT), {}
-    for level in range(max(depth, 1)):
-        growing = {group: pruned(tree, level) for group, tree in trees.items() if tree["node"][-1] >= 1 << level}
-        if not growing:
-            break
-        partials = residuals.mapPartitions(partial(sum_blocks, growing))
-        direct = residuals.getNumPartitions() <= DIRECT_TASKS
-        for group, summed in (_added(*partials.collect()) if direct else partials.treeReduce(_added)).items():
-            histograms[group] = with_siblings(summed, histograms[group]) if level else summed
-            trees[group] = extended(trees[group], best_splits(histograms[group], starts[group], 1 if depth else np.inf))
-    return trees
+def _grow(grown: list, starts: np.ndarray, rounds: int, rate: float, depth: int) -> Generator[Named, Named, None]:
+    """Add the trees of a group to ``grown``. For each pass, yields what it wants summed and is sent the histograms."""
+    root, found = (yield {_SUMMED: ROOT})[_SUMMED], {}
+    for number in range(1, rounds + 1):
+        levels, tree = [root], best_splits(root, starts, 1 if depth else np.inf)
+        while (level := len(levels)) < depth and tree["node"][-1] >= 1 << level:
+            if level > 1 or (smaller := found.get(int(tree["bin"][0]))) is None:
+                smaller = (yield {_SUMMED: pruned(tree, level)})[_SUMMED]
+            levels.append(with_siblings(smaller, levels[-1]))
+            tree = extended(tree, best_splits(levels[-1], starts))
+        tree["value"] = np.rint(tree["value"] * (rate if number > 1 else 1))
+        grown.append(tree)
+        found = {}
+        if number < rounds and tree["node"][-1] >= 1 << level:
+            guesses = likely_splits(next_root(levels, tree, starts), starts, GUESSES) if depth > 1 else {}
+            found = yield {_COUNTED: pruned(tree, level), **guesses}
+            levels.append(with_siblings(found[_COUNTED], levels[-1]))
+        root = next_root(levels, tree, starts)
 
 
 def _unpacked(bins: Sequence[Bins], block: Row) -> tuple:
@@ -76,22 +112,31 @@ def _narrowed(units: np.ndarray) -> np.ndarray:
     return units.astype(np.int32) if -(2**31) <= units.min() and units.max() < 2**31 else units
 
 
-def _smaller_histograms(starts: Sequence[np.ndarray], trees: PerGroup, blocks: Iterator[tuple]) -> Iterator[PerGroup]:
+def _histograms(
+    starts: Sequence[np.ndarray], wanted: Mapping[int, Named], blocks: Iterator[tuple]
+) -> Iterator[dict]:
     found = []
     for group, codes, lengths, residuals in blocks:
-        if group not in trees:
-            continue
         block = Block(starts[group], codes, lengths)
-        leaves, places, chosen = block.leaves(trees[group])
-        if len(chosen):
-            found.append({group: block.histogram(leaves, places, chosen, row_sums(1.0, residuals.take(chosen)))})
+        for name, tree in wanted.get(group, {}).items():
+            leaves, places, chosen = block.leaves(tree)
+            if len(chosen):
+                own = picked(residuals, chosen)
+                found.append({(group, name): block.histogram(leaves, places, chosen, row_sums(1.0, own))})
     yield _added(*found)
 
 
-def _added(*partials: PerGroup) -> PerGroup:
-    return {group: merged(own[group] for own in partials if group in own) for group in set().union(*partials)}
+def _added(*partials: Mapping[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    return {key: merged(own[key] for own in partials if key in own) for key in set().union(*partials)}
 
 
-def _after_trees(starts: Sequence[np.ndarray], trees: PerGroup, block: tuple) -> tuple:
+def _after_trees(starts: Sequence[np.ndarray], newer: Newer, block: tuple) -> tuple:
     group, codes, lengths, residuals = block
-    return group, codes, lengths, _narrowed(residuals - Block(starts[group], codes, lengths).outputs(trees[group]))
+    return group, codes, lengths, _less(residuals, Block(starts[group], codes, lengths), newer[group])
+
+
+def _less(residuals: np.ndarray, block: Block, trees: Sequence[np.ndarray]) -> np.ndarray:
+    residuals = residuals.astype(np.float64)
+    for tree in trees:
+        residuals -= block.outputs(tree)
+    return _narrowed(residuals)

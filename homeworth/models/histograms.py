@@ -29,6 +29,9 @@ _BIN_MASK = (1 << _BIN_BITS) - 1
 MOST_CELLS = 1 << 22
 _MOST_CELLS_PER_ROW = 128
 
+# A split with more than this share of the best gain may turn out best once the sums are known exactly.
+_NEARLY = 0.9
+
 
 class Block:
     """Some rows, given by the ``codes`` of their bins, which count from 0 within each feature.
@@ -189,6 +192,41 @@ def extended(tree: np.ndarray, splits: np.ndarray) -> np.ndarray:
     return np.concatenate([tree[tree["node"] < splits["node"][0]], splits])
 
 
+def likely_splits(root: np.ndarray, starts: np.ndarray, most: int) -> dict[int, np.ndarray]:
+    """By bin, :func:`pruned` trees for the nearly best splits of a root, which take at most half of its rows in all."""
+    left, right, gains = _sides(root, starts, 1)
+    best = np.flatnonzero(gains > _NEARLY * gains.max())
+    best = best[np.argsort(-gains[best], kind="stable")[:most]]
+    best = best[2 * np.minimum(left.real, right.real)[best].cumsum() <= left[0].real + right[0].real]
+    stumps = zip((root["key"][best] & _BIN_MASK).tolist(), 2 + (right.real < left.real)[best])
+    return {split: np.array([(1, split, 0, 0), (child, LEAF, 0, 0)], NODE) for split, child in stumps}
+
+
+def next_root(levels: Sequence[np.ndarray], tree: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The root's histogram after the tree's values are taken off the targets, given those of its first ``levels``.
+
+    It is exact if no level is missing. Without the last it is an estimate: where a bin does not tell in which child its
+    rows are, they are given the value of the parent.
+    """
+    ends = tree["node"][tree["bin"] == LEAF]
+    lower = levels[min(int(ends[0]).bit_length(), len(levels)) - 1 :]
+    keys, counts = map(np.concatenate, zip(*((cells["key"], cells["sums"].real) for cells in lower)))
+    bins, (firsts, lengths) = keys & _BIN_MASK, _runs(keys >> _BIN_BITS)
+    own = tree.take(tree["node"].searchsorted(keys[firsts] >> _BIN_BITS))
+    is_leaf, is_last = own["bin"] == LEAF, own["node"] >= 1 << len(levels) - 1
+    values = (own["value"] * (is_leaf | is_last)).repeat(lengths)
+    if (is_open := is_last & ~is_leaf).any():
+        features = starts.searchsorted(own["bin"], "right") - 1
+        lowest, beyond = starts[features].repeat(lengths), (starts[features + 1] * is_open).repeat(lengths)
+        (told,) = ((bins >= lowest) & (bins < beyond)).nonzero()
+        at = np.arange(len(own)).repeat(lengths)[told]
+        right = np.where(features[at] < CATEGORY_ROWS, bins[told] == own["bin"][at], bins[told] > own["bin"][at])
+        values[told] = tree["value"][tree["node"].searchsorted(2 * own["node"])[at] + right]
+    root = levels[0].copy()
+    root["sums"].imag -= np.bincount(bins, counts * values).take(root["key"] & _BIN_MASK)
+    return root
+
+
 def _sides(histogram: np.ndarray, starts: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For a split at each cell, the sums that go left and right, and its gain."""
     nodes, sums = histogram["key"] >> _BIN_BITS, histogram["sums"].copy()

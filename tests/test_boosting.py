@@ -64,3 +64,15 @@ def test_residuals_take_four_bytes_where_that_changes_no_tree(spark, prepared, m
     assert max(size for size, count in seen.items() if count.value) == widest
     monkeypatch.setattr(boosting, "_narrowed", np.asarray)
     assert fit_model(*prepared, "boosting", Boosting(rounds=4)).model == narrow
+
+
+def test_a_root_takes_no_job_of_its_own_and_guesses_change_no_tree(spark, prepared, monkeypatch):
+    labelled, preprocessor = prepared
+    training, context = TrainingSet(train_rows(labelled), [preprocessor]), spark.sparkContext
+    training.binned(Boosting.bins)
+    context.setLocalProperty("spark.jobGroup.id", "guesses")
+    guessed = Boosting(rounds=12, depth=3).fit(training)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 12 * 2 < len(context.statusTracker().getJobIdsForGroup("guesses")) <= 12 * 2.5
+    monkeypatch.setattr(boosting, "GUESSES", 0)
+    assert Boosting(rounds=12, depth=3).fit(training) == guessed
