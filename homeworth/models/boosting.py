@@ -1,8 +1,9 @@
 """Boosting as at most one Spark aggregation per tree level, over cached blocks of bins and residuals.
 
-Every pass reads all blocks, so they are kept small: a residual is held as a whole number of its group's ``unit``.
+Every pass reads all blocks, so they are kept small: a residual is held as a whole number of its group's ``unit``. They
+are rewritten only every few passes; until then, the newer trees are applied to just the rows that a pass sums.
 
-Only the smaller children are summed. The histogram of a root follows from those of the leaves before it, and the
+Those are the rows of the smaller children. The histogram of a root follows from those of the leaves before it, and the
 pass that counts these also sums the first level of the next tree, under the splits that its root is likely to get.
 """
 
@@ -33,6 +34,7 @@ from homeworth.runtime.tasks import for_short_tasks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+REWRITE_PASSES = 8
 CHECKPOINT_ROUNDS = 25
 
 # The splits of the next root that are summed in advance, at most. They save a pass and never change a tree.
@@ -56,16 +58,17 @@ def boosted_trees(blocks: DataFrame, bins: Sequence[Bins], rounds: int, rate: fl
     sum_blocks, after_trees = (for_short_tasks(partial(work, starts)) for work in (_histograms, _after_trees))
     cached = [blocks.drop("hashes").rdd.map(partial(_unpacked, bins)).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     wanted, direct = dict(enumerate(map(next, growers))), cached[0].getNumPartitions() <= DIRECT_TASKS
+    passes = 0
     try:
         while wanted:
             newer, done = [trees[first:] for trees, first in zip(grown, applied)], list(map(len, grown))
             is_due = max(done) // CHECKPOINT_ROUNDS > max(applied) // CHECKPOINT_ROUNDS
-            if any(newer):
+            if is_due or (passes >= REWRITE_PASSES and any(newer)):
                 cached.append(cached[0].map(partial(after_trees, newer)).persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                applied = done
+                newer, applied, passes = [[] for _ in bins], done, 0
             if is_due:
                 cached[-1].checkpoint()
-            partials = cached[-1].mapPartitions(partial(sum_blocks, wanted))
+            partials, passes = cached[-1].mapPartitions(partial(sum_blocks, wanted, newer)), passes + 1
             found, wanted = _added(*partials.collect()) if direct else partials.treeReduce(_added), {}
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -113,7 +116,7 @@ def _narrowed(units: np.ndarray) -> np.ndarray:
 
 
 def _histograms(
-    starts: Sequence[np.ndarray], wanted: Mapping[int, Named], blocks: Iterator[tuple]
+    starts: Sequence[np.ndarray], wanted: Mapping[int, Named], newer: Newer, blocks: Iterator[tuple]
 ) -> Iterator[dict]:
     found = []
     for group, codes, lengths, residuals in blocks:
@@ -122,6 +125,8 @@ def _histograms(
             leaves, places, chosen = block.leaves(tree)
             if len(chosen):
                 own = picked(residuals, chosen)
+                if newer[group] and name != _COUNTED:
+                    own = _less(own, block.part(chosen), newer[group])
                 found.append({(group, name): block.histogram(leaves, places, chosen, row_sums(1.0, own))})
     yield _added(*found)
 

@@ -75,6 +75,11 @@ class Block:
             values[rows] = picked(leaves["value"], places)
         return values
 
+    def part(self, chosen: np.ndarray) -> "Block":
+        """The ``chosen`` rows as a block of their own."""
+        codes = [picked(self._column(feature), chosen) for feature in range(len(self._codes))]
+        return Block(self._starts, codes, np.array([len(chosen)]))
+
     def histogram(self, leaves: np.ndarray, places: np.ndarray, chosen: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """The cells that the ``chosen`` rows, which lie at ``places`` among the leaves, fill with their ``sums``."""
         nodes, width, runs = leaves["node"].astype(np.int64) << _BIN_BITS, self._starts[-1], picked(self._runs, chosen)

@@ -76,3 +76,17 @@ def test_a_root_takes_no_job_of_its_own_and_guesses_change_no_tree(spark, prepar
     assert 12 * 2 < len(context.statusTracker().getJobIdsForGroup("guesses")) <= 12 * 2.5
     monkeypatch.setattr(boosting, "GUESSES", 0)
     assert Boosting(rounds=12, depth=3).fit(training) == guessed
+
+
+def test_residuals_are_not_rewritten_after_every_tree(spark, prepared, monkeypatch):
+    rewritten, after_trees = spark.sparkContext.accumulator(0), boosting._after_trees
+
+    def counted(*arguments) -> tuple:
+        rewritten.add(1)
+        return after_trees(*arguments)
+
+    monkeypatch.setattr(boosting, "_after_trees", counted)
+    seldom = fit_model(*prepared, "boosting", Boosting(rounds=10)).model
+    assert 0 < rewritten.value <= 3
+    monkeypatch.setattr(boosting, "REWRITE_PASSES", 0)
+    assert fit_model(*prepared, "boosting", Boosting(rounds=10)).model == seldom
