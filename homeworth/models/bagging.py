@@ -41,6 +41,9 @@ TREES_AT_ONCE = 600
 # A task adds up and holds the histograms of at most this many trees.
 TREES_PER_TASK = 25
 
+# Merging sorts all cells, so a tree's histograms wait until there are this many.
+MERGED_AT_ONCE = 16
+
 
 def bootstrap_trees(
     blocks: DataFrame, bins: Sequence[Bins], groups: list[int], count: int, depth: int, min_leaf_rows: int, seed: int
@@ -83,7 +86,7 @@ def _grown_together(
                 break
             sent.append(context.broadcast(growing))
             partials = blocks.flatMap(partial(_histograms, sent[-1], wave, bins, seed)).partitionBy(tasks)
-            histograms = partials.reduceByKey(lambda *both: merged(both), tasks).mapValues(lambda own: merged([own]))
+            histograms = partials.reduceByKey(_gathered, tasks).mapValues(merged)
             if level:
                 histograms = histograms.join(cached[-1], tasks).mapValues(lambda both: with_siblings(*both))
             cached.append(histograms.persist(StorageLevel.MEMORY_AND_DISK) if level < depth - 1 else histograms)
@@ -109,4 +112,8 @@ def _histograms(growing: Broadcast, wave: Sequence, bins: Sequence[Bins], seed:
             drawn = np.flatnonzero(weights > 0)
             if len(chosen := picked(inside, drawn)):
                 sums = row_sums(picked(weights, drawn), picked(targets, chosen))
-                yield key, block.histogram(leaves, picked(places, drawn), chosen, sums)
+                yield key, [block.histogram(leaves, picked(places, drawn), chosen, sums)]
+
+
+def _gathered(held: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
+    return [merged(held + more)] if len(held) + len(more) >= MERGED_AT_ONCE else held + more

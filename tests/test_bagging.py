@@ -102,3 +102,18 @@ def test_a_small_group_after_a_large_one_gets_the_forest_it_would_get_alone(list
     monkeypatch.setattr(ensembles, "VECTOR_CELLS", both.labels[1].rows * len(both.slots[1]))
     small = prepare_features(grouped.where(F.col(GROUP) == 1).drop(GROUP))
     assert FOREST.fit(both)[1].nodes == fit_model(*small, "forest", FOREST).model.nodes
+
+
+def test_the_histograms_of_many_blocks_are_not_merged_one_by_one(spark, listings, monkeypatch):
+    monkeypatch.setattr(ensembles, "VECTOR_CELLS", 0)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 20)
+    merges, parts, merged = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), bagging.merged
+
+    def counted(histograms: list[np.ndarray]) -> np.ndarray:
+        merges.add(1)
+        parts.add(len(histograms))
+        return merged(histograms)
+
+    monkeypatch.setattr(bagging, "merged", counted)
+    fit_model(*prepare_features(listings), "forest", Forest(trees=1, depth=1))
+    assert parts.value > 32 and 1 < merges.value <= parts.value / 8
