@@ -122,6 +122,20 @@ class Boosting:
         return [Model(0.0, nodes=_binned_node_table(trees, own)) for trees, own in zip(grown, bins)]
 
 
+@dataclass(frozen=True)
+class Shortened:
+    """Gives the model of ``learner`` as the start of a ``longer`` one with the same train rows, depth and rate."""
+
+    longer: Model
+    learner: Boosting
+
+    def params(self) -> dict[str, object]:
+        return self.learner.params()
+
+    def fit(self, training: TrainingSet) -> list[Model]:
+        return [Model(self.longer.intercept, nodes=self.longer.nodes.filter(pc.field("tree") <= self.learner.rounds))]
+
+
 def node_table(spark: SparkSession, fitted: RandomForestRegressionModel, first_tree: int = 1) -> pa.Table:
     """The unweighted trees of an ensemble that was fitted on the vectors of :meth:`Preprocessor.transform`."""
     path = scratch_path(spark, "ensemble")

@@ -9,8 +9,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_models
-from homeworth.models.ensembles import Boosting
+from homeworth.models.comparison import CATALOGUE, Catalogue, Trial, best_of, compare_models, fit_model, fit_models
+from homeworth.models.ensembles import Boosting, Shortened
 from homeworth.models.scoring import BroadcastModels
 from homeworth.models.statuses import LiveRuns
 from homeworth.models.tracking import Run, RunLog
@@ -78,7 +78,8 @@ def search_boosting(
 ) -> DataFrame:
     """Choose depth and rounds on validation rows taken from the train rows; then refit, test and save the best.
 
-    A shorter model is the start of a longer one, so one fit per depth serves all numbers of trees.
+    A shorter model is the start of a longer one, so one fit per depth serves all numbers of trees. The deepest trees
+    take longest, so their refit runs beside the search, on which it has no bearing. It is dropped if others win.
     """
     spark, log = listings.sparkSession, RunLog(listings.sparkSession, runs_path)
     labelled, preprocessor = prepare_features(listings)
@@ -88,16 +89,19 @@ def search_boosting(
         Boosting(rounds=count, depth=depth): f"boosting_{count}x{depth}"
         for count, depth in product(sorted(rounds), sorted(depths))
     }
+    longest = {str(depth): Boosting(max(rounds), depth=depth) for depth in sorted(depths)}
+    refit_deepest = partial(fit_model, labelled, preprocessor, "boosting", longest[str(max(depths))])
     with LiveRuns(log.statuses, names.values()) as search:
-        (scorers,) = fit_models(training, {str(depth): Boosting(max(rounds), depth=depth) for depth in sorted(depths)})
+        (scorers,), deepest = together(spark, partial(fit_models, training, longest), refit_deepest)
         models = BroadcastModels(spark, ((int(scorer.model.name), scorer.predictor) for scorer in scorers))
         errors = models.round_errors(model_inputs(spread(holdout_rows(inner)), [preprocessor]))
         measured = {(row.tree, row.model_version): row for row in errors.where(F.col("tree").isin(*rounds)).collect()}
     tried = {learner: measured[learner.rounds, learner.depth] for learner in names}
     best = min(tried, key=lambda learner: tried[learner].mae)
 
+    refit = Shortened(deepest.model, best) if best.depth == max(depths) else best
     with LiveRuns(log.statuses, ["boosting"]) as final:
-        ((refitted,),) = compare_models(labelled, [preprocessor], {"boosting": best})
+        ((refitted,),) = compare_models(labelled, [preprocessor], {"boosting": refit})
     refitted.scorer.save(scorer_path)
     validated = [
         Run(*search.run_ids[name], name, {**learner.params(), "measured_on": "validation"}, row.mae, row.rmse)
